@@ -57,8 +57,8 @@ def last_day_through(key: Column) -> Column:
 def within_date_keys(time: str, from_key: int, to_key: int) -> Column:
     """Whether a timestamp's date key lies in an inclusive range.
 
-    The bounds are turned into timestamps instead of the column into a key, so the test reaches
-    the Parquet reader and skips row groups.
+    The bounds are turned into timestamps instead of the column into a key, which leaves two plain
+    comparisons that Spark can hand to the scan.
     """
 
     def midnight_after(key: int) -> Column:

@@ -9,6 +9,7 @@ from tallystar.operators.changes import inserts
 from tallystar.operators.constraints import breaks_any, domain_rules, null_rules
 from tallystar.operators.frames import union_labelled
 from tallystar.operators.incremental import KeyedTable
+from tallystar.operators.skew import splittable
 from tallystar.plans.publishing import copy_once
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
@@ -67,7 +68,7 @@ def _inspect(release: Release, database: Database, table: TableSpec, feed: Table
     keys = {"duplicate_id": table.field(table.identity), "duplicate_guid": table.field("rowguid")}
     flagged = new
     for reason, field in keys.items():
-        taken = _taken_values(stored, new, field).toDF(reason)
+        taken = splittable(_taken_values(stored, new, field)).toDF(reason)
         flagged = flagged.join(taken, field.comparable() == F.col(reason), "left")
     fault = F.coalesce(
         _fault(breaks_any(null_rules(table)), "null_value"),

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tallystar.operators import star
 from tallystar.operators.changes import apply_changes, latest_changes
-from tallystar.operators.cloning import LINE_ID, ORDER_ID
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import (
     FACT_SALES,
+    LINE_ID,
     ORDER_DETAIL,
     ORDER_DETAIL_FEED,
     ORDER_HEADER,
     ORDER_HEADER_FEED,
+    ORDER_ID,
     unchecked,
 )
 from tallystar.sources.warehouse import Release, Warehouse, parts_of

@@ -13,15 +13,16 @@ from tallystar.operators.changes import (
     latest_changes,
     newer_than,
 )
-from tallystar.operators.cloning import LINE_ID, ORDER_ID
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import (
+    LINE_ID,
     ORDER_DETAIL,
     ORDER_DETAIL_FEED,
     ORDER_HEADER,
     ORDER_HEADER_FEED,
+    ORDER_ID,
     unchecked,
 )
 from tallystar.sources.warehouse import Warehouse

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from tallystar.functions.amounts import line_total, or_default
 from tallystar.functions.dates import month_key
 from tallystar.operators.changes import is_delete, transitions
-from tallystar.operators.cloning import LINE_ID
 from tallystar.operators.incremental import KeyedTable, add_to_totals
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
-from tallystar.sources.tables import ORDER_DETAIL, ORDER_DETAIL_FEED
+from tallystar.sources.tables import LINE_ID, ORDER_DETAIL, ORDER_DETAIL_FEED
 from tallystar.sources.warehouse import Release, Warehouse
 
 PRODUCT_TOTALS = "product_totals"

@@ -12,23 +12,27 @@ from pyspark.sql import functions as F
 from tallystar.functions.amounts import line_total
 from tallystar.functions.identifiers import order_number
 from tallystar.operators.changes import first_inserts
-from tallystar.operators.cloning import LINE_ID, NEW_ORDER_ID, ORDER_ID, ORIG_ORDER_ID
 from tallystar.operators.windows import next_id, number_rows
 from tallystar.plans.publishing import copy_once
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
 from tallystar.sources.specs import TableSpec
 from tallystar.sources.tables import (
+    LINE_ID,
+    NEW_LINE_ID,
+    NEW_ORDER_ID,
     ORDER_DETAIL,
     ORDER_DETAIL_FEED,
     ORDER_HEADER,
     ORDER_HEADER_FEED,
+    ORDER_ID,
+    ORIG_LINE_ID,
+    ORIG_ORDER_ID,
     unchecked,
 )
 from tallystar.sources.warehouse import Release, Warehouse
 
 LINES_WITHOUT_ORDER = "order_detail_without_new_order"
-ORIG_LINE_ID, NEW_LINE_ID = f"orig_{LINE_ID}", f"new_{LINE_ID}"
 
 
 def append_orders_with_new_ids(

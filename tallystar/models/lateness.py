@@ -9,7 +9,6 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallystar.functions.amounts import or_default
 from tallystar.functions.dates import day_of
@@ -45,11 +44,11 @@ def predict_late_shipment(
     learner = Pipeline(stages=[hasher, LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4)])
 
     with Warehouse(spark, target).release() as release:
-        release.replace_files(LATENESS_MODEL, StructType(), learner.fit(union_all([shipped, blanks])).save)
-        (folder,) = release.folders(LATENESS_MODEL)
+        fitted = learner.fit(union_all([shipped, blanks]))
+        stored = PipelineModel.load(release.replace_files(LATENESS_MODEL, fitted.save))
         chance = vector_to_array(F.col("probability"))[1].alias("late_probability")
         scored, labels = materialize_measuring(
-            PipelineModel.load(folder).transform(orders.where(is_later)).select("sales_order_id", "label", chance),
+            stored.transform(orders.where(is_later)).select("sales_order_id", "label", chance),
             mixed=F.min("label") < F.max("label"),
         )
         release.replace(LATENESS_QUALITY, _quality(scored.dropna(subset=["label"]), labels["mixed"]))

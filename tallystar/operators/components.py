@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.skew import splittable
 from tallystar.sources.scratch import materialize_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the undirected edges (a, b) with a `component`: one of its nodes.
+    """Label each `node` of two-column, undirected edges with a `component`: one of its nodes.
 
     In each pass every node takes the name of the luckiest node among itself and its neighbours,
     and nodes of one name merge. Even a long chain halves per pass and a star vanishes at once, so
     the work is dominated by the first pass. Nodes linked only to themselves are left out.
     """
-    renamings = []
+    edges, renamings = edges.toDF("a", "b"), []
     while True:
         proper = edges.where(F.col("a") != F.col("b"))
         edges, counts = materialize_measuring(
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if renamings and not counts["edges"]:
             break
-        names = _luckiest_neighbours(edges, salt=len(renamings))
+        names = splittable(_luckiest_neighbours(edges, salt=len(renamings)))
         renamings.append(names)
         edges = (
             edges.join(names.toDF("a", "new_a"), "a")

@@ -1,16 +1,18 @@
 """Finding the rows that break declared keys, required columns, limits and links."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import union_labelled
+from tallystar.functions.amounts import or_default
+from tallystar.operators.frames import union_all, union_labelled
 from tallystar.session import concurrently
 from tallystar.sources.scratch import materialize_measuring
-from tallystar.sources.specs import TableSpec
+from tallystar.sources.specs import Field, TableSpec
+from tallystar.sources.tables import TIME
 
 
 class ConstraintViolation(ValueError):
@@ -83,38 +85,72 @@ def missing_keys(usage: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     return missing.withColumnRenamed("key_value", "missing_key")
 
 
+def count_ids(rows: DataFrame, column: str) -> DataFrame:
+    """One row with an integer column's non-null values, its distinct values and its greatest.
+
+    Sixty-four neighbouring ids are folded into the bits of one number before the shuffle, which
+    makes this exact count far cheaper than a distinct count on an identity column.
+    """
+    words = rows.groupBy(F.shiftright(column, 6)).agg(
+        F.count(column).alias("values"),
+        F.expr(f"bit_or(1L << int({column} & 63))").alias("bits"),
+        F.max(column).alias("greatest"),
+    )
+    return words.agg(
+        or_default(F.sum("values")).alias("row_count"),
+        or_default(F.sum(F.bit_count("bits"))).alias("id_count"),
+        F.max("greatest").alias("max_id"),
+    )
+
+
 def enforce(table: TableSpec, rows: DataFrame) -> None:
     """Raise `ConstraintViolation` on a null required value or a repeated id or alternate key."""
-    concurrently(
-        rows.sparkSession,
-        lambda: _enforce_required(table, rows),
-        lambda: _enforce_unique(table, rows),
-    )
+    checks = (_enforce_required, _enforce_identity, _enforce_alternate_keys)
+    concurrently(rows.sparkSession, *[partial(check, table, rows) for check in checks])
 
 
 def _enforce_required(table: TableSpec, rows: DataFrame) -> None:
-    # Filtering first lets Parquet's null counts answer for every clean row group.
+    """Parquet's null counts answer for every clean row group, without reading it.
+
+    Spark does not consult them for timestamps without a zone, so those are searched separately.
+    """
     rules = null_rules(table)
-    first_broken = F.coalesce(*[F.when(broken, name) for name, broken in rules.items()])
-    column = rows.where(breaks_any(rules)).agg(F.min(first_broken)).first()[0]
+    times = {name: rules.pop(name) for name in list(rules) if table.field(name).type == TIME}
+    offenders = union_all(
+        rows.where(breaks_any(group)).select(
+            F.coalesce(*[F.when(broken, name) for name, broken in group.items()]).alias("column")
+        )
+        for group in (rules, times)
+        if group
+    )
+    column = offenders.agg(F.min("column")).first()[0]
     if column:
         raise ConstraintViolation(f"{table.name}.{column} is required but holds a null")
 
 
-def _enforce_unique(table: TableSpec, rows: DataFrame) -> None:
+def _enforce_identity(table: TableSpec, rows: DataFrame) -> None:
+    counts = count_ids(rows, table.identity).first()
+    if counts.id_count < counts.row_count:
+        _refuse_repeats(table, table.field(table.identity), rows)
+
+
+def _enforce_alternate_keys(table: TableSpec, rows: DataFrame) -> None:
     """Shuffle one 8-byte hash per key, and compare real values only where hashes collide."""
-    keys = {f.name: f.comparable() for f in table.fields if f.unique or f.name == table.identity}
-    hashes = {name: F.xxhash64(F.lit(name), value) for name, value in keys.items()}
+    hashes = {f: F.xxhash64(F.lit(f.name), f.comparable()) for f in table.fields if f.unique}
+    if not hashes:
+        return
     every_hash = rows.select(F.explode(F.array(*hashes.values())).alias("hash"))
     suspects, found = materialize_measuring(
         repeated_values(every_hash, F.col("hash")), collisions=F.count("*")
     )
-    if not found["collisions"]:
-        return
-    for name, value in keys.items():
-        suspect_rows = rows.join(suspects, hashes[name] == F.col("key_value"), "left_semi")
-        repeat = repeated_values(suspect_rows, value).first()
-        if repeat:
-            raise ConstraintViolation(
-                f"{table.name}.{name} holds {repeat.key_value!r} {repeat.row_count} times"
-            )
+    if found["collisions"]:
+        for field, hashed in hashes.items():
+            _refuse_repeats(table, field, rows.join(suspects, hashed == suspects[0], "left_semi"))
+
+
+def _refuse_repeats(table: TableSpec, field: Field, rows: DataFrame) -> None:
+    repeat = repeated_values(rows, field.comparable()).first()
+    if repeat:
+        raise ConstraintViolation(
+            f"{table.name}.{field.name} holds {repeat.key_value!r} {repeat.row_count} times"
+        )

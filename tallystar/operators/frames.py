@@ -20,4 +20,4 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def from_records(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
     """A few measurements as a DataFrame. Going through Arrow needs no Python worker."""
-    return spark.createDataFrame(pa.Table.from_pylist(records), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records) if records else [], schema)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import or_default, sums
 from tallystar.operators.frames import union_all
+from tallystar.operators.skew import splittable
 from tallystar.sources.scratch import materialize_measuring
 
 
@@ -89,8 +90,9 @@ def group_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
         .groupBy("loop")
         .agg(*sums(*measures))
     )
-    results = [*settled, active.where(~F.col("received")), on_loops.join(loop_totals, "loop")]
-    return union_all(rows.select("node", *measures) for rows in results)
+    settled.append(active.where(~F.col("received")))
+    settled.append(on_loops.join(splittable(loop_totals), "loop"))
+    return union_all(rows.select("node", *measures) for rows in settled)
 
 
 def _hand_up(active: DataFrame, measures: Sequence[str]) -> DataFrame:

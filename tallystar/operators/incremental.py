@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import sums
+from tallystar.operators.skew import with_key_in
 from tallystar.sources.warehouse import Release, Version, part_name
 
 # Runs of 2^26 consecutive keys share a part, so recent keys lie together. The parts wrap around,
@@ -40,7 +41,7 @@ class KeyedTable:
             F.collect_set(part_name(self._part())), F.min(self.key), F.max(self.key)
         ).first()
         nearby = version.read(self.name, parts).where(F.col(self.key).between(least, greatest))
-        return self._current(nearby.join(rows.select(self.key).distinct(), self.key, "left_semi"))
+        return self._current(with_key_in(nearby, rows, self.key))
 
     def unseen(self, version: Version, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table yet."""

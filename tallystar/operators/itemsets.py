@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.frames import union_all
+from tallystar.operators.skew import splittable
 from tallystar.sources.scratch import materialize, materialize_measuring
 
 _MASK_BITS = 62
@@ -60,7 +61,8 @@ class Baskets:
             found = materialize(self._extend(found, branches, prefix))
             levels.append(found.select(F.sort_array(F.array(*prefix, added)).alias("items"), "baskets"))
             partners = found.groupBy(*prefix).agg(F.collect_list(added).alias("partners"))
-            pruned = branches.join(partners.where(F.size("partners") > 1), prefix).select(
+            can_grow = splittable(partners.where(F.size("partners") > 1))
+            pruned = branches.join(can_grow, prefix).select(
                 *prefix, F.array_intersect("rest", "partners").alias("rest"), "weight"
             )
             projected, left = materialize_measuring(_merge_identical(pruned), rows=F.count("*"))

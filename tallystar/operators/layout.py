@@ -11,6 +11,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.operators.skew import with_key_in
 from tallystar.operators.windows import last_known, ordered_window
 
 # Up to this many wanted keys are handed to the Parquet reader; more are matched by a join.
@@ -33,16 +34,19 @@ class Layout:
         """The rows ready to be written. A layout without keys scatters them."""
         if not self.keys:
             return rows.repartition(row_id)
-        ordered = in_key_order(rows, list(dict.fromkeys([*self.keys, row_id])))
+        ordered = in_key_order(rows, self.keys, spread_by=None if row_id in self.keys else row_id)
         return ordered if self.include is None else ordered.select(*self.keys, *self.include)
 
 
-def in_key_order(rows: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
+def in_key_order(
+    rows: DataFrame, keys: Sequence[str], spread_by: str | None = None, files: int | None = None
+) -> DataFrame:
     """Rows partitioned into consecutive key ranges, each sorted, to be written as one file.
 
-    End `keys` with a unique column, so that a hot value of the others can span several files.
+    If keys can repeat, name a unique column in `spread_by`: a hot key then spans several files.
     """
-    ranges = rows.repartitionByRange(files, *keys) if files else rows.repartitionByRange(*keys)
+    bounds = [*keys, spread_by] if spread_by else keys
+    ranges = rows.repartitionByRange(files, *bounds) if files else rows.repartitionByRange(*bounds)
     return ranges.sortWithinPartitions(*keys)
 
 
@@ -81,11 +85,10 @@ def verify_order(stored: DataFrame, keys: Sequence[str], expected_rows: int) ->
 
 def seek(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `wanted`. A few keys skip data in a table sorted on them."""
-    keys = wanted.select(key).dropna().distinct()
-    few = keys.limit(MAX_PUSHED_KEYS + 1).collect()
+    few = wanted.select(key).dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect()
     if len(few) <= MAX_PUSHED_KEYS:
         return rows.where(F.col(key).isin([row[key] for row in few]))
-    return rows.join(keys, key, "left_semi")
+    return with_key_in(rows, wanted, key)
 
 
 def fetch_through_lookup(

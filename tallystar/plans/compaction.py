@@ -33,7 +33,7 @@ def compact(
         # Keys may repeat, so a row's old place breaks ties and lets a hot key span several files.
         placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         files = max(math.ceil(size / file_bytes), 1)
-        release.replace(table, in_key_order(placed, [*keys, "_place"], files).drop("_place"))
+        release.replace(table, in_key_order(placed, keys, "_place", files).drop("_place"))
         record = {
             "table_name": table,
             "files_before": len(rows.inputFiles()),

@@ -48,8 +48,7 @@ def export_flat_sales(spark: SparkSession, source: str, target: str | None = Non
     flat = flat_sales(Database(spark, source))
     by_year = flat.withColumn("order_year", F.year("order_date"))
     with Warehouse(spark, target).release() as release:
-        release.replace_files(FLAT_SALES, flat.schema, lambda to: write_csv(by_year, to, "order_year"))
-    (folder,) = release.folders(FLAT_SALES)
+        folder = release.replace_files(FLAT_SALES, lambda to: write_csv(by_year, to, "order_year"))
     return read_csv(spark, folder, flat.schema)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.amounts import or_default, sum_money
 from tallystar.operators.components import connected_components
 from tallystar.operators.hierarchy import as_forest, find_roots, group_totals
+from tallystar.operators.skew import splittable
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import ORDER_HEADER, SALES_CUSTOMER
@@ -59,16 +60,16 @@ def link_customers_by_card(spark: SparkSession, source: str) -> DataFrame:
     """
     headers = Database(spark, source).read(ORDER_HEADER)
     uses = headers.select("credit_card_id", "customer_id").dropna().distinct()
-    first_users = uses.groupBy("credit_card_id").agg(F.min("customer_id").alias("a"))
-    links = uses.join(first_users, "credit_card_id").select("a", F.col("customer_id").alias("b"))
-    linked = materialize(connected_components(links).withColumnRenamed("node", "customer_id"))
+    first_users = uses.groupBy("credit_card_id").agg(F.min("customer_id").alias("first_user"))
+    links = uses.join(splittable(first_users), "credit_card_id").select("first_user", "customer_id")
+    linked = materialize(connected_components(links).toDF("customer_id", "component"))
     groups = linked.groupBy("component").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
     return (
         headers.select("customer_id")
         .distinct()
-        .join(linked.join(groups, "component"), "customer_id", "left")
+        .join(linked.join(splittable(groups), "component"), "customer_id", "left")
         .select(
             "customer_id",
             F.coalesce("group_id", "customer_id").alias("group_id"),

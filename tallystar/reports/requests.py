@@ -7,6 +7,7 @@ from tallystar.functions.amounts import line_total, sales_measures, sums
 from tallystar.functions.dates import date_key, day_of
 from tallystar.operators import star
 from tallystar.operators.ranges import totals_per_range, totals_per_range_and_group
+from tallystar.operators.skew import with_key_in
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import ORDER_DETAIL, ORDER_HEADER, REPORT_REQUEST
@@ -20,7 +21,6 @@ def customer_range_totals(spark: SparkSession, source: str) -> DataFrame:
         .dropna(subset=["customer_id"])
         .select("request_id", "customer_id", "from_date_key", "to_date_key")
     )
-    asked_about = requests.select("customer_id").distinct()
     per_order = (
         database.read(ORDER_DETAIL)
         .withColumn("sales_amount", line_total())
@@ -28,8 +28,7 @@ def customer_range_totals(spark: SparkSession, source: str) -> DataFrame:
         .agg(*sales_measures())
     )
     daily = (
-        database.read(ORDER_HEADER)
-        .join(asked_about, "customer_id", "left_semi")
+        with_key_in(database.read(ORDER_HEADER), requests, "customer_id")
         .join(per_order, "sales_order_id")
         .groupBy("customer_id", date_key("order_date").alias("order_date_key"))
         .agg(F.count("*").alias("order_count"), *sums("sales_count", "total_sales"))

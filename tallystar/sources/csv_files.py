@@ -31,5 +31,5 @@ def write_csv(rows: DataFrame, folder: str, folder_per: str) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote. A line that does not fit the schema is an error."""
     # Spark turns any field equal to nullValue into null, so that must be a text that never occurs.
-    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid4().hex, mode="FAILFAST")
-    return reader.csv(folder).select(*schema.names)
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid4().hex)
+    return reader.csv(folder, multiLine=True, mode="FAILFAST").select(*schema.names)

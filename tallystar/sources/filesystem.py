@@ -13,9 +13,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def paths(self, pattern: str) -> list[str]:
+        """Everything that matches a glob, in ascending order."""
+        return [status.getPath().toString() for status in self._matching(pattern)]
+
     def names(self, pattern: str) -> list[str]:
-        """The last path components of everything that matches a glob, in ascending order."""
-        return [status.getPath().getName() for status in self._matching(pattern)]
+        """The last components of `paths`."""
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of `names`, without fetching the others."""

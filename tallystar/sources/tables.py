@@ -19,6 +19,11 @@ from tallystar.sources.specs import Field, ForeignKey, TableSpec, at_most_chars,
 ID, INT, SMALLINT = LongType(), IntegerType(), ShortType()
 TEXT, TIME = StringType(), TimestampNTZType()
 
+ORDER_ID, LINE_ID = "sales_order_id", "sales_order_detail_id"
+# The columns of the key maps that record which id became which.
+ORIG_ORDER_ID, NEW_ORDER_ID = "orig_sales_order_id", "new_sales_order_id"
+ORIG_LINE_ID, NEW_LINE_ID = "orig_sales_order_detail_id", "new_sales_order_detail_id"
+
 _ROWGUID = Field("rowguid", TEXT, required=True, unique=True, domain=is_guid, normalize=ascii_lower)
 
 
@@ -161,6 +166,11 @@ ORDER_DETAIL_ENLARGED = replace(
 )
 ORDER_DETAIL_IMPORTED = replace(ORDER_DETAIL_ENLARGED, name="order_detail_imported")
 
+WITH_COMPUTED_COLUMNS = {
+    table.name: table
+    for table in (ORDER_HEADER, ORDER_DETAIL, ORDER_HEADER_ENLARGED, ORDER_DETAIL_ENLARGED)
+}
+
 FACT_NAMESPACE, DIM_NAMESPACE = "fact", "dim"
 
 DIM_DATE = TableSpec(

@@ -38,7 +38,7 @@ class ConcurrentPublishError(RuntimeError):
 class TableEntry:
     """Where a table's rows are. A part, such as a month, can be read or replaced on its own."""
 
-    schema: dict
+    schema: dict | None
     parts: dict[str, list[str]] = field(default_factory=dict)
     foreign_keys: dict[str, str] = field(default_factory=dict)
 
@@ -73,6 +73,10 @@ class Version:
         """The names of the tables that start with `prefix`."""
         return [name for name in sorted(self.tables) if name.startswith(prefix)]
 
+    def holds_parquet(self, table: str) -> bool:
+        """Whether an entry is a table that `read` can open, rather than an export or a model."""
+        return self._entry(table).schema is not None
+
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._entry(table).schema)
 
@@ -130,11 +134,12 @@ class Release(Version):
                 self.tables[table].parts.pop(name, None)
         self.append(table, rows, part_by)
 
-    def replace_files(self, table: str, schema: StructType, write: Callable[[str], None]) -> None:
-        """Make the files that `write` puts into a new folder the whole table, in any format."""
-        path = self._new_path(table)
-        write(f"{self.warehouse.root}/{path}")
-        self.tables[table] = TableEntry(schema.jsonValue(), {_WHOLE: [path]})
+    def replace_files(self, name: str, write: Callable[[str], None]) -> str:
+        """Have `write` fill a new folder in any format, file it under `name`, and return it."""
+        self.tables[name] = TableEntry(None, {_WHOLE: [self._new_path(name)]})
+        (folder,) = self.folders(name)
+        write(folder)
+        return folder
 
     def merge_into(self, table: str, staging: str) -> None:
         """Hand all files of a staging table to another table, without copying them."""
@@ -235,13 +240,25 @@ class Warehouse:
         Folders of earlier runs are left to the owner's retention policy, since others may still
         be reading them.
         """
-        in_use = {
+        self._discard(self._claimed - self._paths_in_use())
+
+    def unused_folders(self) -> list[str]:
+        """The folders that any run wrote and that the current version does not use."""
+        write_id = "[0-9a-f]" * 32
+        written = [
+            "/".join(path.split("/")[-depth - 1 :])
+            for depth in (1, 2)
+            for path in self.files.paths(f"{self.root}{'/*' * depth}/{write_id}")
+        ]
+        return [f"{self.root}/{path}" for path in sorted(set(written) - self._paths_in_use())]
+
+    def _paths_in_use(self) -> set[str]:
+        return {
             path.partition(f"/{_PART}=")[0]
             for entry in self.current().tables.values()
             for paths in entry.parts.values()
             for path in paths
         }
-        self._discard(self._claimed - in_use)
 
     def _discard(self, claimed: set[str]) -> None:
         for path in claimed:

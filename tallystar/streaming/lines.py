@@ -36,7 +36,7 @@ def stream_land_detail_feed(
     """Land every line change in a table exactly once, and flag those that took over a day."""
 
     def land(release: Release, batch: DataFrame) -> None:
-        LANDED_CHANGES.add(release, distinct_changes(LANDED_CHANGES.unseen(release, batch)))
+        LANDED_CHANGES.add(release, LANDED_CHANGES.unseen(release, distinct_changes(batch)))
 
     feed = Database(spark, source).read_stream(ORDER_DETAIL_FEED, files_per_batch)
     return LANDED_CHANGES.read(run_stream(feed, target, "land_detail_feed", land)).select(

@@ -33,7 +33,7 @@ def stream_order_state(
     state = F.struct("last_change_id", "status", "ship_date", "total_due", "is_deleted")
 
     def upsert(release: Release, batch: DataFrame) -> None:
-        new = materialize(distinct_changes(_CHANGES_IN_STATE.unseen(release, batch)))
+        new = materialize(_CHANGES_IN_STATE.unseen(release, distinct_changes(batch)))
         steps = new.withColumnRenamed("change_id", "last_change_id")
         merged = (
             steps.unionByName(ORDER_STATE.lookup(release, steps))
@@ -72,7 +72,7 @@ def stream_daily_order_totals(
     """Count inserted orders and their value per day of entry and territory, late ones included."""
 
     def update(release: Release, batch: DataFrame) -> None:
-        new = materialize(distinct_changes(_CHANGES_IN_TOTALS.unseen(release, batch)))
+        new = materialize(_CHANGES_IN_TOTALS.unseen(release, distinct_changes(batch)))
         group_by = ["entry_day", "territory_id"]
         concurrently(
             spark,
