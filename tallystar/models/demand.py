@@ -24,8 +24,8 @@ FORECAST, FORECAST_QUALITY = "demand_forecast", "demand_forecast_quality"
 
 # Each year further back counts this much of the year after it.
 _DECAY = 0.8
-# The shop's season weighs as much as this many of a subcategory's own lines.
-_SEASON_PRIOR_LINES = 200
+# In each month, the shop's season weighs as much as this many of a subcategory's own lines.
+_SEASON_PRIOR_LINES = 200 / 12
 # Yearly growth beyond these factors is taken for an accident and is not extrapolated.
 _GROWTH_LIMITS = (0.5, 2.0)
 
@@ -71,11 +71,12 @@ def _forecast(history: DataFrame) -> DataFrame:
     ahead, lines = F.col("ahead"), F.col("lines")
     shop = dict(history.groupBy(ahead).agg(F.sum(lines)).collect())
     weighted_lines = F.sum(lines * F.pow(_DECAY, F.floor((-ahead - 1) / 12)))
-    own_season = [or_default(F.sum(F.when(F.pmod(ahead, 12) == month, lines))) for month in range(12)]
-    season = [
-        (own + _SEASON_PRIOR_LINES * prior) / (F.sum(lines) + _SEASON_PRIOR_LINES)
-        for own, prior in zip(own_season, _shop_season(shop))
-    ]
+    shop_lines = sum(shop.values()) or 1
+    season = []
+    for month, shop_share in enumerate(_shop_season(shop)):
+        sold = or_default(F.sum(F.when(F.pmod(ahead, 12) == month, lines)))
+        usual = F.sum(lines) * (sum(n for m, n in shop.items() if m % 12 == month) / shop_lines)
+        season.append(shop_share * (sold + _SEASON_PRIOR_LINES) / (usual + _SEASON_PRIOR_LINES))
     next_year = weighted_lines * _lines_to_come_per_weighted_line(shop)
     fitted = history.groupBy("subcategory_id").agg(
         F.array(*[F.round(next_year * share, 4) for share in season]).alias("months"),

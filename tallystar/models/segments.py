@@ -87,8 +87,8 @@ def _learn_centres(
     """
     cell = F.array(*[F.round(feature / _GRID_STEP) * _GRID_STEP for feature in features])
     grid, size = materialize_measuring(customers.groupBy(cell.alias("cell")).count(), cells=F.count("*"))
-    if not size["cells"]:
-        return [[0.0] * len(features)]
+    if size["cells"] <= segments:
+        return sorted(row.cell for row in grid.collect()) or [[0.0] * len(features)]
     points = (
         grid.repartition(math.ceil(size["cells"] / _POINTS_PER_TASK), "cell")
         .sortWithinPartitions("cell")

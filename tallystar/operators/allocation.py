@@ -67,13 +67,24 @@ def allocate(
     )
 
     def share(charge: str) -> Column:
-        owed_through = F.expr(f"{charge} * _through div _total")
-        owed_before = F.expr(f"{charge} * (_through - _weight) div _total")
-        return ((owed_through - owed_before) * Decimal(1).scaleb(-MONEY.scale)).cast(MONEY)
+        units = _owed(charge, "_through") - _owed(charge, "(_through - _weight)")
+        return (units * Decimal(1).scaleb(-MONEY.scale)).cast(MONEY)
 
     return placed.select(*children.columns, *[share(c).alias(name) for c, name in charges.items()])
 
 
+def _owed(charge: str, weight: str) -> Column:
+    """`charge * weight / _total`, cut to a whole number.
+
+    For a huge charge the product would not fit 38 digits, so it is divided ten digits at a time.
+    """
+    base = "10000000000BD"
+    high, low = f"({charge} div {base}) * {weight}", f"({charge} % {base}) * {weight}"
+    at_once = F.expr(f"{charge} * {weight} div _total")
+    in_steps = F.expr(f"({high} div _total) * {base} + ({high} % _total * {base} + {low}) div _total")
+    return F.when(F.expr(f"abs({charge}) < {base}"), at_once).otherwise(in_steps)
+
+
 def _in_units(value: Column, places: int) -> Column:
     """A decimal as a whole number of its last place, on which division is exact."""
     return (value * 10**places).cast(_WHOLE_NUMBER)
