@@ -87,8 +87,7 @@ def _taken_values(stored: DataFrame, new: DataFrame, field: Field) -> DataFrame:
 
 
 def _decide(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    kinds = {"header": headers, "line": lines}
-    rows = union_labelled("kind", {k: v.select("sales_order_id", "fault") for k, v in kinds.items()})
+    rows = union_labelled("kind", {"header": headers, "line": lines})
     headless = _fault(F.count_if(F.col("kind") == "header") == 0, "no_header")
     reason = F.get(F.lit(list(REASONS)), F.coalesce(headless, F.min("fault")))
     return (

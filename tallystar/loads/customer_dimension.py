@@ -65,7 +65,8 @@ def upsert_dim_customer(spark: SparkSession, source: str, target: str | None = N
         if CURRENT_CUSTOMERS.name not in release:
             keyed = number_rows(database.read(SALES_CUSTOMER), ["customer_id"], "customer_key")
             unchanged = {"is_deleted": F.lit(False), "last_change_id": F.lit(None)}
-            release.replace(CURRENT_CUSTOMERS.name, CURRENT_CUSTOMERS.conform(keyed.withColumns(unchanged)))
+            initial = CURRENT_CUSTOMERS.conform(keyed.withColumns(unchanged))
+            release.replace(CURRENT_CUSTOMERS.name, initial)
         updated = _upsert(release.read(CURRENT_CUSTOMERS.name), database.read(SALES_CUSTOMER_FEED))
         store_checked(release, CURRENT_CUSTOMERS, updated)
     warehouse.discard_superseded()
@@ -75,7 +76,7 @@ def upsert_dim_customer(spark: SparkSession, source: str, target: str | None = N
 def build_customer_history(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Publish one row per customer and period in which segment and home territory stayed the same."""
+    """Publish one row per customer and period with an unchanged segment and home territory."""
     state = F.struct((F.col("origin") != "deleted").alias("present"), "segment", "territory_id")
     states = _customer_states(Database(spark, source)).select(
         "customer_id", F.col("time").alias("valid_from"), state.alias("state")
@@ -117,7 +118,10 @@ def orders_with_customer_as_of(spark: SparkSession, source: str) -> DataFrame:
     )
     # A state has no change_id here, and so precedes the orders of the same instant.
     timeline = ordered_window(
-        union_all([orders, states]), ["customer_id"], ["time", "change_id"], known=last_known(F.col("state"))
+        union_all([orders, states]),
+        ["customer_id"],
+        ["time", "change_id"],
+        known=last_known(F.col("state")),
     )
     matched = F.when(F.col("time").isNotNull(), F.col("known"))
     return timeline.where(F.col("change_id").isNotNull()).select(
@@ -134,7 +138,8 @@ def orders_with_customer_as_of(spark: SparkSession, source: str) -> DataFrame:
 def _customer_states(database: Database) -> DataFrame:
     """One row per customer and `time` at which its state was set; null stands for the snapshot."""
     tracked = ("segment", "territory_id")
-    changed = latest_changes(database.read(SALES_CUSTOMER_FEED), "customer_id", "changed_at").select(
+    feed = database.read(SALES_CUSTOMER_FEED)
+    changed = latest_changes(feed, "customer_id", "changed_at").select(
         "customer_id",
         F.col("changed_at").alias("time"),
         F.when(is_delete(), "deleted").otherwise("feed").alias("origin"),
@@ -152,11 +157,13 @@ def _upsert(stored: DataFrame, feed: DataFrame) -> DataFrame:
         feed.dropna(subset=["customer_id"])
         .withColumns({"is_deleted": is_delete(), "last_change_id": F.col("change_id")})
         .groupBy("customer_id")
-        .agg(F.max_by(image, "change_id").alias("latest"), F.min("change_id").alias("first_change_id"))
-    )
-    is_newer = F.col("latest").isNotNull() & (
-        F.col("last_change_id").isNull() | (F.col("latest.last_change_id") > F.col("last_change_id"))
+        .agg(
+            F.max_by(image, "change_id").alias("latest"),
+            F.min("change_id").alias("first_change_id"),
+        )
     )
+    applied, offered = F.col("last_change_id"), F.col("latest.last_change_id")
+    is_newer = offered.isNotNull() & (applied.isNull() | (offered > applied))
     updated = stored.join(changes, "customer_id", "left").withColumn(
         "latest", F.when(is_newer, F.col("latest")).otherwise(image)
     )
@@ -166,4 +173,4 @@ def _upsert(stored: DataFrame, feed: DataFrame) -> DataFrame:
         "customer_key",
         next_id(stored, "customer_key"),
     )
-    return union_all(rows.select("customer_id", "customer_key", "latest.*") for rows in (updated, added))
+    return union_all([updated, added]).select("customer_id", "customer_key", "latest.*")

@@ -54,7 +54,8 @@ def merge_order_headers(spark: SparkSession, source: str, target: str | None = N
         deleted = deleted.join(latest, ORDER_ID, "left_anti").union(
             latest.where(is_delete()).select(*versioned)
         )
-        keyless = release.read_like(KEYLESS_CHANGES, feed).union(feed.where(F.col(ORDER_ID).isNull()))
+        keyless = feed.where(F.col(ORDER_ID).isNull())
+        keyless = release.read_like(KEYLESS_CHANGES, keyless).union(keyless)
         concurrently(
             spark,
             partial(release.replace, MERGED_HEADERS, apply_changes(stored, latest, ORDER_ID)),

@@ -61,7 +61,8 @@ def maintain_product_totals(
         with warehouse.release() as release:
             applied = release.marks.setdefault(_APPLIED_BATCHES, {})
             if applied.get(month) != size:
-                arrived = F.col("received_at").between(*[F.lit(e).cast("timestamp_ntz") for e in ends])
+                first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
+                arrived = F.col("received_at").between(first, last)
                 apply_line_changes(release, PRODUCT_TOTALS, feed.where(arrived), originals)
                 applied[month] = size
     return warehouse.read(PRODUCT_TOTALS)
@@ -74,15 +75,19 @@ def line_figures(changes: DataFrame) -> DataFrame:
         LINE_ID,
         "change_id",
         "product_id",
-        *[F.when(is_delete(), 0).otherwise(value).alias(name) for name, value in zip(MEASURES, figures)],
+        *[
+            F.when(is_delete(), 0).otherwise(value).alias(name)
+            for name, value in zip(MEASURES, figures)
+        ],
     )
 
 
 def apply_line_changes(
     release: Release, totals: str, changes: DataFrame, originals: DataFrame | None = None
 ) -> None:
-    """Update the table `totals` by a batch. `originals` are the figures of lines before any change."""
-    state, figures = KeyedTable(f"{totals}_line_figures", LINE_ID, "change_id"), line_figures(changes)
+    """Update the table `totals` by a batch. `originals` are lines' figures before any change."""
+    state = KeyedTable(f"{totals}_line_figures", LINE_ID, newest_by="change_id")
+    figures = line_figures(changes)
     known = state.lookup(release, figures)
     if originals is not None:
         in_batch = figures.select(LINE_ID).distinct()

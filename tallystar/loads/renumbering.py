@@ -56,11 +56,13 @@ def append_lines_with_new_ids(
     with Warehouse(spark, target).release() as release:
         order_map = _append_orders(release, database).select(ORIG_ORDER_ID, NEW_ORDER_ID)
         remapped = lines.join(order_map, is_its_order).withColumn(ORDER_ID, F.col(NEW_ORDER_ID))
-        mapped = [ORIG_LINE_ID, ORIG_ORDER_ID, NEW_LINE_ID, NEW_ORDER_ID, line_total().alias("line_total")]
+        strays = lines.join(order_map, is_its_order, "left_anti")
+        total = line_total().alias("line_total")
+        mapped = [ORIG_LINE_ID, ORIG_ORDER_ID, NEW_LINE_ID, NEW_ORDER_ID, total]
         line_map, _ = concurrently(
             spark,
             partial(_append, release, database, ORDER_DETAIL, remapped, [ORIG_LINE_ID], mapped),
-            partial(release.replace, LINES_WITHOUT_ORDER, lines.join(order_map, is_its_order, "left_anti")),
+            partial(release.replace, LINES_WITHOUT_ORDER, strays),
         )
     return line_map
 

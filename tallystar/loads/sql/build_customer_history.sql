@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT customer_id, NULL AS valid_from, true AS present, segment, territory_id FROM sales_customer
+    SELECT customer_id, NULL AS valid_from, true AS present, segment, territory_id
+    FROM sales_customer
     UNION ALL
     SELECT DISTINCT customer_id, changed_at, change_type <> 'D',
            if(change_type <> 'D', segment, NULL), if(change_type <> 'D', territory_id, NULL)

@@ -18,7 +18,8 @@ WITH states AS (
     FROM last_line_changes n LEFT JOIN lines o USING (sales_order_detail_id)
 )
 SELECT sales_order_detail_id,
-       CASE WHEN NOT was THEN 'added' WHEN NOT stays THEN 'removed' ELSE 'changed' END AS difference,
+       CASE WHEN NOT was THEN 'added' WHEN NOT stays THEN 'removed'
+            ELSE 'changed' END AS difference,
        if(was AND stays, differing, NULL) AS changed_columns, amount_change
 FROM states
 WHERE was <> stays OR (was AND differing <> '')

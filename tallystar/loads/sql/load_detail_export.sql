@@ -3,7 +3,8 @@ screened AS (
     SELECT *,
            [if(regexp_full_match(x, '-?[0-9]+'), x, NULL) FOR x IN f] AS whole,
            [if(regexp_full_match(x, '-?[0-9]+(\.[0-9]{1,4})?'), x, NULL) FOR x IN f] AS money,
-           regexp_full_match(f[9], '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}') AS is_guid,
+           regexp_full_match(f[9], '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
+               AS is_guid,
            regexp_full_match(f[10], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?')
                AND f[10] >= '1753' AS is_time
     FROM split

@@ -9,4 +9,5 @@ FROM header_changes o
 LEFT JOIN sales_customer s ON s.customer_id = o.customer_id
 LEFT JOIN sales_customer_feed c ON c.customer_id = o.customer_id AND c.changed_at <= o.order_date
 WHERE o.change_type = 'I'
-QUALIFY row_number() OVER (PARTITION BY o.change_id ORDER BY c.changed_at DESC, c.change_id DESC) = 1
+WINDOW latest_first AS (PARTITION BY o.change_id ORDER BY c.changed_at DESC, c.change_id DESC)
+QUALIFY row_number() OVER latest_first = 1

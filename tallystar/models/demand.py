@@ -42,7 +42,8 @@ def forecast_subcategory_demand(
     monthly = materialize(
         star.sales(database)
         .join(database.read(SALES_PRODUCT).dropna(subset=["subcategory_id"]), "product_id")
-        .groupBy("subcategory_id", (month_number("order_date") - month_number(first_month)).alias("ahead"))
+        .withColumn("ahead", month_number("order_date") - month_number(first_month))
+        .groupBy("subcategory_id", "ahead")
         .agg(F.count("*").alias("lines"))
     )
     forecast = (

@@ -1,4 +1,4 @@
-"""The chance that an order ships late, by logistic regression on what is known when it is placed."""
+"""The chance that an order ships late, by logistic regression on what is known on ordering."""
 
 from datetime import date
 
@@ -39,7 +39,10 @@ def predict_late_shipment(
     blanks = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     # Hashed categories need no vocabulary, so null and unseen values simply contribute nothing.
     hasher = FeatureHasher(
-        inputCols=_CATEGORIES + _QUANTITIES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=4096
+        inputCols=_CATEGORIES + _QUANTITIES,
+        categoricalCols=_CATEGORIES,
+        outputCol="features",
+        numFeatures=4096,
     )
     learner = Pipeline(stages=[hasher, LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4)])
 
@@ -51,7 +54,8 @@ def predict_late_shipment(
             stored.transform(orders.where(is_later)).select("sales_order_id", "label", chance),
             mixed=F.min("label") < F.max("label"),
         )
-        release.replace(LATENESS_QUALITY, _quality(scored.dropna(subset=["label"]), labels["mixed"]))
+        labelled = scored.dropna(subset=["label"])
+        release.replace(LATENESS_QUALITY, _quality(labelled, labels["mixed"]))
     return scored.select(
         "sales_order_id", F.col("label").cast("boolean").alias("is_late"), "late_probability"
     )

@@ -57,7 +57,9 @@ def recommend_products(
     products = number_rows(buyers, [F.desc("buyers"), "product_id"], "place", start=0)
     # A history is a set of products, so the catalogue bounds it even for the guest account.
     histories = materialize(
-        known.join(products, "product_id").groupBy("customer_id").agg(F.collect_list("place").alias("bought"))
+        known.join(products, "product_id")
+        .groupBy("customer_id")
+        .agg(F.collect_list("place").alias("bought"))
     )
     product_count = products.count()
     weights = _fit(_shared_buyers(histories, min(product_count, max_modelled)))
@@ -117,7 +119,9 @@ def _fit(shared_buyers: np.ndarray) -> np.ndarray:
     return np.rint(weights * 2**20) / 2**20
 
 
-def _best_unbought(histories: DataFrame, weights: np.ndarray, products: int, size: int) -> DataFrame:
+def _best_unbought(
+    histories: DataFrame, weights: np.ndarray, products: int, size: int
+) -> DataFrame:
     """Add the `places` of each customer's best unbought products, and their `scores`."""
     shared_weights = histories.sparkSession.sparkContext.broadcast(weights)
 

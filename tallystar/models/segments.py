@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.amounts import sum_money
+from tallystar.functions.amounts import or_default, sum_money
 from tallystar.functions.dates import day_of
 from tallystar.operators.frames import from_records
 from tallystar.operators.sampling import DEFAULT_SEED
@@ -56,7 +56,7 @@ def segment_customers(
         **{f"spread_{name}": F.round(F.stddev_pop(log), 9) for name, log in logs.items()},
     )
     scaled = [
-        F.coalesce(F.try_divide(log - moments[f"mean_{name}"], F.lit(moments[f"spread_{name}"])), F.lit(0.0))
+        or_default(F.try_divide(log - moments[f"mean_{name}"], F.lit(moments[f"spread_{name}"])))
         for name, log in logs.items()
     ]
     centres = _learn_centres(customers, scaled, segments, seed)
@@ -86,7 +86,9 @@ def _learn_centres(
     only one pass touches them all. Its rows are placed by value, which makes the runs repeatable.
     """
     cell = F.array(*[F.round(feature / _GRID_STEP) * _GRID_STEP for feature in features])
-    grid, size = materialize_measuring(customers.groupBy(cell.alias("cell")).count(), cells=F.count("*"))
+    grid, size = materialize_measuring(
+        customers.groupBy(cell.alias("cell")).count(), cells=F.count("*")
+    )
     if size["cells"] <= segments:
         return sorted(row.cell for row in grid.collect()) or [[0.0] * len(features)]
     points = (
@@ -94,9 +96,10 @@ def _learn_centres(
         .sortWithinPartitions("cell")
         .select(array_to_vector(F.col("cell")).alias("features"), "count")
     )
-    runs = [
-        partial(KMeans(k=segments, weightCol="count", seed=seed + run, maxIter=100, tol=0.002).fit, points)
-        for run in range(_RESTARTS)
+    learners = [
+        KMeans(k=segments, weightCol="count", seed=seed + restart, maxIter=100, tol=0.002)
+        for restart in range(_RESTARTS)
     ]
-    best = min(concurrently(customers.sparkSession, *runs), key=lambda m: m.summary.trainingCost)
+    models = concurrently(grid.sparkSession, *[partial(each.fit, points) for each in learners])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

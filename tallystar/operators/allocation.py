@@ -81,7 +81,8 @@ def _owed(charge: str, weight: str) -> Column:
     base = "10000000000BD"
     high, low = f"({charge} div {base}) * {weight}", f"({charge} % {base}) * {weight}"
     at_once = F.expr(f"{charge} * {weight} div _total")
-    in_steps = F.expr(f"({high} div _total) * {base} + ({high} % _total * {base} + {low}) div _total")
+    remainder = f"{high} % _total * {base} + {low}"
+    in_steps = F.expr(f"({high} div _total) * {base} + ({remainder}) div _total")
     return F.when(F.expr(f"abs({charge}) < {base}"), at_once).otherwise(in_steps)
 
 

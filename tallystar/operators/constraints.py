@@ -80,7 +80,9 @@ def missing_keys(usage: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 
     Joining counts instead of rows means that a hot key reaches the join only once.
     """
-    known = union_labelled("column_name", {n: keys.toDF("key_value") for n, keys in parents.items()})
+    known = union_labelled(
+        "column_name", {name: keys.toDF("key_value") for name, keys in parents.items()}
+    )
     missing = usage.join(known, ["column_name", "key_value"], "left_anti")
     return missing.withColumnRenamed("key_value", "missing_key")
 

@@ -24,7 +24,8 @@ def as_forest(rows: DataFrame, node: str, parent: str) -> DataFrame:
     links = rows.select(F.col(node).alias("node"), F.col(parent).alias("_named"))
     # Rows without a parent look themselves up, so they do not pile up under the null key.
     found = links.join(known, F.coalesce("_named", "node") == F.col("parent"), "left")
-    return found.select("node", F.when(F.col("_named").isNotNull(), F.col("parent")).alias("parent"))
+    has_parent = F.col("_named").isNotNull()
+    return found.select("node", F.when(has_parent, F.col("parent")).alias("parent"))
 
 
 def find_roots(forest: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def group_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
     Loop nodes are those that never stop receiving; they get the total of all that hangs on their
     loop, which is known by its least node. `forest` is read twice, so pass a stored table.
     """
-    active = forest.select("node", F.col("parent").alias("jump"), F.col("node").alias("least"), *measures)
+    active = forest.withColumnRenamed("parent", "jump").withColumn("least", F.col("node"))
     stays = F.col("jump").isNotNull() | F.col("received")
     settled, earlier_receivers = [], None
     while True:

@@ -1,14 +1,20 @@
 """Exact frequent item sets by pattern growth over projected baskets.
 
 A set is grown only from a frequent set, and only by items that already proved frequent next to
-that set's parent. Identical baskets and remainders are merged into one weighted row, and partner
-counts are added up inside each task, so what is shuffled is counts and not combinations.
+that set's parent. Identical baskets and remainders are merged into one weighted row. A basket is
+never turned into its combinations: each task multiplies the sparse matrix of its baskets with
+itself and hands on the totals.
 
 The few largest baskets would cost the most, yet they never propose a set: a frequent set needs
 more baskets than those, so it shows up elsewhere anyway. Each item carries a bit mask of the large
 baskets it is in, and they are added to a set's count by intersecting masks.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +23,7 @@ from tallystar.operators.skew import splittable
 from tallystar.sources.scratch import materialize, materialize_measuring
 
 _MASK_BITS = 62
+_BATCHES_PER_PRODUCT = 50
 
 
 class Baskets:
@@ -39,51 +46,46 @@ class Baskets:
         )
         # Rare items come first, which leaves the most popular ones the shortest remainders. A
         # basket is at most as long as the list of frequent items, however many lines it had.
-        self._ordinary = _merge_identical(
+        self._ordinary = (
             contents.where(F.col("place") == 0)
             .join(self.items, "item")
             .groupBy("basket")
             .agg(F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"].alias("rest"))
+            .where(F.size("rest") > 1)
             .select("rest", F.lit(1).alias("weight"))
         )
 
     def frequent_pairs(self) -> DataFrame:
         """Every frequent pair once, as `item_1`, `item_2` and their number of `baskets`."""
         singles = self.items.withColumnRenamed("item", "item_1")
-        return self._extend(singles, _branch(self._ordinary, ["item_1"]), ["item_1"]).drop("mask")
+        return self._extend(singles, self._ordinary, ["item_1"]).drop("mask")
 
     def frequent_sets(self) -> DataFrame:
         """Every frequent set of two or more, as sorted `items` and their number of `baskets`."""
         found = self.items.withColumnRenamed("item", "item_1")
         projected, prefix, levels = materialize(self._ordinary), ["item_1"], []
         while True:
-            branches, added = _branch(projected, prefix), f"item_{len(prefix) + 1}"
-            found = materialize(self._extend(found, branches, prefix))
-            levels.append(found.select(F.sort_array(F.array(*prefix, added)).alias("items"), "baskets"))
+            found, added = materialize(self._extend(found, projected, prefix)), _next_name(prefix)
+            items = F.sort_array(F.array(*prefix, added))
+            levels.append(found.select(items.alias("items"), "baskets"))
             partners = found.groupBy(*prefix).agg(F.collect_list(added).alias("partners"))
-            can_grow = splittable(partners.where(F.size("partners") > 1))
-            pruned = branches.join(can_grow, prefix).select(
-                *prefix, F.array_intersect("rest", "partners").alias("rest"), "weight"
+            projected, left = materialize_measuring(
+                _project(projected, partners, prefix), rows=F.count("*")
             )
-            projected, left = materialize_measuring(_merge_identical(pruned), rows=F.count("*"))
             if not left["rows"]:
                 return union_all(levels)
             prefix = [*prefix, added]
 
-    def _extend(self, found: DataFrame, branches: DataFrame, prefix: list[str]) -> DataFrame:
+    def _extend(self, found: DataFrame, projected: DataFrame, prefix: list[str]) -> DataFrame:
         """The frequent sets that have one item more than those in `found`."""
-        counts = (
-            branches.select(*prefix, F.explode("rest").alias("item"), "weight")
-            .groupBy(*prefix, "item")
-            .agg(F.sum("weight").alias("weight"))
-        )
         mask = F.col("mask").bitwiseAND(F.col("item_mask"))
         return (
-            counts.join(found.select(*prefix, "mask"), prefix)
+            _count_partners(projected, prefix)
+            .join(found.select(*prefix, "mask"), prefix)
             .join(self.items.select("item", F.col("mask").alias("item_mask")), "item")
             .select(
                 *prefix,
-                F.col("item").alias(f"item_{len(prefix) + 1}"),
+                F.col("item").alias(_next_name(prefix)),
                 (F.col("weight") + F.bit_count(mask)).alias("baskets"),
                 mask.alias("mask"),
             )
@@ -91,16 +93,53 @@ class Baskets:
         )
 
 
-def _merge_identical(projected: DataFrame) -> DataFrame:
-    """Drop remainders too short to grow a set by two, and add up the weights of equal ones."""
-    key = [name for name in projected.columns if name != "weight"]
-    return projected.where(F.size("rest") > 1).groupBy(*key).agg(F.sum("weight").alias("weight"))
+def _next_name(prefix: list[str]) -> str:
+    return f"item_{len(prefix) + 1}"
 
 
-def _branch(projected: DataFrame, prefix: list[str]) -> DataFrame:
-    """Move each item of `rest` in turn to the end of the prefix, keeping the items after it."""
+def _project(projected: DataFrame, partners: DataFrame, prefix: list[str]) -> DataFrame:
+    """Move each item of `rest` to the end of the prefix, keeping its frequent partners after it."""
+    after = F.slice("rest", F.col("at") + 2, F.size("rest"))
     return (
         projected.select("*", F.posexplode("rest").alias("at", prefix[-1]))
-        .where(F.col("at") + 1 < F.size("rest"))
-        .select(*prefix, F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "weight")
+        .where(F.col("at") + 2 < F.size("rest"))
+        .join(splittable(partners.where(F.size("partners") > 1)), prefix)
+        .withColumn("rest", F.array_intersect(after, "partners"))
+        .where(F.size("rest") > 1)
+        .groupBy(*prefix, "rest")
+        .agg(F.sum("weight").alias("weight"))
     )
+
+
+def _count_partners(projected: DataFrame, prefix: list[str]) -> DataFrame:
+    """The `weight` of the rows in whose `rest` the last item of a prefix is followed by `item`."""
+    *parent, anchor = prefix
+
+    def multiply(baskets: pa.Table) -> pa.Table:
+        """Gustavson's sparse product: one matrix row at a time, in memory linear in the input."""
+        rest = baskets["rest"].combine_chunks()
+        items, basket_of = rest.flatten().to_numpy(), rest.value_parent_indices().to_numpy()
+        ends = np.cumsum(rest.value_lengths().to_numpy())[basket_of]
+        weights = baskets["weight"].to_numpy()[basket_of]
+        entries = {name: baskets[name].take(basket_of) for name in parent}
+        entries |= {anchor: items, "at": np.arange(len(items))}
+        matrix_rows = pa.table(entries).group_by(prefix).aggregate([("at", "list")])
+        partners, totals = [], []
+        for at in matrix_rows["at_list"].to_numpy():
+            lengths = ends[at] - at - 1
+            after = np.repeat(ends[at] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+            distinct, which = np.unique(items[after], return_inverse=True)
+            partners.append(distinct)
+            totals.append(np.bincount(which, weights[after]).astype(np.int64))
+        row_of = np.repeat(np.arange(len(partners)), [len(found) for found in partners])
+        cells = matrix_rows.select(prefix).take(row_of)
+        cells = cells.append_column("item", [np.concatenate(partners)])
+        return cells.append_column("weight", [np.concatenate(totals)])
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_PRODUCT)):
+            yield from multiply(pa.Table.from_batches(chunk)).to_batches(100_000)
+
+    schema = ", ".join(f"{name} long" for name in (*prefix, "item", "weight"))
+    per_task = projected.mapInArrow(count_in_task, schema)
+    return per_task.groupBy(*prefix, "item").agg(F.sum("weight").alias("weight"))

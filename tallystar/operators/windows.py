@@ -166,5 +166,7 @@ def _carried(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         .agg(*[m.summary.alias(name) for name, m in measures.items()])
     )
     across = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    carried = [m.across(F.col(name), across).alias(f"_carried_{name}") for name, m in measures.items()]
+    carried = [
+        m.across(F.col(name), across).alias(f"_carried_{name}") for name, m in measures.items()
+    ]
     return summaries.select(_SLICE, _GROUP, *carried)

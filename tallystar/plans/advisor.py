@@ -21,17 +21,15 @@ DATE = "order_date_key"
 SUBJECTS = ("customer_id", "product_id", "sales_person_id")
 LEADING_KEYS = (DATE, *SUBJECTS)
 
-# Parquet skips whole pages, so a stretch costs about one page more than its own rows.
-ROWS_PER_PAGE = 20_000
-
 
 def recommend_fact_layout(
-    spark: SparkSession, source: str, scans_per_sort: float = 10.0, page_rows: int = ROWS_PER_PAGE
+    spark: SparkSession, source: str, scans_per_sort: float = 10.0, rows_per_seek: int = 1000
 ) -> DataFrame:
     """Rank every choice of sort order and side copies by what the logged requests would cost.
 
     Each sorted layout is charged `scans_per_sort` full scans for building and keeping it, so a
-    copy must earn its place. `saving_share` compares with an unsorted fact, which is listed too.
+    copy must earn its place, and finding a stretch is charged `rows_per_seek`. `saving_share`
+    compares with an unsorted fact, which is listed too.
     """
     database = Database(spark, source)
     requests = (
@@ -39,22 +37,20 @@ def recommend_fact_layout(
         .groupBy("from_date_key", "to_date_key", *SUBJECTS)
         .agg(F.count("*").alias("times_asked"))
     )
-    seeks = _by_leading_key(requests, *requests.columns)
+    seeks, stretch = _by_leading_key(requests, *requests.columns), ["leading_key", "subject"]
     daily, measured = materialize_measuring(
         _by_leading_key(star.sales(database), DATE)
-        .groupBy("leading_key", "subject", DATE)
+        .groupBy(*stretch, DATE)
         .agg(F.count("*").alias("rows"))
-        .join(
-            seeks.select("leading_key", "subject").distinct(), ["leading_key", "subject"], "left_semi"
-        ),
+        .join(seeks.select(*stretch).distinct(), stretch, "left_semi"),
         fact_rows=or_default(F.sum(F.when(F.col("leading_key") == DATE, F.col("rows")))),
     )
     full_scan = F.lit(float(measured["fact_rows"]))
     stretches = (
-        totals_per_range(daily, seeks, ["leading_key", "subject"], ["rows"])
+        totals_per_range(daily, seeks, stretch, ["rows"])
         .groupBy(F.struct(*requests.columns).alias("request"))
         .pivot("leading_key", list(LEADING_KEYS))
-        .agg(F.min(F.col("rows") + page_rows))
+        .agg(F.min(F.col("rows") + rows_per_seek))
     )
 
     def cost_of(keys: tuple[str, ...]) -> Column:

@@ -46,7 +46,7 @@ def compact(
 def compact_appended_lines(
     spark: SparkSession, source: str, target: str | None = None, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Append the inserted lines by day of arrival, compact them, and total both stages by product."""
+    """Append inserted lines by day of arrival, compact them, and total both stages by product."""
     database, warehouse = Database(spark, source), Warehouse(spark, target)
     table, arrival_day = unchecked(ORDER_DETAIL), date_key("received_at")
     arrived = inserts(database.read(ORDER_DETAIL_FEED).dropna(subset=list(table.primary_key)))

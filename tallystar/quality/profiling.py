@@ -1,6 +1,6 @@
 """Column statistics for choosing keys, dimensions and sort orders."""
 
-from itertools import permutations
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,19 +82,23 @@ def column_dependencies(rows: DataFrame) -> DataFrame:
     Rows with a null determinant do not count. `exception_rows` is the fewest rows that would have
     to go: all but those with each determinant value's most frequent dependent value.
     """
-    pairs = list(permutations(rows.columns, 2))
-    combinations = rows.groupBy(*[F.col(name).cast("string").alias(name) for name in rows.columns])
-    cells = [
-        F.struct(F.lit(index).alias("pair"), F.col(left).alias("left"), F.col(right).alias("right"))
-        for index, (left, right) in enumerate(pairs)
-    ]
+    # Two columns are counted together once; the reverse pair is numbered negative and reuses that.
+    numbers = {pair: number for number, pair in enumerate(combinations(rows.columns, 2), 1)}
+
+    def cell(number: Column, left: str, right: str) -> Column:
+        return F.struct(number.alias("pair"), F.col(left).alias("a"), F.col(right).alias("b"))
+
+    one_way = [cell(F.lit(number), *pair) for pair, number in numbers.items()]
+    both_ways = [cell(F.col("pair"), "a", "b"), cell(-F.col("pair"), "b", "a")]
     measured = (
-        combinations.agg(F.count("*").alias("rows"))
-        .select("rows", F.inline(F.array(*cells)))
-        .where(F.col("left").isNotNull())
-        .groupBy("pair", "left", "right")
+        rows.groupBy(*[F.col(name).cast("string").alias(name) for name in rows.columns])
+        .agg(F.count("*").alias("rows"))
+        .select("rows", F.inline(F.array(*one_way)))
+        .groupBy("pair", "a", "b")
         .agg(F.sum("rows").alias("rows"))
-        .groupBy("pair", "left")
+        .select("rows", F.inline(F.array(*both_ways)))
+        .where(F.col("a").isNotNull())
+        .groupBy("pair", "a")
         .agg(F.sum("rows").alias("rows"), (F.sum("rows") - F.max("rows")).alias("exceptions"))
         .groupBy("pair")
         .agg(
@@ -104,9 +108,9 @@ def column_dependencies(rows: DataFrame) -> DataFrame:
             F.sum("exceptions").alias("exception_rows"),
         )
     )
-    names = from_records(
-        rows.sparkSession,
-        [{"pair": i, "determinant": left, "dependent": right} for i, (left, right) in enumerate(pairs)],
-        "pair int, determinant string, dependent string",
-    )
-    return names.join(measured, "pair", "left").drop("pair").fillna(0)
+    names = [
+        {"pair": numbers.get((a, b)) or -numbers[b, a], "determinant": a, "dependent": b}
+        for a, b in permutations(rows.columns, 2)
+    ]
+    named = from_records(rows.sparkSession, names, "pair int, determinant string, dependent string")
+    return named.join(measured, "pair", "left").drop("pair").fillna(0)

@@ -18,7 +18,10 @@ def reconcile_order_totals(spark: SparkSession, source: str) -> DataFrame:
     per_order = (
         database.read(ORDER_DETAIL)
         .groupBy("sales_order_id")
-        .agg(F.count("*").alias("line_count"), F.sum(line_total()).cast(MONEY_SUM).alias("line_sum"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum(line_total()).cast(MONEY_SUM).alias("line_sum"),
+        )
     )
     difference = (F.col("sub_total") - F.col("line_sum")).cast(MONEY_SUM)
     problem = (
@@ -57,7 +60,9 @@ def find_identity_gaps(spark: SparkSession, source: str) -> DataFrame:
     ).withColumn("block", F.shiftright("id", _BLOCK_BITS))
     in_block = Window.partitionBy("block", "table_name").orderBy("id")
     blocks = ordered_window(
-        ids.groupBy("table_name", "block").agg(F.min("id").alias("id"), F.max("id").alias("last_id")),
+        ids.groupBy("table_name", "block").agg(
+            F.min("id").alias("id"), F.max("id").alias("last_id")
+        ),
         ["table_name"],
         ["block"],
         previous=last_known(F.col("last_id"), before=True),

@@ -12,8 +12,10 @@ key_values AS (
     SELECT 'detail' AS key_name, *,
            sales_order_id IS NULL OR sales_order_detail_id IS NULL AS has_null
     FROM all_lines
-    UNION ALL SELECT 'fact', NULL, sales_order_detail_id, sales_order_detail_id IS NULL FROM all_lines
-    UNION ALL SELECT 'header', sales_order_id, NULL, sales_order_id IS NULL FROM all_headers
+    UNION ALL
+    SELECT 'fact', NULL, sales_order_detail_id, sales_order_detail_id IS NULL FROM all_lines
+    UNION ALL
+    SELECT 'header', sales_order_id, NULL, sales_order_id IS NULL FROM all_headers
 )
 SELECT key_name, sales_order_id, sales_order_detail_id, count(*) AS row_count,
        if(has_null, 'null', 'duplicate') AS problem

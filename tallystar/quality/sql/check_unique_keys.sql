@@ -10,7 +10,8 @@ guids AS (
 ),
 key_values AS (
     SELECT key_name,
-           translate(rowguid, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key_value
+           translate(rowguid, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS key_value
     FROM guids
     UNION ALL
     SELECT 'sales_order_number', coalesce('SO' || sales_order_id, '*** ERROR ***') FROM all_headers

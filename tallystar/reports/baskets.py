@@ -17,6 +17,7 @@ def product_pairs(spark: SparkSession, source: str, min_orders: int = 5) -> Data
     contents = _contents(Database(spark, source))
     baskets = Baskets(contents, min_orders)
     basket_count = contents.agg(F.count_distinct("basket")).scalar()
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / basket_count
     orders = baskets.items.select("item", "baskets")
     return (
         baskets.frequent_pairs()
@@ -28,7 +29,7 @@ def product_pairs(spark: SparkSession, source: str, min_orders: int = 5) -> Data
         .join(orders.toDF("product_a", "orders_a"), "product_a")
         .join(orders.toDF("product_b", "orders_b"), "product_b")
         .select("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
-        .withColumn("lift", F.col("pair_orders").cast("double") * basket_count / (F.col("orders_a").cast("double") * F.col("orders_b")))
+        .withColumn("lift", F.col("pair_orders") / by_chance)
     )
 
 

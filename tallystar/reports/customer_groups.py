@@ -48,7 +48,11 @@ def customer_group_sales(spark: SparkSession, source: str) -> DataFrame:
     own = forest.select("node", F.col("group_sub_total").alias("own_sub_total"))
     totals = group_totals(forest, ["group_size", "group_orders", "group_sub_total"])
     return totals.join(own, "node").select(
-        F.col("node").alias("customer_id"), "group_size", "own_sub_total", "group_orders", "group_sub_total"
+        F.col("node").alias("customer_id"),
+        "group_size",
+        "own_sub_total",
+        "group_orders",
+        "group_sub_total",
     )
 
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import AMOUNT, line_total
@@ -14,7 +14,6 @@ from tallystar.operators.star import FROM_DATE_KEY, TO_DATE_KEY
 from tallystar.operators.windows import number_rows
 from tallystar.plans.publishing import publish
 from tallystar.plans.tuning import CLUSTERED
-from tallystar.session import concurrently
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize_measuring
 from tallystar.sources.tables import FACT_SALES, ORDER_DETAIL
@@ -37,7 +36,7 @@ _RANK_SAMPLE_ROWS = 400_000
 def approx_distinct_customers(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Store a sketch of the buyers per category and month; merge them by year and over all years."""
+    """Store a sketch of the buyers per category and month, and merge them by year and overall."""
     monthly = (
         star.catalogued_sales(Database(spark, source))
         .groupBy("category", month_of("order_date").alias("order_month"))
@@ -95,8 +94,9 @@ def approx_heavy_keys(spark: SparkSession, source: str, min_percent: int = 1) ->
     """
     keys = [link.column for link in FACT_SALES.foreign_keys]
     fact = star.fact_of(Database(spark, source))
-    summary = fact.stat.freqItems(keys, support=min_percent / 200)
-    candidates, fact_rows = concurrently(spark, summary.first, fact.count)
+    size = Observation()
+    counted = fact.select(*keys).observe(size, F.count("*").alias("rows"))
+    candidates = counted.stat.freqItems(keys, support=min_percent / 200).first()
     if_candidate = {
         key: F.when(F.col(key).isin([value for value in values if value is not None]), F.col(key))
         for key, values in zip(keys, candidates)
@@ -104,7 +104,7 @@ def approx_heavy_keys(spark: SparkSession, source: str, min_percent: int = 1) ->
     return (
         key_usage(fact, if_candidate)
         .toDF("key_name", "key_value", "approx_rows")
-        .withColumn("fact_rows", F.lit(fact_rows).cast("long"))
+        .withColumn("fact_rows", F.lit(size.get["rows"]).cast("long"))
         .where(F.col("approx_rows") * 100 >= F.col("fact_rows") * min_percent)
     )
 
@@ -117,7 +117,8 @@ def approx_cluster_boundaries(
     fact_rows = fact.count()
     chance = _RANK_SAMPLE_ROWS / max(fact_rows, 1)
     order = [*CLUSTERED.keys, row_id]
-    sample = number_rows(fact.where(drawn_with_chance(row_id, chance, seed)).select(*order), order, "rank")
+    drawn = fact.where(drawn_with_chance(row_id, chance, seed)).select(*order)
+    sample = number_rows(drawn, order, "rank")
     size = sample.count()
     ranks = [math.ceil(size * number / ranges) for number in range(1, ranges)]
     return (

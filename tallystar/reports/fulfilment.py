@@ -31,7 +31,10 @@ def shipping_lead_times(spark: SparkSession, source: str) -> DataFrame:
     )
     group = Window.partitionBy("order_year", "ship_method_id")
     cumulative = histogram.withColumns(
-        {"within": F.sum("shipped").over(group.orderBy("days")), "all": F.sum("shipped").over(group)}
+        {
+            "within": F.sum("shipped").over(group.orderBy("days")),
+            "all": F.sum("shipped").over(group),
+        }
     )
 
     def percentile(percent: int) -> Column:

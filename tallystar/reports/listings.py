@@ -71,7 +71,7 @@ def list_remittance_texts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def list_account_holders(spark: SparkSession, source: str) -> DataFrame:
-    """List the customer id that each order's account number ends in, and whether it is the buyer."""
+    """List the customer id that each order's account number ends in, and if that is the buyer."""
     digits = F.regexp_extract("account_number", r"0*([0-9]+)\z", 1)
     return list_orders(spark, source).select(
         ORDER_ID,

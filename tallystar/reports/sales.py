@@ -52,12 +52,14 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     database = Database(spark, source)
     measures = ("total_sales", "sales_count", "order_count")
     lines = database.read(ORDER_DETAIL).withColumn("sales_amount", line_total())
+    by_category = ("sales_order_id", "category")
     per_order = (
         lines.join(star.product_dimension(database), "product_id")
-        .groupingSets([("sales_order_id", "category"), ("sales_order_id",)], "sales_order_id", "category")
+        .groupingSets([by_category, ("sales_order_id",)], *by_category)
         .agg(F.grouping("category").alias("any_category"), *sales_measures())
     )
-    headers = database.read(ORDER_HEADER).join(star.territory_dimension(database), "territory_id", "left")
+    territories = star.territory_dimension(database)
+    headers = database.read(ORDER_HEADER).join(territories, "territory_id", "left")
     kept = ("customer_id", "any_category", "category")
     subsets = [("order_year", "region"), ("order_year",), ("region",), ()]
     level = F.grouping("order_year") * 4 + F.grouping("region") * 2 + F.col("any_category")
@@ -77,7 +79,8 @@ def top_orders(spark: SparkSession, source: str, size: int = 100) -> DataFrame:
     shown = ("sales_order_id", "sales_order_number", "customer_id", "order_date", "total_due")
     headers = ORDER_HEADER.with_computed(Database(spark, source).read(ORDER_HEADER))
     largest = headers.select(*shown).orderBy(F.desc("total_due"), "sales_order_id").limit(size)
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("total_due"), F.struct(*shown).alias("row"))))
+    entry = F.struct(-F.col("total_due"), F.struct(*shown).alias("row"))
+    in_order = F.sort_array(F.collect_list(entry))
     return (
         largest.agg(in_order["row"].alias("rows"))
         .select(F.posexplode("rows").alias("place", "row"))
@@ -90,6 +93,7 @@ def top_products_per_category(spark: SparkSession, source: str, size: int = 10)
     database = Database(spark, source)
     # After the aggregation a group has one row per product, so the catalogue bounds the window.
     in_category = Window.partitionBy("order_year", "category")
+    category_sales = F.sum("total_sales").over(in_category)
     best_first = in_category.orderBy(F.desc("total_sales"), "product_id")
     return (
         star.sales(database)
@@ -103,7 +107,7 @@ def top_products_per_category(spark: SparkSession, source: str, size: int = 10)
             "product_id",
             "product_name",
             "total_sales",
-            ratio(F.col("total_sales"), F.sum("total_sales").over(in_category)).alias("category_share"),
+            ratio(F.col("total_sales"), category_sales).alias("category_share"),
         )
         .where(F.col("sales_rank") <= size)
     )

@@ -1,9 +1,12 @@
 WITH orders AS (
     SELECT *,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM order_header
 ),
-cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM orders GROUP BY ALL)
+cohorts AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM orders GROUP BY ALL
+)
 SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since, cohort_size,
        count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
        sum(sub_total) AS total_sub_total

@@ -4,7 +4,9 @@ WITH contents AS (
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
        a.orders AS orders_a, b.orders AS orders_b,
-       count(*) * (SELECT count(DISTINCT sales_order_id) FROM contents) / (a.orders * b.orders) AS lift
-FROM contents a JOIN contents b ON a.sales_order_id = b.sales_order_id AND a.product_id < b.product_id
+       count(*) * (SELECT count(DISTINCT sales_order_id) FROM contents) / (a.orders * b.orders)
+           AS lift
+FROM contents a
+JOIN contents b ON a.sales_order_id = b.sales_order_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.orders, b.orders
 HAVING count(*) >= 5

@@ -1,7 +1,5 @@
 """What a table declares about itself: columns, types, limits, keys and computed columns."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
 

@@ -35,7 +35,8 @@ def parse_lines(lines: DataFrame, text: str, table: TableSpec, separator: str =
     skipped = line.isNull() | (line == "") | line.startswith(table.columns[0] + separator)
     miscounted = F.when(F.size(fields) != len(texts), "field_count")
     reason = F.when(~skipped, F.coalesce(miscounted, *map(fault, table.stored)))
-    outcome = F.when(skipped, "skipped").when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+    verdict = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+    outcome = F.when(skipped, "skipped").otherwise(verdict)
     loaded = F.col("outcome") == "loaded"
     return (
         converted.withColumn("reason", reason)

@@ -146,7 +146,7 @@ def _join_inserts(release: Release, headers: DataFrame, lines: DataFrame) -> Non
 
 
 def _pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Joining on the day as well keeps an id that is reused all the time from pairing everything."""
+    """Joining on the day too keeps an id that is reused all the time from pairing everything."""
     entered = day_of("header_entered_at")
     near = F.explode(F.sequence(F.date_sub(entered, 1), F.date_add(entered, 1)))
     return (

@@ -38,7 +38,10 @@ def stream_order_state(
         merged = (
             steps.unionByName(ORDER_STATE.lookup(release, steps))
             .groupBy("sales_order_id")
-            .agg(F.max_by(state, "last_change_id").alias("state"), F.sum("change_count").alias("change_count"))
+            .agg(
+                F.max_by(state, "last_change_id").alias("state"),
+                F.sum("change_count").alias("change_count"),
+            )
             .select("sales_order_id", "change_count", "state.*")
         )
         concurrently(
@@ -62,7 +65,13 @@ def stream_order_state(
         )
     )
     return ORDER_STATE.read(run_stream(changes, target, "order_state", upsert)).select(
-        "sales_order_id", "last_change_id", "change_count", "status", "ship_date", "total_due", "is_deleted"
+        "sales_order_id",
+        "last_change_id",
+        "change_count",
+        "status",
+        "ship_date",
+        "total_due",
+        "is_deleted",
     )
 
 
@@ -73,10 +82,10 @@ def stream_daily_order_totals(
 
     def update(release: Release, batch: DataFrame) -> None:
         new = materialize(_CHANGES_IN_TOTALS.unseen(release, distinct_changes(batch)))
-        group_by = ["entry_day", "territory_id"]
+        deltas, group_by = new.drop("change_id"), ["entry_day", "territory_id"]
         concurrently(
             spark,
-            partial(add_to_totals, release, DAILY_TOTALS, new.drop("change_id"), group_by, "insert_count"),
+            partial(add_to_totals, release, DAILY_TOTALS, deltas, group_by, "insert_count"),
             partial(_CHANGES_IN_TOTALS.add, release, new.select("change_id")),
         )
 
@@ -104,6 +113,7 @@ def stream_late_orders(
     The clock is the latest change seen. Unshipped orders stay on a watch list that is compared with
     the clock after every batch, so an order falls overdue without any change of its own.
     """
+    never_ships = F.col("status").isin(*CLOSED_STATUSES).eqNullSafe(True)
     changes = (
         Database(spark, source)
         .read_stream(ORDER_HEADER_FEED, files_per_batch)
@@ -114,7 +124,7 @@ def stream_late_orders(
             "customer_id",
             "due_date",
             "ship_date",
-            (is_delete() | F.col("status").isin(*CLOSED_STATUSES).eqNullSafe(True)).alias("is_closed"),
+            (is_delete() | never_ships).alias("is_closed"),
         )
     )
     return run_stream(changes, target, "late_orders", _update_alerts).read(LATE_ORDERS)

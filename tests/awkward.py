@@ -95,20 +95,24 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 image = image | pick([pick(faults), {pick(list(image)): None}])
             at = pick(CHANGE_TIMES)
             received = datetime.fromisoformat(at) + pick(DELAYS)
-            changes += [change(change_id, pick("IIIUUDX"), image, at, received_at=received)] * pick([1, 1, 3])
+            row = change(change_id, pick("IIIUUDX"), image, at, received_at=received)
+            changes += [row] * pick([1, 1, 3])
         return rng.sample(changes, len(changes))
 
     def export_text(number: int) -> str | None:
         fields = ["1", str(number), pick(["", "T 1"]), "-2", "3", "4", "5.5", "0"]
         fields += [guid(number).upper(), "2020-02-29 23:59:59.997"]
         fields[number % 10] = pick([fields[number % 10], *BAD_FIELDS])
-        return pick(["|".join(fields)] * 20 + [None, "", "sales_order_id|x", "sales_order_id", "|" * 9])
+        others = [None, "", "sales_order_id|x", "sales_order_id", "|" * 9]
+        return pick(["|".join(fields)] * 20 + others)
 
     fed_orders = [None, *ORDER_IDS[:12], *range(100, 130)]
+    fed_lines = [None, *LINE_IDS[:25], *range(500, 560)]
+    orders_of_lines = [7] * 12 + ORDER_IDS[:28] + [100, 10**12 + 2]
     guid_faults = [{"rowguid": text} for text in ("", "É", "é", guid(1).upper(), guid(5) + "\n")]
     return {
         "order_header": [any_header(order_id, ORDER_TIMES) for order_id in ORDER_IDS],
-        "order_detail": [any_line(i, [7] * 12 + ORDER_IDS[:28] + [100, 10**12 + 2]) for i in LINE_IDS],
+        "order_detail": [any_line(line_id, orders_of_lines) for line_id in LINE_IDS],
         "sales_customer": [any_customer(customer_id) for customer_id in CUSTOMER_IDS],
         "sales_product": [
             {"product_id": i, "product_name": pick(TEXTS), "subcategory_id": s, "list_price": 3}
@@ -118,7 +122,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"subcategory_id": i, "category_id": c, "subcategory": pick(TEXTS)}
             for i, c in {1: 1, 2: 2, 3: 99, 4: None}.items()
         ],
-        "product_category": [{"category_id": 1, "category": "a"}, {"category_id": 2, "category": ""}],
+        "product_category": [
+            {"category_id": i, "category": name} for i, name in {1: "a", 2: ""}.items()
+        ],
         "sales_territory": [
             {"territory_id": i, "territory_name": pick(TEXTS), "region": region}
             for i, region in {1: "a", 2: "a ", 3: None}.items()
@@ -128,7 +134,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             [*guid_faults, {"status": 256}, {"revision_number": 70000}],
         ),
         "order_detail_feed": feed(
-            [any_line(pick([None, *LINE_IDS[:25], *range(500, 560)]), fed_orders) for _ in range(90)],
+            [any_line(pick(fed_lines), fed_orders) for _ in range(90)],
             [*guid_faults, {"order_qty": 32768}, {"carrier_tracking_number": "x" * 26}],
         ),
         "sales_customer_feed": feed(

@@ -68,8 +68,8 @@ def line(line_id: int | None, order_id: int | None, **values) -> dict:
 
 
 def change(change_id: int, kind: str, image: dict, at: str = "2021-07-01", **values) -> dict:
-    feed_columns = {"change_id": change_id, "change_type": kind, "changed_at": at, "received_at": at}
-    return feed_columns | image | values
+    about = {"change_id": change_id, "change_type": kind, "changed_at": at, "received_at": at}
+    return about | image | values
 
 
 def write_table(path: Path, table: TableSpec, rows: Sequence[dict]) -> None:
@@ -97,5 +97,6 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[dict]]) -> str:
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, nulls first, or as plain values if there is one column."""
     selected = rows.select(*columns) if columns else rows
-    found = sorted(map(tuple, selected.collect()), key=lambda row: [(v is not None, v) for v in row])
+    found = [tuple(row) for row in selected.collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in found] if len(selected.columns) == 1 else found

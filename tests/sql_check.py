@@ -41,7 +41,8 @@ def assert_same_as_sql(result: pa.Table, sql: str, source: str | Path) -> None:
         connection.execute(f"CREATE TABLE expected AS {sql}")
         connection.register("actual", result)
         expected, actual = connection.sql("FROM expected"), connection.sql("FROM actual")
-        assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
+        assert actual.columns == expected.columns
+        assert actual.types == expected.types
         cells = ", ".join(
             f"printf('%.9e', {name} + 0.0)" if str(kind) == "DOUBLE" else f'"{name}"'
             for name, kind in zip(expected.columns, expected.types)

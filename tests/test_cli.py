@@ -19,7 +19,7 @@ def test_options_take_the_types_of_the_job_parameters():
     assert "sales-by-category" in cli.build_parser().format_help()
 
 
-def test_one_job_takes_the_target_of_another_as_its_source(spark, source_of, target, tmp_path, capsys):
+def test_a_job_reads_the_target_of_another(spark, source_of, target, tmp_path, capsys):
     source = source_of(
         order_header=[header(1)], order_detail=[line(1, 1)], sales_product=[{"product_id": 1}]
     )

@@ -52,7 +52,8 @@ def test_distinct_customers(spark, source):
 
 def test_amount_quantiles(spark, source):
     amounts = defaultdict(list)
-    for category, amount in exact(source, f"SELECT category, amount FROM ({CATALOGUED_LINES}) ORDER BY 2"):
+    in_order = f"SELECT category, amount FROM ({CATALOGUED_LINES}) ORDER BY amount"
+    for category, amount in exact(source, in_order):
         amounts[category].append(amount)
     found = estimates.approx_line_amount_quantiles(spark, source).collect()
     assert len(found) == 5 * len(amounts)
@@ -76,7 +77,8 @@ def test_cluster_boundaries(spark, source, monkeypatch):
 
 
 def test_sales_preview(spark, source):
-    preview = {row.category: row for row in estimates.approx_sales_by_category(spark, source).collect()}
+    found = estimates.approx_sales_by_category(spark, source).collect()
+    preview = {row.category: row for row in found}
     for category, lines, total, squares in exact(
         source,
         f"""SELECT category, count(*), sum(amount), sum(amount::DOUBLE ** 2) FROM {CATALOGUED_SALES}

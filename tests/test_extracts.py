@@ -68,6 +68,7 @@ def test_text_lines_are_loaded_or_quarantined_once(spark, source_of, target):
         text_import.load_detail_export(spark, source, target)
         combined = copies.combine_both_shops(spark, source, target)
     published = Warehouse(spark, target).current()
-    assert values(published.read("order_detail_imported"), "sales_order_id", "order_qty") == [(7, 3)]
-    assert values(published.read(text_import.REJECTED_LINES)) == [(1, "a.txt", texts[1], "order_qty")]
+    loaded, rejected = map(published.read, ("order_detail_imported", text_import.REJECTED_LINES))
+    assert values(loaded, "sales_order_id", "order_qty") == [(7, 3)]
+    assert values(rejected) == [(1, "a.txt", texts[1], "order_qty")]
     assert values(combined, "sales_order_detail_id", "sales_order_id") == [(1, 1), (70, 7)]

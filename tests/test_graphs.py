@@ -23,7 +23,7 @@ def chain(start: int, length: int, end: int | None) -> dict[int, int | None]:
 FORESTS = {
     "deep chain and star": shuffled(chain(0, 130, None) | dict.fromkeys(range(200, 400), 64)),
     "long loops with tails": shuffled(
-        chain(0, 45, 0) | chain(50, 3, 7) | chain(60, 16, 60) | chain(80, 1, 80) | chain(90, 2, None)
+        chain(0, 45, 0) | chain(50, 3, 7) | chain(60, 16, 60) | {80: 80, 90: 91, 91: None}
     ),
     "long tail on a short loop": shuffled(chain(0, 2, 0) | chain(10, 40, 1)),
 }
@@ -58,9 +58,10 @@ def test_group_totals_count_every_member_once(spark, parents):
 
 
 def test_components_of_chains_stars_and_loops(spark):
-    pieces = [chain(0, 150, 149), chain(200, 30, 200), dict.fromkeys(range(300, 500), 300), {600: 601}]
-    edges = [edge for piece in pieces for edge in piece.items()] * 2
+    star = dict.fromkeys(range(300, 500), 300)
+    pieces = [chain(0, 150, 149), chain(200, 30, 200), star, {600: 601}]
+    edges = spark.createDataFrame([edge for piece in pieces for edge in piece.items()] * 2)
     found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    for node, component in connected_components(edges).collect():
         found[component].add(node)
     assert sorted(found.values(), key=min) == [{*piece, *piece.values()} for piece in pieces]

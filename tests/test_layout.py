@@ -22,7 +22,7 @@ from tests.sql_check import connect
         ([[1, 2], [2, 2], [2, 3]], 7, "6 rows were stored"),
     ],
 )
-def test_verification_catches_each_kind_of_disorder(spark, tmp_path, files, expected_rows, complaint):
+def test_verification_catches_disorder(spark, tmp_path, files, expected_rows, complaint):
     for keys in files:
         rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(keys)).alias("k"))
         rows.write.mode("append").parquet(str(tmp_path))
@@ -75,7 +75,9 @@ def test_compaction_turns_many_files_into_few_even_ones(spark, source_of, target
     days = [datetime(2021, 7, 1) + timedelta(days) for days in range(12)]
     source = source_of(
         order_detail=[line(i, i // 3) for i in range(3000)],
-        order_detail_feed=[change(i, "I", line(5, 1), received_at=day) for i, day in enumerate(days)],
+        order_detail_feed=[
+            change(i, "I", line(5, 1), received_at=day) for i, day in enumerate(days)
+        ],
     )
     compaction.compact_appended_lines(spark, source, target, file_bytes=30_000)
     published = Warehouse(spark, target).current()
@@ -90,7 +92,8 @@ def test_compaction_turns_many_files_into_few_even_ones(spark, source_of, target
 def test_layout_advice_costs_what_scanning_each_request_would(spark, source_of):
     rows = awkward_tables(seed=4)
     headers = {row["sales_order_id"]: row for row in rows["order_header"]}
-    fact = [headers[r["sales_order_id"]] | r for r in rows["order_detail"] if r["sales_order_id"] in headers]
+    lines = [row for row in rows["order_detail"] if row["sales_order_id"] in headers]
+    fact = [headers[row["sales_order_id"]] | row for row in lines]
 
     def rows_read(request, leading_key):
         if leading_key != "order_date_key" and request[leading_key] is None:
@@ -103,11 +106,15 @@ def test_layout_advice_costs_what_scanning_each_request_would(spark, source_of):
         ]
         return 5 + sum((low is None or low <= k) and (high is None or k <= high) for k in keys)
 
-    choices = recommend_fact_layout(spark, source_of(**rows), scans_per_sort=3, page_rows=5).collect()
+    source = source_of(**rows)
+    choices = recommend_fact_layout(spark, source, scans_per_sort=3, rows_per_seek=5).collect()
     for choice in choices:
         orders = filter(None, [choice.sort_order, *(choice.side_copies or "").split("; ")])
         keys = [order.split(",")[0] for order in orders]
-        read = sum(min([len(fact), *(rows_read(r, key) for key in keys)]) for r in rows["report_request"])
+        read = sum(
+            min([len(fact), *(rows_read(request, key) for key in keys)])
+            for request in rows["report_request"]
+        )
         assert choice.total_cost == read + 3 * len(keys) * len(fact)
     (best,) = [choice for choice in choices if choice.is_recommended]
     assert best.total_cost == min(choice.total_cost for choice in choices) and best.saving_share > 0

@@ -20,7 +20,8 @@ from tests.sql_check import assert_same_as_sql, sql_of
 
 def test_orders_are_admitted_whole_and_only_once(spark, source_of, target):
     new_headers = [header(2), header(3), header(4, rowguid=guid(1).upper()), header(None)]
-    new_lines = [line(20, 2), line(30, 3), line(31, 3, order_qty=40_000), line(50, 5), line(60, None)]
+    new_lines = [line(20, 2), line(30, 3), line(31, 3, order_qty=40_000)]
+    new_lines += [line(50, 5), line(60, None)]
     source = source_of(
         order_header=[header(1)],
         order_detail=[line(10, 1)],
@@ -75,9 +76,13 @@ def test_a_straggler_never_undoes_a_merged_change(spark, source_of, target):
         merged = merging.merge_order_headers(spark, source, target)
         return values(merged, "sales_order_id", "status", "last_change_id")
 
-    first = [change(5, "D", header(1)), change(6, "U", header(2, status=300)), change(7, "U", header(None))]
-    assert merge(*first) == merge(*first) == [(2, 300, 6), (3, 5, None)]
-    assert merge(change(3, "U", header(1)), change(4, "D", header(2))) == [(2, 300, 6), (3, 5, None)]
+    first = [
+        change(5, "D", header(1)),
+        change(6, "U", header(2, status=300)),
+        change(7, "U", header(None)),
+    ]
+    stragglers = [change(3, "U", header(1)), change(4, "D", header(2))]
+    assert merge(*first) == merge(*first) == merge(*stragglers) == [(2, 300, 6), (3, 5, None)]
     assert merge(change(8, "U", header(1, status=None)))[0] == (1, None, 8)
     assert values(Warehouse(spark, target).read(merging.KEYLESS_CHANGES), "change_id") == [7]
 

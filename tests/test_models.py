@@ -72,7 +72,8 @@ def test_segments_are_compact_and_the_same_on_a_rerun(spark, data_dir, target, c
     assert (distances.argmin(1) == labels).mean() >= 0.97
     assert distances[np.arange(len(points)), labels].sum() <= 0.45 * (points**2).sum()
 
-    model = {row.feature: row for row in Warehouse(spark, target).read(segments.SEGMENT_MODEL).collect()}
+    stored = Warehouse(spark, target).read(segments.SEGMENT_MODEL)
+    model = {row.feature: row for row in stored.collect()}
     assert [model[name].mean for name in segments.FEATURES] == pytest.approx(logs.mean(0))
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
     assert values(segments.segment_customers(spark, source)) == found
@@ -92,7 +93,8 @@ def test_recommendations_beat_the_most_popular_products(spark, sample, target):
         for customer, bought in earlier.items()
         for product in [p for p in popular[: len(bought) + 10] if p not in bought][:10]
     }
-    offered = set(values(recommendations.recommend_products(spark, sample, target), "customer_id", "product_id"))
+    offers = recommendations.recommend_products(spark, sample, target)
+    offered = set(values(offers, "customer_id", "product_id"))
     assert len(offered) == len(baseline) and len(offered & later) > len(baseline & later)
     recorded = Warehouse(spark, target).read(recommendations.RECOMMENDER_QUALITY)
     assert values(recorded) == [(len(offered & later), len(baseline & later))]
@@ -122,7 +124,8 @@ def test_late_orders_are_told_apart_and_their_share_is_met(spark, sample, target
     )
     area = (late[:, None] > on_time).mean()
     assert area >= 0.75
-    assert np.append(late, on_time).mean() == pytest.approx(len(late) / (len(late) + len(on_time)), abs=0.05)
+    labelled = np.append(late, on_time)
+    assert labelled.mean() == pytest.approx(len(late) / len(labelled), abs=0.05)
     recorded = Warehouse(spark, target).read(lateness.LATENESS_QUALITY).first()
     assert recorded.area_under_roc == pytest.approx(area, abs=0.01)
 

@@ -124,7 +124,8 @@ def test_shares_are_within_one_unit_and_add_up_exactly(spark, source_of, many_pa
     ]
     rows["order_detail"] += [line(10**6 * i, 900, unit_price=0) for i in range(1, 8)]
     rows["order_detail"] += [
-        line(10**9 * i, 901, unit_price="999999999999999.9999", order_qty=4681 * i) for i in range(1, 8)
+        line(10**9 * i, 901, unit_price="999999999999999.9999", order_qty=4681 * i)
+        for i in range(1, 8)
     ]
     rows["order_detail"] += [line(10**5 + 300 * i, 7, unit_price=i) for i in range(60)]
     source = source_of(**rows)

@@ -72,7 +72,8 @@ def test_a_line_waits_for_its_header_however_late_that_arrives(spark, tmp_path,
 
 
 def test_a_group_that_loses_its_last_line_leaves_the_report(spark, tmp_path, target):
-    deliver(tmp_path, sales_product=[{"product_id": 1}], product_subcategory=[], product_category=[])
+    deliver(tmp_path, sales_product=[{"product_id": 1}])
+    deliver(tmp_path, product_subcategory=[], product_category=[])
     for change_id, kind, expected in ((1, "I", [(None, None, 10, 1)]), (2, "D", [])):
         source = deliver(tmp_path, order_detail_feed=[change(change_id, kind, line(1, 1))])
         assert values(lines.stream_category_sales(spark, source, target)) == expected
