@@ -1,4 +1,4 @@
-"""Plain SQL statements of what the jobs return, in DuckDB's dialect.
+"""Plain SQL statements of what the jobs return or estimate, in DuckDB's dialect.
 
 Each package keeps them in its `sql` folder. They are written for clarity, without any regard for
 scale, and the tests compare the jobs with them.

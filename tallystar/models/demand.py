@@ -22,8 +22,8 @@ from tallystar.sources.warehouse import Warehouse
 
 FORECAST, FORECAST_QUALITY = "demand_forecast", "demand_forecast_quality"
 
-# Each year further back counts this much of the year after it.
-_DECAY = 0.8
+# Each year further back counts this much of the year after it, up to an age where all are alike.
+_DECAY, _MAX_YEARS_BACK = 0.8, 50
 # In each month, the shop's season weighs as much as this many of a subcategory's own lines.
 _SEASON_PRIOR_LINES = 200 / 12
 # Yearly growth beyond these factors is taken for an accident and is not extrapolated.
@@ -71,7 +71,8 @@ def _forecast(history: DataFrame) -> DataFrame:
     """Twelve rows per subcategory. `ahead` counts months from the cutoff: -1 is the last known."""
     ahead, lines = F.col("ahead"), F.col("lines")
     shop = dict(history.groupBy(ahead).agg(F.sum(lines)).collect())
-    weighted_lines = F.sum(lines * F.pow(_DECAY, F.floor((-ahead - 1) / 12)))
+    years_back = F.least(F.floor((-ahead - 1) / 12), F.lit(_MAX_YEARS_BACK))
+    weighted_lines = F.sum(lines * F.pow(_DECAY, years_back))
     shop_lines = sum(shop.values()) or 1
     season = []
     for month, shop_share in enumerate(_shop_season(shop)):
@@ -100,7 +101,7 @@ def _shop_season(shop: dict[int, int]) -> list[float]:
 
 def _lines_to_come_per_weighted_line(shop: dict[int, int]) -> float:
     """The factor that turns a decayed sum of past lines into the lines of the coming year."""
-    years_back = {ahead: (-ahead - 1) // 12 for ahead in sorted(shop)}
+    years_back = {ahead: min((-ahead - 1) // 12, _MAX_YEARS_BACK) for ahead in sorted(shop)}
     comparable = [ahead for ahead in years_back if ahead - 12 in shop]
     later = sum(_DECAY ** years_back[ahead] * shop[ahead] for ahead in comparable)
     earlier = sum(_DECAY ** years_back[ahead] * shop[ahead - 12] for ahead in comparable)

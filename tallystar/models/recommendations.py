@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import day_of
 from tallystar.models import DEFAULT_CUTOFF
 from tallystar.operators import star
+from tallystar.operators.skew import spread
 from tallystar.operators.windows import number_rows
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
@@ -32,6 +33,7 @@ RECOMMENDER_QUALITY = "recommender_quality"
 # The weights of this many products take 32 MB, which bounds all that is collected or broadcast.
 MAX_MODELLED_PRODUCTS = 2048
 _RIDGE_PENALTY = 500.0
+_CUSTOMERS_PER_TASK = 500_000
 
 
 def recommend_products(
@@ -61,6 +63,7 @@ def recommend_products(
         .groupBy("customer_id")
         .agg(F.collect_list("place").alias("bought"))
     )
+    histories = spread(histories, "customer_id", _CUSTOMERS_PER_TASK)
     product_count = products.count()
     weights = _fit(_shared_buyers(histories, min(product_count, max_modelled)))
     offers = materialize(_best_unbought(histories, weights, product_count, size))

@@ -6,7 +6,11 @@ filter on the leading key skips the rest by their statistics.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,18 +56,13 @@ def in_key_order(
 
 def verify_order(stored: DataFrame, keys: Sequence[str], expected_rows: int) -> None:
     """Check a Parquet table's row count, that each file is sorted and that no two interleave."""
-    key = F.col("key")
-    placed = stored.select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row_index"),
-        F.struct(*keys).alias("key"),
-    )
-    in_file = Window.partitionBy("file").orderBy("row_index")
+    key, in_file = F.struct(*keys), Window.partitionBy("_file").orderBy("_row_index")
     files = (
-        placed.withColumn("falls", F.lag(key).over(in_file) > key)
-        .groupBy("file")
+        _run_ends(stored, keys)
+        .withColumn("falls", ~F.col("_is_sorted") | (F.lag(key).over(in_file) > key))
+        .groupBy("_file")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("_rows").alias("row_count"),
             F.count_if("falls").alias("falls"),
             F.min(key).alias("first_key"),
             F.max(key).alias("last_key"),
@@ -83,6 +82,32 @@ def verify_order(stored: DataFrame, keys: Sequence[str], expected_rows: int) ->
         raise LayoutError(f"{rows} rows were stored instead of {expected_rows}")
 
 
+def _run_ends(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first and last row of each run that a task reads from a file, and whether it is sorted.
+
+    The rows in between are checked where they are read, so they are never shuffled.
+    """
+    ascending = [(key, "ascending") for key in keys]
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            file = batch["_file"].to_numpy()
+            new_file_at = np.flatnonzero(file[1:] != file[:-1]) + 1
+            for start, stop in pairwise([0, *new_file_at, len(file)]):
+                run = batch[start:stop]
+                order = pc.sort_indices(run, ascending, null_placement="at_start").to_numpy()
+                ends = run.take([0, len(run) - 1]).append_column("_rows", pa.array([len(run), 0]))
+                is_sorted = np.array_equal(order, np.arange(len(run)))
+                yield ends.append_column("_is_sorted", pa.array([is_sorted] * 2))
+
+    placed = stored.select(
+        F.xxhash64("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row_index"),
+        *keys,
+    )
+    return placed.mapInArrow(inspect, f"{placed.schema.toDDL()}, _rows long, _is_sorted boolean")
+
+
 def seek(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `wanted`. A few keys skip data in a table sorted on them."""
     few = wanted.select(key).dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect()

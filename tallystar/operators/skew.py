@@ -1,4 +1,6 @@
-"""Keeping joins open to Spark's splitting of hot keys."""
+"""Keeping tasks even where Spark would not by itself."""
+
+import math
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,16 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.coalesce(_MORE_PARTITIONS_THAN_ANY_SHUFFLE)
 
 
+def spread(rows: DataFrame, row_id: str, rows_per_task: float) -> DataFrame:
+    """A stored table spread by a unique column over all cores, in tasks of limited size.
+
+    Spark sizes tasks by their input bytes. It cannot foresee that each row is about to multiply
+    or to cost a lot of computing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(rows.count() / rows_per_task)), row_id)
+
+
 def with_key_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `keys`, where either side may repeat a key very often."""
     return rows.join(splittable(keys.select(key).distinct()), key, "left_semi")

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize_measuring
 
 _SLICE, _POSITION, _GROUP = "_slice", "_position", "_group"
 
@@ -111,10 +111,12 @@ def ordered_window(
     should end with a unique column. Null is a group like any other.
     """
     group = F.struct(*group_by) if group_by else F.lit(0)
-    sliced = _sort_into_slices(rows.withColumn(_GROUP, group), [*group_by, *order_by])
+    sliced, slices = _sort_into_slices(rows.withColumn(_GROUP, group), [*group_by, *order_by])
+    tasks = max(slices, rows.sparkSession.sparkContext.defaultParallelism)
     inside = Window.partitionBy(*group_by, _SLICE).orderBy(_POSITION)
     return (
-        sliced.withColumns({f"_inside_{name}": m.within(inside) for name, m in measures.items()})
+        sliced.repartitionById(tasks, _SLICE)
+        .withColumns({f"_inside_{name}": m.within(inside) for name, m in measures.items()})
         .join(F.broadcast(_carried(sliced, measures)), [_SLICE, _GROUP], "left")
         .select(
             *rows.columns,
@@ -130,9 +132,9 @@ def number_rows(
     rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
     """Add consecutive numbers from `start`, in an order that has no ties. Shuffles once."""
-    sliced = _sort_into_slices(rows, order_by)
+    sliced, slices = _sort_into_slices(rows, order_by)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
+    firsts = accumulate((sizes.get(i, 0) for i in range(slices)), initial=start)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(_SLICE)]
     return sliced.withColumn(name, first_of_slice + F.col(_POSITION)).drop(_SLICE, _POSITION)
 
@@ -143,13 +145,16 @@ def next_id(rows: DataFrame, column: str) -> int:
     return 1 if greatest is None else greatest + 1
 
 
-def _sort_into_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def _sort_into_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The stored rows, each with its slice and its position in it, and the number of slices."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return materialize(
+    sliced, found = materialize_measuring(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
-        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: position})
+        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}),
+        slices=F.max(_SLICE) + 1,
     )
+    return sliced, found["slices"] or 0
 
 
 def _carried(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:

@@ -25,7 +25,8 @@ class Database:
 
     def read_stream(self, feed: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed as they arrive."""
-        reader = self.spark.readStream.schema(feed.schema)
+        # By default Spark ignores a file that is dated a week before the newest one.
+        reader = self.spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder; as a one-name glob it may be a single file too.

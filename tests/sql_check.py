@@ -35,6 +35,13 @@ def connect(source: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_figures(package: str, name: str, source: str | Path) -> list[tuple]:
+    """The rows of one of the library's statements, sorted with nulls first."""
+    in_order = f"{equivalent_sql(package, name)} ORDER BY ALL NULLS FIRST"
+    with connect(source) as connection:
+        return connection.sql(in_order).fetchall()
+
+
 def assert_same_as_sql(result: pa.Table, sql: str, source: str | Path) -> None:
     """Names, types and rows must be equal. Doubles are compared to ten significant digits."""
     with connect(source) as connection:

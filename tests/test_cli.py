@@ -1,10 +1,7 @@
 from datetime import date
 from fractions import Fraction
-from pathlib import Path
 
-import tallystar
 from tallystar import cli
-from tallystar.jobs import all_jobs
 from tests.rows import header, line, values
 
 
@@ -28,8 +25,3 @@ def test_a_job_reads_the_target_of_another(spark, source_of, target, tmp_path, c
     report = str(tmp_path / "report")
     cli.main(["sales-by-category", "--source", target, "--output", report])
     assert values(spark.read.parquet(report)) == [(None, None, 10, 1)]
-
-
-def test_every_sql_file_belongs_to_a_job():
-    names = {path.stem for path in Path(tallystar.__file__).parent.glob("*/sql/*.sql")}
-    assert names <= set(all_jobs())

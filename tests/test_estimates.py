@@ -9,14 +9,7 @@ import pytest
 from tallystar.reports import estimates
 from tests.awkward import awkward_tables
 from tests.rows import values
-from tests.sql_check import connect
-
-CATALOGUED_LINES = """
-    SELECT *, round(unit_price * (1 - unit_price_discount), 6) * order_qty AS amount
-    FROM order_detail JOIN sales_product USING (product_id)
-    LEFT JOIN product_subcategory USING (subcategory_id)
-    LEFT JOIN product_category USING (category_id)"""
-CATALOGUED_SALES = f"({CATALOGUED_LINES}) JOIN order_header USING (sales_order_id)"
+from tests.sql_check import exact_figures
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -26,11 +19,6 @@ def source(request, data_dir, source_of):
     return source_of(**awkward_tables(seed=7))
 
 
-def exact(source, sql):
-    with connect(source) as connection:
-        return connection.sql(sql).fetchall()
-
-
 def assert_rank_within(ordered, value, share, error):
     below, through = bisect_left(ordered, value), bisect_right(ordered, value)
     assert below < through
@@ -38,12 +26,7 @@ def assert_rank_within(ordered, value, share, error):
 
 
 def test_distinct_customers(spark, source):
-    truth = exact(
-        source,
-        f"""SELECT category, year(order_date), count(*), count(DISTINCT customer_id)
-        FROM {CATALOGUED_SALES} GROUP BY category, ROLLUP (year(order_date))
-        ORDER BY ALL NULLS FIRST""",
-    )
+    truth = exact_figures("reports", "distinct_customers", source)
     found = values(estimates.approx_distinct_customers(spark, source))
     assert [row[:3] for row in found] == [row[:3] for row in truth]
     for (*_, estimate), (*_, customers) in zip(found, truth):
@@ -52,8 +35,7 @@ def test_distinct_customers(spark, source):
 
 def test_amount_quantiles(spark, source):
     amounts = defaultdict(list)
-    in_order = f"SELECT category, amount FROM ({CATALOGUED_LINES}) ORDER BY amount"
-    for category, amount in exact(source, in_order):
+    for category, amount in exact_figures("reports", "line_amounts_by_category", source):
         amounts[category].append(amount)
     found = estimates.approx_line_amount_quantiles(spark, source).collect()
     assert len(found) == 5 * len(amounts)
@@ -65,11 +47,7 @@ def test_amount_quantiles(spark, source):
 def test_cluster_boundaries(spark, source, monkeypatch):
     # A smaller sample than usual, so that the sample tables are really sampled.
     monkeypatch.setattr(estimates, "_RANK_SAMPLE_ROWS", 100_000)
-    keys = exact(
-        source,
-        """SELECT strftime(order_date, '%Y%m%d')::INT, customer_id
-        FROM order_detail JOIN order_header USING (sales_order_id) ORDER BY ALL""",
-    )
+    keys = exact_figures("reports", "clustered_sort_keys", source)
     found = values(estimates.approx_cluster_boundaries(spark, source))
     assert [(row[0], row[3]) for row in found] == [(number, len(keys)) for number in range(1, 16)]
     for number, *key, _ in found:
@@ -79,11 +57,8 @@ def test_cluster_boundaries(spark, source, monkeypatch):
 def test_sales_preview(spark, source):
     found = estimates.approx_sales_by_category(spark, source).collect()
     preview = {row.category: row for row in found}
-    for category, lines, total, squares in exact(
-        source,
-        f"""SELECT category, count(*), sum(amount), sum(amount::DOUBLE ** 2) FROM {CATALOGUED_SALES}
-        WHERE year(order_date) BETWEEN 2010 AND 2020 GROUP BY ALL""",
-    ):
+    truth = exact_figures("reports", "category_sales_moments", source)
+    for category, lines, total, squares in truth:
         if lines >= 200 or category in preview:
             assert abs(preview[category].approx_sales_count - lines) <= 18 * math.sqrt(lines)
             assert abs(preview[category].approx_total_sales - total) <= 18 * math.sqrt(squares)

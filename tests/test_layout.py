@@ -11,7 +11,7 @@ from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import change, header, line, values
-from tests.sql_check import connect
+from tests.sql_check import exact_figures
 
 
 @pytest.mark.parametrize(
@@ -57,15 +57,9 @@ def test_tuning_leaves_only_the_fact_in_key_order(spark, source_of, target):
 def test_sorted_layouts_read_less_for_the_same_answer(spark, data_dir):
     source = data_dir / "sf0.1"
     costs = tuning.compare_layout_costs(spark, str(source)).collect()
+    totals = exact_figures("plans", "measured_range_totals", source)
     for row in costs:
-        expected = connect(source).execute(
-            """SELECT sum(round(unit_price * (1 - unit_price_discount), 6) * order_qty), count(*)
-            FROM order_detail JOIN order_header USING (sales_order_id)
-            JOIN sales_product USING (product_id)
-            WHERE strftime(order_date, '%Y%m%d')::INT BETWEEN ? AND ?""",
-            tuning.MEASURED_RANGES[row.range_name],
-        )
-        assert [(row.total_sales, row.sales_count)] == expected.fetchall()
+        assert (row.range_name, row.total_sales, row.sales_count) in totals
         assert row.same_result and row.rows_scanned >= row.sales_count and row.elapsed_seconds > 0
     narrow = {row.layout: row.rows_scanned for row in costs if row.range_name == "narrow"}
     assert max(narrow["clustered"], narrow["covering"]) < narrow["unordered"] / 3

@@ -10,7 +10,7 @@ from tallystar.models import demand, lateness, recommendations, segments
 from tallystar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import header, line, values
-from tests.sql_check import connect
+from tests.sql_check import exact_figures
 
 
 @pytest.fixture
@@ -21,10 +21,7 @@ def sample(data_dir):
 def purchases(source):
     """What each customer bought before the cutoff, and the pairs that were bought afterwards."""
     earlier, later = defaultdict(set), set()
-    for customer, product, is_early in connect(source).execute(
-        """SELECT DISTINCT customer_id, product_id, order_date < '2020-07-01'
-        FROM order_header JOIN order_detail USING (sales_order_id)"""
-    ).fetchall():
+    for customer, product, is_early in exact_figures("models", "purchases_around_cutoff", source):
         if is_early:
             earlier[customer].add(product)
         else:
@@ -34,14 +31,7 @@ def purchases(source):
 
 def test_forecast_beats_repeating_last_year(spark, sample, target):
     forecast = demand.forecast_subcategory_demand(spark, sample, target).collect()
-    last_year = dict(
-        connect(sample).execute(
-            """SELECT subcategory_id, count(*) FILTER (order_date >= '2019-07-01') / 12
-            FROM order_header JOIN order_detail USING (sales_order_id)
-            JOIN sales_product USING (product_id)
-            WHERE subcategory_id IS NOT NULL AND order_date < '2020-07-01' GROUP BY ALL"""
-        ).fetchall()
-    )
+    last_year = dict(exact_figures("models", "mean_monthly_lines_before_cutoff", sample))
     assert Counter(row.subcategory_id for row in forecast) == dict.fromkeys(last_year, 12)
     error = sum(abs(row.forecast_lines - row.actual_lines) for row in forecast)
     baseline = sum(abs(last_year[row.subcategory_id] - row.actual_lines) for row in forecast)
