@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.changes import inserts
+from tallystar.operators.changes import is_insert
 from tallystar.operators.constraints import breaks_any, domain_rules, null_rules
 from tallystar.operators.frames import union_labelled
 from tallystar.operators.incremental import KeyedTable
@@ -20,6 +20,7 @@ from tallystar.sources.tables import (
     ORDER_DETAIL_FEED,
     ORDER_HEADER,
     ORDER_HEADER_FEED,
+    ORDER_ID,
 )
 from tallystar.sources.warehouse import Release, Warehouse
 
@@ -37,13 +38,17 @@ def admit_new_orders(spark: SparkSession, source: str, target: str | None = None
     """
     database = Database(spark, source)
     with Warehouse(spark, target).release() as release:
-        headers, lines = concurrently(
+        stored_headers, stored_lines, headers, lines = concurrently(
             spark,
-            partial(_inspect, release, database, ORDER_HEADER, ORDER_HEADER_FEED),
-            partial(_inspect, release, database, ORDER_DETAIL, ORDER_DETAIL_FEED),
+            partial(copy_once, release, ORDER_HEADER, database.read(ORDER_HEADER)),
+            partial(copy_once, release, ORDER_DETAIL, database.read(ORDER_DETAIL)),
+            partial(_not_judged_yet, release, ORDER_HEADER, database.read(ORDER_HEADER_FEED)),
+            partial(_not_judged_yet, release, ORDER_DETAIL, database.read(ORDER_DETAIL_FEED)),
         )
         if DECISIONS not in release or not (headers.isEmpty() and lines.isEmpty()):
-            decisions = materialize(_decide(headers, lines))
+            header_faults = _faults(ORDER_HEADER, headers, stored_headers)
+            line_faults = _faults(ORDER_DETAIL, lines, stored_lines)
+            decisions = materialize(_decide(header_faults, line_faults))
             concurrently(
                 spark,
                 partial(_file_away, release, ORDER_HEADER, headers, decisions),
@@ -57,25 +62,27 @@ def _judged(table: TableSpec) -> KeyedTable:
     return KeyedTable(f"{table.name}_judged_changes", "change_id")
 
 
+def _not_judged_yet(release: Release, table: TableSpec, feed: DataFrame) -> DataFrame:
+    return materialize(_judged(table).unseen(release, feed.where(is_insert())))
+
+
 def _fault(applies: Column, reason: str) -> Column:
     return F.when(applies, REASONS.index(reason))
 
 
-def _inspect(release: Release, database: Database, table: TableSpec, feed: TableSpec) -> DataFrame:
-    """The inserts not judged before, each with the number of its first `fault`, if any."""
-    stored = copy_once(release, table, database.read(table))
-    new = _judged(table).unseen(release, inserts(database.read(feed)))
+def _faults(table: TableSpec, new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each new row's order, and the number of the row's first `fault`, if any."""
     keys = {"duplicate_id": table.field(table.identity), "duplicate_guid": table.field("rowguid")}
-    flagged = new
-    for reason, field in keys.items():
-        taken = splittable(_taken_values(stored, new, field)).toDF(reason)
-        flagged = flagged.join(taken, field.comparable() == F.col(reason), "left")
-    fault = F.coalesce(
+    own_fault = F.coalesce(
         _fault(breaks_any(null_rules(table)), "null_value"),
         _fault(breaks_any(domain_rules(table)), "out_of_domain"),
-        *[_fault(F.col(reason).isNotNull(), reason) for reason in keys],
     )
-    return materialize(flagged.select(*feed.columns, fault.alias("fault")))
+    flagged = new.withColumn("fault", own_fault)
+    for reason, field in keys.items():
+        taken = splittable(_taken_values(stored, new, field)).toDF(reason)
+        flagged = flagged.join(taken, field.comparable() == F.col(reason), "left")
+    clashes = [_fault(F.col(reason).isNotNull(), reason) for reason in keys]
+    return flagged.select(ORDER_ID, F.coalesce("fault", *clashes).alias("fault"))
 
 
 def _taken_values(stored: DataFrame, new: DataFrame, field: Field) -> DataFrame:
@@ -86,13 +93,13 @@ def _taken_values(stored: DataFrame, new: DataFrame, field: Field) -> DataFrame:
     return offered.where(F.col("count") > 1).select("value").union(in_store).distinct()
 
 
-def _decide(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    rows = union_labelled("kind", {"header": headers, "line": lines})
+def _decide(header_faults: DataFrame, line_faults: DataFrame) -> DataFrame:
     headless = _fault(F.count_if(F.col("kind") == "header") == 0, "no_header")
     reason = F.get(F.lit(list(REASONS)), F.coalesce(headless, F.min("fault")))
     return (
-        rows.dropna(subset=["sales_order_id"])
-        .groupBy("sales_order_id")
+        union_labelled("kind", {"header": header_faults, "line": line_faults})
+        .dropna(subset=[ORDER_ID])
+        .groupBy(ORDER_ID)
         .agg(
             reason.isNull().alias("accepted"),
             reason.alias("reason"),
@@ -102,12 +109,13 @@ def _decide(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _file_away(release: Release, table: TableSpec, new: DataFrame, decisions: DataFrame) -> None:
-    decided = new.drop("fault").join(decisions.drop("line_count"), "sales_order_id", "left")
-    # An insert without an order id has no decision; the null id is its reason.
-    refused = decided.where(~F.col("accepted").eqNullSafe(True)).fillna({"reason": "null_value"})
+    refusals = decisions.where(~F.col("accepted")).select(ORDER_ID, "reason")
+    reason = F.when(F.col(ORDER_ID).isNull(), "null_value").otherwise(F.col("reason"))
+    decided = new.join(refusals, ORDER_ID, "left").withColumn("reason", reason)
+    is_accepted = F.col("reason").isNull()
     concurrently(
         release.spark,
-        partial(release.append, table.name, table.conform(decided.where("accepted"))),
-        partial(release.append, f"{table.name}_quarantine", refused.drop("accepted")),
+        partial(release.append, table.name, table.conform(decided.where(is_accepted))),
+        partial(release.append, f"{table.name}_quarantine", decided.where(~is_accepted)),
         partial(_judged(table).add, release, new.select("change_id")),
     )

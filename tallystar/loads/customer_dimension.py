@@ -113,9 +113,8 @@ def orders_with_customer_as_of(spark: SparkSession, source: str) -> DataFrame:
     states = _customer_states(database).select(
         "customer_id", "time", F.struct("origin", "segment", "territory_id").alias("state")
     )
-    orders = inserts(database.read(ORDER_HEADER_FEED)).select(
-        "change_id", "sales_order_id", "customer_id", F.col("order_date").alias("time")
-    )
+    placed = F.col("order_date").alias("time")
+    orders = inserts(database.read(ORDER_HEADER_FEED), "sales_order_id", "customer_id", placed)
     # A state has no change_id here, and so precedes the orders of the same instant.
     timeline = ordered_window(
         union_all([orders, states]),

@@ -13,6 +13,7 @@ from tallystar.operators.changes import (
     latest_changes,
     newer_than,
 )
+from tallystar.operators.skew import with_key_in
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
@@ -71,10 +72,13 @@ def diff_order_details(spark: SparkSession, source: str) -> DataFrame:
     compared = [name for name in ORDER_DETAIL.columns if name != LINE_ID]
     image = F.struct(*compared, line_total().alias("amount"))
     old, new = F.col("old"), F.col("new")
+    feed = database.read(ORDER_DETAIL_FEED)
+    # Without this step the outer join would shuffle all stored lines, however few have changed.
+    touched = with_key_in(database.read(ORDER_DETAIL), feed, LINE_ID)
     states = (
-        latest_changes(database.read(ORDER_DETAIL_FEED), LINE_ID)
+        latest_changes(feed, LINE_ID)
         .select(LINE_ID, F.when(~is_delete(), image).alias("new"))
-        .join(database.read(ORDER_DETAIL).select(LINE_ID, image.alias("old")), LINE_ID, "left")
+        .join(touched.select(LINE_ID, image.alias("old")), LINE_ID, "left")
     )
     differing = F.concat_ws(",", *[F.when(~old[c].eqNullSafe(new[c]), c) for c in compared])
     difference = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

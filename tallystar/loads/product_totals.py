@@ -13,6 +13,7 @@ from tallystar.functions.amounts import line_total, or_default
 from tallystar.functions.dates import month_key
 from tallystar.operators.changes import is_delete, transitions
 from tallystar.operators.incremental import KeyedTable, add_to_totals
+from tallystar.operators.skew import with_key_in
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
@@ -53,7 +54,7 @@ def maintain_product_totals(
     # The snapshot is searched for the changed lines once, not once per batch.
     originals, batches, _ = concurrently(
         spark,
-        partial(materialize, snapshot.join(feed.select(LINE_ID).distinct(), LINE_ID, "left_semi")),
+        partial(materialize, with_key_in(snapshot, feed, LINE_ID)),
         months.collect,
         store_starting_totals,
     )
@@ -90,8 +91,7 @@ def apply_line_changes(
     figures = line_figures(changes)
     known = state.lookup(release, figures)
     if originals is not None:
-        in_batch = figures.select(LINE_ID).distinct()
-        known = known.unionByName(originals.join(in_batch, LINE_ID, "left_semi"))
+        known = known.unionByName(with_key_in(originals, figures, LINE_ID))
     moves = materialize(transitions(known, figures, LINE_ID))
     added = moves.select("after.*")
     taken_back = moves.where(F.col("before").isNotNull()).select(

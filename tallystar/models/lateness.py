@@ -15,11 +15,12 @@ from tallystar.functions.dates import day_of
 from tallystar.models import DEFAULT_CUTOFF
 from tallystar.operators.frames import union_all
 from tallystar.sources.database import Database
-from tallystar.sources.scratch import materialize_measuring
+from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import ORDER_DETAIL, ORDER_HEADER
 from tallystar.sources.warehouse import Warehouse
 
-LATENESS_MODEL, LATENESS_QUALITY = "late_shipment_model", "late_shipment_quality"
+LATENESS_MODEL = "late_shipment_model"
+LATENESS_SCORES, LATENESS_QUALITY = "late_shipment_scores", "late_shipment_quality"
 
 _CATEGORIES = ["ship_method_id", "territory_id", "online_order_flag", "order_month"]
 _QUANTITIES = ["days_allowed", "log_lines", "log_amount"]
@@ -32,7 +33,7 @@ def predict_late_shipment(
 
     The scores come from the stored model, and their quality is recorded beside it.
     """
-    orders = _orders_with_features(Database(spark, source))
+    orders = materialize(_orders_with_features(Database(spark, source)))
     is_later = day_of("order_date") >= cutoff
     shipped = orders.where(~is_later & (day_of("ship_date") < cutoff))
     # Laplace's rule, one blank order of each outcome, keeps the fit defined for any history.
@@ -49,16 +50,14 @@ def predict_late_shipment(
     with Warehouse(spark, target).release() as release:
         fitted = learner.fit(union_all([shipped, blanks]))
         stored = PipelineModel.load(release.replace_files(LATENESS_MODEL, fitted.save))
-        chance = vector_to_array(F.col("probability"))[1].alias("late_probability")
-        scored, labels = materialize_measuring(
-            stored.transform(orders.where(is_later)).select("sales_order_id", "label", chance),
-            mixed=F.min("label") < F.max("label"),
+        scores = stored.transform(orders.where(is_later)).select(
+            "sales_order_id",
+            F.col("label").cast("boolean").alias("is_late"),
+            vector_to_array(F.col("probability"))[1].alias("late_probability"),
         )
-        labelled = scored.dropna(subset=["label"])
-        release.replace(LATENESS_QUALITY, _quality(labelled, labels["mixed"]))
-    return scored.select(
-        "sales_order_id", F.col("label").cast("boolean").alias("is_late"), "late_probability"
-    )
+        release.replace(LATENESS_SCORES, scores)
+        release.replace(LATENESS_QUALITY, _quality(release.read(LATENESS_SCORES)))
+    return release.read(LATENESS_SCORES)
 
 
 def _orders_with_features(database: Database) -> DataFrame:
@@ -76,15 +75,16 @@ def _orders_with_features(database: Database) -> DataFrame:
                 "log_amount": F.log1p(F.abs("sub_total")),
             }
         )
+        .select("sales_order_id", "order_date", "ship_date", "label", *_CATEGORIES, *_QUANTITIES)
     )
 
 
-def _quality(labelled: DataFrame, has_both_outcomes: bool) -> DataFrame:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability")
-    area = evaluator.evaluate(labelled) if has_both_outcomes else None
+def _quality(scores: DataFrame) -> DataFrame:
+    labelled = scores.dropna().withColumn("label", F.col("is_late").cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="late_probability").evaluate(labelled)
     return labelled.agg(
         F.count("*").alias("labelled_orders"),
-        F.lit(area).cast("double").alias("area_under_roc"),
+        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
         F.avg("label").alias("late_share"),
         F.avg("late_probability").alias("mean_probability"),
     )

@@ -64,10 +64,11 @@ def allocate(
         weighed.join(pieces, [parent_id, "_piece"])
         .withColumn("_weight", F.when(F.col("_by_weight"), F.col("_weight")).otherwise(1))
         .withColumn("_through", F.col("_base") + F.sum("_weight").over(in_piece))
+        .withColumn("_before", F.col("_through") - F.col("_weight"))
     )
 
     def share(charge: str) -> Column:
-        units = _owed(charge, "_through") - _owed(charge, "(_through - _weight)")
+        units = _owed(charge, "_through") - _owed(charge, "_before")
         return (units * Decimal(1).scaleb(-MONEY.scale)).cast(MONEY)
 
     return placed.select(*children.columns, *[share(c).alias(name) for c, name in charges.items()])
@@ -76,14 +77,15 @@ def allocate(
 def _owed(charge: str, weight: str) -> Column:
     """`charge * weight / _total`, cut to a whole number.
 
-    For a huge charge the product would not fit 38 digits, so it is divided ten digits at a time.
+    Nearly always this fits 64-bit integers. Otherwise it takes decimals, and as the product may
+    not even fit 38 digits, the charge is divided ten digits at a time.
     """
+    product = f"try_multiply(try_cast({charge} AS BIGINT), try_cast({weight} AS BIGINT))"
+    at_once = f"{product} div try_cast(_total AS BIGINT)"
     base = "10000000000BD"
     high, low = f"({charge} div {base}) * {weight}", f"({charge} % {base}) * {weight}"
-    at_once = F.expr(f"{charge} * {weight} div _total")
-    remainder = f"{high} % _total * {base} + {low}"
-    in_steps = F.expr(f"({high} div _total) * {base} + ({remainder}) div _total")
-    return F.when(F.expr(f"abs({charge}) < {base}"), at_once).otherwise(in_steps)
+    in_steps = f"({high} div _total) * {base} + ({high} % _total * {base} + {low}) div _total"
+    return F.coalesce(F.expr(at_once), F.expr(in_steps))
 
 
 def _in_units(value: Column, places: int) -> Column:

@@ -18,14 +18,14 @@ def is_delete() -> Column:
     return F.col("change_type") == "D"
 
 
-def distinct_changes(feed: DataFrame) -> DataFrame:
-    """Every change once."""
-    return feed.dropDuplicates(["change_id"])
+def distinct_changes(feed: DataFrame, *columns: Column | str) -> DataFrame:
+    """Every change once: whole, or only its `change_id` and the given columns."""
+    return (feed.select("change_id", *columns) if columns else feed).distinct()
 
 
-def inserts(feed: DataFrame) -> DataFrame:
-    """Every insert once."""
-    return distinct_changes(feed.where(is_insert()))
+def inserts(feed: DataFrame, *columns: Column | str) -> DataFrame:
+    """The `distinct_changes` that are inserts."""
+    return distinct_changes(feed.where(is_insert()), *columns)
 
 
 def latest_changes(feed: DataFrame, *key: str) -> DataFrame:

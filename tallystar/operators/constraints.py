@@ -7,8 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.amounts import or_default
 from tallystar.operators.frames import union_all, union_labelled
+from tallystar.operators.id_words import word_of, words_with_repeats
+from tallystar.operators.skew import splittable
 from tallystar.session import concurrently
 from tallystar.sources.scratch import materialize_measuring
 from tallystar.sources.specs import Field, TableSpec
@@ -34,24 +35,34 @@ def breaks_any(rules: Mapping[str, Column]) -> Column:
 
 
 def count_violations(rows: DataFrame, rules: Mapping[str, Column], row_id: str) -> DataFrame:
-    """One row per rule, all from a single pass. A rule that is null for a row does not check it."""
+    """One row per rule, all from a single pass. A rule that is null for a row does not check it.
+
+    Copies of a row count once. Only the verdicts are shuffled to find them, not the values.
+    """
+    verdicts = rows.select(row_id, *[broken.alias(name) for name, broken in rules.items()])
     tallies = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(broken).alias("checked_count"),
-            F.count_if(broken).alias("violation_count"),
-            F.min(F.when(broken, F.col(row_id))).alias(f"first_{row_id}"),
+            F.count(name).alias("checked_count"),
+            F.count_if(name).alias("violation_count"),
+            F.min(F.when(F.col(name), F.col(row_id))).alias(f"first_{row_id}"),
         )
-        for name, broken in rules.items()
+        for name in rules
     ]
-    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return verdicts.distinct().agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The values of a primary key that repeat or contain a null, and how often they occur."""
+    """The values of a primary key that repeat or contain a null, and how often they occur.
+
+    The key ends with an id. Only rows near a repeated id, and rows with a null, are counted.
+    """
     has_null = reduce(or_, [F.col(name).isNull() for name in key])
+    crowded = splittable(words_with_repeats(rows, key[-1]))
     return (
-        rows.groupBy(*key)
+        rows.join(crowded, word_of(key[-1]) == F.col("word"), "left")
+        .where(has_null | F.col("word").isNotNull())
+        .groupBy(*key)
         .agg(F.count("*").alias("row_count"))
         .where(has_null | (F.col("row_count") > 1))
         .withColumn("problem", F.when(has_null, "null").otherwise("duplicate"))
@@ -87,24 +98,6 @@ def missing_keys(usage: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     return missing.withColumnRenamed("key_value", "missing_key")
 
 
-def count_ids(rows: DataFrame, column: str) -> DataFrame:
-    """One row with an integer column's non-null values, its distinct values and its greatest.
-
-    Sixty-four neighbouring ids are folded into the bits of one number before the shuffle, which
-    makes this exact count far cheaper than a distinct count on an identity column.
-    """
-    words = rows.groupBy(F.shiftright(column, 6)).agg(
-        F.count(column).alias("values"),
-        F.expr(f"bit_or(1L << int({column} & 63))").alias("bits"),
-        F.max(column).alias("greatest"),
-    )
-    return words.agg(
-        or_default(F.sum("values")).alias("row_count"),
-        or_default(F.sum(F.bit_count("bits"))).alias("id_count"),
-        F.max("greatest").alias("max_id"),
-    )
-
-
 def enforce(table: TableSpec, rows: DataFrame) -> None:
     """Raise `ConstraintViolation` on a null required value or a repeated id or alternate key."""
     checks = (_enforce_required, _enforce_identity, _enforce_alternate_keys)
@@ -131,8 +124,7 @@ def _enforce_required(table: TableSpec, rows: DataFrame) -> None:
 
 
 def _enforce_identity(table: TableSpec, rows: DataFrame) -> None:
-    counts = count_ids(rows, table.identity).first()
-    if counts.id_count < counts.row_count:
+    if words_with_repeats(rows, table.identity).count():
         _refuse_repeats(table, table.field(table.identity), rows)
 
 

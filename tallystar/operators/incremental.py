@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import sums
-from tallystar.operators.skew import with_key_in
+from tallystar.operators.skew import splittable, with_key_in
 from tallystar.sources.warehouse import Release, Version, part_name
 
 # Runs of 2^26 consecutive keys share a part, so recent keys lie together. The parts wrap around,
@@ -34,7 +34,7 @@ class KeyedTable:
         return self._current(version.read(self.name))
 
     def lookup(self, version: Version, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with `rows`, which have the table's columns."""
+        """The stored rows that share a key with `rows`; before the first `add`, none of `rows`."""
         if self.name not in version:
             return rows.where(F.lit(False))
         parts, least, greatest = rows.agg(
@@ -44,8 +44,9 @@ class KeyedTable:
         return self._current(with_key_in(nearby, rows, self.key))
 
     def unseen(self, version: Version, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not in the table yet."""
-        return rows.join(self.lookup(version, rows).select(self.key), self.key, "left_anti")
+        """One copy of each row whose key is not in the table yet."""
+        seen = splittable(self.lookup(version, rows).select(self.key))
+        return rows.join(seen, self.key, "left_anti").distinct()
 
     def add(self, release: Release, rows: DataFrame) -> None:
         release.append(self.name, rows, self._part())

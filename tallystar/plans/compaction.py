@@ -18,21 +18,24 @@ from tallystar.sources.warehouse import Warehouse
 APPENDED_LINES = "order_detail_appended"
 COMPACTIONS = "compactions"
 TARGET_FILE_BYTES = 128 * 2**20
+_LEAST_FILE_BYTES = 4 * 2**20
 
 
 def compact(
     warehouse: Warehouse, table: str, keys: Sequence[str], file_bytes: int = TARGET_FILE_BYTES
 ) -> None:
-    """Rewrite a table in key order, in even files of about `file_bytes`, and log the file counts.
+    """Rewrite a table in key order, in even files of up to `file_bytes`, and log the file counts.
 
-    Readers keep using the old files until the new ones are complete.
+    A table too small to give every core such a file is cut finer. Readers keep using the old files
+    until the new ones are complete.
     """
     with warehouse.release() as release:
         rows = release.read(table)
         size = sum(map(warehouse.files.size, release.folders(table)))
         # Keys may repeat, so a row's old place breaks ties and lets a hot key span several files.
         placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        files = max(math.ceil(size / file_bytes), 1)
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        files = max(math.ceil(size / file_bytes), min(cores, size // _LEAST_FILE_BYTES), 1)
         release.replace(table, in_key_order(placed, keys, "_place", files).drop("_place"))
         record = {
             "table_name": table,

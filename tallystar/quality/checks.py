@@ -20,12 +20,13 @@ from tallystar.sources.tables import (
     ORDER_HEADER_FEED,
 )
 
-_FED_TABLES = ((ORDER_HEADER, ORDER_HEADER_FEED), (ORDER_DETAIL, ORDER_DETAIL_FEED))
+_FEEDS = {ORDER_HEADER: ORDER_HEADER_FEED, ORDER_DETAIL: ORDER_DETAIL_FEED}
 
 
 def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
     """List the null and repeated keys of headers, lines and the fact once inserts are appended."""
-    headers, lines = _with_inserts(Database(spark, source))
+    database = Database(spark, source)
+    headers, lines = (_with_inserts(database, t, t.primary_key) for t in _FEEDS)
     violations = {
         "header": constraints.key_violations(headers, ORDER_HEADER.primary_key),
         "detail": constraints.key_violations(lines, ORDER_DETAIL.primary_key),
@@ -38,7 +39,8 @@ def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     """List the GUIDs and order numbers that repeat once the inserts are appended."""
-    headers, lines = _with_inserts(Database(spark, source))
+    database = Database(spark, source)
+    headers, lines = (_with_inserts(database, t, (t.identity, "rowguid")) for t in _FEEDS)
     keys = {
         "header_rowguid": (headers, ORDER_HEADER.field("rowguid")),
         "detail_rowguid": (lines, ORDER_DETAIL.field("rowguid")),
@@ -86,30 +88,26 @@ def check_foreign_key(spark: SparkSession, source: str) -> DataFrame:
     }
     of_lines = {"product_id": ids(tables.SALES_PRODUCT), "sales_order_id": ids(ORDER_HEADER)}
     any_order = ids(ORDER_HEADER).union(header_feed.select("sales_order_id").distinct())
-    line_changes = distinct_changes(database.read(ORDER_DETAIL_FEED))
+    line_changes = distinct_changes(database.read(ORDER_DETAIL_FEED), *of_lines)
     violations = {
         ORDER_HEADER.name: missing(headers, of_headers),
-        ORDER_HEADER_FEED.name: missing(distinct_changes(header_feed), of_headers),
+        ORDER_HEADER_FEED.name: missing(distinct_changes(header_feed, *of_headers), of_headers),
         ORDER_DETAIL.name: missing(database.read(ORDER_DETAIL), of_lines),
         ORDER_DETAIL_FEED.name: missing(line_changes, of_lines | {"sales_order_id": any_order}),
     }
     return union_labelled("table_name", violations)
 
 
-def _with_inserts(database: Database) -> list[DataFrame]:
-    return [
-        database.read(table).unionByName(inserts(database.read(feed)).select(*table.columns))
-        for table, feed in _FED_TABLES
-    ]
+def _with_inserts(database: Database, table: TableSpec, columns: tuple[str, ...]) -> DataFrame:
+    new = inserts(database.read(_FEEDS[table]), *columns)
+    return database.read(table).select(*columns).union(new.select(*columns))
 
 
 def _count_in_feeds(
     database: Database, rules_of: Callable[[TableSpec], dict[str, Column]]
 ) -> DataFrame:
     counts = {
-        feed.name: constraints.count_violations(
-            distinct_changes(database.read(feed)), rules_of(table), "change_id"
-        )
-        for table, feed in _FED_TABLES
+        feed.name: constraints.count_violations(database.read(feed), rules_of(table), "change_id")
+        for table, feed in _FEEDS.items()
     }
     return union_labelled("table_name", counts)

@@ -1,16 +1,15 @@
 """Signs of lost or damaged rows: totals that disagree and ids that are missing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import MONEY_SUM, line_total, or_default
 from tallystar.operators.frames import union_labelled
+from tallystar.operators.id_words import id_runs
 from tallystar.operators.windows import last_known, ordered_window
 from tallystar.sources.database import Database
 from tallystar.sources.tables import ORDER_DETAIL, ORDER_HEADER
 
-_BLOCK_BITS = 12
-
 
 def reconcile_order_totals(spark: SparkSession, source: str) -> DataFrame:
     """List the orders whose subtotal is not the sum of their lines, or that lack either side."""
@@ -45,36 +44,19 @@ def reconcile_order_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_identity_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """List the runs of ids that are missing from the header and the line table.
-
-    Ids are unique, so a block of 4,096 consecutive integers is a small group. Gaps inside a block
-    come from a window over it, and gaps between blocks from the blocks' first and last ids.
-    """
+    """List the ranges of ids that are missing from the header and the line table."""
     database = Database(spark, source)
-    ids = union_labelled(
-        "table_name",
-        {
-            table.name: database.read(table).select(F.col(table.identity).alias("id"))
-            for table in (ORDER_HEADER, ORDER_DETAIL)
-        },
-    ).withColumn("block", F.shiftright("id", _BLOCK_BITS))
-    in_block = Window.partitionBy("block", "table_name").orderBy("id")
-    blocks = ordered_window(
-        ids.groupBy("table_name", "block").agg(
-            F.min("id").alias("id"), F.max("id").alias("last_id")
-        ),
+    runs = {t.name: id_runs(database.read(t), t.identity) for t in (ORDER_HEADER, ORDER_DETAIL)}
+    in_order = ordered_window(
+        union_labelled("table_name", runs),
         ["table_name"],
-        ["block"],
-        previous=last_known(F.col("last_id"), before=True),
+        ["first_id"],
+        previous_id=last_known(F.col("last_id"), before=True),
     )
-    return _gaps(ids, F.lag("id").over(in_block)).union(_gaps(blocks, F.col("previous")))
-
-
-def _gaps(ids: DataFrame, previous: Column) -> DataFrame:
-    neighbours = ids.withColumn("previous", previous)
-    return neighbours.where(F.col("previous") + 1 < F.col("id")).select(
+    previous_id, first_id = F.col("previous_id"), F.col("first_id")
+    return in_order.where(previous_id + 1 < first_id).select(
         "table_name",
-        (F.col("previous") + 1).alias("gap_start"),
-        (F.col("id") - 1).alias("gap_end"),
-        (F.col("id") - 1 - F.col("previous")).alias("missing_count"),
+        (previous_id + 1).alias("gap_start"),
+        (first_id - 1).alias("gap_end"),
+        (first_id - 1 - previous_id).alias("missing_count"),
     )

@@ -26,7 +26,7 @@ PERCENT_LEVELS = [25, 50, 75, 90, 99]
 # 2^14 registers make a sketch of at most 16 KB with a standard error of 0.8%.
 _SKETCH_BITS = 14
 # The reciprocal of the quantile sketch's greatest rank error.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
 # Amounts below this have at most 15 digits, and so pass through a double unchanged.
 _EXACT_IN_DOUBLE = 10 ** (15 - AMOUNT.scale)
 # With this many rows, no rank in a sample is off by 0.005 but once in 10^8 runs (DKW inequality).
@@ -65,7 +65,9 @@ def approx_line_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
         .select(F.struct("category").alias("group"), line_total().alias("amount"))
     )
     shares = [level / 100 for level in PERCENT_LEVELS]
-    sketched = lines.groupBy("group").agg(
+    # One task merges all sketches of a category, so there should not be one per input file.
+    sketchers = lines.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sketched = sketchers.groupBy("group").agg(
         F.lit(PERCENT_LEVELS).alias("percent_level"),
         F.count("*").alias("sales_count"),
         F.percentile_approx("amount", shares, _QUANTILE_ACCURACY).alias("approx_amount"),

@@ -127,17 +127,17 @@ def list_line_pseudonyms(spark: SparkSession, source: str, seed: int = DEFAULT_S
 def list_incoming_returns(spark: SparkSession, source: str) -> DataFrame:
     """List the inserted lines that have a negative quantity."""
     feed = Database(spark, source).read(tables.ORDER_DETAIL_FEED)
-    returns = distinct_changes(feed.where(is_insert() & (F.col("order_qty") < 0)))
-    return returns.select("change_id", ORDER_ID, LINE_ID, "product_id", "order_qty")
+    returns = feed.where(is_insert() & (F.col("order_qty") < 0))
+    return distinct_changes(returns, ORDER_ID, LINE_ID, "product_id", "order_qty")
 
 
 def list_incoming_order_numbers(spark: SparkSession, source: str) -> DataFrame:
     """List the order number that each header change is about, marked if it names no order."""
-    changes = distinct_changes(Database(spark, source).read(tables.ORDER_HEADER_FEED))
-    return changes.select("change_id", "change_type", order_number().alias("sales_order_number"))
+    feed = Database(spark, source).read(tables.ORDER_HEADER_FEED)
+    return distinct_changes(feed, "change_type", order_number().alias("sales_order_number"))
 
 
 def list_incoming_totals_due(spark: SparkSession, source: str) -> DataFrame:
     """List the total due that each header change would set; 0 if it lacks an amount."""
-    changes = distinct_changes(Database(spark, source).read(tables.ORDER_HEADER_FEED))
-    return changes.select("change_id", ORDER_ID, total_due().alias("total_due"))
+    feed = Database(spark, source).read(tables.ORDER_HEADER_FEED)
+    return distinct_changes(feed, ORDER_ID, total_due().alias("total_due"))

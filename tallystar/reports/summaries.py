@@ -43,9 +43,10 @@ def products_in_use(spark: SparkSession, source: str) -> DataFrame:
 
 def header_changes_by_type(spark: SparkSession, source: str) -> DataFrame:
     """Total the amounts that inserts, updates and deletes of headers carry, skipping nulls."""
-    changes = distinct_changes(Database(spark, source).read(tables.ORDER_HEADER_FEED))
-    amounts = [sum_money(name).alias(name) for name in ("sub_total", "tax_amt", "freight")]
-    return changes.groupBy("change_type").agg(*amounts)
+    amounts = ("sub_total", "tax_amt", "freight")
+    feed = Database(spark, source).read(tables.ORDER_HEADER_FEED)
+    by_type = distinct_changes(feed, "change_type", *amounts).groupBy("change_type")
+    return by_type.agg(*[sum_money(name).alias(name) for name in amounts])
 
 
 def line_deliveries_by_day(spark: SparkSession, source: str) -> DataFrame:

@@ -21,7 +21,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that a block uses when it ends, as a long-running stream must."""
+    """Free the scratch space that a block uses when it ends."""
     folder = scratch_folder(spark, "scope")
     token = _scope.set(folder)
     try:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.sources.filesystem import FileSystem
-from tallystar.sources.scratch import scratch_folder
+from tallystar.sources.scratch import scratch_folder, scratch_scope
 
 _PART = "part"
 _WHOLE = "all"
@@ -217,11 +217,15 @@ class Warehouse:
 
     @contextmanager
     def release(self) -> Iterator[Release]:
-        """Prepare the next version, and publish it if the block ends without an error."""
+        """Prepare the next version, and publish it if the block ends without an error.
+
+        Scratch tables that are made inside the block are freed when it ends.
+        """
         release = Release(self, *self._last_entry())
         unchanged, claimed_before = release.to_json(), set(self._claimed)
         try:
-            yield release
+            with scratch_scope(self.spark):
+                yield release
         except Exception:
             self._discard(self._claimed - claimed_before)
             raise

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.amounts import line_total, sums
 from tallystar.functions.dates import date_key, day_of
 from tallystar.loads.product_totals import apply_line_changes
-from tallystar.operators.changes import distinct_changes, is_insert
+from tallystar.operators.changes import is_insert
 from tallystar.operators.frames import union_labelled
 from tallystar.operators.incremental import KeyedTable
 from tallystar.operators.star import product_dimension
@@ -22,7 +22,8 @@ from tallystar.streaming.runner import run_stream
 
 LANDED_CHANGES = KeyedTable("order_detail_changes", "change_id")
 LIVE_PRODUCT_TOTALS, LIVE_CATEGORY_SALES = "live_product_totals", "live_category_sales"
-LIVE_FACT, UNMATCHED_LINES = "live_fact_sales", "live_lines_without_header"
+LIVE_FACT = KeyedTable("live_fact_sales", "detail_change_id")
+UNMATCHED_LINES = "live_lines_without_header"
 
 _HEADER_INSERTS = KeyedTable("live_header_inserts", "sales_order_id")
 _LINE_INSERTS = KeyedTable("live_line_inserts", "sales_order_id")
@@ -36,7 +37,7 @@ def stream_land_detail_feed(
     """Land every line change in a table exactly once, and flag those that took over a day."""
 
     def land(release: Release, batch: DataFrame) -> None:
-        LANDED_CHANGES.add(release, LANDED_CHANGES.unseen(release, distinct_changes(batch)))
+        LANDED_CHANGES.add(release, LANDED_CHANGES.unseen(release, batch))
 
     feed = Database(spark, source).read_stream(ORDER_DETAIL_FEED, files_per_batch)
     return LANDED_CHANGES.read(run_stream(feed, target, "land_detail_feed", land)).select(
@@ -114,7 +115,7 @@ def stream_fact_lines(
         )
 
     both = union_labelled("kind", {"header": headers, "line": lines})
-    return run_stream(both, target, "fact_lines", join).read(LIVE_FACT)
+    return LIVE_FACT.read(run_stream(both, target, "fact_lines", join))
 
 
 def _join_inserts(release: Release, headers: DataFrame, lines: DataFrame) -> None:
@@ -130,7 +131,7 @@ def _join_inserts(release: Release, headers: DataFrame, lines: DataFrame) -> Non
         partial(unseen, _LINE_INSERTS, lines, "detail_change_id"),
     )
     pairs = _pairs(new_headers, new_lines)
-    if LIVE_FACT in release:
+    if LIVE_FACT.name in release:
         pairs = pairs.union(_pairs(_HEADER_INSERTS.lookup(release, new_lines), new_lines))
         pairs = pairs.union(_pairs(new_headers, _LINE_INSERTS.lookup(release, new_headers)))
     facts = materialize(pairs)
@@ -138,7 +139,7 @@ def _join_inserts(release: Release, headers: DataFrame, lines: DataFrame) -> Non
     unmatched = waiting.join(facts, "detail_change_id", "left_anti").distinct()
     concurrently(
         release.spark,
-        partial(release.append, LIVE_FACT, facts),
+        partial(LIVE_FACT.add, release, facts),
         partial(release.replace, UNMATCHED_LINES, unmatched),
         partial(_HEADER_INSERTS.add, release, new_headers),
         partial(_LINE_INSERTS.add, release, new_lines.dropna(subset=["sales_order_id"])),

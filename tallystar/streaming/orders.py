@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import MONEY_SUM, total_due
 from tallystar.functions.dates import day_of, whole_hours_between
-from tallystar.operators.changes import distinct_changes, is_delete, is_insert, transitions
+from tallystar.operators.changes import is_delete, is_insert, transitions
 from tallystar.operators.incremental import KeyedTable, add_to_totals
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
@@ -33,7 +33,7 @@ def stream_order_state(
     state = F.struct("last_change_id", "status", "ship_date", "total_due", "is_deleted")
 
     def upsert(release: Release, batch: DataFrame) -> None:
-        new = materialize(_CHANGES_IN_STATE.unseen(release, distinct_changes(batch)))
+        new = materialize(_CHANGES_IN_STATE.unseen(release, batch))
         steps = new.withColumnRenamed("change_id", "last_change_id")
         merged = (
             steps.unionByName(ORDER_STATE.lookup(release, steps))
@@ -81,7 +81,7 @@ def stream_daily_order_totals(
     """Count inserted orders and their value per day of entry and territory, late ones included."""
 
     def update(release: Release, batch: DataFrame) -> None:
-        new = materialize(_CHANGES_IN_TOTALS.unseen(release, distinct_changes(batch)))
+        new = materialize(_CHANGES_IN_TOTALS.unseen(release, batch))
         deltas, group_by = new.drop("change_id"), ["entry_day", "territory_id"]
         concurrently(
             spark,

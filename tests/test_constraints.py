@@ -3,7 +3,8 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tallystar.operators import constraints
-from tallystar.operators.constraints import ConstraintViolation, count_ids, enforce
+from tallystar.operators.constraints import ConstraintViolation, enforce
+from tallystar.operators.id_words import count_ids, id_runs
 from tallystar.sources.database import Database
 from tallystar.sources.tables import ORDER_DETAIL, ORDER_DETAIL_FEED, ORDER_HEADER
 from tests.rows import change, guid, header, line, values
@@ -37,6 +38,12 @@ def test_ids_are_counted_exactly_at_word_boundaries(spark):
     assert values(count_ids(rows, "id")) == [(11, 9, 2**63 - 1)]
 
 
+def test_runs_cover_exactly_the_ids(spark):
+    ids = [-(2**63), *range(-70, 131), *range(190, 260, 2), 319, 320, 2**63 - 1]
+    runs = values(id_runs(spark.createDataFrame([(i,) for i in ids], "id long"), "id"))
+    assert [i for first, last in runs for i in range(first, last + 1)] == ids
+
+
 def test_a_value_beyond_the_declared_type_is_an_error(spark, source_of):
     source = source_of(order_detail_feed=[change(1, "I", line(1, 1, order_qty=32768))])
     with pytest.raises(ArithmeticException):

@@ -97,8 +97,8 @@ def test_teardown_removes_the_star_with_its_files_and_nothing_else(spark, source
 def test_a_stopped_rebuild_resumes_without_redoing_finished_stages(spark, source_of, target):
     source = source_of(**SHOP)
 
-    def start():
-        return rebuild.run_stages(Warehouse(spark, target), Database(spark, source), seed=42)
+    def start(start_over=False):
+        return rebuild.run_stages(Warehouse(spark, target), Database(spark, source), 42, start_over)
 
     assert [next(start()) for _ in range(3)] == ["restore", "enlarge", "build_star"]
     assert list(start()) == []
@@ -114,6 +114,7 @@ def test_a_stopped_rebuild_resumes_without_redoing_finished_stages(spark, source
 
     star.drop_star(spark, target)
     assert list(start()) == ["build_star"]
+    assert next(start(start_over=True)) == "restore"
 
 
 def test_shares_are_within_one_unit_and_add_up_exactly(spark, source_of, many_partitions):
