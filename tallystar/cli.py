@@ -10,8 +10,8 @@ from tallystar.jobs import all_jobs
 from tallystar.session import build_session
 
 _HELP = {
-    "source": "folder of <table>.parquet files, or the target of another job",
-    "target": "warehouse folder to publish to; without it, the output is dropped at exit",
+    "source": "folder of <table>.parquet files, target of another job, or catalog:<schema>",
+    "target": "warehouse folder; where it is optional, leave it out for a dry run",
 }
 
 
@@ -46,7 +46,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:
-        command.add_argument(flag, required=True, help=_HELP.get(parameter.name))
+        command.add_argument(flag, type=kind, required=True, help=_HELP.get(parameter.name))
     else:
         command.add_argument(
             flag,

@@ -1,5 +1,8 @@
 """Date keys and calendar arithmetic that do not depend on the session time zone."""
 
+from bisect import bisect_left
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,8 +63,13 @@ def within_date_keys(time: str, from_key: int, to_key: int) -> Column:
     The bounds are turned into timestamps instead of the column into a key, which leaves two plain
     comparisons that Spark can hand to the scan.
     """
+    start, stop = _first_midnight_from(from_key), _first_midnight_from(to_key + 1)
+    return (F.col(time) >= start) & (F.col(time) < stop)
 
-    def midnight_after(key: int) -> Column:
-        return F.date_add(last_day_through(F.lit(key)), 1).cast("timestamp_ntz")
 
-    return (F.col(time) >= midnight_after(from_key - 1)) & (F.col(time) < midnight_after(to_key))
+def _first_midnight_from(key: int) -> Column:
+    """The start of the first real day whose date key is at least `key`."""
+    ordinals = range(1, date.max.toordinal() + 1)
+    ordinal = 1 + bisect_left(ordinals, key, key=lambda n: int(f"{date.fromordinal(n):%Y%m%d}"))
+    days_since_1970 = ordinal - date(1970, 1, 1).toordinal()
+    return F.date_from_unix_date(F.lit(days_since_1970)).cast("timestamp_ntz")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import AMOUNT, line_total
@@ -96,17 +96,19 @@ def approx_heavy_keys(spark: SparkSession, source: str, min_percent: int = 1) ->
     """
     keys = [link.column for link in FACT_SALES.foreign_keys]
     fact = star.fact_of(Database(spark, source))
-    size = Observation()
-    counted = fact.select(*keys).observe(size, F.count("*").alias("rows"))
-    candidates = counted.stat.freqItems(keys, support=min_percent / 200).first()
+    candidates = fact.stat.freqItems(keys, support=min_percent / 200).first()
     if_candidate = {
         key: F.when(F.col(key).isin([value for value in values if value is not None]), F.col(key))
         for key, values in zip(keys, candidates)
     }
+    # A key that every row shares yields the size of the fact from the same pass.
+    counts, found = materialize_measuring(
+        key_usage(fact, if_candidate | {"every_row": F.lit(0)}), fact_rows=F.max("row_count")
+    )
     return (
-        key_usage(fact, if_candidate)
-        .toDF("key_name", "key_value", "approx_rows")
-        .withColumn("fact_rows", F.lit(size.get["rows"]).cast("long"))
+        counts.toDF("key_name", "key_value", "approx_rows")
+        .withColumn("fact_rows", F.lit(found["fact_rows"]).cast("long"))
+        .where(F.col("key_name").isin(keys))
         .where(F.col("approx_rows") * 100 >= F.col("fact_rows") * min_percent)
     )
 

@@ -1,33 +1,45 @@
-"""Reading declared tables from a snapshot folder or from a warehouse."""
+"""Reading declared tables from a snapshot folder, a warehouse or Spark's catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources.specs import TableSpec
 from tallystar.sources.warehouse import Warehouse
 
+CATALOG_PREFIX = "catalog:"
+
 
 class Database:
-    """The tables under one root, all as of the moment it was opened.
+    """The tables of one source: a folder, or a catalog schema given as `catalog:<schema>`.
 
-    A table is either published there by a job, or lies there as `<name>.parquet`, be that a file
-    or a folder. Every job can therefore take another job's target as its source.
+    In a folder, a table is either published by a job or lies there as `<name>.parquet`, be that a
+    file or a folder. Every job can therefore take another job's target as its source. Published
+    tables are all read as of the moment the database was opened.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.published = Warehouse(spark, root).current()
+    def __init__(self, spark: SparkSession, source: str):
+        self.spark, self.root = spark, source.rstrip("/")
+        in_catalog = source.startswith(CATALOG_PREFIX)
+        self._schema = source.removeprefix(CATALOG_PREFIX) if in_catalog else None
+        self._published = None if in_catalog else Warehouse(spark, source).current()
+
+    def has_published(self, table: TableSpec) -> bool:
+        return self._published is not None and table.name in self._published
 
     def read(self, table: TableSpec) -> DataFrame:
         """A table's stored columns. Its schema is declared, so no file is opened to find it."""
-        if table.name in self.published:
-            return self.published.read(table.name).select(*table.columns)
+        if self._schema:
+            return table.conform(self.spark.table(f"{self._schema}.{table.name}"))
+        if self.has_published(table):
+            return self._published.read(table.name).select(*table.columns)
         return self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}.parquet")
 
     def read_stream(self, feed: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed as they arrive."""
         # By default Spark ignores a file that is dated a week before the newest one.
-        reader = self.spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._schema:
+            return feed.conform(reader.table(f"{self._schema}.{feed.name}"))
         # A plain path must be a folder; as a one-name glob it may be a single file too.
-        return reader.parquet(f"{self.root}/{{{feed.name}.parquet}}")
+        return reader.schema(feed.schema).parquet(f"{self.root}/{{{feed.name}.parquet}}")

@@ -55,7 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and evaluate aggregates over the rows during the same pass."""
+    """Like `materialize`, and evaluate aggregates over the rows during the same pass.
+
+    They are taken in the writing stage, where Spark counts a task once however often it is retried.
+    """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return materialize(rows.observe(observation, *named)), observation.get

@@ -94,11 +94,9 @@ class Version:
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def read_like(
-        self, table: str, like: DataFrame, parts: Iterable[str] | None = None
-    ) -> DataFrame:
+    def read_like(self, table: str, like: DataFrame) -> DataFrame:
         """Like `read`, but a table that does not exist yet has no rows and `like`'s columns."""
-        return self.read(table, parts) if table in self else like.where(F.lit(False))
+        return self.read(table) if table in self else like.where(F.lit(False))
 
     def to_json(self) -> str:
         tables = {name: asdict(entry) for name, entry in self.tables.items()}

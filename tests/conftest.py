@@ -11,9 +11,10 @@ from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             # Tests run many short queries, on which the optimising compiler never pays off.
@@ -22,6 +23,7 @@ def spark() -> SparkSession:
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -7,6 +7,9 @@ from tallystar.operators import layout
 from tallystar.operators.layout import Layout, LayoutError, verify_order
 from tallystar.plans import compaction, tuning
 from tallystar.plans.advisor import recommend_fact_layout
+from tallystar.plans.colocation import colocate_orders
+from tallystar.plans.star import build_fact_sales
+from tallystar.reports.sales import sales_by_category
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -54,6 +57,28 @@ def test_tuning_leaves_only_the_fact_in_key_order(spark, source_of, target):
     verify_order(warehouse.read("fact.sales"), ["sales_order_detail_id"], 20)
 
 
+def test_tuning_works_on_the_published_fact_if_there_is_one(spark, source_of, target):
+    source = source_of(order_header=[header(1)], order_detail=[line(1, 1)])
+    build_fact_sales(spark, source, target)
+    assert values(tuning.layout_clustered(spark, target, target)) == [(20200115, 1, 10, 1)]
+
+
+@pytest.mark.parametrize("orders, bucketed", [(40, True), (2, False)])
+def test_colocated_tables_join_without_a_shuffle(spark, source_of, configure, orders, bucketed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = source_of(
+        order_header=[header(i) for i in range(orders)],
+        order_detail=[line(i, i % orders) for i in range(80)],
+        sales_product=[{"product_id": 1}],
+    )
+    stored = colocate_orders(spark, source, f"shop_{orders}", buckets=4)
+    assert values(stored.dropna(), "buckets") == ([4, 4] if bucketed else [])
+    report = sales_by_category(spark, f"catalog:shop_{orders}")
+    assert report.collect() == [(None, None, 800, 80)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert ("hashpartitioning(sales_order_id" not in plan) == bucketed
+
+
 def test_sorted_layouts_read_less_for_the_same_answer(spark, data_dir):
     source = data_dir / "sf0.1"
     costs = tuning.compare_layout_costs(spark, str(source)).collect()

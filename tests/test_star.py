@@ -46,6 +46,8 @@ def test_category_report_includes_both_ends_and_comes_largest_first(spark, sourc
     source = source_of(**SHOP)
     assert sales_by_category(spark, source).collect() == REPORT
     assert sales_by_category(spark, source, 0, 20099999).collect() == [("Bikes", "Road", 999, 1)]
+    last = sales_by_category(spark, source, 20201232, 2**31 - 1)
+    assert last.collect() == [("Bikes", "Mountain", 999, 1)]
     assert sales_by_category(spark, source, 20201231, 20100101).isEmpty()
 
 

@@ -79,6 +79,13 @@ def test_a_group_that_loses_its_last_line_leaves_the_report(spark, tmp_path, tar
         assert values(lines.stream_category_sales(spark, source, target)) == expected
 
 
+def test_a_feed_can_be_a_catalog_table(spark, source_of):
+    source = source_of(order_header_feed=[change(1, "I", header(7))])
+    feed = spark.read.parquet(f"{source}/order_header_feed.parquet")
+    feed.write.saveAsTable("default.order_header_feed")
+    assert values(orders.stream_order_state(spark, "catalog:default"), "sales_order_id") == [7]
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "order_header_feed.parquet").mkdir()
     assert orders.stream_order_state(spark, str(tmp_path)).isEmpty()
