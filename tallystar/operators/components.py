@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.skew import splittable
@@ -40,10 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _luckiest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    def luck(end: str):
-        return F.struct(F.xxhash64(F.lit(salt), end).alias("luck"), F.col(end).alias("node"))
+    """No two 64-bit ids hash alike, so this gives the same names each time it is evaluated."""
 
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(luck("a"), luck("b")).alias("offer")
-    )
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    def luck(node: str) -> Column:
+        return F.xxhash64(F.lit(salt), node)
+
+    luckier = F.when(luck("a") < luck("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), luckier.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", luck("offer")).alias("component"))

@@ -48,7 +48,9 @@ def find_roots(forest: DataFrame) -> DataFrame:
         if not counts["arrived"] or not counts["climbing"]:
             return union_all([*settled, climbing.select("node")]).drop("arrived")
         ahead = union_all([*settled, climbing]).toDF("root", "next_root", "further", "arrives")
-        step = climbing.join(ahead, "root").select(
+        # Left to itself, a pass may write one file for each file of all earlier passes.
+        joined = climbing.join(ahead, "root").hint("rebalance")
+        step = joined.select(
             "node",
             F.col("next_root").alias("root"),
             (F.col("depth") + F.col("further")).alias("depth"),
