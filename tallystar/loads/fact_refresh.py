@@ -65,7 +65,7 @@ def _apply_feeds(release: Release, database: Database) -> None:
     lines = database.read(ORDER_DETAIL).join(header_changes, ORDER_ID, "left_semi")
     new = star.fact_rows(
         apply_changes(database.read(ORDER_HEADER), header_changes, ORDER_ID),
-        apply_changes(lines, line_changes, LINE_ID),
+        materialize(apply_changes(lines, line_changes, LINE_ID)),
     )
     differences = materialize(
         old.withColumn("sign", F.lit(-1))

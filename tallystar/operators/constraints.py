@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import union_all, union_labelled
 from tallystar.operators.id_words import word_of, words_with_repeats
-from tallystar.operators.skew import splittable
 from tallystar.session import concurrently
-from tallystar.sources.scratch import materialize_measuring
+from tallystar.sources.scratch import materialize
 from tallystar.sources.specs import Field, TableSpec
 from tallystar.sources.tables import TIME
 
@@ -58,7 +57,7 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     The key ends with an id. Only rows near a repeated id, and rows with a null, are counted.
     """
     has_null = reduce(or_, [F.col(name).isNull() for name in key])
-    crowded = splittable(words_with_repeats(rows, key[-1]))
+    crowded = materialize(words_with_repeats(rows, key[-1]))
     return (
         rows.join(crowded, word_of(key[-1]) == F.col("word"), "left")
         .where(has_null | F.col("word").isNotNull())
@@ -70,9 +69,18 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def repeated_values(rows: DataFrame, value: Column) -> DataFrame:
-    """The values of an alternate key that occur more than once. Two nulls collide."""
-    counts = rows.groupBy(value.alias("key_value")).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    """The values of an alternate key that occur more than once. Two nulls collide.
+
+    Only an 8-byte hash of each value is shuffled. Real values are compared where hashes repeat.
+    """
+
+    def repeats(values: DataFrame) -> DataFrame:
+        counts = values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
+        return counts.where(F.col("row_count") > 1)
+
+    values, hashed = rows.select(value.alias("key_value")), F.xxhash64("key_value")
+    suspects = materialize(repeats(values.select(hashed.alias("hash"))))
+    return repeats(values.join(suspects, hashed == F.col("hash"), "left_semi"))
 
 
 def key_usage(rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
@@ -100,8 +108,12 @@ def missing_keys(usage: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 
 def enforce(table: TableSpec, rows: DataFrame) -> None:
     """Raise `ConstraintViolation` on a null required value or a repeated id or alternate key."""
-    checks = (_enforce_required, _enforce_identity, _enforce_alternate_keys)
-    concurrently(rows.sparkSession, *[partial(check, table, rows) for check in checks])
+    concurrently(
+        rows.sparkSession,
+        partial(_enforce_required, table, rows),
+        partial(_enforce_identity, table, rows),
+        *[partial(_refuse_repeats, table, field, rows) for field in table.fields if field.unique],
+    )
 
 
 def _enforce_required(table: TableSpec, rows: DataFrame) -> None:
@@ -128,20 +140,6 @@ def _enforce_identity(table: TableSpec, rows: DataFrame) -> None:
         _refuse_repeats(table, table.field(table.identity), rows)
 
 
-def _enforce_alternate_keys(table: TableSpec, rows: DataFrame) -> None:
-    """Shuffle one 8-byte hash per key, and compare real values only where hashes collide."""
-    hashes = {f: F.xxhash64(F.lit(f.name), f.comparable()) for f in table.fields if f.unique}
-    if not hashes:
-        return
-    every_hash = rows.select(F.explode(F.array(*hashes.values())).alias("hash"))
-    suspects, found = materialize_measuring(
-        repeated_values(every_hash, F.col("hash")), collisions=F.count("*")
-    )
-    if found["collisions"]:
-        for field, hashed in hashes.items():
-            _refuse_repeats(table, field, rows.join(suspects, hashed == suspects[0], "left_semi"))
-
-
 def _refuse_repeats(table: TableSpec, field: Field, rows: DataFrame) -> None:
     repeat = repeated_values(rows, field.comparable()).first()
     if repeat:

@@ -29,31 +29,30 @@ _BATCHES_PER_PRODUCT = 50
 class Baskets:
     """Baskets reduced to the items that at least `min_count` of them hold.
 
-    `contents` has distinct (basket, item) rows and is read several times, so pass a stored table.
-    `items` then holds each frequent `item` and its number of `baskets`.
+    `lines` has the columns `basket` and `item`, and may name an item twice in a basket. `items`
+    then holds each frequent `item` and its number of `baskets`.
     """
 
-    def __init__(self, contents: DataFrame, min_count: int):
+    def __init__(self, lines: DataFrame, min_count: int):
         self.min_count = min_count
-        sizes = contents.groupBy("basket").count().orderBy(F.desc("count"), "basket")
-        largest = [row.basket for row in sizes.limit(min(min_count - 1, _MASK_BITS)).collect()]
+        mentions = materialize(lines.groupBy("item").count().where(F.col("count") >= min_count))
+        # Rare items come first, which leaves the most popular ones the shortest remainders. A
+        # basket is at most as long as the list of common items, however many lines it had.
+        rare_first = F.sort_array(F.collect_set(F.struct("count", "item")))["item"].alias("rest")
+        baskets = materialize(lines.join(mentions, "item").groupBy("basket").agg(rare_first))
+
+        by_size = baskets.orderBy(F.size("rest").desc(), "basket").select("basket")
+        largest = [row.basket for row in by_size.limit(min(min_count - 1, _MASK_BITS)).collect()]
         place = F.array_position(F.lit(largest).cast("array<bigint>"), F.col("basket"))
-        contents = contents.withColumn("place", place.cast("int"))
         self.items = materialize(
-            contents.groupBy("item")
+            baskets.withColumn("place", place.cast("int"))
+            .select("place", F.explode("rest").alias("item"))
+            .groupBy("item")
             .agg(F.count("*").alias("baskets"), F.expr("bit_or((1L << place) >> 1) AS mask"))
             .where(F.col("baskets") >= min_count)
         )
-        # Rare items come first, which leaves the most popular ones the shortest remainders. A
-        # basket is at most as long as the list of frequent items, however many lines it had.
-        self._ordinary = (
-            contents.where(F.col("place") == 0)
-            .join(self.items, "item")
-            .groupBy("basket")
-            .agg(F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"].alias("rest"))
-            .where(F.size("rest") > 1)
-            .select("rest", F.lit(1).alias("weight"))
-        )
+        ordinary = baskets.where((place == 0) & (F.size("rest") > 1))
+        self._ordinary = ordinary.select("rest", F.lit(1).alias("weight"))
 
     def frequent_pairs(self) -> DataFrame:
         """Every frequent pair once, as `item_1`, `item_2` and their number of `baskets`."""
@@ -63,7 +62,7 @@ class Baskets:
     def frequent_sets(self) -> DataFrame:
         """Every frequent set of two or more, as sorted `items` and their number of `baskets`."""
         found = self.items.withColumnRenamed("item", "item_1")
-        projected, prefix, levels = materialize(self._ordinary), ["item_1"], []
+        projected, prefix, levels = self._ordinary, ["item_1"], []
         while True:
             found, added = materialize(self._extend(found, projected, prefix)), _next_name(prefix)
             items = F.sort_array(F.array(*prefix, added))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.skew import with_key_in
 from tallystar.operators.windows import last_known, ordered_window
+from tallystar.sources.scratch import materialize
 
 # Up to this many wanted keys are handed to the Parquet reader; more are matched by a join.
 MAX_PUSHED_KEYS = 1000
@@ -121,9 +122,10 @@ def fetch_through_lookup(
 ) -> DataFrame:
     """The table's rows with a wanted key, found through a stored (key, row id) lookup.
 
-    The table is joined on its unique id, so a popular key does not unbalance the join.
+    The ids are stored in between, so that Spark knows how few they are and leaves the table
+    unshuffled if it can. They are unique, so a popular key does not unbalance the second step.
     """
-    return table.join(seek(lookup, wanted, key).select(row_id), row_id, "left_semi")
+    return seek(table, materialize(seek(lookup, wanted, key).select(row_id)), row_id)
 
 
 def rows_scanned(collected: DataFrame, column: str) -> int | None:

@@ -10,6 +10,7 @@ from tallystar.functions.dates import date_key, day_of
 from tallystar.operators.calendar import span_of
 from tallystar.sources import tables
 from tallystar.sources.database import Database
+from tallystar.sources.scratch import materialize
 
 # The date keys that the sales reports cover unless they are given others.
 FROM_DATE_KEY, TO_DATE_KEY = 20100101, 20201231
@@ -35,7 +36,16 @@ def sales(database: Database) -> DataFrame:
 
 def catalogued_sales(database: Database) -> DataFrame:
     """The `sales` of the products in the catalogue, with their names and categories."""
-    return sales(database).join(product_dimension(database), "product_id")
+    return with_products(sales(database), database)
+
+
+def with_products(lines: DataFrame, database: Database, how: str = "inner") -> DataFrame:
+    """Lines joined to the product dimension.
+
+    Spark takes the size of a join to be the product of its inputs, and would shuffle all lines to
+    meet a dimension that large. Stored first, its true size decides whether it is broadcast.
+    """
+    return lines.join(materialize(product_dimension(database)), "product_id", how)
 
 
 def fact_of(database: Database) -> DataFrame:

@@ -27,7 +27,7 @@ def flat_sales(database: Database) -> DataFrame:
         .join(star.territory_dimension(database), "territory_id", "left")
     )
     lines = star.order_lines(headers, database.read(ORDER_DETAIL))
-    return lines.join(star.product_dimension(database), "product_id", "left").select(
+    return star.with_products(lines, database, "left").select(
         "sales_order_detail_id",
         order_number().alias("sales_order_number"),
         "order_date",

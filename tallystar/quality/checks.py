@@ -1,6 +1,7 @@
 """What the change feeds would break if they were applied to the order tables unchecked."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallystar.operators import constraints
 from tallystar.operators.changes import distinct_changes, inserts
 from tallystar.operators.frames import union_labelled
 from tallystar.operators.star import date_dimension
+from tallystar.session import concurrently
 from tallystar.sources import tables
 from tallystar.sources.database import Database
 from tallystar.sources.specs import TableSpec
@@ -27,11 +29,12 @@ def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
     """List the null and repeated keys of headers, lines and the fact once inserts are appended."""
     database = Database(spark, source)
     headers, lines = (_with_inserts(database, t, t.primary_key) for t in _FEEDS)
-    violations = {
-        "header": constraints.key_violations(headers, ORDER_HEADER.primary_key),
-        "detail": constraints.key_violations(lines, ORDER_DETAIL.primary_key),
-        "fact": constraints.key_violations(lines, tables.FACT_SALES.primary_key),
+    checks = {
+        "header": partial(constraints.key_violations, headers, ORDER_HEADER.primary_key),
+        "detail": partial(constraints.key_violations, lines, ORDER_DETAIL.primary_key),
+        "fact": partial(constraints.key_violations, lines, tables.FACT_SALES.primary_key),
     }
+    violations = dict(zip(checks, concurrently(spark, *checks.values())))
     return union_labelled("key_name", violations).select(
         "key_name", *ORDER_DETAIL.primary_key, "row_count", "problem"
     )
@@ -46,11 +49,11 @@ def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
         "detail_rowguid": (lines, ORDER_DETAIL.field("rowguid")),
         "sales_order_number": (headers, ORDER_HEADER.field("sales_order_number")),
     }
-    repeats = {
-        name: constraints.repeated_values(rows, field.comparable())
-        for name, (rows, field) in keys.items()
-    }
-    return union_labelled("key_name", repeats)
+    checks = [
+        partial(constraints.repeated_values, rows, field.comparable())
+        for rows, field in keys.values()
+    ]
+    return union_labelled("key_name", dict(zip(keys, concurrently(spark, *checks))))
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:

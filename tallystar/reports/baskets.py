@@ -6,17 +6,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators.id_words import count_ids
 from tallystar.operators.itemsets import Baskets
 from tallystar.sources.database import Database
-from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import ORDER_DETAIL
 
 
 def product_pairs(spark: SparkSession, source: str, min_orders: int = 5) -> DataFrame:
     """List the pairs of products that share at least `min_orders` baskets, with their lift."""
-    contents = _contents(Database(spark, source))
-    baskets = Baskets(contents, min_orders)
-    basket_count = contents.agg(F.count_distinct("basket")).scalar()
+    lines, basket_count = _lines_and_basket_count(Database(spark, source))
+    baskets = Baskets(lines, min_orders)
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / basket_count
     orders = baskets.items.select("item", "baskets")
     return (
@@ -37,9 +36,8 @@ def frequent_product_sets(
     spark: SparkSession, source: str, min_orders: int = 5, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """List every set of products found in at least `min_orders` and `min_share` of the baskets."""
-    contents = _contents(Database(spark, source))
-    basket_count = contents.select("basket").distinct().count()
-    baskets = Baskets(contents, max(min_orders, math.ceil(min_share * basket_count)))
+    lines, basket_count = _lines_and_basket_count(Database(spark, source))
+    baskets = Baskets(lines, max(min_orders, math.ceil(min_share * basket_count)))
     return baskets.frequent_sets().select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
@@ -47,6 +45,6 @@ def frequent_product_sets(
     )
 
 
-def _contents(database: Database) -> DataFrame:
+def _lines_and_basket_count(database: Database) -> tuple[DataFrame, int]:
     lines = database.read(ORDER_DETAIL).select("sales_order_id", "product_id")
-    return materialize(lines.toDF("basket", "item").distinct())
+    return lines.toDF("basket", "item"), count_ids(lines, "sales_order_id").first().id_count

@@ -59,10 +59,8 @@ def approx_distinct_customers(
 def approx_line_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate five quantiles of each category's line amounts; each is an amount that occurs."""
     database = Database(spark, source)
-    lines = (
-        database.read(ORDER_DETAIL)
-        .join(star.product_dimension(database), "product_id")
-        .select(F.struct("category").alias("group"), line_total().alias("amount"))
+    lines = star.with_products(database.read(ORDER_DETAIL), database).select(
+        F.struct("category").alias("group"), line_total().alias("amount")
     )
     shares = [level / 100 for level in PERCENT_LEVELS]
     # One task merges all sketches of a category, so there should not be one per input file.

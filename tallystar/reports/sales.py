@@ -54,7 +54,7 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     lines = database.read(ORDER_DETAIL).withColumn("sales_amount", line_total())
     by_category = ("sales_order_id", "category")
     per_order = (
-        lines.join(star.product_dimension(database), "product_id")
+        star.with_products(lines, database)
         .groupingSets([by_category, ("sales_order_id",)], *by_category)
         .agg(F.grouping("category").alias("any_category"), *sales_measures())
     )

@@ -100,3 +100,9 @@ def values(rows: DataFrame, *columns: str) -> list:
     found = [tuple(row) for row in selected.collect()]
     found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in found] if len(selected.columns) == 1 else found
+
+
+def plan_of(rows: DataFrame) -> str:
+    """What `explain("formatted")` would print; after an action, with the final adaptive plan."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")

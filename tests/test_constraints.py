@@ -27,7 +27,7 @@ def test_enforce_names_the_broken_column(spark, source_of, offender, column):
 
 
 def test_colliding_hashes_of_different_values_are_no_violation(spark, source_of, monkeypatch):
-    monkeypatch.setattr(constraints.F, "xxhash64", lambda name, value: F.length(value))
+    monkeypatch.setattr(constraints.F, "xxhash64", F.length)
     headers = Database(spark, source_of(order_header=[header(1), header(2)])).read(ORDER_HEADER)
     enforce(ORDER_HEADER, headers)
 

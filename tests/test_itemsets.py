@@ -18,8 +18,8 @@ def test_frequent_sets_equal_counting_every_subset(spark, min_count):
         subset for items in baskets for size in range(2, 6) for subset in combinations(items, size)
     )
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]
-    contents = spark.createDataFrame(rows, "basket long, item long")
-    found = Baskets(contents, min_count).frequent_sets()
+    lines = spark.createDataFrame(rows + rows[::3], "basket long, item long")
+    found = Baskets(lines, min_count).frequent_sets()
     assert values(found) == sorted((list(s), n) for s, n in counts.items() if n >= min_count)
 
 

@@ -13,7 +13,7 @@ from tallystar.reports.sales import sales_by_category
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.rows import change, header, line, values
+from tests.rows import change, header, line, plan_of, values
 from tests.sql_check import exact_figures
 
 
@@ -75,8 +75,7 @@ def test_colocated_tables_join_without_a_shuffle(spark, source_of, configure, or
     assert values(stored.dropna(), "buckets") == ([4, 4] if bucketed else [])
     report = sales_by_category(spark, f"catalog:shop_{orders}")
     assert report.collect() == [(None, None, 800, 80)]
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert ("hashpartitioning(sales_order_id" not in plan) == bucketed
+    assert ("hashpartitioning(sales_order_id" not in plan_of(report)) == bucketed
 
 
 def test_sorted_layouts_read_less_for_the_same_answer(spark, data_dir):

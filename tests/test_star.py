@@ -6,6 +6,7 @@ import pytest
 
 from tallystar.operators.constraints import ConstraintViolation
 from tallystar.operators.layout import verify_order
+from tallystar.operators.star import catalogued_sales
 from tallystar.plans import rebuild, restore, star
 from tallystar.reports.sales import sales_by_category
 from tallystar.reports.summaries import run_sql
@@ -13,7 +14,7 @@ from tallystar.sources.database import Database
 from tallystar.sources.tables import SNAPSHOT_TABLES
 from tallystar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.rows import header, line, values
+from tests.rows import header, line, plan_of, values
 
 SHOP = {
     "order_header": [
@@ -51,6 +52,11 @@ def test_category_report_includes_both_ends_and_comes_largest_first(spark, sourc
     assert sales_by_category(spark, source, 20201231, 20100101).isEmpty()
 
 
+def test_lines_meet_their_products_without_being_shuffled(spark, data_dir):
+    lines = catalogued_sales(Database(spark, str(data_dir / "sf0.01")))
+    assert "hashpartitioning(product_id" not in plan_of(lines)
+
+
 def test_restore_replaces_earlier_tables_with_exact_copies(spark, source_of, target):
     restore.restore_snapshot(spark, source_of(**SHOP), target)
     source = source_of(**awkward_tables(seed=2))
@@ -68,7 +74,7 @@ def test_the_published_star_answers_the_report_and_lists_dangling_keys(spark, so
 
     report = rebuild.report_from_star(spark, target)
     assert report.collect() == REPORT
-    plan = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
+    plan = plan_of(report)
     assert "GreaterThanOrEqual(order_date_key,20100101)" in plan and "customer_id" not in plan
 
     statement = "SELECT count(*) FROM fact_sales JOIN dim_product USING (product_id)"

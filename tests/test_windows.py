@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators import windows
 from tallystar.operators.skew import splittable
-from tests.rows import values
+from tests.rows import plan_of, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -90,6 +90,6 @@ def test_spark_splits_a_hot_key_only_against_a_splittable_aggregate(spark, confi
     def is_split(side):
         joined = rows.join(side, "key")
         joined.toArrow()
-        return "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        return "skew=true" in plan_of(joined)
 
     assert is_split(splittable(totals)) and not is_split(totals)
