@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime
 from fractions import Fraction
 from itertools import product
@@ -6,10 +7,13 @@ from pathlib import Path
 from tallystar.loads import text_import
 from tallystar.plans import copies, extracts
 from tallystar.sources.csv_files import read_csv, write_csv
+from tallystar.sources.database import Database
 from tallystar.sources.scratch import scratch_folder
+from tallystar.sources.tables import ORDER_DETAIL, ORDER_DETAIL_IMPORTED
 from tallystar.sources.warehouse import Warehouse
-from tests.awkward import TEXTS
+from tests.awkward import TEXTS, awkward_tables
 from tests.rows import guid, header, line, values
+from tests.sql_check import exact_figures
 
 TROUBLESOME = '",\n\r\\ \t#\x00\ufeffN😀'
 
@@ -72,3 +76,12 @@ def test_text_lines_are_loaded_or_quarantined_once(spark, source_of, target):
     assert values(loaded, "sales_order_id", "order_qty") == [(7, 3)]
     assert values(rejected) == [(1, "a.txt", texts[1], "order_qty")]
     assert values(combined, "sales_order_detail_id", "sales_order_id") == [(1, 1), (70, 7)]
+
+
+def test_both_shops_hold_exactly_the_stored_and_the_loaded_lines(spark, source_of):
+    source, columns = source_of(**awkward_tables(seed=10)), ORDER_DETAIL_IMPORTED.columns
+    parsed = exact_figures("loads", "load_detail_export", source)
+    loaded = [tuple(fields) for _, outcome, _, *fields in parsed if outcome == "loaded"]
+    stored = values(Database(spark, source).read(ORDER_DETAIL), *columns)
+    combined = values(copies.combine_both_shops(spark, source), *columns)
+    assert loaded and Counter(combined) == Counter(stored + loaded)

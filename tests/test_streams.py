@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallystar.jobs import all_jobs
+from tallystar.operators import incremental
 from tallystar.sources.warehouse import Warehouse
 from tallystar.streaming import lines, orders
 from tests.awkward import awkward_tables
@@ -30,6 +31,8 @@ def test_stream_survives_crashes_on_either_side_of_publishing(
     spark, tmp_path, target, monkeypatch, name
 ):
     job, rows, publish = STREAMS[name], awkward_tables(seed=6), Warehouse._publish
+    # With so few batches, state would otherwise never be rewritten in one piece.
+    monkeypatch.setattr(incremental, "MAX_APPENDS", 2)
 
     def crash_before(warehouse, release):
         raise ConnectionError
