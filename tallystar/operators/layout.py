@@ -92,9 +92,9 @@ def _run_ends(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            file = batch["_file"].to_numpy()
-            new_file_at = np.flatnonzero(file[1:] != file[:-1]) + 1
-            for start, stop in pairwise([0, *new_file_at, len(file)]):
+            file, row_index = batch["_file"].to_numpy(), batch["_row_index"].to_numpy()
+            new_run_at = np.flatnonzero((file[1:] != file[:-1]) | (np.diff(row_index) != 1)) + 1
+            for start, stop in pairwise([0, *new_run_at, len(file)]):
                 run = batch[start:stop]
                 order = pc.sort_indices(run, ascending, null_placement="at_start").to_numpy()
                 ends = run.take([0, len(run) - 1]).append_column("_rows", pa.array([len(run), 0]))

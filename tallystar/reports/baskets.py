@@ -16,7 +16,8 @@ def product_pairs(spark: SparkSession, source: str, min_orders: int = 5) -> Data
     """List the pairs of products that share at least `min_orders` baskets, with their lift."""
     lines, basket_count = _lines_and_basket_count(Database(spark, source))
     baskets = Baskets(lines, min_orders)
-    by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / basket_count
+    observed = F.col("pair_orders").cast("double") * basket_count
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     orders = baskets.items.select("item", "baskets")
     return (
         baskets.frequent_pairs()
@@ -28,7 +29,7 @@ def product_pairs(spark: SparkSession, source: str, min_orders: int = 5) -> Data
         .join(orders.toDF("product_a", "orders_a"), "product_a")
         .join(orders.toDF("product_b", "orders_b"), "product_b")
         .select("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
-        .withColumn("lift", F.col("pair_orders") / by_chance)
+        .withColumn("lift", observed / by_chance)
     )
 
 
