@@ -3,16 +3,29 @@
 import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm import packing, token_counts, warc
+from tallystar.llm import (
+    decontamination,
+    language_model,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    warc,
+)
 from tallystar.llm.staging import store
+from tallystar.llm.toxicity_model import ToxicityModel
 from tallystar.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 DOCUMENTS_PER_POOL = 4096
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -23,6 +36,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """A split of documents that any tool can repeat: by the CRC-32 of the id as text."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def archive_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write `pages` as WARC archives to a new folder, and describe each record as read back."""
     folder = target or scratch_folder(spark, "archives")
@@ -64,3 +82,79 @@ def count_document_tokens(
     documents = read_table(spark, source, "documents")
     counts = token_counts.count_tokens(documents, tokenizer or default_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def report_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Count each document's words that lie in ten-word windows of `benchmark`, and their items."""
+    found = decontamination.measure_contamination(
+        read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    )
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def rate_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Score all `documents` for toxicity. A third is held out of training, to measure accuracy."""
+    documents = read_table(spark, source, "documents")
+    return toxicity.score_toxicity(documents, toxicity_model_of(spark, source)).select(
+        "doc_id",
+        in_fold(1, 3).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model_of(spark: SparkSession, source: str) -> ToxicityModel:
+    labels = read_table(spark, source, "labels").where(~in_fold(1, 3))
+    return toxicity.train_toxicity_model(read_table(spark, source, "documents"), labels)
+
+
+def remove_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Cut what `documents` repeat of earlier ones, from 13 words up, and digest what is left."""
+    cleaned = substring_dedup.remove_repeated_spans(read_table(spark, source, "documents"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def search_embeddings(spark: SparkSession, source: str, every: int = 50, k: int = 5) -> DataFrame:
+    """Find the `k` nearest of all `embeddings` for each one whose id is divisible by `every`."""
+    embeddings = read_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % every == 0)
+    return neighbours.nearest_neighbours(embeddings, queries, k)
+
+
+def rate_fluency(spark: SparkSession, source: str) -> DataFrame:
+    """Score all `documents` with a trigram model that learns from six sevenths of them."""
+    return language_model.score_documents(read_table(spark, source, "documents"), in_fold(2, 7))
+
+
+def group_similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group the `documents` that share at least 75% of their five-word shingles."""
+    return near_duplicates.group_near_duplicates(read_table(spark, source, "documents"))
+
+
+def report_personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """List each document's spans of personal data, with counts and a digest of the certain ones."""
+    documents = read_table(spark, source, "documents")
+    certain = F.filter("spans", lambda span: span["is_certain"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return pii.find_personal_data(documents, pii.default_span_model(spark)).select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
