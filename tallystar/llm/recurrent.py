@@ -28,28 +28,32 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
     }
 
 
+def _second_reversed(both_ways: np.ndarray) -> np.ndarray:
+    """Converts between the order of the words and the order in which each direction reads them."""
+    return np.stack([both_ways[:, 0], both_ways[::-1, 1]], axis=1)
+
+
 class ForwardPass:
     """The `logits` of some windows. With `remember`, it can also give the gradients."""
 
     def __init__(
         self, weights: Weights, inputs: np.ndarray, mask: np.ndarray, remember: bool = False
     ):
-        self._weights, self._inputs, self._trace = weights, inputs, []
+        self._weights, self._cells = weights, []
+        self._inputs = np.stack([inputs, inputs[::-1]], axis=1)
         (steps, windows), hidden = mask.shape, weights["recurrent"].shape[2]
-        states = np.empty((steps, 2, hidden, windows), inputs.dtype)
-        for way, order in enumerate((range(steps), reversed(range(steps)))):
-            state = np.zeros((hidden, windows), inputs.dtype)
-            for step in order:
-                fed = weights["input"][way] @ inputs[step].T + weights["bias"][way]
-                carried = weights["recurrent"][way] @ state
-                update, reset = sigmoid(fed[:-hidden] + carried[:-hidden]).reshape(2, hidden, -1)
-                proposal = np.tanh(fed[-hidden:] + reset * carried[-hidden:])
-                if remember:
-                    cell = state, update, reset, proposal, carried[-hidden:]
-                    self._trace.append((way, step, cell))
-                state = states[step, way] = state + update * (proposal - state)
-
-        self._states = states.reshape(steps, 2 * hidden, windows)
+        self._history = np.zeros((steps + 1, 2, hidden, windows), inputs.dtype)
+        for step, state in enumerate(self._history[:-1]):
+            fed = weights["input"] @ self._inputs[step].mT + weights["bias"]
+            carried = weights["recurrent"] @ state
+            gates = sigmoid(fed[:, :-hidden] + carried[:, :-hidden])
+            update, reset = gates[:, :hidden], gates[:, hidden:]
+            proposal = np.tanh(fed[:, -hidden:] + reset * carried[:, -hidden:])
+            self._history[step + 1] = state + update * (proposal - state)
+            if remember:
+                self._cells.append((update, reset, proposal, carried[:, -hidden:]))
+
+        self._states = _second_reversed(self._history[1:]).reshape(steps, 2 * hidden, windows)
         energies = np.where(mask, weights["attention"] @ self._states, -1e4)
         attention = np.exp(energies - energies.max(axis=0))
         self._attention = attention / attention.sum(axis=0)
@@ -62,29 +66,34 @@ class ForwardPass:
         weights = self._weights
         by_value = by_logit * self._attention
         by_energy = by_value * (self._values - self._pooled)
-        found = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "bias")}
-        found["output"] = np.einsum("shw,sw->h", self._states, by_value)
-        found["attention"] = np.einsum("shw,sw->h", self._states, by_energy)
-        found["output_bias"] = by_logit.sum(keepdims=True)
         by_states = (
             weights["output"][:, None] * by_value[:, None]
             + weights["attention"][:, None] * by_energy[:, None]
-        ).reshape(len(by_value), 2, -1, len(by_logit))
-
-        by_inputs, from_later = np.zeros_like(self._inputs), [0, 0]
-        for way, step, (previous, update, reset, proposal, carried) in reversed(self._trace):
-            by_state = by_states[step, way] + from_later[way]
-            by_proposal = by_state * update * (1 - proposal**2)
-            by_update = by_state * (proposal - previous) * update * (1 - update)
-            by_reset = by_proposal * carried * reset * (1 - reset)
-            by_fed = np.concatenate([by_update, by_reset, by_proposal])
-            by_carried = np.concatenate([by_update, by_reset, by_proposal * reset])
-            found["input"][way] += by_fed @ self._inputs[step]
-            found["bias"][way] += by_fed.sum(axis=1, keepdims=True)
-            found["recurrent"][way] += by_carried @ previous.T
-            by_inputs[step] += by_fed.T @ weights["input"][way]
-            from_later[way] = by_state * (1 - update) + weights["recurrent"][way].T @ by_carried
-        return found, by_inputs
+        )
+        by_states = _second_reversed(by_states.reshape(self._history[1:].shape))
+
+        by_fed, by_carried, by_state = [], [], 0
+        for step, (update, reset, proposal, carried) in reversed(list(enumerate(self._cells))):
+            by_state = by_state + by_states[step]
+            by_change = by_state * update
+            by_proposal = by_change * (1 - proposal * proposal)
+            by_update = by_change * (proposal - self._history[step]) * (1 - update)
+            through_reset = by_proposal * reset
+            by_reset = through_reset * carried * (1 - reset)
+            by_fed.append(np.concatenate([by_update, by_reset, by_proposal], axis=1))
+            by_carried.append(np.concatenate([by_update, by_reset, through_reset], axis=1))
+            by_state = by_state - by_change + weights["recurrent"].mT @ by_carried[-1]
+
+        by_fed, by_carried = np.stack(by_fed[::-1]), np.stack(by_carried[::-1])
+        by_weights = {
+            "input": (by_fed @ self._inputs).sum(axis=0),
+            "recurrent": (by_carried @ self._history[:-1].mT).sum(axis=0),
+            "bias": by_fed.sum(axis=(0, 3))[..., None],
+            "attention": np.einsum("shw,sw->h", self._states, by_energy),
+            "output": np.einsum("shw,sw->h", self._states, by_value),
+            "output_bias": by_logit.sum(keepdims=True),
+        }
+        return by_weights, _second_reversed(by_fed.mT @ weights["input"]).sum(axis=1)
 
 
 @dataclass

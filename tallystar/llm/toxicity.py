@@ -16,7 +16,7 @@ def train_toxicity_model(
     labels: DataFrame,
     texts_per_label: int = 2000,
     bytes_per_label: int = 8 << 20,
-    steps: int = 200,
+    steps: int = 100,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit the network to a bounded sample of the documents for which `labels.toxic` is 0 or 1.

@@ -9,6 +9,7 @@ Labels belong to whole texts, so a text scores as its worst window, and training
 """
 
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,13 @@ from tallystar.llm.boosting import sigmoid
 from tallystar.llm.recurrent import Adam, ForwardPass, Weights, initial_weights
 from tallystar.llm.texts import Words, hash_strings, mix, split_words
 
-WINDOW_WORDS, WINDOW_STRIDE = 24, 18
-_GRAM_BYTES = (4, 5)
-_EDGE_MARKS = "!\"'(),.:;?[]{}«»‘’“”"
+WINDOW_WORDS, WINDOW_STRIDE = 160, 120
+_GRAM_BYTES = (4, 6, 8)
+_EDGE_MARKS = punctuation + "«»‘’“”"
 _FEATURES, _EMBEDDINGS, _EMBEDDING_SIZE, _HIDDEN = 1 << 22, 1 << 15, 4, 8
 _INPUTS = 3 + 2 * _EMBEDDING_SIZE
-_PRIOR_TEXTS = 8
-_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 2048, 1 << 14
-_TEXTS_PER_STEP, _STRONGEST_WINDOWS, _RANDOM_WINDOWS = 64, 3, 2
+_PRIOR_TEXTS, _WORD_DROPOUT, _WRONG_LABELS = 8, 0.3, 0.05
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE, _TEXTS_PER_STEP = 512, 1 << 14, 48
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,12 @@ class Spelling:
         of_grams = [self._means(component.take(grams)) for component in embeddings[1]]
         return np.column_stack([*embeddings[0][:, words], *of_grams])
 
-    def embedding_gradients(self, by_inputs: np.ndarray) -> np.ndarray:
+    def embedding_gradients(self, codes: np.ndarray, by_inputs: np.ndarray) -> np.ndarray:
+        """From gradients by the embedding inputs of occurrences; `codes` tells of which words."""
         lengths = np.diff(self.offsets)
         words, grams = self.words % _EMBEDDINGS, self.grams % _EMBEDDINGS
-        by_word, by_mean = by_inputs.T.reshape(2, _EMBEDDING_SIZE, -1)
+        summed = [np.bincount(codes, component, len(words)) for component in by_inputs.T]
+        by_word, by_mean = np.reshape(summed, (2, _EMBEDDING_SIZE, -1))
         by_gram = np.repeat(by_mean / lengths, lengths, axis=1)
         return np.array(
             [
@@ -147,29 +149,38 @@ class ToxicityModel:
         random, words = np.random.default_rng(seed), split_words(texts)
         weights = initial_weights(_INPUTS, _HIDDEN, random)
         embeddings = np.zeros((2, _EMBEDDING_SIZE, _EMBEDDINGS), np.float32)
-        share = np.clip(toxic_share, 1e-6, 1 - 1e-6)
+        log_odds = np.log((toxic_share + 1e-6) / (1 - toxic_share + 1e-6))
         classes = [np.flatnonzero((labels == label) & (words.lengths > 0)) for label in (0, 1)]
         if not all(map(len, classes)):
-            weights["output"][:], weights["output_bias"][:] = 0, np.log(share / (1 - share))
+            weights["output"][:], weights["output_bias"][:] = 0, log_odds
             return cls(np.zeros(_FEATURES, np.float32), embeddings, weights)
 
         sample, optimizer = _Sample(words, labels), Adam(weights)
         for step in range(steps):
             chosen = np.concatenate([random.choice(rows, _TEXTS_PER_STEP // 2) for rows in classes])
             bags = sample.draw_windows(chosen, random)
-            _, inputs, mask = sample.inputs(bags.ravel(), embeddings)
-            worst = ForwardPass(weights, inputs, mask).logits.reshape(bags.shape).argmax(axis=1)
-            spelling, inputs, mask = sample.inputs(bags[np.arange(len(bags)), worst], embeddings)
+            spelling, codes, inputs, mask = sample.inputs(bags.ravel(), embeddings)
+            # Hiding some words' own evidence teaches the network to know new forms by spelling.
+            inputs[..., 0] *= random.random(mask.shape) > _WORD_DROPOUT
             forward = ForwardPass(weights, inputs, mask, remember=True)
-            errors = (sigmoid(forward.logits) - labels[chosen]) / len(chosen)
-            gradients, by_inputs = forward.gradients(errors.astype(np.float32))
+            logits = forward.logits.reshape(bags.shape)
+            is_worst = np.arange(bags.shape[1]) == logits.argmax(axis=1, keepdims=True)
+            errors = is_worst * _errors(sigmoid(logits), labels[chosen, None]) / len(chosen)
+            gradients, by_inputs = forward.gradients(errors.ravel().astype(np.float32))
             by_embedded = (by_inputs * mask[..., None]).reshape(-1, _INPUTS)[:, 3:]
             remaining = 1 - step / steps
             optimizer.step(gradients, 0.03 * remaining)
-            embeddings -= 0.5 * remaining * spelling.embedding_gradients(by_embedded)
+            embeddings -= 0.5 * remaining * spelling.embedding_gradients(codes, by_embedded)
+        weights["output_bias"] += log_odds  # Training has shown both labels equally often.
         return cls(sample.evidence(), embeddings, weights)
 
 
+def _errors(predicted: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The gradient of the log loss by the logits, allowing for a share of wrong labels."""
+    trust = np.where(labels, 1 - _WRONG_LABELS, _WRONG_LABELS)
+    return predicted - predicted * trust / (predicted * trust + (1 - predicted) * (1 - trust))
+
+
 class _Sample:
     """Labelled texts, prepared for drawing training windows."""
 
@@ -183,34 +194,36 @@ class _Sample:
         self._evidence_inputs = np.stack(
             [self._spelling.evidence_inputs(self.evidence(without=label)) for label in (0, 1)]
         )
-        strengths = [
-            self._evidence_of(batch)[2].sum(axis=2).max(axis=0) for batch in self._windows.batches()
-        ]
+        per_word = (self._evidence_of(batch)[2].sum(axis=2) for batch in self._windows.batches())
+        strengths = [np.exp(evidence).sum(axis=0) for evidence in per_word]
         self._strongest_first = np.lexsort((-np.concatenate(strengths), self._windows.texts))
 
     def evidence(self, without: int | None = None) -> np.ndarray:
-        """Each feature's evidence, or 0 if it is negative; `without` one text of that label."""
+        """Each feature's evidence beyond its standard error, `without` one text of that label."""
         totals = self._texts_with.sum(axis=1)
+        priors = _PRIOR_TEXTS * totals / totals.sum()
         clean, toxic = (
-            np.log1p(np.maximum(self._texts_with[label] - (label == without), 0) / prior)
-            for label, prior in enumerate(_PRIOR_TEXTS * totals / totals.sum())
+            np.maximum(self._texts_with[label] - (label == without), 0) + priors[label]
+            for label in (0, 1)
         )
-        return np.maximum(toxic - clean, 0)
+        log_ratio = np.log(toxic / clean * (priors[0] / priors[1]))
+        return np.maximum(log_ratio - np.sqrt(1 / toxic + 1 / clean), 0)
 
     def draw_windows(self, texts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """For each text, its windows with the strongest evidence and some random ones."""
-        counts = self._windows.counts[texts, None]
-        drawn = random.integers(0, counts, (len(texts), _RANDOM_WINDOWS))
-        ranks = np.hstack([np.arange(_STRONGEST_WINDOWS) % counts, drawn])
-        return self._strongest_first[self._windows.offsets[texts, None] + ranks]
+        """For each text, the window with the strongest evidence and a random one."""
+        firsts = self._windows.offsets[texts]
+        drawn = firsts + random.integers(self._windows.counts[texts])
+        return self._strongest_first[np.column_stack([firsts, drawn])]
 
     def inputs(
         self, windows: np.ndarray, embeddings: np.ndarray
-    ) -> tuple[Spelling, np.ndarray, np.ndarray]:
+    ) -> tuple[Spelling, np.ndarray, np.ndarray, np.ndarray]:
+        """The windows' distinct words, which of them stands where, the inputs and their mask."""
         codes, mask, evidence = self._evidence_of(windows)
-        spelling = self._spelling.take(codes.ravel())
-        embedded = spelling.embedding_inputs(embeddings).reshape(*codes.shape, -1)
-        return spelling, np.concatenate([evidence, embedded * mask[..., None]], axis=2), mask
+        distinct, codes = np.unique(codes, return_inverse=True)
+        spelling = self._spelling.take(distinct)
+        embedded = spelling.embedding_inputs(embeddings)[codes] * mask[..., None]
+        return spelling, codes.ravel(), np.concatenate([evidence, embedded], axis=2), mask
 
     def _evidence_of(self, windows: np.ndarray | slice) -> tuple[np.ndarray, ...]:
         codes, mask = self._windows.words_and_mask(windows)
