@@ -1,0 +1,25 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
+from pyspark.sql import functions as F
+
+from tallystar.llm.joins import salted_join
+from tallystar.llm.staging import store, working_space
+
+
+def test_a_hot_key_is_spread_and_joined_like_any_other(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(4000).selectExpr("id", "if(id < 3900, 0, nullif(id, 3999)) AS k")
+    table = spark.range(0, 4000, 2).selectExpr("id AS k", "-id AS value")
+    joined = salted_join(rows, table, "k", "id", "left")
+    assert set(joined.collect()) == set(rows.join(table, "k", "left").collect())
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
+def test_only_the_result_outlives_a_working_space(spark):
+    with working_space(spark) as keep:
+        step = store(spark.range(5))
+        result, file = keep(step.where("id > 2")), Path(urlparse(step.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists() and result.count() == 2
