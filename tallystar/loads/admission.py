@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.changes import is_insert
+from tallystar.operators.changes import inserts
 from tallystar.operators.constraints import breaks_any, domain_rules, null_rules
-from tallystar.operators.frames import union_labelled
-from tallystar.operators.incremental import KeyedTable
-from tallystar.operators.skew import splittable
+from tallystar.operators.frames import union_all, union_labelled
+from tallystar.operators.incremental import TouchedIds
+from tallystar.operators.skew import splittable, with_key_in
 from tallystar.plans.publishing import copy_once
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
@@ -22,7 +22,7 @@ from tallystar.sources.tables import (
     ORDER_HEADER_FEED,
     ORDER_ID,
 )
-from tallystar.sources.warehouse import Release, Warehouse
+from tallystar.sources.warehouse import WHOLE, Release, Version, Warehouse
 
 DECISIONS = "order_admissions"
 
@@ -34,52 +34,81 @@ def admit_new_orders(spark: SparkSession, source: str, target: str | None = None
     """Append the inserted orders that keep all constraints, and give the decision on each order.
 
     Accepted headers and lines appear together in the target's copies of the order tables. All
-    other inserts go to `<table>_quarantine` with the reason. No insert is judged twice.
+    other inserts go to `<table>_quarantine` with the reason. A later delivery has every order that
+    it adds to or clashes with judged again on all its inserts, which may admit or withdraw it. The
+    outcome is thus the same however the inserts are spread over deliveries.
     """
     database = Database(spark, source)
     with Warehouse(spark, target).release() as release:
-        stored_headers, stored_lines, headers, lines = concurrently(
+        new_headers, new_lines, *_ = concurrently(
             spark,
+            partial(_record_inserts, release, ORDER_HEADER, database.read(ORDER_HEADER_FEED)),
+            partial(_record_inserts, release, ORDER_DETAIL, database.read(ORDER_DETAIL_FEED)),
             partial(copy_once, release, ORDER_HEADER, database.read(ORDER_HEADER)),
             partial(copy_once, release, ORDER_DETAIL, database.read(ORDER_DETAIL)),
-            partial(_not_judged_yet, release, ORDER_HEADER, database.read(ORDER_HEADER_FEED)),
-            partial(_not_judged_yet, release, ORDER_DETAIL, database.read(ORDER_DETAIL_FEED)),
         )
-        if DECISIONS not in release or not (headers.isEmpty() and lines.isEmpty()):
-            header_faults = _faults(ORDER_HEADER, headers, stored_headers)
-            line_faults = _faults(ORDER_DETAIL, lines, stored_lines)
-            decisions = materialize(_decide(header_faults, line_faults))
-            concurrently(
-                spark,
-                partial(_file_away, release, ORDER_HEADER, headers, decisions),
-                partial(_file_away, release, ORDER_DETAIL, lines, decisions),
-                partial(release.append, DECISIONS, decisions),
-            )
+        if DECISIONS not in release or not (new_headers.isEmpty() and new_lines.isEmpty()):
+            new = {ORDER_HEADER: new_headers, ORDER_DETAIL: new_lines}
+            concerned = union_all(_orders_concerned(release, *entry) for entry in new.items())
+            _judge(release, TouchedIds(materialize(concerned.distinct()), ORDER_ID), new)
     return release.read(DECISIONS)
 
 
-def _judged(table: TableSpec) -> KeyedTable:
-    return KeyedTable(f"{table.name}_judged_changes", "change_id")
+def _inserts_of(table: TableSpec) -> str:
+    return f"{table.name}_inserts"
 
 
-def _not_judged_yet(release: Release, table: TableSpec, feed: DataFrame) -> DataFrame:
-    return materialize(_judged(table).unseen(release, feed.where(is_insert())))
+def _record_inserts(release: Release, table: TableSpec, feed: DataFrame) -> DataFrame:
+    """Add the inserts that no earlier delivery had to those received, and return them."""
+    received = release.read_like(_inserts_of(table), feed)
+    new = materialize(inserts(feed).join(received, "change_id", "left_anti"))
+    if _inserts_of(table) not in release or not new.isEmpty():
+        release.append(_inserts_of(table), new)
+    return new
+
+
+def _unique_fields(table: TableSpec) -> dict[str, Field]:
+    return {"duplicate_id": table.field(table.identity), "duplicate_guid": table.field("rowguid")}
+
+
+def _orders_concerned(version: Version, table: TableSpec, new: DataFrame) -> DataFrame:
+    received = version.read(_inserts_of(table))
+    values = [field.comparable().alias("value") for field in _unique_fields(table).values()]
+    clashing = [with_key_in(received.select(ORDER_ID, v), new.select(v), "value") for v in values]
+    return union_all([new, *clashing]).select(ORDER_ID)
+
+
+def _judge(release: Release, orders: TouchedIds, new: dict[TableSpec, DataFrame]) -> None:
+    def inserted(table: TableSpec) -> DataFrame:
+        return with_key_in(release.read(_inserts_of(table)), orders.ids, ORDER_ID)
+
+    decisions = materialize(_decide(*[_faults(release, table, inserted(table)) for table in new]))
+    refusals = decisions.where(~F.col("accepted")).select(ORDER_ID, "reason")
+    outcomes = {DECISIONS: decisions}
+    for table, rows in new.items():
+        decided = inserted(table).join(refusals, ORDER_ID, "left")
+        keyless = rows.where(F.col(ORDER_ID).isNull()).withColumn("reason", F.lit("null_value"))
+        outcomes[table.name] = table.conform(decided.where(F.col("reason").isNull()))
+        outcomes[f"{table.name}_quarantine"] = keyless.unionByName(decided.dropna(subset="reason"))
+    writes = [partial(orders.replace_in, release, *outcome) for outcome in outcomes.items()]
+    concurrently(release.spark, *writes)
 
 
 def _fault(applies: Column, reason: str) -> Column:
     return F.when(applies, REASONS.index(reason))
 
 
-def _faults(table: TableSpec, new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each new row's order, and the number of the row's first `fault`, if any."""
-    keys = {"duplicate_id": table.field(table.identity), "duplicate_guid": table.field("rowguid")}
+def _faults(version: Version, table: TableSpec, judged: DataFrame) -> DataFrame:
+    """Each judged row's order, and the number of the row's first `fault`, if any."""
+    stored, received = version.read(table.name, [WHOLE]), version.read(_inserts_of(table))
+    keys = _unique_fields(table)
     own_fault = F.coalesce(
         _fault(breaks_any(null_rules(table)), "null_value"),
         _fault(breaks_any(domain_rules(table)), "out_of_domain"),
     )
-    flagged = new.withColumn("fault", own_fault)
+    flagged = judged.withColumn("fault", own_fault)
     for reason, field in keys.items():
-        taken = splittable(_taken_values(stored, new, field)).toDF(reason)
+        taken = splittable(_taken_values(stored, received, field)).toDF(reason)
         flagged = flagged.join(taken, field.comparable() == F.col(reason), "left")
     clashes = [_fault(F.col(reason).isNotNull(), reason) for reason in keys]
     return flagged.select(ORDER_ID, F.coalesce("fault", *clashes).alias("fault"))
@@ -106,16 +135,3 @@ def _decide(header_faults: DataFrame, line_faults: DataFrame) -> DataFrame:
             F.count_if(F.col("kind") == "line").alias("line_count"),
         )
     )
-
-
-def _file_away(release: Release, table: TableSpec, new: DataFrame, decisions: DataFrame) -> None:
-    refusals = decisions.where(~F.col("accepted")).select(ORDER_ID, "reason")
-    reason = F.when(F.col(ORDER_ID).isNull(), "null_value").otherwise(F.col("reason"))
-    decided = new.join(refusals, ORDER_ID, "left").withColumn("reason", reason)
-    is_accepted = F.col("reason").isNull()
-    concurrently(
-        release.spark,
-        partial(release.append, table.name, table.conform(decided.where(is_accepted))),
-        partial(release.append, f"{table.name}_quarantine", decided.where(~is_accepted)),
-        partial(_judged(table).add, release, new.select("change_id")),
-    )

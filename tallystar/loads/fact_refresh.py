@@ -1,81 +1,272 @@
-"""Keeping a fact that is stored by month in step with the feeds, without rebuilding it."""
+"""Keeping the published star in step with the feeds, without rebuilding it.
+
+The fact is stored by order month. Three narrow tables beside it let a delivery find its way: each
+order's date, keys and last change; each line's order and last change; and the lines that wait for
+a header. A delivery reads and rewrites only the months and id ranges that it touches.
+"""
 
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.amounts import line_total, sales_measures, sums
+from tallystar.functions.dates import date_key
 from tallystar.operators import star
-from tallystar.operators.changes import apply_changes, latest_changes
+from tallystar.operators.changes import (
+    arrival_months,
+    arrived_in,
+    as_first_changes,
+    is_delete,
+    latest_changes,
+    newer_than,
+)
+from tallystar.operators.constraints import enforce
+from tallystar.operators.frames import union_all
+from tallystar.operators.incremental import TouchedIds, by_id_part, id_part
+from tallystar.operators.skew import splittable, with_key_in
+from tallystar.operators.star import CLUSTERED, COVERING, LAYOUT_TABLES
+from tallystar.plans.publishing import store_checked
+from tallystar.plans.star import (
+    DERIVED_FROM_FACT,
+    KEY_USAGE,
+    check_links,
+    drop_derived,
+    store_dimensions,
+)
 from tallystar.session import concurrently
+from tallystar.sources import tables
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
-from tallystar.sources.tables import (
-    FACT_SALES,
-    LINE_ID,
-    ORDER_DETAIL,
-    ORDER_DETAIL_FEED,
-    ORDER_HEADER,
-    ORDER_HEADER_FEED,
-    ORDER_ID,
-    unchecked,
-)
-from tallystar.sources.warehouse import Release, Warehouse, parts_of
+from tallystar.sources.tables import DIM_CUSTOMER, DIM_DATE, FACT_SALES, LINE_ID, ORDER_ID
+from tallystar.sources.warehouse import WHOLE, Release, Version, Warehouse, parts_of
 
-MONTHLY_FACT = "fact_sales_by_month"
+ORDER_INDEX, LINE_INDEX = f"{DERIVED_FROM_FACT}orders", f"{DERIVED_FROM_FACT}lines"
+WAITING_LINES = f"{DERIVED_FROM_FACT}waiting_lines"
+_CUSTOMER_CHANGES = f"{DERIVED_FROM_FACT}customer_changes"
+
+_FEEDS = (tables.ORDER_HEADER_FEED, tables.ORDER_DETAIL_FEED, tables.SALES_CUSTOMER_FEED)
+_LINE_COLUMNS = (LINE_ID, ORDER_ID, "product_id", "order_qty", "sales_amount")
+_REPORT_SCHEMA = (
+    "delivery_month date, order_year int, segment string, category string, "
+    "sales_count bigint, total_sales decimal(38,6)"
+)
 
 
 def refresh_fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the stored fact up to date from both feeds, rewriting only the months that change.
 
-    The first run stores the snapshot's fact. The feeds hold all changes since the snapshot; a run
-    that finds them already applied rewrites nothing.
+    The first run stores the snapshot's fact. After that the feeds may hold all changes so far or
+    only new ones; a run that finds them already applied rewrites nothing.
     """
     database, warehouse = Database(spark, source), Warehouse(spark, target)
     with warehouse.release() as release:
-        if MONTHLY_FACT not in release:
-            fact = unchecked(FACT_SALES).conform(star.fact_of(database))
-            release.replace(MONTHLY_FACT, _by_month(fact), part_by=_month())
+        if ORDER_INDEX not in release:
+            _store_snapshot(release, database)
     with warehouse.release() as release:
-        _apply_feeds(release, database)
-    return release.read(MONTHLY_FACT)
+        apply_delivery(release, *map(database.read, _FEEDS[:2]))
+    return release.read(FACT_SALES.name)
 
 
-def _month() -> Column:
-    return F.expr("order_date_key div 100")
+def load_star_deliveries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Keep the whole star current from the three feeds, one month of arrivals at a time.
+
+    The first run publishes the snapshot's star with a covering copy. The result has the sales by
+    year, segment and category as the star showed them after each delivery. Those reports are kept,
+    so a rerun gives the same result.
+    """
+    database, warehouse = Database(spark, source), Warehouse(spark, target)
+    with warehouse.release() as release:
+        if ORDER_INDEX not in release:
+            _store_snapshot(release, database)
+        if LAYOUT_TABLES[COVERING] not in release:
+            covering = COVERING.arrange(release.read(FACT_SALES.name), LINE_ID)
+            release.replace(LAYOUT_TABLES[COVERING], covering, _month())
+        if KEY_USAGE not in release:
+            store_dimensions(release, database, database.read(tables.ORDER_HEADER))
+            check_links(release)
 
+    feeds, reports = list(map(database.read, _FEEDS)), f"{DERIVED_FROM_FACT}delivery_reports"
+    for month in arrival_months(*feeds):
+        with warehouse.release() as release:
+            is_new = apply_delivery(release, *[arrived_in(feed, month) for feed in feeds])
+            if is_new or reports not in release or not release.folders(reports, [str(month)]):
+                report = _yearly_sales(release).select(F.lit(month).alias("delivery_month"), "*")
+                release.replace_parts(reports, [str(month)], report, F.col("delivery_month"))
+    return warehouse.current().read_like(reports, spark.createDataFrame([], _REPORT_SCHEMA))
 
-def _by_month(fact: DataFrame) -> DataFrame:
-    """Few files per month, yet several tasks for a large month."""
-    return fact.repartitionByRange("order_date_key", LINE_ID)
 
+def load_star_delivery(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Apply one folder of the three feeds to the star under `target`, and report its sales by year.
 
-def _apply_feeds(release: Release, database: Database) -> None:
-    header_changes, line_changes = concurrently(
+    The star must have been started by `load_star_deliveries`.
+    """
+    with Warehouse(spark, target).release() as release:
+        apply_delivery(release, *map(Database(spark, source).read, _FEEDS))
+    return _yearly_sales(release)
+
+
+def apply_delivery(
+    release: Release, headers: DataFrame, lines: DataFrame, customers: DataFrame | None = None
+) -> bool:
+    """Apply changes to the fact and to whatever else of a star is there; tell if any was new."""
+    if ORDER_INDEX not in release:
+        raise LookupError(f"{release.warehouse.root} has no fact that is kept up to date")
+    new_headers, new_lines, has_new_customers = concurrently(
+        release.spark,
+        partial(_unapplied, release, ORDER_INDEX, _order_entries(headers), ORDER_ID),
+        partial(_unapplied, release, LINE_INDEX, _line_entries(lines), LINE_ID),
+        lambda: customers is not None and _update_customers(release, customers),
+    )
+    if new_headers.isEmpty() and new_lines.isEmpty():
+        return has_new_customers
+    concurrently(
         release.spark,
-        partial(materialize, latest_changes(database.read(ORDER_HEADER_FEED), ORDER_ID)),
-        partial(materialize, latest_changes(database.read(ORDER_DETAIL_FEED), LINE_ID)),
+        lambda: _rewrite_months(release, _update_orders(release, new_headers, new_lines)),
+        partial(_extend_calendar, release, new_headers),
     )
-    stored = release.read(MONTHLY_FACT)
+    if KEY_USAGE in release:
+        check_links(release)
+    return True
+
+
+def _month() -> Column:
+    return F.expr("order_date_key div 100")
+
 
-    # A fact row can only differ if its line or its order changed.
-    old = stored.join(line_changes, LINE_ID, "left_semi").unionByName(
-        stored.join(header_changes, ORDER_ID, "left_semi").join(line_changes, LINE_ID, "left_anti")
+def _order_entries(changes: DataFrame) -> DataFrame:
+    return changes.select(
+        ORDER_ID,
+        "change_id",
+        is_delete().alias("is_deleted"),
+        "order_date",
+        date_key("order_date").alias("order_date_key"),
+        "customer_id",
+        "territory_id",
     )
-    lines = database.read(ORDER_DETAIL).join(header_changes, ORDER_ID, "left_semi")
-    new = star.fact_rows(
-        apply_changes(database.read(ORDER_HEADER), header_changes, ORDER_ID),
-        materialize(apply_changes(lines, line_changes, LINE_ID)),
+
+
+def _line_entries(changes: DataFrame) -> DataFrame:
+    figures = {"sales_amount": line_total(), "order_qty": F.col("order_qty").cast("int")}
+    return changes.withColumns(figures).select(
+        *_LINE_COLUMNS, "change_id", is_delete().alias("is_deleted")
     )
-    differences = materialize(
-        old.withColumn("sign", F.lit(-1))
-        .unionByName(new.withColumn("sign", F.lit(1)))
-        .groupBy(*stored.columns)
-        .agg(F.sum("sign").alias("sign"))
+
+
+def _store_snapshot(release: Release, database: Database) -> None:
+    orders = _order_entries(as_first_changes(database.read(tables.ORDER_HEADER)))
+    lines = _line_entries(as_first_changes(database.read(tables.ORDER_DETAIL)))
+    fact, waiting = _meet_headers(lines.select(*_LINE_COLUMNS), orders)
+
+    def store_by_id(table: str, rows: DataFrame, key: str) -> None:
+        release.replace(table, by_id_part(rows, key), id_part(key))
+
+    had_links = KEY_USAGE in release
+    drop_derived(release)
+    release.create_namespace(tables.FACT_NAMESPACE)
+    concurrently(
+        release.spark,
+        partial(release.replace, FACT_SALES.name, CLUSTERED.arrange(fact, LINE_ID), _month()),
+        partial(store_by_id, ORDER_INDEX, orders, ORDER_ID),
+        partial(store_by_id, LINE_INDEX, lines.select(LINE_ID, ORDER_ID, "change_id"), LINE_ID),
+        partial(store_by_id, WAITING_LINES, waiting, ORDER_ID),
+    )
+    if had_links:
+        check_links(release)
+
+
+def _meet_headers(lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fact rows of the lines that have a current header, and the other lines."""
+    joined = materialize(lines.join(splittable(orders.where("NOT is_deleted")), ORDER_ID, "left"))
+    has_header = F.col("is_deleted").isNotNull()
+    fact = joined.where(has_header).select(*FACT_SALES.columns)
+    return fact, joined.where(~has_header).select(*_LINE_COLUMNS)
+
+
+def _unapplied(version: Version, index: str, changes: DataFrame, key: str) -> DataFrame:
+    applied = TouchedIds(changes, key).rows_in(version, index, changes)
+    return materialize(newer_than(latest_changes(changes, key), applied, key))
+
+
+def _update_orders(release: Release, new_headers: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Update the side tables, and return the fact rows that leave or enter, with their `sign`."""
+    lines = TouchedIds(new_lines, LINE_ID)
+    mentions = (new_headers, new_lines, lines.rows_in(release, LINE_INDEX))
+    orders = TouchedIds(materialize(union_all(mentions).select(ORDER_ID).dropna()), ORDER_ID)
+    old_headers = materialize(orders.rows_in(release, ORDER_INDEX))
+    old_months = release.read(FACT_SALES.name, [WHOLE, *parts_of(old_headers, _month())])
+    old_fact = materialize(with_key_in(old_months, orders.ids, ORDER_ID))
+
+    headers = latest_changes(old_headers.unionByName(new_headers), ORDER_ID)
+    old_lines = union_all([old_fact, orders.rows_in(release, WAITING_LINES)])
+    staying = old_lines.join(new_lines, LINE_ID, "left_anti")
+    entering = new_lines.where("NOT is_deleted").dropna(subset=[ORDER_ID])
+    fact, waiting = _meet_headers(union_all([staying, entering]).select(*_LINE_COLUMNS), headers)
+    differences = (
+        union_all([old_fact.withColumn("sign", F.lit(-1)), fact.withColumn("sign", F.lit(1))])
+        .groupBy(*FACT_SALES.columns)
+        .agg(*sums("sign"))
         .where(F.col("sign") != 0)
     )
+    return concurrently(
+        release.spark,
+        partial(materialize, differences),
+        partial(orders.replace_in, release, ORDER_INDEX, headers),
+        partial(orders.replace_in, release, WAITING_LINES, waiting),
+        partial(lines.replace_in, release, LINE_INDEX, new_lines[LINE_ID, ORDER_ID, "change_id"]),
+    )[0]
+
+
+def _rewrite_months(release: Release, differences: DataFrame) -> None:
+    """A fact or copy that tuning has left in one piece is split into months on this occasion."""
     months = parts_of(differences, _month())
-    if months:
-        kept = release.read(MONTHLY_FACT, months).join(differences, LINE_ID, "left_anti")
-        entering = differences.where(F.col("sign") > 0).drop("sign")
-        release.replace_parts(MONTHLY_FACT, months, _by_month(kept.unionByName(entering)), _month())
+    if not months:
+        return
+    parts = [WHOLE, *months]
+    kept = release.read(FACT_SALES.name, parts).join(differences, LINE_ID, "left_anti")
+    rows = kept.unionByName(differences.where(F.col("sign") > 0).drop("sign"))
+    release.replace_parts(FACT_SALES.name, parts, CLUSTERED.arrange(rows, LINE_ID), _month())
+
+    copies = []
+    for layout, table in LAYOUT_TABLES.items():
+        if table in release:
+            fact = release.read(FACT_SALES.name, None if release.folders(table, [WHOLE]) else months)
+            copy = layout.arrange(fact, LINE_ID)
+            copies.append(partial(release.replace_parts, table, parts, copy, _month()))
+    check = partial(enforce, FACT_SALES, release.read(FACT_SALES.name, months))
+    concurrently(release.spark, check, *copies)
+
+
+def _extend_calendar(release: Release, new_headers: DataFrame) -> None:
+    if DIM_DATE.name in release:
+        known = release.read(DIM_DATE.name).select(F.col("full_date").cast("timestamp_ntz"))
+        dates = new_headers.where("NOT is_deleted").select("order_date").union(known)
+        release.replace(DIM_DATE.name, star.date_dimension(dates))
+
+
+def _update_customers(release: Release, changes: DataFrame) -> bool:
+    """A deleted customer keeps its row, because old facts still refer to it."""
+    key = DIM_CUSTOMER.identity
+    changes = changes.select("change_id", *DIM_CUSTOMER.columns)
+    changed = _unapplied(release, _CUSTOMER_CHANGES, changes, key)
+    customers = TouchedIds(changed, key)
+    if customers.parts:
+        others = release.read(DIM_CUSTOMER.name).join(changed, key, "left_anti")
+        store_checked(release, DIM_CUSTOMER, union_all([others, changed]))
+        customers.replace_in(release, _CUSTOMER_CHANGES, changed.select(key, "change_id"))
+    return bool(customers.parts)
+
+
+def _yearly_sales(version: Version) -> DataFrame:
+    year = F.expr("order_date_key div 10000").cast("int").alias("order_year")
+    per_customer = (
+        version.read(FACT_SALES.name)
+        .join(version.read(tables.DIM_PRODUCT.name), "product_id", "left")
+        .groupBy(year, "category", "customer_id")
+        .agg(*sales_measures())
+    )
+    return (
+        per_customer.join(version.read(DIM_CUSTOMER.name), "customer_id", "left")
+        .groupBy("order_year", "segment", "category")
+        .agg(*sums("sales_count", "total_sales"))
+    )

@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import line_total, or_default
-from tallystar.functions.dates import month_key
-from tallystar.operators.changes import is_delete, transitions
-from tallystar.operators.incremental import KeyedTable, add_to_totals
+from tallystar.operators.changes import (
+    arrival_months,
+    arrived_in,
+    as_first_changes,
+    is_delete,
+    newer_than,
+    transitions,
+)
+from tallystar.operators.incremental import TouchedIds, add_to_totals
 from tallystar.operators.skew import with_key_in
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
@@ -23,49 +29,30 @@ from tallystar.sources.warehouse import Release, Warehouse
 PRODUCT_TOTALS = "product_totals"
 MEASURES = ("sales_count", "units", "total_sales")
 
-_APPLIED_BATCHES = "product_totals_batches"
-_BEFORE_ALL_CHANGES = -(2**63)
-
 
 def maintain_product_totals(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Store the snapshot's totals per product, then apply the line feed month by month of arrival.
 
-    Each month is published with a note of its size, so a restart skips it unless it has grown.
-    Even a batch that is applied again counts nothing twice.
+    Only changes that are newer than their line's last applied one count. A restart thus goes on
+    where it stopped, and the feed may hold all changes so far or just a later delivery.
     """
     database, warehouse = Database(spark, source), Warehouse(spark, target)
-    feed = database.read(ORDER_DETAIL_FEED)
-    snapshot = line_figures(
-        database.read(ORDER_DETAIL).withColumns(
-            {"change_id": F.lit(_BEFORE_ALL_CHANGES), "change_type": F.lit("I")}
-        )
-    )
-    months = feed.groupBy(month_key("received_at").cast("string")).agg(
-        F.count("*"), F.min("received_at").cast("string"), F.max("received_at").cast("string")
-    )
-
-    def store_starting_totals() -> None:
-        with warehouse.release() as release:
-            if PRODUCT_TOTALS not in release:
-                _add(release, PRODUCT_TOTALS, snapshot)
+    feed = database.read(ORDER_DETAIL_FEED).dropna(subset=[LINE_ID])
+    snapshot = line_figures(as_first_changes(database.read(ORDER_DETAIL)))
+    with warehouse.release() as release:
+        if PRODUCT_TOTALS not in release:
+            _add(release, PRODUCT_TOTALS, snapshot)
+    applied = TouchedIds(feed, LINE_ID).rows_in(release, _figures_of(PRODUCT_TOTALS), snapshot)
+    pending = materialize(newer_than(feed, applied, LINE_ID))
 
     # The snapshot is searched for the changed lines once, not once per batch.
-    originals, batches, _ = concurrently(
-        spark,
-        partial(materialize, with_key_in(snapshot, feed, LINE_ID)),
-        months.collect,
-        store_starting_totals,
-    )
-    for month, size, *ends in sorted(batches):
+    originals = materialize(with_key_in(snapshot, pending, LINE_ID))
+    for month in arrival_months(pending):
         with warehouse.release() as release:
-            applied = release.marks.setdefault(_APPLIED_BATCHES, {})
-            if applied.get(month) != size:
-                first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
-                arrived = F.col("received_at").between(first, last)
-                apply_line_changes(release, PRODUCT_TOTALS, feed.where(arrived), originals)
-                applied[month] = size
+            figures = line_figures(arrived_in(pending, month))
+            apply_line_changes(release, PRODUCT_TOTALS, figures, originals)
     return warehouse.read(PRODUCT_TOTALS)
 
 
@@ -84,12 +71,11 @@ def line_figures(changes: DataFrame) -> DataFrame:
 
 
 def apply_line_changes(
-    release: Release, totals: str, changes: DataFrame, originals: DataFrame | None = None
+    release: Release, totals: str, figures: DataFrame, originals: DataFrame | None = None
 ) -> None:
     """Update the table `totals` by a batch. `originals` are lines' figures before any change."""
-    state = KeyedTable(f"{totals}_line_figures", LINE_ID, newest_by="change_id")
-    figures = line_figures(changes)
-    known = state.lookup(release, figures)
+    lines = TouchedIds(figures, LINE_ID)
+    known = lines.rows_in(release, _figures_of(totals), figures)
     if originals is not None:
         known = known.unionByName(with_key_in(originals, figures, LINE_ID))
     moves = materialize(transitions(known, figures, LINE_ID))
@@ -99,11 +85,15 @@ def apply_line_changes(
     )
     concurrently(
         release.spark,
-        partial(state.add, release, added),
+        partial(lines.replace_in, release, _figures_of(totals), added),
         partial(_add, release, totals, added.unionByName(taken_back, allowMissingColumns=True)),
     )
 
 
+def _figures_of(totals: str) -> str:
+    return f"{totals}_line_figures"
+
+
 def _add(release: Release, totals: str, figures: DataFrame) -> None:
     deltas = figures.select("product_id", *MEASURES)
     add_to_totals(release, totals, deltas, ["product_id"], "sales_count")

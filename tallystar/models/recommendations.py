@@ -1,26 +1,22 @@
-"""Product recommendations from a linear item-to-item model (EASE: Steck, WWW 2019).
+"""Product recommendations from item-to-item counts over the whole catalogue.
 
-The model needs only the number of buyers that each two products share. Tasks get these by matrix
-products over their own customers and Spark adds them up, so training is one pass, a best seller
-causes no skew, and the result does not depend on the partitioning.
-
-Products are known by their `place` in order of popularity. The model has a fixed greatest size;
-products beyond it are offered after all modelled ones, the most popular first.
+Two products go together if customers first buy them within a few purchases of each other. That
+costs a fixed number of pairs per purchase, even for the guest account. The model is a table of
+each product's most similar ones, and a customer's score for a product is the sum of its
+similarities to what the customer has bought. Popularity breaks ties and fills up short lists.
 """
 
-from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import day_of
 from tallystar.models import DEFAULT_CUTOFF
 from tallystar.operators import star
-from tallystar.operators.skew import spread
+from tallystar.operators.frames import union_labelled
+from tallystar.operators.skew import salted_join
 from tallystar.operators.windows import number_rows
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
@@ -30,10 +26,8 @@ from tallystar.sources.warehouse import Warehouse
 MODEL_PRODUCTS, MODEL_WEIGHTS = "recommender_products", "recommender_weights"
 RECOMMENDER_QUALITY = "recommender_quality"
 
-# The weights of this many products take 32 MB, which bounds all that is collected or broadcast.
-MAX_MODELLED_PRODUCTS = 2048
-_RIDGE_PENALTY = 500.0
-_CUSTOMERS_PER_TASK = 500_000
+# Added to each product's buyers, so that one chance purchase does not make two products twins.
+_PRIOR_BUYERS = 20
 
 
 def recommend_products(
@@ -42,124 +36,90 @@ def recommend_products(
     target: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     size: int = 10,
-    max_modelled: int = MAX_MODELLED_PRODUCTS,
+    reach: int = 10,
+    neighbours: int = 20,
 ) -> DataFrame:
     """Offer each customer ten products that it had not bought before `cutoff`, best first.
 
-    The offers that were bought later are counted and recorded, along with the same count for
-    simply offering the most popular products.
+    Purchases up to `reach` apart count as made together, and each product keeps its `neighbours`
+    most similar ones. The offers that were bought later are counted and recorded, along with the
+    same count for simply offering the most popular products.
     """
     purchases = materialize(
         star.sales(Database(spark, source))
         .groupBy("customer_id", "product_id")
-        .agg((day_of(F.min("order_date")) < cutoff).alias("is_known"))
+        .agg(F.min("order_date").alias("first_bought"))
     )
-    known = purchases.where("is_known")
-    buyers = known.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    is_known = day_of("first_bought") < cutoff
+    buyers = purchases.where(is_known).groupBy("product_id").agg(F.count("*").alias("buyers"))
+    # From here on a product is known by its `place` in order of popularity.
     products = number_rows(buyers, [F.desc("buyers"), "product_id"], "place", start=0)
-    # A history is a set of products, so the catalogue bounds it even for the guest account.
-    histories = materialize(
-        known.join(products, "product_id")
-        .groupBy("customer_id")
-        .agg(F.collect_list("place").alias("bought"))
+    placed = materialize(salted_join(purchases, products, "product_id", "customer_id"))
+    known = placed.where(is_known)
+    similar, popular = concurrently(
+        spark,
+        partial(materialize, _similar_products(known, reach, neighbours)),
+        partial(materialize, _popular_unbought(known, products.count(), size)),
     )
-    histories = spread(histories, "customer_id", _CUSTOMERS_PER_TASK)
-    product_count = products.count()
-    weights = _fit(_shared_buyers(histories, min(product_count, max_modelled)))
-    offers = materialize(_best_unbought(histories, weights, product_count, size))
+    offers = materialize(_best_unbought(known, similar, popular, size))
 
-    later = purchases.where(~F.col("is_known")).join(products, "product_id")
+    hits = union_labelled("offered_by", {"model": offers, "baseline": popular}).join(
+        placed.where(~is_known), ["customer_id", "place"]
+    )
+    quality = hits.agg(
+        *[F.count_if(F.col("offered_by") == x).alias(f"{x}_hits") for x in ("model", "baseline")]
+    )
     with Warehouse(spark, target).release() as release:
         concurrently(
             spark,
             partial(release.replace, MODEL_PRODUCTS, products),
-            partial(release.replace, MODEL_WEIGHTS, _as_table(spark, weights)),
-            partial(release.replace, RECOMMENDER_QUALITY, _hits(offers, later, size)),
-        )
-    return (
-        offers.select("customer_id", "scores", F.posexplode("places").alias("index", "place"))
-        .join(products, "place")
-        .select(
-            "customer_id",
-            (F.col("index") + 1).alias("recommendation_rank"),
-            "product_id",
-            F.col("scores")[F.col("index")].alias("score"),
+            partial(release.replace, MODEL_WEIGHTS, similar),
+            partial(release.replace, RECOMMENDER_QUALITY, quality),
         )
+    return salted_join(offers, products, "place", "customer_id").select(
+        "customer_id", "recommendation_rank", "product_id", F.col("score").cast("double")
     )
 
 
-def _shared_buyers(histories: DataFrame, modelled: int) -> np.ndarray:
-    """The matrix of how many customers bought both of two modelled products."""
-
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((modelled, modelled))
-        for batch in batches:
-            bought = batch.column("bought")
-            owned = np.zeros((len(bought), modelled), np.float32)
-            owned[bought.value_parent_indices().to_numpy(), bought.flatten().to_numpy()] = 1
-            counts += owned.T @ owned
-        rows, columns = np.nonzero(np.triu(counts))
-        yield pa.record_batch({"row": rows, "column": columns, "buyers": counts[rows, columns]})
-
-    cells = (
-        histories.select(F.filter("bought", lambda place: place < modelled).alias("bought"))
-        .mapInArrow(count_in_task, "row long, column long, buyers double")
-        .groupBy("row", "column")
-        .sum("buyers")
-        .toArrow()
+def _similar_products(known: DataFrame, reach: int, neighbours: int) -> DataFrame:
+    """Cosine similarities, as decimals so that their sums do not depend on the order of rows."""
+    product = F.struct("place", "buyers")
+    recent = (
+        Window.partitionBy("customer_id")
+        .orderBy("first_bought", F.xxhash64("customer_id", "product_id"))
+        .rowsBetween(-reach, -1)
     )
-    rows, columns, buyers = (column.to_numpy() for column in cells.columns)
-    shared = np.zeros((modelled, modelled))
-    shared[rows, columns] = shared[columns, rows] = buyers
-    return shared
-
-
-def _fit(shared_buyers: np.ndarray) -> np.ndarray:
-    """Ridge regression of each product on all the others, in closed form."""
-    precision = np.linalg.inv(shared_buyers + _RIDGE_PENALTY * np.eye(len(shared_buyers)))
-    weights = np.eye(len(precision)) - precision / np.diag(precision)
-    # Multiples of 2^-20 add up exactly, so a score does not depend on how customers are batched.
-    return np.rint(weights * 2**20) / 2**20
-
-
-def _best_unbought(
-    histories: DataFrame, weights: np.ndarray, products: int, size: int
-) -> DataFrame:
-    """Add the `places` of each customer's best unbought products, and their `scores`."""
-    shared_weights = histories.sparkSession.sparkContext.broadcast(weights)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared_weights.value
-        for batch in batches:
-            places, scores = [], []
-            for bought in batch.column("bought").to_numpy(zero_copy_only=False):
-                modelled = model[bought[bought < len(model)]].sum(axis=0)
-                beyond = min(products - len(model), len(bought) + size)
-                rated = np.append(modelled, np.full(beyond, modelled.min()))
-                rated[bought[bought < len(rated)]] = -np.inf
-                bar = np.partition(rated, -min(size, len(rated)))[-size:].min()
-                best = np.flatnonzero((rated >= bar) & np.isfinite(rated))
-                best = best[np.argsort(-rated[best], kind="stable")[:size]]
-                places.append(best)
-                scores.append(rated[best])
-            batch = batch.append_column("places", pa.array(places, pa.list_(pa.int64())))
-            yield batch.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
-
-    return histories.mapInArrow(
-        score, "customer_id long, bought array<long>, places array<long>, scores array<double>"
+    near = known.select(product.alias("a"), F.collect_list(product).over(recent).alias("b"))
+    one_way = near.select("a", F.explode("b").alias("b")).groupBy("a", "b").count()
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    norms = F.sqrt(F.col("a.buyers") + _PRIOR_BUYERS) * F.sqrt(F.col("b.buyers") + _PRIOR_BUYERS)
+    most_similar = Window.partitionBy("place").orderBy(F.desc("score"), "partner")
+    return (
+        one_way.select(F.inline(both_ways), "count")
+        .groupBy(F.col("a.place").alias("place"), F.col("b.place").alias("partner"))
+        .agg((F.sum("count") / F.max(norms)).cast("decimal(12,9)").alias("score"))
+        .withColumn("rank", F.row_number().over(most_similar))
+        .where(F.col("rank") <= neighbours)
     )
 
 
-def _as_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
-    """Per product's place, what having bought it adds to the score of the product at each place."""
-    rows = pa.array(list(weights.astype(np.float32)), pa.list_(pa.float32()))
-    return spark.createDataFrame(pa.table({"place": np.arange(len(weights)), "weights": rows}))
+def _popular_unbought(known: DataFrame, products: int, size: int) -> DataFrame:
+    """A history is a set of products, so the catalogue bounds it even for the guest account."""
+    enough = F.sequence(F.lit(0).cast("long"), F.least(F.size("own") + size, F.lit(products)) - 1)
+    first_unbought = F.slice(F.array_except(enough, "own"), 1, size)
+    histories = known.groupBy("customer_id").agg(F.collect_list("place").alias("own"))
+    return histories.select("customer_id", F.explode(first_unbought).alias("place"))
 
 
-def _hits(offers: DataFrame, later_purchases: DataFrame, size: int) -> DataFrame:
-    place = F.col("place")
-    more_popular_unbought = place - F.size(F.filter("bought", lambda bought: bought < place))
-    return later_purchases.join(offers, "customer_id").agg(
-        F.count_if(F.array_contains("places", place)).alias("model_hits"),
-        F.count_if(more_popular_unbought < size).alias("baseline_hits"),
+def _best_unbought(known: DataFrame, similar: DataFrame, popular: DataFrame, size: int) -> DataFrame:
+    votes = salted_join(known, similar, "place", "customer_id")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    return (
+        votes.select("customer_id", F.col("partner").alias("place"), "score")
+        .union(popular.withColumn("score", F.lit(0)))
+        .groupBy("customer_id", "place")
+        .agg(F.sum("score").alias("score"))
+        .join(known, ["customer_id", "place"], "left_anti")
+        .withColumn("recommendation_rank", F.row_number().over(best_first))
+        .where(F.col("recommendation_rank") <= size)
     )

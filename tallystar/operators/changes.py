@@ -5,10 +5,16 @@ here are aggregates rather than windows, so a key with very many changes shrinks
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import month_of
+from tallystar.operators.frames import union_all
+
+_BEFORE_ALL_CHANGES = -(2**63)
+
 
 def is_insert() -> Column:
     return F.col("change_type") == "I"
@@ -18,6 +24,21 @@ def is_delete() -> Column:
     return F.col("change_type") == "D"
 
 
+def as_first_changes(snapshot: DataFrame) -> DataFrame:
+    """Stored rows as inserts that every real change overtakes."""
+    return snapshot.withColumns({"change_id": F.lit(_BEFORE_ALL_CHANGES), "change_type": F.lit("I")})
+
+
+def arrival_months(*feeds: DataFrame) -> list[date]:
+    """The first days of the months in which changes were received, oldest first."""
+    months = union_all(feed.select(month_of("received_at").alias("month")) for feed in feeds)
+    return sorted(row.month for row in months.distinct().collect())
+
+
+def arrived_in(feed: DataFrame, month: date) -> DataFrame:
+    return feed.where(month_of("received_at") == month)
+
+
 def distinct_changes(feed: DataFrame, *columns: Column | str) -> DataFrame:
     """Every change once: whole, or only its `change_id` and the given columns."""
     return (feed.select("change_id", *columns) if columns else feed).distinct()
@@ -46,9 +67,9 @@ def newer_than(latest: DataFrame, applied: DataFrame, key: str) -> DataFrame:
 
 
 def transitions(known: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """For each key whose deciding change is a new one, its row `before` (if any) and `after`.
+    """Each key's row `before` the changes, if it had one, and `after` them.
 
-    `known` holds the changes applied so far. Repeats and overtaken changes give no row.
+    `known` holds the changes applied so far. Repeats and overtaken changes leave both rows equal.
     """
     row = F.struct(*changes.columns)
     return (
@@ -56,7 +77,6 @@ def transitions(known: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         .unionByName(changes.dropna(subset=[key]), allowMissingColumns=True)
         .groupBy(key)
         .agg(F.max_by(row, "_known_id").alias("before"), F.max_by(row, "change_id").alias("after"))
-        .where(~F.col("after.change_id").eqNullSafe(F.col("before.change_id")))
     )
 
 

@@ -107,12 +107,15 @@ def missing_keys(usage: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 
 
 def enforce(table: TableSpec, rows: DataFrame) -> None:
-    """Raise `ConstraintViolation` on a null required value or a repeated id or alternate key."""
+    """Raise `ConstraintViolation` on a null required value or a repeated id or alternate key.
+
+    A computed key, such as the order number, is unique because the id that it spells is.
+    """
     concurrently(
         rows.sparkSession,
         partial(_enforce_required, table, rows),
         partial(_enforce_identity, table, rows),
-        *[partial(_refuse_repeats, table, field, rows) for field in table.fields if field.unique],
+        *[partial(_refuse_repeats, table, field, rows) for field in table.stored if field.unique],
     )
 
 

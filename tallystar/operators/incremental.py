@@ -1,70 +1,44 @@
-"""Stored state that a batch of changes updates at a cost in proportion to the batch."""
+"""Updating stored tables by rewriting only the parts that a batch touches."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import sums
 from tallystar.operators.skew import splittable, with_key_in
-from tallystar.sources.warehouse import Release, Version, part_name
+from tallystar.sources.warehouse import Release, Version, parts_of
 
-# Runs of 2^26 consecutive keys share a part, so recent keys lie together. The parts wrap around,
-# which bounds their number however sparse the keys are.
-_RUN_BITS, _PARTS = 26, 1024
+# Runs of 2^14 consecutive ids share a part, so recent ids lie together. The parts wrap around,
+# which bounds their number however sparse the ids are.
+_RUN_BITS, _PARTS = 14, 4096
 
-# A part is rewritten in one piece once this many batches have added to it.
-MAX_APPENDS = 32
 
+def id_part(key: str) -> Column:
+    return F.pmod(F.shiftright(key, _RUN_BITS), F.lit(_PARTS))
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table in which each batch looks up, and adds rows for, some values of an integer key.
 
-    With `newest_by`, adding is an upsert: of a key's rows only the one with the greatest value in
-    that column counts. Superseded rows are dropped when their part is next rewritten.
-    """
+def by_id_part(rows: DataFrame, key: str) -> DataFrame:
+    """Few files per part, yet several tasks for a large part."""
+    return rows.withColumn("_part", id_part(key)).hint("rebalance", "_part").drop("_part")
 
-    name: str
-    key: str
-    newest_by: str | None = None
 
-    def read(self, version: Version) -> DataFrame:
-        return self._current(version.read(self.name))
+class TouchedIds:
+    """The ids that a batch concerns, in tables that are stored by `id_part`."""
 
-    def lookup(self, version: Version, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with `rows`; before the first `add`, none of `rows`."""
-        if self.name not in version:
-            return rows.where(F.lit(False))
-        parts, least, greatest = rows.agg(
-            F.collect_set(part_name(self._part())), F.min(self.key), F.max(self.key)
-        ).first()
-        nearby = version.read(self.name, parts).where(F.col(self.key).between(least, greatest))
-        return self._current(with_key_in(nearby, rows, self.key))
+    def __init__(self, rows: DataFrame, key: str):
+        self.key, self.ids, self.parts = key, rows.select(key), parts_of(rows, id_part(key))
 
-    def unseen(self, version: Version, rows: DataFrame) -> DataFrame:
-        """One copy of each row whose key is not in the table yet."""
-        seen = splittable(self.lookup(version, rows).select(self.key))
-        return rows.join(seen, self.key, "left_anti").distinct()
+    def rows_in(self, version: Version, table: str, like: DataFrame | None = None) -> DataFrame:
+        """A table's rows with these ids; if it may not exist yet, `like` gives its columns."""
+        return with_key_in(version.read_like(table, like, self.parts), self.ids, self.key)
 
-    def add(self, release: Release, rows: DataFrame) -> None:
-        release.append(self.name, rows, self._part())
-        stored = release.tables[self.name].parts
-        crowded = [part for part, folders in stored.items() if len(folders) >= MAX_APPENDS]
-        if crowded:
-            current = self._current(release.read(self.name, crowded))
-            ordered = current.repartitionByRange(self.key, F.xxhash64(*current.columns))
-            release.replace_parts(self.name, crowded, ordered, self._part())
-
-    def _part(self) -> Column:
-        return F.pmod(F.shiftright(self.key, _RUN_BITS), F.lit(_PARTS))
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if self.newest_by is None:
-            return rows
-        newest = F.max_by(F.struct(*rows.drop(self.key).columns), self.newest_by)
-        return rows.groupBy(self.key).agg(newest.alias("_row")).select(self.key, "_row.*")
+    def replace_in(self, release: Release, table: str, rows: DataFrame) -> None:
+        """Make `rows` the table's only rows with these ids. Those with a null id are appended."""
+        ids = splittable(self.ids.distinct())
+        others = release.read_like(table, rows, self.parts).join(ids, self.key, "left_anti")
+        merged = by_id_part(rows.unionByName(others), self.key)
+        release.replace_parts(table, self.parts, merged, id_part(self.key))
 
 
 def add_to_totals(

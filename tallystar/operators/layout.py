@@ -6,7 +6,9 @@ filter on the leading key skips the rest by their statistics.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +19,9 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.skew import with_key_in
 from tallystar.operators.windows import last_known, ordered_window
-from tallystar.sources.scratch import materialize
 
-# Up to this many wanted keys are handed to the Parquet reader; more are matched by a join.
-MAX_PUSHED_KEYS = 1000
+# Wanted keys reach the Parquet reader as this many ranges at most.
+_PUSHED_RANGES = 32
 
 
 class LayoutError(RuntimeError):
@@ -110,22 +111,20 @@ def _run_ends(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def seek(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in `wanted`. A few keys skip data in a table sorted on them."""
-    few = wanted.select(key).dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect()
-    if len(few) <= MAX_PUSHED_KEYS:
-        return rows.where(F.col(key).isin([row[key] for row in few]))
-    return with_key_in(rows, wanted, key)
+    """The rows whose key occurs in `wanted`, skipping data in a table that is sorted on it.
 
-
-def fetch_through_lookup(
-    table: DataFrame, lookup: DataFrame, wanted: DataFrame, key: str, row_id: str
-) -> DataFrame:
-    """The table's rows with a wanted key, found through a stored (key, row id) lookup.
-
-    The ids are stored in between, so that Spark knows how few they are and leaves the table
-    unshuffled if it can. They are unique, so a popular key does not unbalance the second step.
+    Any number of keys is summed up as a few ranges for the scan, and then matched by a join.
     """
-    return seek(table, materialize(seek(lookup, wanted, key).select(row_id)), row_id)
+    ranges = (
+        wanted.select(key)
+        .dropna()
+        .distinct()
+        .repartitionByRange(_PUSHED_RANGES, key)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(key), F.max(key))
+    )
+    within = [F.col(key).between(least, greatest) for _, least, greatest in ranges.collect()]
+    return with_key_in(rows.where(reduce(or_, within, F.lit(False))), wanted, key)
 
 
 def rows_scanned(collected: DataFrame, column: str) -> int | None:

@@ -8,13 +8,32 @@ from pyspark.sql import functions as F
 from tallystar.functions.amounts import line_total, sales_measures, sums
 from tallystar.functions.dates import date_key, day_of
 from tallystar.operators.calendar import span_of
+from tallystar.operators.layout import Layout
 from tallystar.sources import tables
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
+from tallystar.sources.specs import TableSpec
 
 # The date keys that the sales reports cover unless they are given others.
 FROM_DATE_KEY, TO_DATE_KEY = 20100101, 20201231
 
+UNORDERED = Layout("unordered")
+CLUSTERED = Layout("clustered", ("order_date_key", "customer_id"))
+COVERING = Layout("covering", ("order_date_key", "product_id"), ("sales_amount", "order_qty"))
+PRIMARY_KEY = Layout("primary_key", tables.FACT_SALES.primary_key)
+
+# Where a copy of the fact in each layout is published.
+LAYOUT_TABLES = {
+    layout: f"{tables.FACT_SALES.name}_{layout.name}" for layout in (UNORDERED, CLUSTERED, COVERING)
+}
+
+# The tables of a star that was built elsewhere and lies in a plain folder.
+_BUILT_ELSEWHERE = {
+    tables.FACT_SALES.name: tables.STORED_FACT_SALES,
+    tables.DIM_PRODUCT.name: tables.STORED_DIM_PRODUCT,
+    tables.DIM_TERRITORY.name: tables.SALES_TERRITORY,
+}
+
 
 def order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line that has a header, with that header's columns, its date key and its amount."""
@@ -88,21 +107,42 @@ def territory_dimension(database: Database) -> DataFrame:
     return database.read(tables.SALES_TERRITORY).select(*tables.DIM_TERRITORY.columns)
 
 
+def stored_table(database: Database, table: TableSpec) -> DataFrame:
+    """A table of the source's published star or, if there is none, of one built elsewhere."""
+    is_published = database.has_published(tables.FACT_SALES)
+    return database.read(table if is_published else _BUILT_ELSEWHERE[table.name])
+
+
+def stored_fact(database: Database, layout: str | None = None) -> DataFrame:
+    """The fact of a stored star, or its published copy in the named layout."""
+    if layout is None:
+        return stored_table(database, tables.FACT_SALES)
+    copies = {each.name: table for each, table in LAYOUT_TABLES.items()}
+    if layout not in copies:
+        raise ValueError(f"there is no layout {layout}, only {', '.join(copies)}")
+    return database.read_published(copies[layout])
+
+
 def in_date_range(fact: DataFrame, from_date_key: int, to_date_key: int) -> DataFrame:
     """The rows of a stored fact between two date keys, both included."""
     return fact.where(F.col("order_date_key").between(from_date_key, to_date_key))
 
 
-def roll_up(fact: DataFrame, by: Sequence[str], **dimensions: DataFrame) -> DataFrame:
+def roll_up(
+    fact: DataFrame, by: Sequence[str], with_units: bool = False, **dimensions: DataFrame
+) -> DataFrame:
     """Sales total and line count by dimension attributes, largest total first.
 
     `dimensions` maps a key column to its dimension; facts with an unknown key drop out. The fact
     is summed per key before the joins, so they see one row for even the best-selling product.
     """
-    totals = fact.groupBy(*dimensions).agg(*sales_measures())
+    total_sales, sales_count = sales_measures()
+    units = [F.sum("order_qty").alias("units")] if with_units else []
+    totals = fact.groupBy(*dimensions).agg(total_sales, *units, sales_count)
+    measures = totals.columns[len(dimensions) :]
     for key, dimension in dimensions.items():
         totals = totals.join(dimension, key)
-    report = totals.groupBy(*by).agg(*sums("total_sales", "sales_count"))
+    report = totals.groupBy(*by).agg(*sums(*measures))
     return report.orderBy(F.desc("total_sales"), *by)
 
 

@@ -7,7 +7,6 @@ catalog, so this copy goes there and not to a warehouse folder.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallystar.operators.frames import from_records
 from tallystar.session import concurrently
@@ -19,16 +18,14 @@ from tallystar.sources.tables import ORDER_DETAIL, ORDER_ID, SNAPSHOT_TABLES
 def colocate_orders(spark: SparkSession, source: str, schema: str, buckets: int) -> DataFrame:
     """Copy the order database into a new catalog schema, with headers and lines bucketed by order.
 
-    Jobs read it as the source `catalog:<schema>`. Spark cannot split a bucket, so if one order has
-    more lines than a bucket's share, the tables are stored without buckets and the result says so.
+    Jobs read it as the source `catalog:<schema>`. Spark cannot split a bucket, so this suits
+    databases in which no single order outweighs one.
     """
     database = Database(spark, source)
-    sizes = database.read(ORDER_DETAIL).groupBy(ORDER_ID).count()
-    has_huge_order = sizes.agg(F.max("count") * buckets > F.sum("count")).first()[0]
 
     def store(table: TableSpec) -> dict:
         rows, name = database.read(table), f"{schema}.{table.name}"
-        if has_huge_order or ORDER_ID not in table.columns:
+        if ORDER_ID not in table.columns:
             rows.write.saveAsTable(name, "parquet")
             return {"table_name": name, "buckets": None}
         writer = rows.repartition(buckets, ORDER_ID).write

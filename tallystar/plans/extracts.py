@@ -1,6 +1,7 @@
 """Extracts for use elsewhere: a flat file for report tools and a small consistent sample."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallystar.functions.amounts import line_total, or_default
 from tallystar.functions.identifiers import order_number
 from tallystar.operators import star
 from tallystar.operators.sampling import DEFAULT_SEED, sample_exactly
+from tallystar.operators.skew import salted_join
 from tallystar.session import concurrently
 from tallystar.sources.csv_files import read_csv, write_csv
 from tallystar.sources.database import Database
@@ -21,11 +23,9 @@ SAMPLED_HEADERS, SAMPLED_LINES = "order_header_sample", "order_detail_sample"
 
 def flat_sales(database: Database) -> DataFrame:
     """The star as one wide table. An unknown key gives nulls and never drops a line."""
-    headers = (
-        database.read(ORDER_HEADER)
-        .join(star.customer_dimension(database), "customer_id", "left")
-        .join(star.territory_dimension(database), "territory_id", "left")
-    )
+    headers, customers = database.read(ORDER_HEADER), star.customer_dimension(database)
+    headers = salted_join(headers, customers, "customer_id", "sales_order_id", "left")
+    headers = headers.join(star.territory_dimension(database), "territory_id", "left")
     lines = star.order_lines(headers, database.read(ORDER_DETAIL))
     return star.with_products(lines, database, "left").select(
         "sales_order_detail_id",
@@ -44,11 +44,14 @@ def flat_sales(database: Database) -> DataFrame:
 
 
 def export_flat_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export the star as CSV files, one folder per order year, and return them as read back."""
+    """Export the star as CSV files, one folder per order year, and return them as read back.
+
+    The export is always at `<target>/flat_sales_csv/current`, where it replaces the one before.
+    """
     flat = flat_sales(Database(spark, source))
     by_year = flat.withColumn("order_year", F.year("order_date"))
-    with Warehouse(spark, target).release() as release:
-        folder = release.replace_files(FLAT_SALES, lambda to: write_csv(by_year, to, "order_year"))
+    write = partial(write_csv, by_year, folder_per="order_year")
+    folder = Warehouse(spark, target).export(FLAT_SALES, write)
     return read_csv(spark, folder, flat.schema)
 
 

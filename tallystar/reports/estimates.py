@@ -1,7 +1,5 @@
 """Answers within a known error, from sketches and samples of bounded size."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +8,11 @@ from tallystar.functions.dates import month_of
 from tallystar.operators import star
 from tallystar.operators.constraints import key_usage
 from tallystar.operators.sampling import DEFAULT_SEED, drawn_with_chance
-from tallystar.operators.star import FROM_DATE_KEY, TO_DATE_KEY
-from tallystar.operators.windows import number_rows
+from tallystar.operators.star import CLUSTERED, FROM_DATE_KEY, TO_DATE_KEY
+from tallystar.operators.windows import group_sum, ordered_window, running_sum
 from tallystar.plans.publishing import publish
-from tallystar.plans.tuning import CLUSTERED
 from tallystar.sources.database import Database
-from tallystar.sources.scratch import materialize_measuring
+from tallystar.sources.scratch import materialize, materialize_measuring
 from tallystar.sources.tables import FACT_SALES, ORDER_DETAIL
 
 MONTHLY_BUYERS = "buyer_sketches_by_month"
@@ -29,8 +26,6 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 # Amounts below this have at most 15 digits, and so pass through a double unchanged.
 _EXACT_IN_DOUBLE = 10 ** (15 - AMOUNT.scale)
-# With this many rows, no rank in a sample is off by 0.005 but once in 10^8 runs (DKW inequality).
-_RANK_SAMPLE_ROWS = 400_000
 
 
 def approx_distinct_customers(
@@ -93,7 +88,7 @@ def approx_heavy_keys(spark: SparkSession, source: str, min_percent: int = 1) ->
     counts those alone.
     """
     keys = [link.column for link in FACT_SALES.foreign_keys]
-    fact = star.fact_of(Database(spark, source))
+    fact = materialize(star.fact_of(Database(spark, source)).select(*keys))
     candidates = fact.stat.freqItems(keys, support=min_percent / 200).first()
     if_candidate = {
         key: F.when(F.col(key).isin([value for value in values if value is not None]), F.col(key))
@@ -111,28 +106,19 @@ def approx_heavy_keys(spark: SparkSession, source: str, min_percent: int = 1) ->
     )
 
 
-def approx_cluster_boundaries(
-    spark: SparkSession, source: str, ranges: int = 16, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Estimate the date and customer keys that cut the clustered fact into even ranges."""
-    fact, row_id = star.fact_of(Database(spark, source)), FACT_SALES.identity
-    fact_rows = fact.count()
-    chance = _RANK_SAMPLE_ROWS / max(fact_rows, 1)
-    order = [*CLUSTERED.keys, row_id]
-    drawn = fact.where(drawn_with_chance(row_id, chance, seed)).select(*order)
-    sample = number_rows(drawn, order, "rank")
-    size = sample.count()
-    ranks = [math.ceil(size * number / ranges) for number in range(1, ranges)]
-    return (
-        sample.where(F.col("rank").isin(ranks))
-        .select("*", F.posexplode(F.lit(ranks)).alias("place", "wanted_rank"))
-        .where(F.col("rank") == F.col("wanted_rank"))
-        .select(
-            (F.col("place") + 1).alias("boundary_number"),
-            *CLUSTERED.keys,
-            F.lit(fact_rows).cast("long").alias("fact_rows"),
-        )
+def approx_cluster_boundaries(spark: SparkSession, source: str, ranges: int = 16) -> DataFrame:
+    """Find the date and customer keys that cut the clustered fact into even ranges.
+
+    The fact shrinks to a count per key before it is sorted, so no sample is needed.
+    """
+    counts = materialize(star.fact_of(Database(spark, source)).groupBy(*CLUSTERED.keys).count())
+    counted = ordered_window(
+        counts, [], CLUSTERED.keys, reached=running_sum("count"), fact_rows=group_sum("count")
     )
+    first = F.expr(f"(reached - count) * {ranges} div fact_rows + 1")
+    last = F.expr(f"least(reached * {ranges} div fact_rows, {ranges - 1})")
+    numbers = F.explode(F.sequence(first, last).cast("array<int>")).alias("boundary_number")
+    return counted.where(first <= last).select(numbers, *CLUSTERED.keys, "fact_rows")
 
 
 def approx_sales_by_category(

@@ -70,7 +70,7 @@ def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:
     steps = F.array(
         step(ordered, opens, F.lit(0)),
         step(overdue_from, F.lit(0), falls_overdue),
-        step(shipped, -opens, -falls_overdue),
+        step(F.when(shipped.isNotNull(), F.greatest(shipped, ordered)), -opens, -falls_overdue),
     )
     span = span_of(headers, ordered)
     daily = (

@@ -33,6 +33,12 @@ class Database:
             return self._published.read(table.name).select(*table.columns)
         return self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}.parquet")
 
+    def read_published(self, name: str) -> DataFrame:
+        """Any table that a job has published here, declared or not."""
+        if self._published is None:
+            raise LookupError(f"{self.root} has no table {name}")
+        return self._published.read(name)
+
     def read_stream(self, feed: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed as they arrive."""
         # By default Spark ignores a file that is dated a week before the newest one.

@@ -46,9 +46,12 @@ def _own_folder_in(spark: SparkSession, shared: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table, without the lineage."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and return that table, without the lineage.
+
+    It is read in the session `spark`, by default that of the rows.
+    """
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -219,6 +219,9 @@ FACT_SALES = TableSpec(
     ),
 )
 
+STORED_FACT_SALES = replace(FACT_SALES, name="stored_fact_sales")
+STORED_DIM_PRODUCT = replace(DIM_PRODUCT, name="stored_dim_product")
+
 CURRENT_CUSTOMERS = _keyed(
     "customer_current",
     "customer_id",

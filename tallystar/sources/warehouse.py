@@ -27,7 +27,8 @@ from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import scratch_folder, scratch_scope
 
 _PART = "part"
-_WHOLE = "all"
+# The only part of a table that is written in one piece.
+WHOLE = "all"
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -94,9 +95,13 @@ class Version:
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def read_like(self, table: str, like: DataFrame) -> DataFrame:
+    def read_like(
+        self, table: str, like: DataFrame | None, parts: Iterable[str] | None = None
+    ) -> DataFrame:
         """Like `read`, but a table that does not exist yet has no rows and `like`'s columns."""
-        return self.read(table) if table in self else like.where(F.lit(False))
+        if table in self or like is None:
+            return self.read(table, parts)
+        return like.where(F.lit(False))
 
     def to_json(self) -> str:
         tables = {name: asdict(entry) for name, entry in self.tables.items()}
@@ -134,7 +139,7 @@ class Release(Version):
 
     def replace_files(self, name: str, write: Callable[[str], None]) -> str:
         """Have `write` fill a new folder in any format, file it under `name`, and return it."""
-        self.tables[name] = TableEntry(None, {_WHOLE: [self._new_path(name)]})
+        self.tables[name] = TableEntry(None, {WHOLE: [self._new_path(name)]})
         (folder,) = self.folders(name)
         write(folder)
         return folder
@@ -168,7 +173,7 @@ class Release(Version):
         folder = f"{self.warehouse.root}/{path}"
         if part_by is None:
             rows.select(*columns).write.parquet(folder)
-            return {_WHOLE: [path]}
+            return {WHOLE: [path]}
         parted = rows.select(*columns, part_name(part_by).alias(_PART))
         parted.write.partitionBy(_PART).parquet(folder)
         written = self.warehouse.files.names(f"{folder}/{_PART}=*")
@@ -236,6 +241,20 @@ class Warehouse:
         self._claimed.add(path)
         return path
 
+    def export(self, name: str, write: Callable[[str], None]) -> str:
+        """Have `write` fill a new folder, and then make that `<root>/<name>/current`.
+
+        This is for tools that cannot read the log. An earlier export is kept beside it under
+        another name, among the unused folders.
+        """
+        current, draft = f"{self.root}/{name}/current", f"{self.root}/{self.claim(name)}"
+        write(draft)
+        if self.files.exists(current):
+            self.files.rename_if_absent(current, f"{self.root}/{name}/{uuid4().hex}")
+        if not self.files.rename_if_absent(draft, current):
+            raise ConcurrentPublishError(f"{current} was written by someone else")
+        return current
+
     def discard_superseded(self) -> None:
         """Delete the folders that this object wrote and that the current version does not use.
 

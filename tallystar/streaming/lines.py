@@ -1,32 +1,25 @@
 """Streams over the changes to order lines."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import line_total, sums
 from tallystar.functions.dates import date_key, day_of
-from tallystar.loads.product_totals import apply_line_changes
-from tallystar.operators.changes import is_insert
+from tallystar.loads.product_totals import apply_line_changes, line_figures
+from tallystar.operators.changes import is_insert, latest_changes
 from tallystar.operators.frames import union_labelled
-from tallystar.operators.incremental import KeyedTable
+from tallystar.operators.incremental import TouchedIds
 from tallystar.operators.star import product_dimension
-from tallystar.session import concurrently
 from tallystar.sources.database import Database
-from tallystar.sources.scratch import materialize
-from tallystar.sources.tables import FACT_SALES, ORDER_DETAIL_FEED, ORDER_HEADER_FEED
+from tallystar.sources.tables import FACT_SALES, LINE_ID, ORDER_DETAIL_FEED, ORDER_HEADER_FEED
 from tallystar.sources.warehouse import Release
 from tallystar.streaming.runner import run_stream
 
-LANDED_CHANGES = KeyedTable("order_detail_changes", "change_id")
+LANDED_CHANGES = "order_detail_changes"
 LIVE_PRODUCT_TOTALS, LIVE_CATEGORY_SALES = "live_product_totals", "live_category_sales"
-LIVE_FACT = KeyedTable("live_fact_sales", "detail_change_id")
-UNMATCHED_LINES = "live_lines_without_header"
-
-_HEADER_INSERTS = KeyedTable("live_header_inserts", "sales_order_id")
-_LINE_INSERTS = KeyedTable("live_line_inserts", "sales_order_id")
+LIVE_FACT, UNMATCHED_LINES = "live_fact_sales", "live_lines_without_header"
 
 _DAY = timedelta(hours=24)
 
@@ -37,10 +30,11 @@ def stream_land_detail_feed(
     """Land every line change in a table exactly once, and flag those that took over a day."""
 
     def land(release: Release, batch: DataFrame) -> None:
-        LANDED_CHANGES.add(release, LANDED_CHANGES.unseen(release, batch))
+        release.append(LANDED_CHANGES, batch)
 
     feed = Database(spark, source).read_stream(ORDER_DETAIL_FEED, files_per_batch)
-    return LANDED_CHANGES.read(run_stream(feed, target, "land_detail_feed", land)).select(
+    landed = run_stream(feed.dropDuplicates(["change_id"]), target, "detail_feed", land, "append")
+    return landed.read(LANDED_CHANGES).select(
         "change_id",
         "change_type",
         "changed_at",
@@ -69,7 +63,8 @@ def stream_category_sales(
         release.replace(LIVE_CATEGORY_SALES, report)
 
     feed = database.read_stream(ORDER_DETAIL_FEED, files_per_batch)
-    return run_stream(feed, target, "category_sales", update).read(LIVE_CATEGORY_SALES)
+    figures = latest_changes(line_figures(feed), LINE_ID)
+    return run_stream(figures, target, "category_sales", update).read(LIVE_CATEGORY_SALES)
 
 
 def stream_fact_lines(
@@ -92,6 +87,7 @@ def stream_fact_lines(
             "customer_id",
             "territory_id",
         )
+        .dropDuplicates(["header_change_id"])
     )
     lines = (
         database.read_stream(ORDER_DETAIL_FEED, files_per_batch)
@@ -105,45 +101,19 @@ def stream_fact_lines(
             "order_qty",
             line_total().alias("sales_amount"),
         )
+        .dropDuplicates(["detail_change_id"])
     )
+    pairs = _pairs(headers, lines)
 
-    def join(release: Release, batch: DataFrame) -> None:
-        _join_inserts(
-            release,
-            batch.where(F.col("kind") == "header").select(*headers.columns).distinct(),
-            batch.where(F.col("kind") == "line").select(*lines.columns).distinct(),
-        )
-
-    both = union_labelled("kind", {"header": headers, "line": lines})
-    return LIVE_FACT.read(run_stream(both, target, "fact_lines", join))
-
+    def append(release: Release, batch: DataFrame) -> None:
+        facts = batch.where(F.col("kind") == "fact").select(*pairs.columns)
+        release.append(LIVE_FACT, facts)
+        arrived = batch.where(F.col("kind") == "line").select(*lines.columns)
+        unmatched = arrived.join(facts, "detail_change_id", "left_anti")
+        TouchedIds(batch, "detail_change_id").replace_in(release, UNMATCHED_LINES, unmatched)
 
-def _join_inserts(release: Release, headers: DataFrame, lines: DataFrame) -> None:
-    """Append the pairs in which the header or the line is new, so each pair is written once."""
-
-    def unseen(table: KeyedTable, arrived: DataFrame, change_id: str) -> DataFrame:
-        seen = table.lookup(release, arrived).select(change_id)
-        return materialize(arrived.join(seen, change_id, "left_anti"))
-
-    new_headers, new_lines = concurrently(
-        release.spark,
-        partial(unseen, _HEADER_INSERTS, headers, "header_change_id"),
-        partial(unseen, _LINE_INSERTS, lines, "detail_change_id"),
-    )
-    pairs = _pairs(new_headers, new_lines)
-    if LIVE_FACT.name in release:
-        pairs = pairs.union(_pairs(_HEADER_INSERTS.lookup(release, new_lines), new_lines))
-        pairs = pairs.union(_pairs(new_headers, _LINE_INSERTS.lookup(release, new_headers)))
-    facts = materialize(pairs)
-    waiting = release.read_like(UNMATCHED_LINES, new_lines).unionByName(new_lines)
-    unmatched = waiting.join(facts, "detail_change_id", "left_anti").distinct()
-    concurrently(
-        release.spark,
-        partial(LIVE_FACT.add, release, facts),
-        partial(release.replace, UNMATCHED_LINES, unmatched),
-        partial(_HEADER_INSERTS.add, release, new_headers),
-        partial(_LINE_INSERTS.add, release, new_lines.dropna(subset=["sales_order_id"])),
-    )
+    both = union_labelled("kind", {"fact": pairs, "line": lines})
+    return run_stream(both, target, "fact_lines", append, "append").read(LIVE_FACT)
 
 
 def _pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:

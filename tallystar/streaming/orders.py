@@ -1,95 +1,55 @@
 """Streams over the changes to order headers."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.amounts import MONEY_SUM, total_due
-from tallystar.functions.dates import day_of, whole_hours_between
-from tallystar.operators.changes import is_delete, is_insert, transitions
-from tallystar.operators.incremental import KeyedTable, add_to_totals
-from tallystar.session import concurrently
+from tallystar.functions.amounts import sum_money, total_due
+from tallystar.functions.dates import day_of, month_key, whole_hours_between
+from tallystar.operators.changes import is_delete, is_insert
+from tallystar.operators.incremental import TouchedIds
 from tallystar.sources.database import Database
-from tallystar.sources.scratch import materialize
-from tallystar.sources.tables import CLOSED_STATUSES, ORDER_HEADER_FEED
-from tallystar.sources.warehouse import Release
+from tallystar.sources.tables import CLOSED_STATUSES, ORDER_HEADER_FEED, ORDER_ID
+from tallystar.sources.warehouse import Release, Version, parts_of
 from tallystar.streaming.runner import run_stream
 
-ORDER_STATE = KeyedTable("live_order_state", "sales_order_id", newest_by="change_count")
+ORDER_STATE = "live_order_state"
 DAILY_TOTALS = "live_daily_order_totals"
-LATE_ORDERS = "live_late_orders"
-
-_CHANGES_IN_STATE = KeyedTable("live_order_state_changes", "change_id")
-_CHANGES_IN_TOTALS = KeyedTable("live_daily_order_totals_changes", "change_id")
-_DEADLINES = KeyedTable("live_order_deadlines", "sales_order_id", newest_by="change_id")
-_WATCHED_ORDERS, _CLOCK = "live_watched_orders", "late_orders_clock"
+WATCHED_ORDERS, _CLOCK = "live_watched_orders", "late_orders_clock"
 
 
 def stream_order_state(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the current status, ship date and total of every changed order, and its change count."""
-    state = F.struct("last_change_id", "status", "ship_date", "total_due", "is_deleted")
-
-    def upsert(release: Release, batch: DataFrame) -> None:
-        new = materialize(_CHANGES_IN_STATE.unseen(release, batch))
-        steps = new.withColumnRenamed("change_id", "last_change_id")
-        merged = (
-            steps.unionByName(ORDER_STATE.lookup(release, steps))
-            .groupBy("sales_order_id")
-            .agg(
-                F.max_by(state, "last_change_id").alias("state"),
-                F.sum("change_count").alias("change_count"),
-            )
-            .select("sales_order_id", "change_count", "state.*")
-        )
-        concurrently(
-            spark,
-            partial(ORDER_STATE.add, release, merged),
-            partial(_CHANGES_IN_STATE.add, release, new.select("change_id")),
-        )
-
-    changes = (
+    state = F.struct(
+        "status", "ship_date", total_due().alias("total_due"), is_delete().alias("is_deleted")
+    )
+    orders = (
         Database(spark, source)
         .read_stream(ORDER_HEADER_FEED, files_per_batch)
-        .dropna(subset=["sales_order_id"])
-        .select(
-            "change_id",
-            "sales_order_id",
-            F.lit(1).cast("long").alias("change_count"),
-            "status",
-            "ship_date",
-            total_due().alias("total_due"),
-            is_delete().alias("is_deleted"),
+        .dropna(subset=[ORDER_ID])
+        .select("change_id", ORDER_ID, state.alias("state"))
+        .dropDuplicates(["change_id"])
+        .groupBy(ORDER_ID)
+        .agg(
+            F.max("change_id").alias("last_change_id"),
+            F.count("*").alias("change_count"),
+            F.max_by("state", "change_id").alias("state"),
         )
+        .select(ORDER_ID, "last_change_id", "change_count", "state.*")
     )
-    return ORDER_STATE.read(run_stream(changes, target, "order_state", upsert)).select(
-        "sales_order_id",
-        "last_change_id",
-        "change_count",
-        "status",
-        "ship_date",
-        "total_due",
-        "is_deleted",
-    )
+
+    def upsert(release: Release, changed: DataFrame) -> None:
+        TouchedIds(changed, ORDER_ID).replace_in(release, ORDER_STATE, changed)
+
+    return run_stream(orders, target, "order_state", upsert).read(ORDER_STATE)
 
 
 def stream_daily_order_totals(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Count inserted orders and their value per day of entry and territory, late ones included."""
-
-    def update(release: Release, batch: DataFrame) -> None:
-        new = materialize(_CHANGES_IN_TOTALS.unseen(release, batch))
-        deltas, group_by = new.drop("change_id"), ["entry_day", "territory_id"]
-        concurrently(
-            spark,
-            partial(add_to_totals, release, DAILY_TOTALS, deltas, group_by, "insert_count"),
-            partial(_CHANGES_IN_TOTALS.add, release, new.select("change_id")),
-        )
-
-    inserts = (
+    totals = (
         Database(spark, source)
         .read_stream(ORDER_HEADER_FEED, files_per_batch)
         .where(is_insert())
@@ -97,12 +57,27 @@ def stream_daily_order_totals(
             "change_id",
             day_of("changed_at").alias("entry_day"),
             "territory_id",
-            F.lit(1).alias("insert_count"),
-            total_due().cast(MONEY_SUM).alias("total_due"),
-            (day_of("received_at") > day_of("changed_at")).cast("int").alias("late_count"),
+            total_due().alias("total_due"),
+            (day_of("received_at") > day_of("changed_at")).alias("is_late"),
+        )
+        .dropDuplicates(["change_id"])
+        .groupBy("entry_day", "territory_id")
+        .agg(
+            F.count("*").alias("insert_count"),
+            sum_money("total_due").alias("total_due"),
+            F.count_if("is_late").alias("late_count"),
         )
     )
-    return run_stream(inserts, target, "daily_order_totals", update).read(DAILY_TOTALS)
+
+    def upsert(release: Release, changed: DataFrame) -> None:
+        month, group = month_key("entry_day"), F.struct("entry_day", "territory_id")
+        months = parts_of(changed, month)
+        others = release.read_like(DAILY_TOTALS, changed, months).join(
+            changed.select(group.alias("changed")), group == F.col("changed"), "left_anti"
+        )
+        release.replace_parts(DAILY_TOTALS, months, changed.union(others).repartition(month), month)
+
+    return run_stream(totals, target, "daily_order_totals", upsert).read(DAILY_TOTALS)
 
 
 def stream_late_orders(
@@ -110,54 +85,43 @@ def stream_late_orders(
 ) -> DataFrame:
     """Keep a live list of the orders that shipped late or are overdue.
 
-    The clock is the latest change seen. Unshipped orders stay on a watch list that is compared with
-    the clock after every batch, so an order falls overdue without any change of its own.
+    A batch updates its own orders on a watch list, and publishes the clock: the latest change
+    seen. `late_orders` compares the two, so an order falls overdue without its row being rewritten.
     """
-    never_ships = F.col("status").isin(*CLOSED_STATUSES).eqNullSafe(True)
-    changes = (
+    due, shipped = F.col("due_date"), F.col("ship_date")
+    is_closed = is_delete() | F.col("status").isin(*CLOSED_STATUSES).eqNullSafe(True)
+    may_alert = ~is_closed & due.isNotNull() & (shipped.isNull() | (shipped > due))
+    state = F.struct("customer_id", due, shipped, may_alert.alias("may_alert"))
+    orders = (
         Database(spark, source)
         .read_stream(ORDER_HEADER_FEED, files_per_batch)
-        .select(
-            "sales_order_id",
-            "change_id",
-            "changed_at",
-            "customer_id",
-            "due_date",
-            "ship_date",
-            (is_delete() | never_ships).alias("is_closed"),
-        )
+        .groupBy(ORDER_ID)
+        .agg(F.max_by(state, "change_id").alias("state"), F.max("changed_at").alias("changed_at"))
     )
-    return run_stream(changes, target, "late_orders", _update_alerts).read(LATE_ORDERS)
 
+    def update(release: Release, changed: DataFrame) -> None:
+        clock = F.greatest(F.max("changed_at"), _clock_of(release)).cast("string")
+        release.marks[_CLOCK] = changed.agg(clock).first()[0]
+        states = changed.dropna(subset=[ORDER_ID]).select(ORDER_ID, "state.*")
+        watched = states.where("may_alert").drop("may_alert")
+        TouchedIds(states, ORDER_ID).replace_in(release, WATCHED_ORDERS, watched)
 
-def _update_alerts(release: Release, batch: DataFrame) -> None:
-    due, shipped = F.col("due_date"), F.col("ship_date")
-    earlier = F.lit(release.marks.get(_CLOCK)).cast("timestamp_ntz")
-    moves = transitions(_DEADLINES.lookup(release, batch), batch, "sales_order_id")
-    changed, (now,) = concurrently(
-        release.spark,
-        partial(materialize, moves.select("after.*")),
-        batch.agg(F.greatest(F.max("changed_at"), earlier).cast("string")).first,
-    )
-    release.marks[_CLOCK] = now
+    return late_orders(run_stream(orders, target, "late_orders", update))
 
-    may_alert = ~F.col("is_closed") & due.isNotNull() & (shipped.isNull() | (shipped > due))
-    watched = (
-        release.read_like(_WATCHED_ORDERS, changed)
-        .join(changed.select("sales_order_id"), "sales_order_id", "left_anti")
-        .unionByName(changed.where(may_alert))
-    )
-    until = F.coalesce(shipped, F.lit(now).cast("timestamp_ntz"))
-    alerts = watched.where(until > due).select(
-        "sales_order_id",
+
+def late_orders(version: Version) -> DataFrame:
+    """The alerts as of the last batch that `stream_late_orders` published."""
+    due, shipped = F.col("due_date"), F.col("ship_date")
+    until = F.coalesce(shipped, _clock_of(version))
+    late = version.read(WATCHED_ORDERS).where(until > due)
+    return late.select(
+        ORDER_ID,
         F.when(shipped.isNull(), "overdue").otherwise("shipped_late").alias("alert"),
         "customer_id",
         due,
         whole_hours_between(due, until).alias("hours_late"),
     )
-    concurrently(
-        release.spark,
-        partial(_DEADLINES.add, release, changed),
-        partial(release.replace, _WATCHED_ORDERS, watched),
-        partial(release.replace, LATE_ORDERS, alerts),
-    )
+
+
+def _clock_of(version: Version) -> Column:
+    return F.lit(version.marks.get(_CLOCK)).cast("timestamp_ntz")

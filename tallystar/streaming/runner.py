@@ -1,48 +1,62 @@
 """Running a feed through micro-batches that each publish their effect exactly once.
 
-Changes can be weeks late and must still count, which rules out watermarks, and without watermarks
-Spark's state store would grow for ever. The streams therefore keep what they must remember in
-warehouse tables, and read only the parts of them that a batch concerns.
+What a stream must remember is kept by Spark's stateful operators. Changes can be weeks late and
+must still count, so there is no watermark and that state grows with the feed. It is therefore held
+in RocksDB, on the executors' disks, and a batch checkpoints only its own changes to it.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallystar.session import with_settings
+from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Release, Version, Warehouse
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_stream(
     stream: DataFrame,
     target: str | None,
     name: str,
     apply_batch: Callable[[Release, DataFrame], None],
+    output_mode: str = "update",
 ) -> Version:
     """Process all files that have arrived since the last run, and return the resulting version.
 
-    All that `apply_batch` writes is published at once. It must ignore changes that it has already
-    applied, which it has to do anyway for a feed that repeats them. A batch that Spark replays
-    after a crash thus changes nothing, and neither does the loss of the checkpoint.
+    All that `apply_batch` writes is published at once, along with the batch's number, so a batch
+    that Spark replays after a crash changes nothing. Files that a later batch of the same run
+    replaces are deleted.
     """
     spark = stream.sparkSession
     warehouse = Warehouse(spark, target)
+    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
+    if name in warehouse.current().marks and not warehouse.files.exists(checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is lost; replay the feed into a new target")
 
-    def publish_batch(batch: DataFrame, batch_id: int | None) -> None:
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
         with warehouse.release() as release:
-            apply_batch(release, batch)
-            release.marks[name] = batch_id
-
-    query = (
-        stream.writeStream.foreachBatch(publish_batch)
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
+            # Even a replayed batch must be computed, and only once, for Spark to commit its state.
+            rows = materialize(batch, spark)
+            if name not in release.marks or release.marks[name] < batch_id:
+                apply_batch(release, rows)
+                release.marks[name] = batch_id
+        warehouse.discard_superseded()
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_batch)
+    with with_settings(spark, _STATE_SETTINGS):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if name not in warehouse.current().marks:
         # No file has arrived yet; readers should find empty tables rather than none.
-        publish_batch(spark.createDataFrame([], stream.schema), None)
+        publish_batch(spark.createDataFrame([], stream.schema), -1)
     return warehouse.current()

@@ -110,8 +110,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     fed_lines = [None, *LINE_IDS[:25], *range(500, 560)]
     orders_of_lines = [7] * 12 + ORDER_IDS[:28] + [100, 10**12 + 2]
     guid_faults = [{"rowguid": text} for text in ("", "É", "é", guid(1).upper(), guid(5) + "\n")]
+    shipped_before_all = header(31, ship_date="2009-01-01", territory_id=2)
     return {
-        "order_header": [any_header(order_id, ORDER_TIMES) for order_id in ORDER_IDS],
+        "order_header": [*(any_header(i, ORDER_TIMES) for i in ORDER_IDS), shipped_before_all],
         "order_detail": [any_line(line_id, orders_of_lines) for line_id in LINE_IDS],
         "sales_customer": [any_customer(customer_id) for customer_id in CUSTOMER_IDS],
         "sales_product": [
@@ -156,4 +157,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             }
             for i in range(150)
         ],
+        "stored_fact_sales": [
+            any_line(line_id, ORDER_IDS)
+            | {
+                "order_date_key": pick([20190301, 20191231, 20210101, *DATE_KEYS[1:]]),
+                "customer_id": 1,
+                "territory_id": pick([None, 1, 2, 3, 99]),
+                "sales_amount": pick([None, "0.000001", *AMOUNTS]),
+            }
+            for line_id in range(400)
+        ],
+        "stored_dim_product": [
+            {"product_id": i, "category": pick(TEXTS[:4]), "subcategory": pick(TEXTS)}
+            for i in (1, 2, 3, 4, 5, 6, -9)
+        ],
     }

@@ -24,6 +24,8 @@ SOURCE_TABLES = {
         tables.SALES_CUSTOMER_FEED,
         tables.ORDER_DETAIL_EXPORT,
         tables.REPORT_REQUEST,
+        tables.STORED_FACT_SALES,
+        tables.STORED_DIM_PRODUCT,
     )
 }
 

@@ -44,14 +44,12 @@ def test_amount_quantiles(spark, source):
         assert_rank_within(amounts[row.category], row.approx_amount, row.percent_level / 100, 0.005)
 
 
-def test_cluster_boundaries(spark, source, monkeypatch):
-    # A smaller sample than usual, so that the sample tables are really sampled.
-    monkeypatch.setattr(estimates, "_RANK_SAMPLE_ROWS", 100_000)
+def test_cluster_boundaries(spark, source):
     keys = exact_figures("reports", "clustered_sort_keys", source)
     found = values(estimates.approx_cluster_boundaries(spark, source))
     assert [(row[0], row[3]) for row in found] == [(number, len(keys)) for number in range(1, 16)]
     for number, *key, _ in found:
-        assert_rank_within(keys, tuple(key), number / 16, 0.005)
+        assert_rank_within(keys, tuple(key), number / 16, 0)
 
 
 def test_sales_preview(spark, source):

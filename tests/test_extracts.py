@@ -37,8 +37,10 @@ def test_an_export_has_a_folder_per_year_and_replaces_the_last(spark, source_of,
             order_detail=[line(i, i) for i in range(2)],
         )
         assert extracts.export_flat_sales(spark, source, target).count() == len(years)
-    (folder,) = Warehouse(spark, target).current().folders(extracts.FLAT_SALES)
-    files = sorted(Path(folder).rglob("*.csv"))
+    folder = Path(target, extracts.FLAT_SALES, "current")
+    assert values(spark.read.csv(str(folder), header=True), "sales_order_number") == ["SO0", "SO1"]
+    assert len(Warehouse(spark, target).unused_folders()) == 1
+    files = sorted(folder.rglob("*.csv"))
     assert [file.parent.name for file in files] == ["order_year=2019", "order_year=2020"]
     assert files[0].read_text().startswith("sales_order_detail_id,sales_order_number,")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators import layout
 from tallystar.operators.layout import Layout, LayoutError, verify_order
-from tallystar.plans import compaction, tuning
+from tallystar.plans import compaction, lookups, tuning
 from tallystar.plans.advisor import recommend_fact_layout
 from tallystar.plans.colocation import colocate_orders
 from tallystar.plans.star import build_fact_sales
@@ -13,7 +13,7 @@ from tallystar.reports.sales import sales_by_category
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.rows import change, header, line, plan_of, values
+from tests.rows import change, guid, header, line, plan_of, values
 from tests.sql_check import exact_figures
 
 
@@ -41,11 +41,28 @@ def test_a_hot_key_spans_several_files(spark, many_partitions):
     assert max(values(stored.groupBy("_metadata.file_path").count(), "count")) < 1000
 
 
-@pytest.mark.parametrize("pushed_keys", [1, 1000])
-def test_seeking_finds_the_same_rows_for_few_and_many_keys(spark, monkeypatch, pushed_keys):
-    monkeypatch.setattr(layout, "MAX_PUSHED_KEYS", pushed_keys)
-    wanted = spark.createDataFrame([(2,), (2,), (None,), (4,), (99,)], "id long")
-    assert values(layout.seek(spark.range(9), wanted, "id")) == [2, 4]
+@pytest.mark.parametrize("step", [5000, 3])
+def test_seeking_few_or_many_keys_reads_a_fraction_of_a_sorted_table(spark, step):
+    rows = materialize(spark.range(400_000).withColumn("payload", F.lit(0)))
+    wanted = spark.range(0, 15_000, step).union(spark.range(399_999, 400_001))
+    found = layout.seek(rows, wanted.union(wanted), "id")
+    assert sorted(row.id for row in found.collect()) == [*range(0, 15_000, step), 399_999]
+    assert layout.rows_scanned(found, "payload") <= 100_000
+
+
+def test_lookups_answer_without_reading_the_order_tables(spark, source_of, target):
+    source = source_of(
+        order_header=[header(1)],
+        order_detail=[line(2, 1)],
+        report_request=[{"request_id": 1, "customer_id": 1, "product_id": 1}],
+    )
+    for job in (lookups.lookup_orders_by_key, lookups.lookup_lines_by_product):
+        found = job(spark, source)
+        assert found.count() == 1 and not any(f"{source}/order_" in f for f in found.inputFiles())
+
+    lookups.fetch_by_unique_key(spark, source, target)
+    found = lookups.find_by_unique_key(spark, target, "detail_rowguid", f"{guid(2).upper()},x")
+    assert values(found, "key_value", "line_total") == [(guid(2), 10), ("x", None)]
 
 
 def test_tuning_leaves_only_the_fact_in_key_order(spark, source_of, target):
@@ -63,19 +80,31 @@ def test_tuning_works_on_the_published_fact_if_there_is_one(spark, source_of, ta
     assert values(tuning.layout_clustered(spark, target, target)) == [(20200115, 1, 10, 1)]
 
 
-@pytest.mark.parametrize("orders, bucketed", [(40, True), (2, False)])
-def test_colocated_tables_join_without_a_shuffle(spark, source_of, configure, orders, bucketed):
+def test_colocated_tables_join_without_a_shuffle(spark, source_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     source = source_of(
-        order_header=[header(i) for i in range(orders)],
-        order_detail=[line(i, i % orders) for i in range(80)],
+        order_header=[header(i) for i in range(40)],
+        order_detail=[line(i, min(i, 39)) for i in range(80)],
         sales_product=[{"product_id": 1}],
     )
-    stored = colocate_orders(spark, source, f"shop_{orders}", buckets=4)
-    assert values(stored.dropna(), "buckets") == ([4, 4] if bucketed else [])
-    report = sales_by_category(spark, f"catalog:shop_{orders}")
+    stored = colocate_orders(spark, source, "shop", buckets=4)
+    assert values(stored.dropna(), "buckets") == [4, 4]
+    report = sales_by_category(spark, "catalog:shop")
     assert report.collect() == [(None, None, 800, 80)]
-    assert ("hashpartitioning(sales_order_id" not in plan_of(report)) == bucketed
+    assert "hashpartitioning(sales_order_id" not in plan_of(report)
+
+
+def test_layouts_of_the_enlarged_star_are_measured_and_then_dropped(spark, data_dir, target):
+    source = data_dir / "sf0.001"
+    costs = tuning.tune_enlarged_star(spark, str(source), target).collect()
+    totals = exact_figures("plans", "enlarged_range_totals", source)
+    assert sorted(row[1:5] for row in costs) == sorted(totals * 3)
+    for row in costs:
+        assert row.same_result and row.sales_count <= row.rows_scanned <= row.stored_rows
+        assert min(row.stored_bytes, row.build_seconds, row.report_seconds) > 0
+    narrow = {row.layout: row.rows_scanned for row in costs if row.range_name == "narrow"}
+    assert max(narrow["clustered"], narrow["covering"]) < narrow["unordered"]
+    assert "fact.sales_covering" not in Warehouse(spark, target).current()
 
 
 def test_sorted_layouts_read_less_for_the_same_answer(spark, data_dir):

@@ -1,5 +1,7 @@
 """What the loads leave in the warehouse, also when they are repeated, continued or interrupted."""
 
+from pathlib import Path
+
 import pytest
 
 from tallystar.loads import (
@@ -11,6 +13,8 @@ from tallystar.loads import (
     renumbering,
 )
 from tallystar.operators.constraints import enforce
+from tallystar.plans import star, tuning
+from tallystar.reports.stored_star import report_from_star
 from tallystar.sources.tables import ORDER_DETAIL, ORDER_HEADER
 from tallystar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -49,6 +53,28 @@ def test_orders_are_admitted_whole_and_only_once(spark, source_of, target):
     assert values(published.read("order_header_quarantine"), "sales_order_id") == [None, 3, 4]
 
 
+def test_orders_that_arrive_in_pieces_end_as_if_they_had_come_at_once(spark, source_of, target):
+    def admit(headers, lines):
+        feeds = {"order_header_feed": headers, "order_detail_feed": lines}
+        feeds = {name: [change(i, "I", row) for i, row in rows] for name, rows in feeds.items()}
+        return values(admission.admit_new_orders(spark, source_of(**feeds), target))
+
+    admit(enumerate([header(1), header(3), header(4)]), enumerate([line(20, 2), line(60, None)]))
+    later_headers = [header(2), header(5, rowguid=guid(4))]
+    later_lines = [line(10, 1), line(30, 3, order_qty=None), line(61, None)]
+    assert admit(enumerate(later_headers, 10), enumerate(later_lines, 10)) == [
+        (1, True, None, 1),
+        (2, True, None, 1),
+        (3, False, "null_value", 1),
+        (4, False, "duplicate_guid", 0),
+        (5, False, "duplicate_guid", 0),
+    ]
+    published = Warehouse(spark, target).current()
+    for table, refused in (("order_header", [3, 4, 5]), ("order_detail", [None, None, 3])):
+        assert values(published.read(table), "sales_order_id") == [1, 2]
+        assert values(published.read(f"{table}_quarantine"), "sales_order_id") == refused
+
+
 def test_renumbering_continues_and_picks_up_lines_whose_order_came_late(spark, source_of, target):
     def run(*orders):
         source = source_of(
@@ -96,7 +122,7 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, source_of, target
         )
         fact = fact_refresh.refresh_fact_sales(spark, source, target)
         assert_same_as_sql(fact.toArrow(), sql_of(fact_refresh.refresh_fact_sales), source)
-        return Warehouse(spark, target).current().tables[fact_refresh.MONTHLY_FACT].parts
+        return Warehouse(spark, target).current().tables["fact.sales"].parts
 
     feeds = {
         "order_header_feed": [
@@ -111,6 +137,61 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, source_of, target
     assert refresh(**feeds) == after
 
 
+def test_a_later_delivery_keeps_earlier_ones_and_reads_only_its_months(spark, source_of, target):
+    def refresh(**tables):
+        return fact_refresh.refresh_fact_sales(spark, source_of(**tables), target)
+
+    refresh(
+        order_header=[header(1, "2020-01-10"), header(2, "2020-02-10")],
+        order_detail=[line(1, 1), line(9, 2)],
+        order_detail_feed=[change(5, "I", line(2, 1)), change(6, "I", line(3, 7))],
+    )
+    (february,) = Path(target).rglob("part=202002/*.parquet")
+    # The file is corrupted on purpose for a while: reading it would fail.
+    content = february.read_bytes()
+    february.write_bytes(bytes(len(content)))
+    fact = refresh(
+        order_header_feed=[change(1, "U", header(1, customer_id=4)), change(2, "I", header(7))],
+        order_detail_feed=[change(4, "D", line(2, 1))],
+    )
+    february.write_bytes(content)
+    assert values(fact, "sales_order_detail_id", "customer_id") == [(1, 4), (2, 4), (3, 1), (9, 1)]
+
+
+def test_a_delivery_updates_the_whole_star_at_once_and_only_once(
+    spark, source_of, target, monkeypatch
+):
+    shop = {"order_header": [header(1)], "order_detail": [line(1, 1)]}
+    shop |= {"sales_product": [{"product_id": 1}], "sales_customer": [{"customer_id": 1}]}
+    fact_refresh.load_star_deliveries(spark, source_of(**shop), target)
+    tuning.layout_clustered(spark, target, target)
+    delivery = source_of(
+        order_header_feed=[change(1, "I", header(2, "2020-02-01", customer_id=8))],
+        order_detail_feed=[change(1, "I", line(2, 2, order_qty=40_000))],
+        sales_customer_feed=[change(1, "D", {"customer_id": 1, "segment": "gone"})],
+    )
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(fact_refresh, "check_links", None)
+        fact_refresh.load_star_delivery(spark, delivery, target)
+    assert values(report_from_star(spark, target), "total_sales") == [10]
+
+    for _ in range(2):
+        report = fact_refresh.load_star_delivery(spark, delivery, target)
+        assert values(report, "segment", "total_sales") == [(None, 400_000), ("gone", 10)]
+    for layout in (None, "clustered", "covering"):
+        assert values(report_from_star(spark, target, layout=layout), "total_sales") == [400_010]
+    published = Warehouse(spark, target).current()
+    assert published.number == 3 and published.read("dim.date").count() == 18
+    assert values(published.read(star.DANGLING_KEYS)) == [("customer_id", 8, 1)]
+
+
+def test_product_totals_take_a_second_delivery_of_the_same_month_and_size(spark, source_of, target):
+    for number in (1, 2):
+        source = source_of(order_detail_feed=[change(number, "I", line(number, 1))])
+        totals = product_totals.maintain_product_totals(spark, source, target)
+        assert values(totals, "sales_count") == [number]
+
+
 def test_product_totals_resume_after_a_crash_without_counting_twice(
     spark, source_of, target, monkeypatch
 ):

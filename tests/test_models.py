@@ -90,14 +90,22 @@ def test_recommendations_beat_the_most_popular_products(spark, sample, target):
     assert values(recorded) == [(len(offered & later), len(baseline & later))]
 
 
-@pytest.mark.parametrize("max_modelled", [2, 100])
-def test_every_customer_gets_all_the_offers_there_can_be(spark, source_of, max_modelled):
+def test_a_rare_pair_is_found_among_thousands_of_more_popular_products(spark, source_of):
+    bought = [(customer, product) for customer in range(5) for product in range(2100)]
+    bought += [(10, 5000), (10, 5001), (11, 5000)]
+    source = source_of(
+        order_header=[header(customer, customer_id=customer) for customer in range(12)],
+        order_detail=[line(i, order, product_id=p) for i, (order, p) in enumerate(bought)],
+    )
+    offers = recommendations.recommend_products(spark, source, size=1)
+    assert values(offers.where("customer_id = 11"), "product_id") == [5001]
+
+
+def test_every_customer_gets_all_the_offers_there_can_be(spark, source_of):
     source = source_of(**awkward_tables(seed=8))
     earlier, _ = purchases(source)
     on_sale, offers = set().union(*earlier.values()), defaultdict(list)
-    for customer, *offer in values(
-        recommendations.recommend_products(spark, source, size=3, max_modelled=max_modelled)
-    ):
+    for customer, *offer in values(recommendations.recommend_products(spark, source, size=3)):
         offers[customer].append(offer)
     for customer, bought in earlier.items():
         ranks, products, scores = ([offer[i] for offer in offers[customer]] for i in range(3))

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from decimal import Decimal
 from fractions import Fraction
 from pathlib import Path
 
@@ -7,7 +8,9 @@ import pytest
 from tallystar.operators.constraints import ConstraintViolation
 from tallystar.operators.layout import verify_order
 from tallystar.operators.star import catalogued_sales
-from tallystar.plans import rebuild, restore, star
+from tallystar.plans import rebuild, restore, star, tuning
+from tallystar.reports import stored_star
+from tallystar.reports.fulfilment import open_order_backlog
 from tallystar.reports.sales import sales_by_category
 from tallystar.reports.summaries import run_sql
 from tallystar.sources.database import Database
@@ -72,7 +75,7 @@ def test_the_published_star_answers_the_report_and_lists_dangling_keys(spark, so
     assert values(star.build_star_schema(spark, source, target)) == first
     assert values(Warehouse(spark, target).read(star.DANGLING_KEYS)) == [("product_id", 9, 1)]
 
-    report = rebuild.report_from_star(spark, target)
+    report = stored_star.report_from_star(spark, target)
     assert report.collect() == REPORT
     plan = plan_of(report)
     assert "GreaterThanOrEqual(order_date_key,20100101)" in plan and "customer_id" not in plan
@@ -81,6 +84,42 @@ def test_the_published_star_answers_the_report_and_lists_dangling_keys(spark, so
     assert values(run_sql(spark, target, statement)) == [6]
 
 
+def test_a_star_alone_can_be_tuned_reported_from_and_dropped(spark, source_of, target):
+    star.build_star_schema(spark, source_of(**SHOP), target)
+    tuning.compare_layout_costs(spark, target, target)
+    for layout in ("clustered", "covering"):
+        report = stored_star.report_from_star(spark, target, layout=layout)
+        assert report.collect() == REPORT
+        assert any(f"/sales_{layout}/" in file for file in report.inputFiles())
+    assert stored_star.region_report_from_star(spark, target, layout="clustered").isEmpty()
+    with pytest.raises(ValueError, match="territory"):
+        stored_star.region_report_from_star(spark, target, layout="covering")
+
+    assert tuning.tune_fact_layouts(spark, target, target).count() == 4 * len(REPORT)
+    assert values(Warehouse(spark, target).read(star.DANGLING_KEYS)) == [("product_id", 9, 1)]
+
+    listed = star.drop_star(spark, target).selectExpr("explode(remaining_folders)")
+    assert set(values(listed)) == {str(file.parent) for file in Path(target).rglob("*.parquet")}
+
+
+def test_the_volume_effect_is_rounded_once_and_away_from_zero(spark, source_of):
+    sold = [(1, 2019, 2, "0.000001"), (1, 2020, 1, 5), (2, 2019, 1, 7), (3, 2020, -1, -2)]
+    columns = ("product_id", "order_date_key", "order_qty", "sales_amount")
+    source = source_of(
+        stored_fact_sales=[dict(zip(columns, (p, y * 10000, q, s))) for p, y, q, s in sold],
+        stored_dim_product=[{"product_id": product} for product in (1, 2, 3)],
+    )
+    assert values(stored_star.explain_sales_change(spark, source)) == [
+        (2020, None, Decimal("7.000001"), 3, Decimal("-0.000001"), 5, -9)
+    ]
+
+
+def test_an_order_that_ships_before_all_orders_is_never_in_the_backlog(spark, source_of):
+    orders = [header(1, "2020-01-10", ship_date="2020-01-08"), header(2, "2020-01-11")]
+    backlog = values(open_order_backlog(spark, source_of(order_header=orders)))
+    assert [(row[1].day, *row[2:]) for row in backlog] == [(10, 0, 0, 0), (11, 1, 110, 0)]
+
+
 def test_a_repeated_dimension_key_keeps_the_whole_star_back(spark, source_of, target):
     source = source_of(**SHOP | {"sales_product": [{"product_id": 1}] * 2})
     with pytest.raises(ConstraintViolation, match="dim.product"):

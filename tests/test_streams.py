@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallystar.jobs import all_jobs
-from tallystar.operators import incremental
 from tallystar.sources.warehouse import Warehouse
 from tallystar.streaming import lines, orders
 from tests.awkward import awkward_tables
@@ -31,8 +30,6 @@ def test_stream_survives_crashes_on_either_side_of_publishing(
     spark, tmp_path, target, monkeypatch, name
 ):
     job, rows, publish = STREAMS[name], awkward_tables(seed=6), Warehouse._publish
-    # With so few batches, state would otherwise never be rewritten in one piece.
-    monkeypatch.setattr(incremental, "MAX_APPENDS", 2)
 
     def crash_before(warehouse, release):
         raise ConnectionError
@@ -92,3 +89,20 @@ def test_a_feed_can_be_a_catalog_table(spark, source_of):
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "order_header_feed.parquet").mkdir()
     assert orders.stream_order_state(spark, str(tmp_path)).isEmpty()
+
+
+def test_state_is_in_spark_and_a_batch_leaves_other_parts_alone(spark, tmp_path, target):
+    def folders_after(change_id, order_id):
+        source = deliver(tmp_path, order_header_feed=[change(change_id, "I", header(order_id))])
+        orders.stream_order_state(spark, source, target)
+        return set(Warehouse(spark, target).current().folders(orders.ORDER_STATE))
+
+    assert folders_after(1, 7) < folders_after(2, 10**6)
+    assert list(Path(target, "_checkpoints").rglob("*.changelog"))
+
+
+def test_a_lost_checkpoint_is_an_error_rather_than_a_wrong_result(spark, source_of, target):
+    with Warehouse(spark, target).release() as release:
+        release.marks["order_state"] = 3
+    with pytest.raises(FileNotFoundError, match="replay"):
+        orders.stream_order_state(spark, source_of(), target)

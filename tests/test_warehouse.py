@@ -1,8 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.operators import incremental
-from tallystar.operators.incremental import KeyedTable
+from tallystar.operators.incremental import TouchedIds
 from tallystar.session import concurrently
 from tallystar.sources.scratch import materialize, scratch_scope
 from tallystar.sources.warehouse import ConcurrentPublishError, Warehouse
@@ -89,17 +88,16 @@ def test_namespaces_and_foreign_keys_guard_their_tables(spark, warehouse):
             release.drop_namespace("n")
 
 
-def test_upserts_keep_the_newest_row_and_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_APPENDS", 3)
-    table = KeyedTable("state", "id", newest_by="version")
-    for version in range(4):
-        rows = spark.range(version, version + 2).withColumn("version", F.lit(version))
+def test_an_update_rewrites_only_the_parts_of_its_ids(spark, warehouse):
+    def update(ids, kept, version):
+        rows = spark.range(1).select(F.explode(F.lit(ids)).alias("id"), F.lit(version).alias("v"))
         with warehouse.release() as release:
-            table.add(release, rows)
-        assert len(release.folders("state")) < 3
-    assert values(table.read(release)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
-    assert values(table.lookup(release, spark.range(3, 2**40, 2**39))) == [(3, 3)]
-    assert values(table.unseen(release, spark.range(4, 6))) == [5]
+            TouchedIds(rows, "id").replace_in(release, "state", rows.where(kept))
+        return set(release.folders("state"))
+
+    before, after = update([1, 2, 3, 10**6], "true", 1), update([2, 3, 4], "id <> 3", 2)
+    assert values(warehouse.read("state")) == [(1, 1), (2, 2), (4, 2), (10**6, 1)]
+    assert len(before) == len(after) == 2 and len(before & after) == 1
 
 
 def test_scratch_tables_go_to_the_checkpoint_folder_and_leave_with_their_scope(
