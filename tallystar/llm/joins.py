@@ -1,26 +1,18 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Shuffles of corpus-sized tables."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
+from tallystar.operators.skew import shuffle_partitions
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def findings(rows: DataFrame) -> DataFrame:
+    """The same narrow rows about documents, as a join side that the texts stream past.
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
-) -> DataFrame:
-    """Join rows with hot keys to a table with few rows per key; `how` is "inner" or "left".
-
-    The rows of a key are dealt over all partitions by `spread_by`. A table row is copied only to
-    the salts that ask for it, so a rare key costs one copy. `rows` is evaluated twice.
+    They grow with the corpus, so they are never broadcast, and a hash join spares sorting texts.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return rows.hint("shuffle_hash")
 
 
-def by_group(rows: DataFrame, *keys: str):
+def by_group(rows: DataFrame, *keys: str) -> GroupedData:
     """Group for Python work. Spark must not merge these tasks just because their input is small."""
     return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)

@@ -11,8 +11,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tallystar.llm.joins import shuffle_partitions
 from tallystar.llm.ragged import run_starts
+from tallystar.operators.skew import shuffle_partitions
 
 _KEYS_PER_BUCKET = 1 << 20
 

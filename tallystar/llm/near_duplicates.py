@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm import ragged
-from tallystar.llm.joins import salted_join, shuffle_partitions
 from tallystar.llm.minhash import MinHash, shingle_sets, surviving_pairs
 from tallystar.llm.staging import store, working_space
 from tallystar.llm.texts import row_key, text_blocks, text_or_empty
 from tallystar.operators.components import connected_components
+from tallystar.operators.skew import salted_join, shuffle_partitions
 
 # A member weighs its shingles and this much more, which bounds a chunk's pairs and its texts.
 _MEMBER_WEIGHT = 2000

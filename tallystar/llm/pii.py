@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.boosting import BoostedTrees
+from tallystar.llm.joins import findings
 from tallystar.llm.pii_candidates import FEATURES, KINDS, propose_spans
 from tallystar.llm.pii_examples import made_up_examples
 from tallystar.llm.texts import row_key, text_or_empty
@@ -103,7 +104,7 @@ def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     Overlapping spans give one tag. Texts without spans, null ones too, stay as they are.
     """
-    found = _selected_spans(documents, model)
+    found = findings(_selected_spans(documents, model))
     text, spans = documents["text"], found["spans"]
 
     def up_to_tag(span: Column) -> Column:

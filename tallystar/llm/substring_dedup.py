@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallystar.llm.joins import by_group, shuffle_partitions
+from tallystar.llm.joins import by_group, findings
 from tallystar.llm.repeat_index import PASSAGE_WINDOWS, link_passages
 from tallystar.llm.staging import store, working_space
 from tallystar.llm.suffix_automaton import SuffixAutomaton
 from tallystar.llm.texts import ids_and_texts, row_key, text_blocks, text_or_empty
+from tallystar.operators.skew import shuffle_partitions
 
 _NEIGHBOURING_PASSAGES = 64
 _SPANS = "key struct<doc_id:long, text_hash:long>, start long, end long"
@@ -61,7 +62,8 @@ def remove_repeated_spans(
             spans = _match_in_shards(_cut_passages(texts, members, min_words), min_words)
         in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
         found = keep(spans.groupBy("key").agg(in_order.alias("spans")))
-    return texts.join(found, "key", "left").mapInArrow(_remove, from_arrow_schema(_RESULT))
+    marked = texts.join(findings(found), "key", "left")
+    return marked.mapInArrow(_remove, from_arrow_schema(_RESULT))
 
 
 def _shard_members(links: DataFrame, shards: int) -> DataFrame:
@@ -91,7 +93,7 @@ def _cut_passages(texts: DataFrame, members: DataFrame, min_words: int) -> DataF
         F.collect_set(F.struct("shard", "is_reference", start)).alias("wanted")
     )
     key = texts.schema["key"].simpleString()
-    return texts.join(requests, F.col("key.doc_id") == F.col("doc_id")).mapInArrow(
+    return texts.join(findings(requests), F.col("key.doc_id") == F.col("doc_id")).mapInArrow(
         cut, f"shard:long, is_reference:boolean, start:long, {key}, words:binary"
     )
 

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallystar.llm.joins import salted_join, shuffle_partitions
 from tallystar.llm.staging import store
 from tallystar.llm.texts import BLOCK_BYTES
 from tallystar.llm.warc_format import Record, encode_record, labelled_digest, read_records
+from tallystar.operators.skew import salted_join, shuffle_partitions
 from tallystar.sources.filesystem import FileSystem
 
 _HTTP_HEAD = (
