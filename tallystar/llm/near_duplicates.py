@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm import ragged
+from tallystar.llm.joins import findings
 from tallystar.llm.minhash import MinHash, shingle_sets, surviving_pairs
 from tallystar.llm.staging import store, working_space
 from tallystar.llm.texts import row_key, text_blocks, text_or_empty
@@ -66,7 +67,7 @@ def group_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows whose id `group_near_duplicates` keeps, with all their columns."""
     copies = group_near_duplicates(documents, minhash).where(~F.col("kept")).select("doc_id")
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    return documents.join(findings(copies), documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -102,13 +103,19 @@ def _link(sets: DataFrame, texts: DataFrame, minhash: MinHash, chunk_weight: int
         .where(F.col("members") > 1)
     )
     members = store(salted_join(postings, shared_buckets, "bucket", "doc_id"))
-    links = _verify(_chunk_tiles(members), sets, texts, minhash)
-    labels = _components(links)
     oversized = members.where(F.col("chunks") > 1)
+    suspects = _screen(_chunk_tiles(members), sets, minhash)
+    needed = suspects.select("doc_id").union(oversized.select("doc_id")).distinct()
+    texts = store(texts.join(findings(needed), F.col("key.doc_id") == F.col("doc_id"), "left_semi"))
+    labels = _components(_confirm(suspects, texts, minhash))
     if oversized.isEmpty():
         return labels
-    more = _verify(_remaining_tiles(oversized, labels, chunk_weight), sets, texts, minhash)
-    return labels if more.isEmpty() else _components(links.union(more))
+
+    suspects = _screen(_remaining_tiles(oversized, labels, chunk_weight), sets, minhash)
+    merges = _components(_confirm(suspects, texts, minhash))
+    merged = salted_join(labels, merges.toDF("component", "merged"), "component", "doc_id", "left")
+    relabelled = merged.select("doc_id", F.coalesce("merged", "component"))
+    return store(merges.union(relabelled).distinct())
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -173,8 +180,12 @@ def _remaining_tiles(members: DataFrame, labels: DataFrame, chunk_weight: int) -
     )
 
 
-def _verify(tiles: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links that connect, in each tile, the similar members of different sides and components."""
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows), "tile").sortWithinPartitions("tile", "doc_id")
+
+
+def _screen(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that have a plausible partner of another side and component in their tile."""
     bounds = minhash.pruning_bounds()
 
     def keep_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,16 +195,19 @@ def _verify(tiles: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHas
                 is_suspect[left] = is_suspect[right] = True
             yield members.filter(is_suspect)
 
+    signed = tiles.join(sets.drop("set_digest"), "doc_id")
+    return store(_by_tile(signed).mapInArrow(keep_suspects, signed.schema))
+
+
+def _confirm(suspects: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Pairs of components that hold similar documents: enough of them to connect all that do."""
+    bounds = minhash.pruning_bounds()
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in _whole_tiles(batches):
             yield _spanning_links(members, minhash, bounds)
 
-    def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition(shuffle_partitions(rows), "tile").sortWithinPartitions("tile")
-
-    signed = tiles.join(sets.drop("set_digest"), "doc_id")
-    suspects = store(by_tile(signed).mapInArrow(keep_suspects, signed.schema))
-    return store(by_tile(suspects.join(texts, "key")).mapInArrow(confirm, "a long, b long"))
+    return _by_tile(suspects.join(texts, "key")).mapInArrow(confirm, "a long, b long")
 
 
 def _whole_tiles(
@@ -243,7 +257,7 @@ def _spanning_links(
     members: pa.RecordBatch, minhash: MinHash, bounds: list[tuple[int, int]]
 ) -> pa.RecordBatch:
     """Verify plausible pairs on their full sets, skipping those that are connected by now."""
-    sizes, doc_ids = members["n_shingles"].to_numpy(), members["doc_id"].to_numpy()
+    sizes, components = members["n_shingles"].to_numpy(), members["component"].to_numpy()
     sets = shingle_sets(members["text"], minhash.shingle_words)
     codes, distinct = pd.factorize(np.concatenate(sets))
     offsets, is_marked = ragged.offsets_of(sizes), np.zeros(len(distinct), bool)
@@ -263,5 +277,5 @@ def _spanning_links(
                 if trees[partner] != trees[row]:
                     trees[trees == trees[partner]] = trees[row]
                     links.append((row, partner))
-    a, b = doc_ids[np.array(links, np.int64).reshape(-1, 2)].T
+    a, b = components[np.array(links, np.int64).reshape(-1, 2)].T
     return pa.record_batch({"a": a, "b": b})
