@@ -14,6 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.llm.joins import findings
 from tallystar.llm.staging import store, working_space
 from tallystar.llm.texts import row_key, text_or_empty
 from tallystar.operators.skew import salted_join
@@ -78,7 +79,7 @@ def find_benchmark_windows(
             .groupBy("key")
             .agg(F.collect_set("position").alias("positions"))
         )
-        suspects = texts.join(hits, "key").select("key", "positions", _words().alias("words"))
+        suspects = texts.join(findings(hits), "key").withColumn("words", _words())
         return keep(join(_extend_hits(suspects, schemes), windows, "window").drop("window"))
 
 
@@ -116,7 +117,7 @@ def measure_contamination(documents: DataFrame, benchmark: DataFrame, **options:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows that hold no benchmark window, with all their columns."""
     found = find_benchmark_windows(documents, benchmark, **options).select("key").distinct()
-    return documents.join(found, row_key() == found["key"], "left_anti")
+    return documents.join(findings(found), row_key() == found["key"], "left_anti")
 
 
 def _words() -> Column:
