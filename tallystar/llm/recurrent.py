@@ -1,6 +1,6 @@
 """A bidirectional gated recurrent network with attention pooling, and Adam to train it.
 
-Inputs have the shape (step, window, feature) and masks (step, window).
+Inputs have the shape (step, window, feature) and masks (step, window). Padding changes no state.
 """
 
 from dataclasses import dataclass, field
@@ -43,11 +43,12 @@ class ForwardPass:
         self._inputs = np.stack([inputs, inputs[::-1]], axis=1)
         (steps, windows), hidden = mask.shape, weights["recurrent"].shape[2]
         self._history = np.zeros((steps + 1, 2, hidden, windows), inputs.dtype)
+        is_word = np.stack([mask, mask[::-1]], axis=1)[:, :, None].astype(inputs.dtype)
         for step, state in enumerate(self._history[:-1]):
             fed = weights["input"] @ self._inputs[step].mT + weights["bias"]
             carried = weights["recurrent"] @ state
             gates = sigmoid(fed[:, :-hidden] + carried[:, :-hidden])
-            update, reset = gates[:, :hidden], gates[:, hidden:]
+            update, reset = gates[:, :hidden] * is_word[step], gates[:, hidden:]
             proposal = np.tanh(fed[:, -hidden:] + reset * carried[:, -hidden:])
             self._history[step + 1] = state + update * (proposal - state)
             if remember:

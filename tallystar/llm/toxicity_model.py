@@ -24,7 +24,8 @@ WINDOW_WORDS, WINDOW_STRIDE = 160, 120
 _GRAM_BYTES = (4, 6, 8)
 _EDGE_MARKS = punctuation + "«»‘’“”"
 _FEATURES, _EMBEDDINGS, _EMBEDDING_SIZE, _HIDDEN = 1 << 22, 1 << 15, 4, 8
-_INPUTS = 3 + 2 * _EMBEDDING_SIZE
+_EVIDENCE_INPUTS = 3
+_INPUTS = _EVIDENCE_INPUTS + 2 * _EMBEDDING_SIZE
 _PRIOR_TEXTS, _WORD_DROPOUT, _WRONG_LABELS = 8, 0.3, 0.05
 _WINDOWS_AT_ONCE, _WORDS_AT_ONCE, _TEXTS_PER_STEP = 512, 1 << 14, 48
 
@@ -134,7 +135,7 @@ class ToxicityModel:
         logits = np.full(len(texts), -np.inf)
         for batch in windows.batches():
             codes, mask = windows.words_and_mask(batch)
-            found = ForwardPass(self.weights, inputs.take(codes, axis=0) * mask[..., None], mask)
+            found = ForwardPass(self.weights, inputs.take(codes, axis=0), mask)
             np.maximum.at(logits, windows.texts[batch], found.logits.astype(float))
         return sigmoid(logits)
 
@@ -147,7 +148,7 @@ class ToxicityModel:
         Unless texts with words show both labels, every text with words scores that share.
         """
         random, words = np.random.default_rng(seed), split_words(texts)
-        weights = initial_weights(_INPUTS, _HIDDEN, random)
+        weights = _attentive_weights(random)
         embeddings = np.zeros((2, _EMBEDDING_SIZE, _EMBEDDINGS), np.float32)
         log_odds = np.log((toxic_share + 1e-6) / (1 - toxic_share + 1e-6))
         classes = [np.flatnonzero((labels == label) & (words.lengths > 0)) for label in (0, 1)]
@@ -167,14 +168,30 @@ class ToxicityModel:
             is_worst = np.arange(bags.shape[1]) == logits.argmax(axis=1, keepdims=True)
             errors = is_worst * _errors(sigmoid(logits), labels[chosen, None]) / len(chosen)
             gradients, by_inputs = forward.gradients(errors.ravel().astype(np.float32))
-            by_embedded = (by_inputs * mask[..., None]).reshape(-1, _INPUTS)[:, 3:]
+            by_embedded = by_inputs.reshape(-1, _INPUTS)[:, _EVIDENCE_INPUTS:]
             remaining = 1 - step / steps
             optimizer.step(gradients, 0.03 * remaining)
-            embeddings -= 0.5 * remaining * spelling.embedding_gradients(codes, by_embedded)
+            embeddings -= 0.1 * remaining * spelling.embedding_gradients(codes, by_embedded)
         weights["output_bias"] += log_odds  # Training has shown both labels equally often.
         return cls(sample.evidence(), embeddings, weights)
 
 
+def _attentive_weights(random: np.random.Generator) -> Weights:
+    """Random weights with such signs that evidence draws attention from the start.
+
+    Under even attention, a few toxic words in a long window would hardly move the gradient. The
+    update gates range from half open to nearly shut, so that some units add up distant evidence.
+    """
+    weights = initial_weights(_INPUTS, _HIDDEN, random)
+    from_evidence = weights["input"][..., :_EVIDENCE_INPUTS]
+    for part, scale in ((from_evidence, 1), (weights["attention"], 5), (weights["output"], 2)):
+        part[:] = scale * np.abs(part)
+    weights["bias"][:, :_HIDDEN, 0] = np.linspace(0, -6, _HIDDEN)
+    weights["recurrent"] *= 0.3
+    weights["output_bias"] -= 1
+    return weights
+
+
 def _errors(predicted: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The gradient of the log loss by the logits, allowing for a share of wrong labels."""
     trust = np.where(labels, 1 - _WRONG_LABELS, _WRONG_LABELS)
@@ -222,7 +239,7 @@ class _Sample:
         codes, mask, evidence = self._evidence_of(windows)
         distinct, codes = np.unique(codes, return_inverse=True)
         spelling = self._spelling.take(distinct)
-        embedded = spelling.embedding_inputs(embeddings)[codes] * mask[..., None]
+        embedded = spelling.embedding_inputs(embeddings)[codes]
         return spelling, codes.ravel(), np.concatenate([evidence, embedded], axis=2), mask
 
     def _evidence_of(self, windows: np.ndarray | slice) -> tuple[np.ndarray, ...]:
