@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -15,10 +15,10 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallystar", description="Run one sales warehouse job.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallystar", description="Run one job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name.replace("_", "-"), help=summary, description=about)
@@ -30,8 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, shown_rows = (options.pop(name) for name in ("job", "output", "show"))
     result = job(build_session(), **options)
     if output:

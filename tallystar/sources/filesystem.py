@@ -13,6 +13,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with the scheme and host that Spark would assume for it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def paths(self, pattern: str) -> list[str]:
         """Everything that matches a glob, in ascending order."""
         return [status.getPath().toString() for status in self._matching(pattern)]
