@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm import decontamination, jobs, near_duplicates, packing, pii, toxicity
 from tallystar.llm.staging import store
+from tallystar.llm.texts import text_or_empty
 from tallystar.session import build_session
 from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import scratch_folder, scratch_scope
@@ -34,9 +35,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Replace personal data by tags, and bring `n_chars` up to date where there is a text."""
+    """Replace personal data by tags. `n_chars` changes by as much as the text's length does."""
+    length = F.length(text_or_empty())
+    docs = docs.withColumn("n_chars", F.col("n_chars") - length)
     redacted = pii.redact_personal_data(docs, pii.default_span_model(spark))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -57,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each one's result is written as Parquet, and freed once it has been used."""
+    """Apply all stages. Each result is written as Parquet, and freed once it has been used."""
     docs, previous = jobs.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)

@@ -56,8 +56,10 @@ def write_archives(
 
     A task gives its archive the final name only when it is complete, so a retry adds no records.
     """
-    if FileSystem(pages.sparkSession, folder).exists(folder):
+    as_spark_sees_it = FileSystem(pages.sparkSession, folder)
+    if as_spark_sees_it.exists(folder):
         raise FileExistsError(f"{folder} exists already")
+    folder = as_spark_sees_it.qualified(folder)
     pages = pages.select(
         F.col("page_id").cast("long"),
         "url",
@@ -70,14 +72,14 @@ def write_archives(
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = _locate(folder)
     files.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_page_record(page, captured_at) for page in _rows(batches))
         if (first := next(records, None)) is None:
             return
-        files, path = fs.FileSystem.from_uri(folder)
+        files, path = _locate(folder)
         name, draft = f"part-{TaskContext.get().partitionId():05d}.warc.gz", f"_{uuid4().hex}"
         with files.open_output_stream(f"{path}/{draft}", buffer_size=1 << 20) as archive:
             archive.write(first)
@@ -124,6 +126,10 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return others.unionByName(revisits, allowMissingColumns=True)
 
 
+def _locate(hadoop_path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(hadoop_path.replace("s3a://", "s3://"), safe=":/@"))
+
+
 def _rows(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[dict]:
     for batch in batches:
         for first in range(0, batch.num_rows, at_once):
@@ -154,7 +160,7 @@ def _page_record(page: dict, captured_at: str) -> bytes:
 
 
 def _read_archive(uri: str, strict: bool) -> Iterator[pa.RecordBatch]:
-    files, path = fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    files, path = _locate(uri)
     rows, size = [], 0
     with files.open_input_file(path) as archive:
         for record in read_records(archive):

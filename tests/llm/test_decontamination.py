@@ -41,7 +41,8 @@ def test_every_occurrence_of_items_of_every_length_is_found(corpus, benchmark_of
     random = Random(1)
     quotes = [prose(random, length, 3 if length > 4 else 50) for length in [*range(1, 14), 40]]
     items = [(i, " ".join(words)) for i, words in enumerate(quotes)]
-    items += [items[-1], (20, items[-1][1]), (21, None), (22, "?!"), (None, "ROW twice"), (23, "İx")]
+    items += [items[-1], (20, items[-1][1]), (21, None), (22, "?!")]
+    items += [(None, "ROW twice"), (23, "İx")]
     documents = [*ODD_ROWS, (100, "w0 " * 30_000 + items[13][1])]
     for doc_id in range(60):
         quote = random.choice(quotes)[random.randrange(2) :]

@@ -73,4 +73,5 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, sur
     texts = [" ".join(words) for words in wholes + [words[: shared + 4] for words in wholes]]
     signatures, left = minhash.signatures(shingle_sets(pa.array(texts), 5)), np.arange(300)
     assert (signatures[:300] == signatures[300:]).mean() == pytest.approx(shared / 100, abs=0.01)
-    assert len(surviving_pairs(signatures, left, left + 300, minhash.pruning_bounds())[0]) == survivors
+    left, _ = surviving_pairs(signatures, left, left + 300, minhash.pruning_bounds())
+    assert len(left) == survivors

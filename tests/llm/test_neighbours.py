@@ -36,7 +36,7 @@ def recall(found: list, vectors: np.ndarray, queries: range) -> float:
         cosines[query] = -np.inf
         assert [row.rank for row in rows] == [1, 2, 3, 4, 5]
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        assert [r.score for r in rows] == pytest.approx([cosines[r.vec_id] for r in rows], abs=1e-12)
+        assert all(row.score == pytest.approx(cosines[row.vec_id], abs=1e-12) for row in rows)
         hits += sum(row.score >= np.sort(cosines)[-5] - 1e-12 for row in rows)
     return hits / len(found)
 
@@ -60,7 +60,7 @@ def test_recall_with_a_small_sample_and_a_third_of_the_vectors_equal(spark):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1.0, 2.0, 3.0]]
-    usable = [(1, [1e200, 0.0]), (2, [0.0, 2.0]), (2, [0.0, 2.0]), (3, [0.0, 1.0]), (4, [-1.0, 0.0])]
+    usable = [(1, [1e200, 0.0]), (2, [0.0, 2.0]), (3, [0.0, 1.0]), (4, [-1.0, 0.0])] * 2
     table = table_of(spark, [*enumerate(unusable, 10), *usable, (None, [1.0, 1.0])])
     queries = table.where("vec_id = 1 OR vec_id >= 10")
     found = nearest_neighbours(table, queries, 5, IndexSettings(list_size=1, recall=0.1))

@@ -44,8 +44,9 @@ def test_sequences_hold_the_ids_of_odd_rows_and_then_padding(corpus, library_ids
     pieces = cut_into_pieces(corpus(rows), jobs.default_tokenizer(), capacity=12, end_id=2)
     found = Counter()
     for row in assemble_sequences(place_pieces(pieces, 12, pools=5), 12, pad_id=70_000).collect():
-        ids, is_power_of_two = np.frombuffer(row.token_ids, "<u4"), row.n_tokens in (1, 2, 4, 8)
-        assert ids[row.n_tokens :].tolist() == [70_000] * (not is_power_of_two) * (12 - row.n_tokens)
+        ids = np.frombuffer(row.token_ids, "<u4")
+        padding = 0 if row.n_tokens in (1, 2, 4, 8) else 12 - row.n_tokens
+        assert ids[row.n_tokens :].tolist() == [70_000] * padding
         found.update(ids[: row.n_tokens].tolist())
     assert found == Counter(i for _, text in rows for i in library_ids(text) + [2])
 

@@ -60,9 +60,9 @@ def test_certain_spans_equal_the_plain_rules_on_random_texts(corpus, model):
 
 
 def test_very_long_runs_take_neither_stack_nor_quadratic_time(corpus, model):
-    runs = ["a", "1", "1 ", "1.", "a:", "+1", "a at "]
+    runs = ["a", "1", "1 ", "a:", "+1", "a at "]
     documents = [(i, f"{run * 200_000} dot ; x@y{'.z' * 20_000}") for i, run in enumerate(runs)]
-    for row in pii.find_personal_data(corpus(documents[:3] + documents[4:]), model).collect():
+    for row in pii.find_personal_data(corpus(documents), model).collect():
         assert [span.end - span.start for span in row.spans if span.is_certain] == [40_003]
 
 
@@ -97,7 +97,8 @@ def test_accuracy_on_unseen_examples(corpus, model):
 def test_compiled_trees_equal_the_fitted_ones(spark):
     features = np.random.default_rng(0).normal(size=(600, 2))
     labels = (features.prod(axis=1) > 0).astype(float)
-    trees = BoostedTrees.fit(features[:400], labels[:400], 10).calibrated(features[400:], labels[400:])
+    trees = BoostedTrees.fit(features[:400], labels[:400], 10)
+    trees = trees.calibrated(features[400:], labels[400:])
     rows = spark.createDataFrame(features.tolist(), "a double, b double")
     compiled = np.array(rows.selectExpr(trees.sql(["a", "b"])).collect()).ravel()
     assert compiled == pytest.approx(trees.probabilities(features))

@@ -22,7 +22,8 @@ def model(spark, corpus):
         if doc_id % 5 == 0:
             words.insert(random.randrange(len(words)), "grok" + random.choice(["a", "ed", "ing"]))
         documents.append((doc_id, " ".join(words)))
-    labels = [(i, int(i % 5 == 0)) for i in range(300)] + [(9001, 1), (9002, 0), (None, 1), (1, None)]
+    labels = [(i, int(i % 5 == 0)) for i in range(300)]
+    labels += [(9001, 1), (9002, 0), (None, 1), (1, None)]
     return train_toxicity_model(corpus(documents + ODD_ROWS), spark.createDataFrame(labels, LABELS))
 
 
