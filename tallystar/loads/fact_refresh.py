@@ -43,6 +43,7 @@ from tallystar.sources.warehouse import WHOLE, Release, Version, Warehouse, part
 
 ORDER_INDEX, LINE_INDEX = f"{DERIVED_FROM_FACT}orders", f"{DERIVED_FROM_FACT}lines"
 WAITING_LINES = f"{DERIVED_FROM_FACT}waiting_lines"
+DELIVERY_REPORTS, _REPORTED_MONTHS = f"{DERIVED_FROM_FACT}delivery_reports", "reported_deliveries"
 _CUSTOMER_CHANGES = f"{DERIVED_FROM_FACT}customer_changes"
 
 _FEEDS = (tables.ORDER_HEADER_FEED, tables.ORDER_DETAIL_FEED, tables.SALES_CUSTOMER_FEED)
@@ -86,14 +87,16 @@ def load_star_deliveries(spark: SparkSession, source: str, target: str | None =
             store_dimensions(release, database, database.read(tables.ORDER_HEADER))
             check_links(release)
 
-    feeds, reports = list(map(database.read, _FEEDS)), f"{DERIVED_FROM_FACT}delivery_reports"
+    feeds = list(map(database.read, _FEEDS))
     for month in arrival_months(*feeds):
         with warehouse.release() as release:
             is_new = apply_delivery(release, *[arrived_in(feed, month) for feed in feeds])
-            if is_new or reports not in release or not release.folders(reports, [str(month)]):
+            reported, part = release.marks.setdefault(_REPORTED_MONTHS, []), str(month)
+            if is_new or part not in reported:
                 report = _yearly_sales(release).select(F.lit(month).alias("delivery_month"), "*")
-                release.replace_parts(reports, [str(month)], report, F.col("delivery_month"))
-    return warehouse.current().read_like(reports, spark.createDataFrame([], _REPORT_SCHEMA))
+                release.replace_parts(DELIVERY_REPORTS, [part], report, F.col("delivery_month"))
+                reported[:] = sorted({*reported, part})
+    return release.read_like(DELIVERY_REPORTS, spark.createDataFrame([], _REPORT_SCHEMA))
 
 
 def load_star_delivery(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -126,7 +129,8 @@ def apply_delivery(
         partial(_extend_calendar, release, new_headers),
     )
     if KEY_USAGE in release:
-        check_links(release)
+        check_key = partial(enforce, FACT_SALES, release.read(FACT_SALES.name))
+        concurrently(release.spark, check_key, partial(check_links, release))
     return True
 
 
@@ -163,6 +167,7 @@ def _store_snapshot(release: Release, database: Database) -> None:
 
     had_links = KEY_USAGE in release
     drop_derived(release)
+    release.marks.pop(_REPORTED_MONTHS, None)
     release.create_namespace(tables.FACT_NAMESPACE)
     concurrently(
         release.spark,
@@ -230,11 +235,10 @@ def _rewrite_months(release: Release, differences: DataFrame) -> None:
     copies = []
     for layout, table in LAYOUT_TABLES.items():
         if table in release:
-            fact = release.read(FACT_SALES.name, None if release.folders(table, [WHOLE]) else months)
-            copy = layout.arrange(fact, LINE_ID)
+            outdated = None if release.folders(table, [WHOLE]) else months
+            copy = layout.arrange(release.read(FACT_SALES.name, outdated), LINE_ID)
             copies.append(partial(release.replace_parts, table, parts, copy, _month()))
-    check = partial(enforce, FACT_SALES, release.read(FACT_SALES.name, months))
-    concurrently(release.spark, check, *copies)
+    concurrently(release.spark, *copies)
 
 
 def _extend_calendar(release: Release, new_headers: DataFrame) -> None:

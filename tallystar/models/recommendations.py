@@ -61,7 +61,7 @@ def recommend_products(
         partial(materialize, _similar_products(known, reach, neighbours)),
         partial(materialize, _popular_unbought(known, products.count(), size)),
     )
-    offers = materialize(_best_unbought(known, similar, popular, size))
+    offers = materialize(_best_offers(known, similar, popular, size))
 
     hits = union_labelled("offered_by", {"model": offers, "baseline": popular}).join(
         placed.where(~is_known), ["customer_id", "place"]
@@ -111,7 +111,7 @@ def _popular_unbought(known: DataFrame, products: int, size: int) -> DataFrame:
     return histories.select("customer_id", F.explode(first_unbought).alias("place"))
 
 
-def _best_unbought(known: DataFrame, similar: DataFrame, popular: DataFrame, size: int) -> DataFrame:
+def _best_offers(known: DataFrame, similar: DataFrame, popular: DataFrame, size: int) -> DataFrame:
     votes = salted_join(known, similar, "place", "customer_id")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     return (

@@ -26,7 +26,8 @@ def is_delete() -> Column:
 
 def as_first_changes(snapshot: DataFrame) -> DataFrame:
     """Stored rows as inserts that every real change overtakes."""
-    return snapshot.withColumns({"change_id": F.lit(_BEFORE_ALL_CHANGES), "change_type": F.lit("I")})
+    first = {"change_id": F.lit(_BEFORE_ALL_CHANGES), "change_type": F.lit("I")}
+    return snapshot.withColumns(first)
 
 
 def arrival_months(*feeds: DataFrame) -> list[date]:

@@ -102,8 +102,9 @@ def _project(projected: DataFrame, partners: DataFrame, prefix: list[str]) -> Da
     return (
         projected.select("*", F.posexplode("rest").alias("at", prefix[-1]))
         .where(F.col("at") + 2 < F.size("rest"))
+        .withColumn("rest", after)
         .join(splittable(partners.where(F.size("partners") > 1)), prefix)
-        .withColumn("rest", F.array_intersect(after, "partners"))
+        .withColumn("rest", F.array_intersect("rest", "partners"))
         .where(F.size("rest") > 1)
         .groupBy(*prefix, "rest")
         .agg(F.sum("weight").alias("weight"))

@@ -16,12 +16,14 @@ import pyarrow.compute as pc
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from tallystar.operators.calendar import span_of
 from tallystar.operators.skew import with_key_in
 from tallystar.operators.windows import last_known, ordered_window
 
-# Wanted keys reach the Parquet reader as this many ranges at most.
-_PUSHED_RANGES = 32
+# Wanted keys are cut into this many ranges of equal count, and numbers also of equal width.
+_RANGES = 16
 
 
 class LayoutError(RuntimeError):
@@ -115,14 +117,12 @@ def seek(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Any number of keys is summed up as a few ranges for the scan, and then matched by a join.
     """
-    ranges = (
-        wanted.select(key)
-        .dropna()
-        .distinct()
-        .repartitionByRange(_PUSHED_RANGES, key)
-        .groupBy(F.spark_partition_id())
-        .agg(F.min(key), F.max(key))
-    )
+    keys, cuts = wanted.select(key).dropna().distinct(), [F.spark_partition_id()]
+    if isinstance(keys.schema[key].dataType, NumericType):
+        span = span_of(keys, F.col(key)).scalar()
+        cuts.append(F.width_bucket(key, span["first"], span["last"], _RANGES))
+    cut = keys.repartitionByRange(_RANGES, key).withColumn("_range", F.struct(*cuts))
+    ranges = cut.groupBy("_range").agg(F.min(key), F.max(key))
     within = [F.col(key).between(least, greatest) for _, least, greatest in ranges.collect()]
     return with_key_in(rows.where(reduce(or_, within, F.lit(False))), wanted, key)
 

@@ -12,7 +12,7 @@ from tallystar.operators.frames import from_records
 from tallystar.session import concurrently
 from tallystar.sources.database import Database
 from tallystar.sources.specs import TableSpec
-from tallystar.sources.tables import ORDER_DETAIL, ORDER_ID, SNAPSHOT_TABLES
+from tallystar.sources.tables import ORDER_ID, SNAPSHOT_TABLES
 
 
 def colocate_orders(spark: SparkSession, source: str, schema: str, buckets: int) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallystar.operators.skew import shuffle_partitions
 from tallystar.session import with_settings
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Release, Version, Warehouse
@@ -50,7 +51,9 @@ def run_stream(
         warehouse.discard_superseded()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_batch)
-    with with_settings(spark, _STATE_SETTINGS):
+    # Every partition is a store that each batch opens and commits, and Spark never merges them.
+    partitions = min(shuffle_partitions(stream), 2 * spark.sparkContext.defaultParallelism)
+    with with_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

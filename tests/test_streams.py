@@ -16,6 +16,11 @@ STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("str
 FEEDS = ("order_header_feed", "order_detail_feed")
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+
 def deliver(source: Path, **rows: list[dict]) -> str:
     """Add one file to the folder of each given table."""
     for name, delivered in rows.items():
