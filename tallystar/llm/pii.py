@@ -1,4 +1,4 @@
-"""Finding and redacting personal data: generators propose spans and boosted trees judge them.
+"""Finding and redacting personal data: generators propose spans and boosted trees rate them.
 
 Well-formed email addresses, IPv4 addresses, card numbers and international phone numbers always
 count. The trees add other proposals by their format and context. They are compiled to SQL, so a
