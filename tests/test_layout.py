@@ -3,13 +3,15 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.operators import layout
+from tallystar.operators import layout, star
 from tallystar.operators.layout import Layout, LayoutError, verify_order
 from tallystar.plans import compaction, lookups, tuning
 from tallystar.plans.advisor import recommend_fact_layout
 from tallystar.plans.colocation import colocate_orders
 from tallystar.plans.star import build_fact_sales
+from tallystar.reports import estimates
 from tallystar.reports.sales import sales_by_category
+from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -80,6 +82,29 @@ def test_tuning_works_on_the_published_fact_if_there_is_one(spark, source_of, ta
     assert values(tuning.layout_clustered(spark, target, target)) == [(20200115, 1, 10, 1)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        tuning.layout_clustered,
+        tuning.layout_covering,
+        estimates.approx_heavy_keys,
+        estimates.approx_cluster_boundaries,
+    ],
+)
+def test_lines_are_joined_to_headers_only_once(spark, source_of, monkeypatch, job):
+    source = source_of(order_header=[header(1)], order_detail=[line(i, 1) for i in range(5)])
+    fact, joined = star.fact_of(Database(spark, source)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            joined.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(star, "fact_of", lambda _: fact.mapInArrow(counting, fact.schema))
+    job(spark, source).collect()
+    assert joined.value == 5
+
+
 def test_colocated_tables_join_without_a_shuffle(spark, source_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     source = source_of(

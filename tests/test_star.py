@@ -11,6 +11,7 @@ from tallystar.operators.star import catalogued_sales
 from tallystar.plans import rebuild, restore, star, tuning
 from tallystar.reports import stored_star
 from tallystar.reports.fulfilment import open_order_backlog
+from tallystar.reports.listings import list_customer_statements
 from tallystar.reports.sales import sales_by_category
 from tallystar.reports.summaries import run_sql
 from tallystar.sources.database import Database
@@ -55,6 +56,13 @@ def test_category_report_includes_both_ends_and_comes_largest_first(spark, sourc
     assert sales_by_category(spark, source, 20201231, 20100101).isEmpty()
 
 
+def test_statements_come_by_customer_then_date_then_id(spark, source_of):
+    placed = {5: (2, "2020"), 1: (2, "2021"), 4: (1, "2022"), 3: (2, "2020"), 9: (1, "2019")}
+    orders = [header(i, f"{year}-01-01", customer_id=who) for i, (who, year) in placed.items()]
+    rows = list_customer_statements(spark, source_of(order_header=orders)).collect()
+    assert [row.sales_order_number for row in rows] == ["SO9", "SO4", "SO3", "SO5", "SO1"]
+
+
 def test_lines_meet_their_products_without_being_shuffled(spark, data_dir):
     lines = catalogued_sales(Database(spark, str(data_dir / "sf0.01")))
     assert "hashpartitioning(product_id" not in plan_of(lines)
