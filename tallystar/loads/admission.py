@@ -50,7 +50,7 @@ def admit_new_orders(spark: SparkSession, source: str, target: str | None = None
         if DECISIONS not in release or not (new_headers.isEmpty() and new_lines.isEmpty()):
             new = {ORDER_HEADER: new_headers, ORDER_DETAIL: new_lines}
             concerned = union_all(_orders_concerned(release, *entry) for entry in new.items())
-            _judge(release, TouchedIds(materialize(concerned.distinct()), ORDER_ID), new)
+            _judge(release, TouchedIds(concerned, ORDER_ID), new)
     return release.read(DECISIONS)
 
 
@@ -80,7 +80,7 @@ def _orders_concerned(version: Version, table: TableSpec, new: DataFrame) -> Dat
 
 def _judge(release: Release, orders: TouchedIds, new: dict[TableSpec, DataFrame]) -> None:
     def inserted(table: TableSpec) -> DataFrame:
-        return with_key_in(release.read(_inserts_of(table)), orders.ids, ORDER_ID)
+        return release.read(_inserts_of(table)).join(orders.ids, ORDER_ID, "left_semi")
 
     decisions = materialize(_decide(*[_faults(release, table, inserted(table)) for table in new]))
     refusals = decisions.where(~F.col("accepted")).select(ORDER_ID, "reason")

@@ -23,8 +23,14 @@ from tallystar.operators.changes import (
 )
 from tallystar.operators.constraints import enforce
 from tallystar.operators.frames import union_all
-from tallystar.operators.incremental import TouchedIds, by_id_part, id_part
-from tallystar.operators.skew import splittable, with_key_in
+from tallystar.operators.incremental import (
+    TouchedIds,
+    add_to_totals,
+    by_id_part,
+    id_part,
+    with_parts,
+)
+from tallystar.operators.skew import splittable
 from tallystar.operators.star import CLUSTERED, COVERING, LAYOUT_TABLES
 from tallystar.plans.publishing import store_checked
 from tallystar.plans.star import (
@@ -32,6 +38,8 @@ from tallystar.plans.star import (
     KEY_USAGE,
     check_links,
     drop_derived,
+    foreign_key_usage,
+    list_dangling_keys,
     store_dimensions,
 )
 from tallystar.session import concurrently
@@ -39,7 +47,7 @@ from tallystar.sources import tables
 from tallystar.sources.database import Database
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import DIM_CUSTOMER, DIM_DATE, FACT_SALES, LINE_ID, ORDER_ID
-from tallystar.sources.warehouse import WHOLE, Release, Version, Warehouse, parts_of
+from tallystar.sources.warehouse import WHOLE, Release, Version, Warehouse
 
 ORDER_INDEX, LINE_INDEX = f"{DERIVED_FROM_FACT}orders", f"{DERIVED_FROM_FACT}lines"
 WAITING_LINES = f"{DERIVED_FROM_FACT}waiting_lines"
@@ -125,12 +133,12 @@ def apply_delivery(
         return has_new_customers
     concurrently(
         release.spark,
-        lambda: _rewrite_months(release, _update_orders(release, new_headers, new_lines)),
+        partial(_update_orders, release, new_headers, new_lines),
         partial(_extend_calendar, release, new_headers),
     )
     if KEY_USAGE in release:
         check_key = partial(enforce, FACT_SALES, release.read(FACT_SALES.name))
-        concurrently(release.spark, check_key, partial(check_links, release))
+        concurrently(release.spark, check_key, partial(list_dangling_keys, release))
     return True
 
 
@@ -193,14 +201,14 @@ def _unapplied(version: Version, index: str, changes: DataFrame, key: str) -> Da
     return materialize(newer_than(latest_changes(changes, key), applied, key))
 
 
-def _update_orders(release: Release, new_headers: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Update the side tables, and return the fact rows that leave or enter, with their `sign`."""
+def _update_orders(release: Release, new_headers: DataFrame, new_lines: DataFrame) -> None:
+    """Work out the touched orders anew, and store what differs."""
     lines = TouchedIds(new_lines, LINE_ID)
     mentions = (new_headers, new_lines, lines.rows_in(release, LINE_INDEX))
-    orders = TouchedIds(materialize(union_all(mentions).select(ORDER_ID).dropna()), ORDER_ID)
-    old_headers = materialize(orders.rows_in(release, ORDER_INDEX))
-    old_months = release.read(FACT_SALES.name, [WHOLE, *parts_of(old_headers, _month())])
-    old_fact = materialize(with_key_in(old_months, orders.ids, ORDER_ID))
+    orders = TouchedIds(union_all(mentions), ORDER_ID)
+    old_headers, months = with_parts(orders.rows_in(release, ORDER_INDEX), _month())
+    old_months = release.read(FACT_SALES.name, [WHOLE, *months])
+    old_fact = materialize(old_months.join(orders.ids, ORDER_ID, "left_semi"))
 
     headers = latest_changes(old_headers.unionByName(new_headers), ORDER_ID)
     old_lines = union_all([old_fact, orders.rows_in(release, WAITING_LINES)])
@@ -213,18 +221,21 @@ def _update_orders(release: Release, new_headers: DataFrame, new_lines: DataFram
         .agg(*sums("sign"))
         .where(F.col("sign") != 0)
     )
-    return concurrently(
+    concurrently(
         release.spark,
-        partial(materialize, differences),
+        partial(_rewrite_months, release, differences),
         partial(orders.replace_in, release, ORDER_INDEX, headers),
         partial(orders.replace_in, release, WAITING_LINES, waiting),
         partial(lines.replace_in, release, LINE_INDEX, new_lines[LINE_ID, ORDER_ID, "change_id"]),
-    )[0]
+    )
 
 
 def _rewrite_months(release: Release, differences: DataFrame) -> None:
-    """A fact or copy that tuning has left in one piece is split into months on this occasion."""
-    months = parts_of(differences, _month())
+    """`differences` are the fact rows that leave or enter, by their `sign`.
+
+    A fact or copy that tuning has left in one piece is split into months on this occasion.
+    """
+    differences, months = with_parts(differences, _month())
     if not months:
         return
     parts = [WHOLE, *months]
@@ -232,13 +243,23 @@ def _rewrite_months(release: Release, differences: DataFrame) -> None:
     rows = kept.unionByName(differences.where(F.col("sign") > 0).drop("sign"))
     release.replace_parts(FACT_SALES.name, parts, CLUSTERED.arrange(rows, LINE_ID), _month())
 
-    copies = []
+    updates = [partial(_recount_keys, release, differences)] if KEY_USAGE in release else []
     for layout, table in LAYOUT_TABLES.items():
         if table in release:
             outdated = None if release.folders(table, [WHOLE]) else months
             copy = layout.arrange(release.read(FACT_SALES.name, outdated), LINE_ID)
-            copies.append(partial(release.replace_parts, table, parts, copy, _month()))
-    concurrently(release.spark, *copies)
+            updates.append(partial(release.replace_parts, table, parts, copy, _month()))
+    concurrently(release.spark, *updates)
+
+
+def _recount_keys(release: Release, differences: DataFrame) -> None:
+    deltas = union_all(
+        foreign_key_usage(differences.where(F.col("sign") == sign)).withColumn(
+            "row_count", F.col("row_count") * sign
+        )
+        for sign in (-1, 1)
+    )
+    add_to_totals(release, KEY_USAGE, deltas, ["column_name", "key_value"], "row_count")
 
 
 def _extend_calendar(release: Release, new_headers: DataFrame) -> None:

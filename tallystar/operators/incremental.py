@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import sums
-from tallystar.operators.skew import splittable, with_key_in
-from tallystar.sources.warehouse import Release, Version, parts_of
+from tallystar.sources.scratch import materialize_measuring
+from tallystar.sources.warehouse import Release, Version, part_name
 
 # Runs of 2^14 consecutive ids share a part, so recent ids lie together. The parts wrap around,
 # which bounds their number however sparse the ids are.
@@ -23,20 +23,26 @@ def by_id_part(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_part", id_part(key)).hint("rebalance", "_part").drop("_part")
 
 
+def with_parts(rows: DataFrame, part_by: Column) -> tuple[DataFrame, list[str]]:
+    """The rows as a scratch table and, from the same pass, the parts that they fall into."""
+    stored, found = materialize_measuring(rows, parts=F.collect_set(part_name(part_by)))
+    return stored, sorted(found["parts"])
+
+
 class TouchedIds:
     """The ids that a batch concerns, in tables that are stored by `id_part`."""
 
     def __init__(self, rows: DataFrame, key: str):
-        self.key, self.ids, self.parts = key, rows.select(key), parts_of(rows, id_part(key))
+        self.key = key
+        self.ids, self.parts = with_parts(rows.select(key).dropna().distinct(), id_part(key))
 
     def rows_in(self, version: Version, table: str, like: DataFrame | None = None) -> DataFrame:
         """A table's rows with these ids; if it may not exist yet, `like` gives its columns."""
-        return with_key_in(version.read_like(table, like, self.parts), self.ids, self.key)
+        return version.read_like(table, like, self.parts).join(self.ids, self.key, "left_semi")
 
     def replace_in(self, release: Release, table: str, rows: DataFrame) -> None:
         """Make `rows` the table's only rows with these ids. Those with a null id are appended."""
-        ids = splittable(self.ids.distinct())
-        others = release.read_like(table, rows, self.parts).join(ids, self.key, "left_anti")
+        others = release.read_like(table, rows, self.parts).join(self.ids, self.key, "left_anti")
         merged = by_id_part(rows.unionByName(others), self.key)
         release.replace_parts(table, self.parts, merged, id_part(self.key))
 

@@ -23,9 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallystar.session import with_settings
 from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import scratch_folder, scratch_scope
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PART = "part"
 # The only part of a table that is written in one piece.
 WHOLE = "all"
@@ -93,7 +95,10 @@ class Version:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*folders)
+        # Left to itself, Spark starts a task for every folder that it has to list.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with with_settings(self.spark, {_LISTING_TASKS: cores}):
+            return self.spark.read.schema(schema).parquet(*folders)
 
     def read_like(
         self, table: str, like: DataFrame | None, parts: Iterable[str] | None = None

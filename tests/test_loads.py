@@ -171,7 +171,7 @@ def test_a_delivery_updates_the_whole_star_at_once_and_only_once(
         sales_customer_feed=[change(1, "D", {"customer_id": 1, "segment": "gone"})],
     )
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(fact_refresh, "check_links", None)
+        patch.setattr(fact_refresh, "list_dangling_keys", None)
         fact_refresh.load_star_delivery(spark, delivery, target)
     assert values(report_from_star(spark, target), "total_sales") == [10]
 
@@ -184,6 +184,10 @@ def test_a_delivery_updates_the_whole_star_at_once_and_only_once(
     assert published.number == 3 and published.read("dim.date").count() == 18
     assert values(published.read(star.DANGLING_KEYS)) == [("customer_id", 8, 1)]
 
+    cancellation = source_of(order_header_feed=[change(2, "D", header(2))])
+    fact_refresh.load_star_delivery(spark, cancellation, target)
+    assert Warehouse(spark, target).read(star.DANGLING_KEYS).isEmpty()
+
 
 def test_product_totals_take_a_second_delivery_of_the_same_month_and_size(spark, source_of, target):
     for number in (1, 2):
