@@ -1,5 +1,7 @@
 """Learning toxicity from labelled documents, and scoring a corpus in one pass without a shuffle."""
 
+import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,12 +42,22 @@ def train_toxicity_model(
     finally:
         labelled.unpersist()
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label_of: dict[str, int] = {}
+        for batch in batches:
+            for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+                label_of[text] = label or label_of.get(text, 0)
+        texts = pa.array(sorted(label_of), pa.string())
+        labels = np.array([label_of.pop(text) for text in sorted(label_of)], np.int64)
+        model = ToxicityModel.fit(texts, labels, toxic_share, steps, seed)
+        yield pa.record_batch({"model": [zlib.compress(pickle.dumps(vars(model)), 1)]})
+
+    # The sample is bounded, and a task has more memory to spare than the application has.
     wanted = documents.sparkSession.createDataFrame(pa.concat_tables(chosen))
-    sample = texts.join(F.broadcast(wanted), "doc_id").select("text", "toxic").toArrow()
-    sample = sample.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
-    return ToxicityModel.fit(
-        sample["text"].combine_chunks(), sample["toxic_max"].to_numpy(), toxic_share, steps, seed
-    )
+    sample = texts.join(F.broadcast(wanted), "doc_id").select("text", "toxic").repartition(1)
+    # For an empty sample Spark runs no task.
+    (fitted,) = sample.mapInArrow(fit, "model binary").collect() or next(fit(iter(()))).to_pylist()
+    return ToxicityModel(**pickle.loads(zlib.decompress(fitted["model"])))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -8,6 +8,7 @@ need thousands for. In training, a text's own label is left out of the evidence
 Labels belong to whole texts, so a text scores as its worst window, and training follows that one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from string import punctuation
 
@@ -52,6 +53,11 @@ class Spelling:
     def take(self, rows: np.ndarray) -> "Spelling":
         return Spelling(self.words[rows], *ragged.take_rows(self.grams, self.offsets, rows))
 
+    def parts(self) -> Iterator["Spelling"]:
+        """The same words a few at a time, since working on their n-grams takes much memory."""
+        for first in range(0, max(len(self.words), 1), _WORDS_AT_ONCE):
+            yield self.take(np.arange(first, min(first + _WORDS_AT_ONCE, len(self.words))))
+
     def evidence_inputs(self, evidence: np.ndarray) -> np.ndarray:
         """A word's own evidence, and the greatest and the mean of its n-grams."""
         of_grams = evidence[self.grams]
@@ -128,9 +134,12 @@ class ToxicityModel:
     def score(self, texts: pa.StringArray) -> np.ndarray:
         """The greatest probability among each text's windows; 0 for a text without words."""
         words = split_words(texts)
-        spelling, windows = Spelling.of(words.vocabulary), Windows(words)
-        inputs = np.hstack(
-            [spelling.evidence_inputs(self.evidence), spelling.embedding_inputs(self.embeddings)]
+        windows = Windows(words)
+        inputs = np.block(
+            [
+                [part.evidence_inputs(self.evidence), part.embedding_inputs(self.embeddings)]
+                for part in Spelling.of(words.vocabulary).parts()
+            ]
         )
         logits = np.full(len(texts), -np.inf)
         for batch in windows.batches():
@@ -209,7 +218,10 @@ class _Sample:
             own = self._spelling.take(codes)
             self._texts_with[label, np.concatenate([own.words, own.grams])] += 1
         self._evidence_inputs = np.stack(
-            [self._spelling.evidence_inputs(self.evidence(without=label)) for label in (0, 1)]
+            [
+                np.vstack([part.evidence_inputs(evidence) for part in self._spelling.parts()])
+                for evidence in map(self.evidence, (0, 1))
+            ]
         )
         per_word = (self._evidence_of(batch)[2].sum(axis=2) for batch in self._windows.batches())
         strengths = [np.exp(evidence).sum(axis=0) for evidence in per_word]
