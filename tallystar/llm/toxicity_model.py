@@ -170,6 +170,9 @@ class ToxicityModel:
             chosen = np.concatenate([random.choice(rows, _TEXTS_PER_STEP // 2) for rows in classes])
             bags = sample.draw_windows(chosen, random)
             spelling, codes, inputs, mask = sample.inputs(bags.ravel(), embeddings)
+            # Any part of a clean text is clean, so its random window also stands for short texts.
+            lengths = WINDOW_WORDS ** np.maximum(random.uniform(0, 2, len(chosen)), labels[chosen])
+            mask[:, 1::2] &= np.arange(1, WINDOW_WORDS + 1)[:, None] <= lengths
             # Hiding some words' own evidence teaches the network to know new forms by spelling.
             inputs[..., 0] *= random.random(mask.shape) > _WORD_DROPOUT
             forward = ForwardPass(weights, inputs, mask, remember=True)
