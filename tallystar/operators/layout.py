@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType
 
 from tallystar.operators.calendar import span_of
 from tallystar.operators.skew import with_key_in
@@ -58,6 +58,26 @@ def in_key_order(
     return ranges.sortWithinPartitions(*keys)
 
 
+def in_id_order(rows: DataFrame, typical_ids: DataFrame, files: int) -> DataFrame:
+    """Like `in_key_order`, without computing the rows a second time to find the ranges.
+
+    The keys are the columns of `typical_ids`: non-null ids that are distributed like those of the
+    rows. They are cut into even ranges, and each row finds its own by binary search.
+    """
+    keys = typical_ids.columns
+    key, found = F.struct(*keys), F.col("_range")
+    ranges = typical_ids.repartitionByRange(files, *keys).groupBy(F.spark_partition_id())
+    firsts = sorted(first for _, first in ranges.agg(F.min(key)).collect())
+    literals = ", ".join(f"struct({'L, '.join(map(str, first))}L)" for first in firsts)
+    bounds = F.expr(f"array({literals})").cast(ArrayType(typical_ids.schema))
+    rows = rows.withColumn("_range", F.lit(0))
+    for bit in reversed(range(len(firsts).bit_length())):
+        ahead = found + (1 << bit)
+        is_reached = F.get(bounds, ahead) <= key
+        rows = rows.withColumn("_range", F.when(is_reached, ahead).otherwise(found))
+    return rows.repartitionById(files, "_range").drop("_range").sortWithinPartitions(*keys)
+
+
 def verify_order(stored: DataFrame, keys: Sequence[str], expected_rows: int) -> None:
     """Check a Parquet table's row count, that each file is sorted and that no two interleave."""
     key, in_file = F.struct(*keys), Window.partitionBy("_file").orderBy("_row_index")
