@@ -10,6 +10,7 @@ more baskets than those, so it shows up elsewhere anyway. Each item carries a bi
 baskets it is in, and they are added to a set's count by intersecting masks.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -19,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.frames import union_all
-from tallystar.operators.skew import splittable
 from tallystar.sources.scratch import materialize, materialize_measuring
 
 _MASK_BITS = 62
 _BATCHES_PER_PRODUCT = 50
+_NOTHING = np.empty(0, np.int64)
 
 
 class Baskets:
@@ -59,8 +60,11 @@ class Baskets:
         singles = self.items.withColumnRenamed("item", "item_1")
         return self._extend(singles, self._ordinary, ["item_1"]).drop("mask")
 
-    def frequent_sets(self) -> DataFrame:
-        """Every frequent set of two or more, as sorted `items` and their number of `baskets`."""
+    def frequent_sets(self, items_per_chunk: int = 1 << 20) -> DataFrame:
+        """Every frequent set of two or more, as sorted `items` and their number of `baskets`.
+
+        `items_per_chunk` sizes the work that a task holds at once; it does not change the result.
+        """
         found = self.items.withColumnRenamed("item", "item_1")
         projected, prefix, levels = self._ordinary, ["item_1"], []
         while True:
@@ -69,7 +73,7 @@ class Baskets:
             levels.append(found.select(items.alias("items"), "baskets"))
             partners = found.groupBy(*prefix).agg(F.collect_list(added).alias("partners"))
             projected, left = materialize_measuring(
-                _project(projected, partners, prefix), rows=F.count("*")
+                _project(projected, partners, prefix, items_per_chunk), rows=F.count("*")
             )
             if not left["rows"]:
                 return union_all(levels)
@@ -96,45 +100,105 @@ def _next_name(prefix: list[str]) -> str:
     return f"item_{len(prefix) + 1}"
 
 
-def _project(projected: DataFrame, partners: DataFrame, prefix: list[str]) -> DataFrame:
-    """Move each item of `rest` to the end of the prefix, keeping its frequent partners after it."""
-    after = F.slice("rest", F.col("at") + 2, F.size("rest"))
-    return (
-        projected.select("*", F.posexplode("rest").alias("at", prefix[-1]))
-        .where(F.col("at") + 2 < F.size("rest"))
-        .withColumn("rest", after)
-        .join(splittable(partners.where(F.size("partners") > 1)), prefix)
-        .withColumn("rest", F.array_intersect("rest", "partners"))
-        .where(F.size("rest") > 1)
-        .groupBy(*prefix, "rest")
-        .agg(F.sum("weight").alias("weight"))
+class _Matrix:
+    """Weighted baskets as a sparse matrix, with all their `items` in one array.
+
+    `rows` has one row per prefix, and in `at_list` the positions at which its last item stands.
+    """
+
+    def __init__(self, baskets: pa.Table, prefix: list[str]):
+        *parent, anchor = prefix
+        rest = baskets["rest"].combine_chunks()
+        self.items, basket_of = rest.flatten().to_numpy(), rest.value_parent_indices().to_numpy()
+        self.weights = baskets["weight"].to_numpy()[basket_of]
+        self._ends = np.cumsum(rest.value_lengths().to_numpy())[basket_of]
+        entries = {name: baskets[name].take(basket_of) for name in parent}
+        entries |= {anchor: self.items, "at": np.arange(len(self.items))}
+        self.rows = pa.table(entries).group_by(prefix).aggregate([("at", "list")])
+
+    def following(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions that follow each of `at` in its basket, and how many those are."""
+        ends = self._ends[at]
+        lengths = ends - at - 1
+        return np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum()), lengths
+
+
+def _project(
+    projected: DataFrame, partners: DataFrame, prefix: list[str], items_per_chunk: int
+) -> DataFrame:
+    """Move each item of `rest` to the end of the prefix, keeping its frequent partners after it.
+
+    Distinct baskets are dealt into chunks, and each chunk fetches the partner lists that it needs.
+    A basket is thus never copied per item: only the trimmed remainders leave a task.
+    """
+    *parent, anchor = prefix
+
+    def trim(baskets: pa.Table, fetched: pa.Table) -> pa.Table:
+        matrix = _Matrix(baskets, prefix)
+        meetings = _numbered(matrix.rows, prefix, "row").join(
+            _numbered(fetched, prefix, "list"), prefix, join_type="inner"
+        )
+        positions = matrix.rows["at_list"].take(meetings["row"]).to_numpy()
+        items, sizes, weights = [], [], []
+        for at, allowed in zip(positions, fetched["partners"].take(meetings["list"]).to_numpy()):
+            after, lengths = matrix.following(at)
+            is_partner = np.isin(matrix.items[after], allowed)
+            owners = np.repeat(np.arange(len(at)), lengths)[is_partner]
+            counts = np.bincount(owners, minlength=len(at))
+            items.append(matrix.items[after[is_partner][counts[owners] > 1]])
+            sizes.append(counts[counts > 1])
+            weights.append(matrix.weights[at[counts > 1]])
+        rest = pa.ListArray.from_arrays(np.append(0, np.cumsum(_joined(sizes))), _joined(items))
+        remainders = _repeated(meetings.select(prefix), sizes).append_column("rest", [rest])
+        return remainders.append_column("weight", [_joined(weights)])
+
+    distinct, size = materialize_measuring(
+        _merged(projected.where(F.size("rest") > 2), parent), items=F.sum(F.size("rest"))
+    )
+    cores = projected.sparkSession.sparkContext.defaultParallelism
+    chunks = max(cores, math.ceil((size["items"] or 0) / items_per_chunk))
+    chunk = F.pmod(F.xxhash64(*parent, "rest"), chunks).alias("chunk")
+    wanted = distinct.select(chunk, *parent, F.explode("rest").alias(anchor)).distinct()
+    fetched = wanted.join(partners.where(F.size("partners") > 1), prefix)
+    baskets, lists = (
+        rows.toDF(*rows.columns).repartition(chunks, "chunk").groupBy("chunk")
+        for rows in (distinct.select(chunk, "*"), fetched)
     )
+    schema = "".join(f"{name} long, " for name in prefix) + "rest array<long>, weight long"
+    return _merged(baskets.cogroup(lists).applyInArrow(trim, schema), prefix)
+
+
+def _merged(baskets: DataFrame, prefix: list[str]) -> DataFrame:
+    return baskets.groupBy(*prefix, "rest").agg(F.sum("weight").alias("weight"))
+
+
+def _numbered(rows: pa.Table, columns: list[str], name: str) -> pa.Table:
+    return rows.select(columns).append_column(name, [np.arange(len(rows))])
+
+
+def _repeated(rows: pa.Table, parts: list[np.ndarray]) -> pa.Table:
+    """Each row once for every element of its part."""
+    return rows.take(np.repeat(np.arange(len(parts)), np.fromiter(map(len, parts), np.int64)))
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([_NOTHING, *parts])
 
 
 def _count_partners(projected: DataFrame, prefix: list[str]) -> DataFrame:
     """The `weight` of the rows in whose `rest` the last item of a prefix is followed by `item`."""
-    *parent, anchor = prefix
 
     def multiply(baskets: pa.Table) -> pa.Table:
         """Gustavson's sparse product: one matrix row at a time, in memory linear in the input."""
-        rest = baskets["rest"].combine_chunks()
-        items, basket_of = rest.flatten().to_numpy(), rest.value_parent_indices().to_numpy()
-        ends = np.cumsum(rest.value_lengths().to_numpy())[basket_of]
-        weights = baskets["weight"].to_numpy()[basket_of]
-        entries = {name: baskets[name].take(basket_of) for name in parent}
-        entries |= {anchor: items, "at": np.arange(len(items))}
-        matrix_rows = pa.table(entries).group_by(prefix).aggregate([("at", "list")])
-        partners, totals = [], []
-        for at in matrix_rows["at_list"].to_numpy():
-            lengths = ends[at] - at - 1
-            after = np.repeat(ends[at] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-            distinct, which = np.unique(items[after], return_inverse=True)
+        matrix, partners, totals = _Matrix(baskets, prefix), [], []
+        for at in matrix.rows["at_list"].to_numpy():
+            after, _ = matrix.following(at)
+            distinct, which = np.unique(matrix.items[after], return_inverse=True)
             partners.append(distinct)
-            totals.append(np.bincount(which, weights[after]).astype(np.int64))
-        row_of = np.repeat(np.arange(len(partners)), [len(found) for found in partners])
-        cells = matrix_rows.select(prefix).take(row_of)
-        cells = cells.append_column("item", [np.concatenate(partners)])
-        return cells.append_column("weight", [np.concatenate(totals)])
+            totals.append(np.bincount(which, matrix.weights[after]).astype(np.int64))
+        cells = _repeated(matrix.rows.select(prefix), partners)
+        cells = cells.append_column("item", [_joined(partners)])
+        return cells.append_column("weight", [_joined(totals)])
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_PRODUCT)):

@@ -5,12 +5,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.operators.itemsets import Baskets
+from tallystar.operators.itemsets import Baskets, _project
 from tests.rows import values
 
 
-@pytest.mark.parametrize("min_count", [1, 6, 70])
-def test_frequent_sets_equal_counting_every_subset(spark, min_count):
+@pytest.mark.parametrize("min_count, items_per_chunk", [(1, 10_000), (6, 16), (70, 10_000)])
+def test_frequent_sets_equal_counting_every_subset(spark, min_count, items_per_chunk):
     rng = random.Random(min_count)
     baskets = [sorted(rng.sample(range(-3, 5), rng.choice([1, 2, 3, 5]))) for _ in range(300)]
     baskets += [[0, 1, 2]] * 70
@@ -19,7 +19,7 @@ def test_frequent_sets_equal_counting_every_subset(spark, min_count):
     )
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]
     lines = spark.createDataFrame(rows + rows[::3], "basket long, item long")
-    found = Baskets(lines, min_count).frequent_sets()
+    found = Baskets(lines, min_count).frequent_sets(items_per_chunk)
     assert values(found) == sorted((list(s), n) for s, n in counts.items() if n >= min_count)
 
 
@@ -29,3 +29,22 @@ def test_a_huge_basket_counts_without_being_paired_with_itself(spark):
     small = items.withColumn("basket", F.floor(F.col("item") / 2))
     pairs = Baskets(small.union(huge), min_count=2).frequent_pairs()
     assert values(pairs.groupBy("baskets").count()) == [(2, 100_000)]
+
+
+def test_long_baskets_are_not_copied_for_each_of_their_items(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    items = random.Random(0).sample(range(2**40), 3000)
+    basket = spark.createDataFrame([(items, 1)], "rest array<long>, weight long")
+    lists = [(item, items[at + 1 : at + 3]) for at, item in enumerate(items)]
+    partners = spark.createDataFrame(lists, "item_1 long, partners array<long>")
+    before = shuffled_bytes(spark)
+    remainders = values(_project(basket, partners, ["item_1"], 10_000))
+    assert remainders == sorted((item, following, 1) for item, following in lists[:-2])
+    # A copy of the basket's remainder for each item would take 36 MB.
+    assert 0 < shuffled_bytes(spark) - before < 1_000_000
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
