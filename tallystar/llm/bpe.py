@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from tallystar.llm.ragged import from_binary, offsets_of, ranges, run_starts, take_rows
-from tallystar.llm.texts import split_words
+from tallystar.llm.ragged import from_binary, offsets_of, ranges, run_starts, take_rows, to_binary
+from tallystar.llm.texts import Words, split_words
 
 _NO_MERGE = np.iinfo(np.int32).max
 _LOWER_CASE_WORDS = [
@@ -20,8 +20,13 @@ _LOWER_CASE_WORDS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_SPACED_WORDS = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+# The pre-tokens of a byte-level tokenizer that names no pattern of its own.
+_SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The bytes with which white space may begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # Printable Latin-1 is in normal form already, and all versions of Unicode class it alike.
-_PRINTABLE_LATIN = r"^[\x21-\x7e\xa1-\xff]+$"
+_PRINTABLE_LATIN = r"^ ?[\x21-\x7e\xa1-\xff]+$"
 
 
 def _byte_alphabet() -> list[str]:
@@ -81,20 +86,38 @@ def _without_overlaps(at: np.ndarray) -> np.ndarray:
     return at[ranges(0, np.diff(runs)) & 1 == 0]
 
 
+def _split_before_spaces(texts: pa.StringArray) -> Words:
+    """Words that keep the white space before them. No pre-token reaches across such a cut."""
+    data, offsets = from_binary(texts)
+    characters = np.flatnonzero(data & 0xC0 != 0x80)
+    leads = data[characters]
+    is_cut = np.isin(leads[1:], list(b" \t\n")) & ~_MAY_BEGIN_SPACE[leads[:-1]]
+    bounds = np.union1d(offsets, characters[1:][is_cut])
+    words = to_binary(data, bounds).cast(pa.string()).dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(bounds, offsets))
+
+
 class WordEncoder:
-    """Gives the ids of a `tokenizers` file: lower-case byte-level BPE with word ends.
+    """Gives the ids of a `tokenizers` file with byte-level BPE, of one of two kinds.
 
-    Such a tokenizer drops white space, so each distinct word of a batch is encoded only once.
-    The strings of special tokens count as those tokens, and nothing is added around a text.
+    One marks word ends, works in lower case and drops white space; the other keeps the text as it
+    is. With both, each distinct word of a batch is encoded only once. The strings of special
+    tokens count as those tokens, and nothing is added around a text.
     """
 
     def __init__(self, tokenizer_file: str):
         spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-        model = spec["model"]
-        normalizers = (spec["normalizer"] or {}).get("normalizers")
-        if not model.get("end_of_word_suffix") or normalizers != _LOWER_CASE_WORDS:
-            raise ValueError(f"{tokenizer_file} is no lower-case BPE tokenizer with word ends")
-        ids, word_end, alphabet = model["vocab"], model["end_of_word_suffix"], _byte_alphabet()
+        model, normalizer, splitter = spec["model"], spec["normalizer"], spec["pre_tokenizer"]
+        word_end = model.get("end_of_word_suffix") or ""
+        if word_end and (normalizer or {}).get("normalizers") == _LOWER_CASE_WORDS:
+            self._split_texts, self._fold_case = split_words, str.lower
+            self._pattern = splitter["pretokenizers"][0]["pattern"]["Regex"]
+        elif not (word_end or normalizer) and _SPACED_WORDS.items() <= (splitter or {}).items():
+            self._split_texts, self._fold_case = _split_before_spaces, str
+            self._pattern = _SPACED_PATTERN
+        else:
+            raise ValueError(f"{tokenizer_file} is no byte-level BPE tokenizer of a known kind")
+        ids, alphabet = model["vocab"], _byte_alphabet()
         self._inner_ids = np.array([ids[char] for char in alphabet], np.int32)
         self._final_ids = np.array([ids[char + word_end] for char in alphabet], np.int32)
         self._byte_of_char = {ord(char): byte for byte, char in enumerate(alphabet)}
@@ -102,19 +125,18 @@ class WordEncoder:
         self._merges = MergeTable(*np.array(merges).T)
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._special = "|".join(map(re.escape, self._special_ids)) or r"\n"
-        self._pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._splitter = Tokenizer.from_str(json.dumps(spec | no_model))
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of tokens in each text."""
-        words = split_words(texts)
+        words = self._split_texts(texts)
         _, offsets = self._encode_words(words.vocabulary)
         return np.diff(offsets_of(np.diff(offsets)[words.codes])[words.offsets])
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and their offsets."""
-        words = split_words(texts)
+        words = self._split_texts(texts)
         ids, offsets = take_rows(*self._encode_words(words.vocabulary), words.codes)
         return ids, offsets[words.offsets]
 
@@ -142,7 +164,7 @@ class WordEncoder:
     def _split_latin(self, words: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
         """The pre-tokens of all words, found in one scan, and how many each word has."""
         data, offsets = from_binary(words)
-        lines = np.insert(data, offsets[1:], ord("\n")).tobytes().decode().lower()
+        lines = self._fold_case(np.insert(data, offsets[1:], ord("\n")).tobytes().decode())
         found = pa.array(regex.findall(rf"\n|{self._pattern}", lines), pa.string())
         is_end = pc.equal(found, "\n").to_numpy(zero_copy_only=False)
         counts = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
@@ -158,7 +180,8 @@ class WordEncoder:
                     special_ids[len(pre_tokens)] = self._special_ids[part]
                     pre_tokens.append(b"?")  # Holds the place of exactly one id.
                     continue
-                for token, _ in splitter.pre_tokenize_str(normalizer.normalize_str(part)):
+                normal = normalizer.normalize_str(part) if normalizer is not None else part
+                for token, _ in splitter.pre_tokenize_str(normal):
                     pre_tokens.append(token.translate(self._byte_of_char).encode("latin-1"))
             ends.append(len(pre_tokens))
         return pa.array(pre_tokens, pa.binary()), np.diff(ends), special_ids

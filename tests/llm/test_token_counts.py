@@ -1,11 +1,14 @@
+import json
 import os
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tallystar.llm import jobs
 from tallystar.llm.bpe import WordEncoder
@@ -13,11 +16,23 @@ from tallystar.llm.token_counts import count_tokens
 from tests.llm.texts import ODD_ROWS, rows_of
 
 TRICKY = ["'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "aaa", " ", "́", "Σ", "İ", "\x85", "1"]
+TRICKY += ["  ", "\n", "\n\n", "\t", "\xa0", "\u1680", "\u2003", "\u3000"]
+
+
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def tokenizer_file(request) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+
+
+@pytest.fixture(scope="module")
+def library_ids(tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
-def encode():
-    encoder = WordEncoder(jobs.default_tokenizer())
+def encode(tokenizer_file):
+    encoder = WordEncoder(tokenizer_file)
 
     def as_lists(texts: list[str]) -> list[list[int]]:
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
@@ -42,20 +57,22 @@ def test_very_long_words_and_runs_merge_as_in_the_library(encode, library_ids):
     assert encode(texts) == [library_ids(text) for text in texts]
 
 
-def test_odd_rows_and_a_text_larger_than_a_block(corpus, library_ids):
+def test_odd_rows_and_a_text_larger_than_a_block(corpus, tokenizer_file, library_ids):
     expected = [(i, len((text or "").encode()), len(library_ids(text))) for i, text in ODD_ROWS]
-    counts = count_tokens(corpus([*ODD_ROWS, (1, "word " * 10**6)]), jobs.default_tokenizer())
+    counts = count_tokens(corpus([*ODD_ROWS, (1, " word" * 10**6)]), tokenizer_file)
     assert Counter(map(tuple, counts.collect())) == Counter([*expected, (1, 5 * 10**6, 10**6)])
-    assert count_tokens(corpus([]), jobs.default_tokenizer()).isEmpty()
+    assert count_tokens(corpus([]), tokenizer_file).isEmpty()
 
 
-def test_job_counts_the_sample(spark, sample, library_ids):
+def test_job_counts_the_sample(spark, sample, tokenizer_file, library_ids):
     expected = {i: len(library_ids(t)) for i, t in rows_of(sample, "documents", "doc_id", "text")}
-    rows = jobs.count_document_tokens(spark, sample).collect()
+    rows = jobs.count_document_tokens(spark, sample, tokenizer_file).collect()
     assert {row.doc_id: row.n_tokens for row in rows} == expected
     assert {r.doc_id for r in rows if r.over_limit} == {i for i in expected if expected[i] > 2048}
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
-    with pytest.raises(ValueError, match="word ends"):
-        WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+def test_a_tokenizer_with_another_normal_form_is_refused(tokenizer_file, tmp_path):
+    spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+    (tmp_path / "other.json").write_text(json.dumps(spec | {"normalizer": {"type": "NFKC"}}))
+    with pytest.raises(ValueError, match="known kind"):
+        WordEncoder(str(tmp_path / "other.json"))
