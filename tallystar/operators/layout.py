@@ -4,6 +4,7 @@ In a table sorted on some keys, every file, row group and page covers a narrow k
 filter on the leading key skips the rest by their statistics.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -58,6 +59,13 @@ def in_key_order(
     return ranges.sortWithinPartitions(*keys)
 
 
+def in_consecutive_order(rows: DataFrame, key: str, ids: range, files: int) -> DataFrame:
+    """Like `in_key_order` for a key that takes the values `ids`, whose ranges need no sample."""
+    ids_per_file = max(1, math.ceil(len(ids) / files))
+    place = F.call_function("div", F.col(key) - ids.start, F.lit(ids_per_file)).cast("int")
+    return rows.repartitionById(files, place).sortWithinPartitions(key)
+
+
 def in_id_order(rows: DataFrame, typical_ids: DataFrame, files: int) -> DataFrame:
     """Like `in_key_order`, without computing the rows a second time to find the ranges.
 
