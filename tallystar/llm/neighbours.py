@@ -3,7 +3,9 @@
 Centroids are fitted on a bounded sample and broadcast. Every vector joins the list of its nearest
 centroid, and of others if it lies on a boundary. A query finds near centroids in their graph and
 prunes them by distance ratio. How widely queries look is calibrated against exact answers for a
-sample, so recall holds whether or not the vectors form clusters.
+sample of the queries, so recall holds whether or not the vectors form clusters. That sample is kept
+out of the fit: a vector that shaped a centroid draws its neighbours into its own list, and would
+make a narrow search look better than it is for the other queries.
 """
 
 import math
@@ -71,11 +73,9 @@ def nearest_neighbours(
             )
             for rows in (embeddings, queries)
         )
-        sample = _draw_sample(vectors, settings.sample_size)
-        lists = min(math.ceil(usual["count"] / settings.list_size), settings.max_lists, len(sample))
-        random = np.random.default_rng(0)
-        graph = CentroidGraph.of(balanced_centroids(_directions(sample), lists, random))
-        probing = _calibrate(graph, vectors, sample[: settings.calibration_queries], k, settings)
+        held_out = _draw_sample(queries, settings.calibration_queries)
+        graph = _fit_graph(vectors, usual["count"], held_out, settings)
+        probing = _calibrate(graph, vectors, held_out, k, settings)
 
         def homes(directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return graph.assign(directions, settings.replicas, settings.replica_ratio)
@@ -86,7 +86,7 @@ def nearest_neighbours(
         short = store(queries.join(satisfied.toDF("vec_id"), "vec_id", "left_anti"))
         if short.isEmpty():
             return keep(found)
-        everywhere = _probes(short, graph, Probing(lists, np.inf))
+        everywhere = _probes(short, graph, Probing(len(graph.centroids), np.inf))
         completed = _search(postings, everywhere, k, settings.page_size)
         return keep(found.join(satisfied, "query_id", "left_semi").union(completed))
 
@@ -126,10 +126,23 @@ def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _fit_graph(
+    vectors: DataFrame, count: int, held_out: pa.Table, settings: IndexSettings
+) -> CentroidGraph:
+    """Centroids for `count` vectors, fitted without `held_out`. If none is left, a single list."""
+    drawn = _draw_sample(vectors, settings.sample_size + len(held_out))
+    is_held_out = np.isin(drawn["vec_id"].to_numpy(), held_out["vec_id"].to_numpy())
+    sample = drawn[:1] if is_held_out.all() else drawn.filter(~is_held_out)[: settings.sample_size]
+    lists = min(math.ceil(count / settings.list_size), settings.max_lists, len(sample))
+    random = np.random.default_rng(0)
+    return CentroidGraph.of(balanced_centroids(_directions(sample), lists, random))
+
+
 def _calibrate(
     graph: CentroidGraph, vectors: DataFrame, queries: pa.Table, k: int, settings: IndexSettings
 ) -> Probing:
-    queries = queries.take(np.arange(len(queries)))  # A slice would bring its whole table along.
+    if not len(queries):
+        return Probing(len(graph.centroids), np.inf)
     truth = vectors.join(F.broadcast(exact_neighbours(vectors, queries, k)), "vec_id").toArrow()
     homes: dict[int, list] = {}
     for row, query_id in enumerate(truth["query_id"].to_pylist()):

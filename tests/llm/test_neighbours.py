@@ -58,6 +58,16 @@ def test_recall_with_a_small_sample_and_a_third_of_the_vectors_equal(spark):
     assert [row.vec_id for row in sorted(found) if row.query_id == 21] == [0, 3, 6, 9, 12]
 
 
+def test_recall_on_many_small_groups_with_four_sample_vectors_per_list(spark):
+    random = np.random.default_rng(0)
+    centres = random.normal(size=(4000, 128))
+    vectors = centres.repeat(6, axis=0) + random.normal(0, 0.7, (24_000, 128))
+    table = table_of(spark, enumerate(vectors.tolist()))
+    settings = IndexSettings(list_size=40, max_lists=256, sample_size=1024)
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 5, settings).collect()
+    assert recall(found, vectors, range(0, 24_000, 50)) >= 0.9
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(1, [1e200, 0.0]), (2, [0.0, 2.0]), (3, [0.0, 1.0]), (4, [-1.0, 0.0])] * 2
