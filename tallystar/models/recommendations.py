@@ -1,14 +1,16 @@
 """Product recommendations from item-to-item counts over the whole catalogue.
 
-Two products go together if customers first buy them within a few purchases of each other. That
-costs a fixed number of pairs per purchase, even for the guest account. The model is a table of
-each product's most similar ones, and a customer's score for a product is the sum of its
+Two products go together as far as the same customers have bought both, at any time. The model is a
+table of all pairs that share a buyer, and a customer's score for a product is the sum of its
 similarities to what the customer has bought. Popularity breaks ties and fills up short lists.
 """
 
+import math
 from datetime import date
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tallystar.functions.dates import day_of
 from tallystar.models import DEFAULT_CUTOFF
 from tallystar.operators import star
 from tallystar.operators.frames import union_labelled
+from tallystar.operators.itemsets import Baskets
 from tallystar.operators.skew import salted_join
 from tallystar.operators.windows import number_rows
 from tallystar.session import concurrently
@@ -28,6 +31,11 @@ RECOMMENDER_QUALITY = "recommender_quality"
 
 # Added to each product's buyers, so that one chance purchase does not make two products twins.
 _PRIOR_BUYERS = 20
+# Similarities are summed as whole billionths, so that sums do not depend on the order of rows.
+_UNITS = 10**9
+# These size the work that a task holds at once; they do not change the result.
+_PURCHASES_PER_CHUNK, _PARTNERS_PER_BLOCK = 16_384, 512
+_TILE = ("chunk", "block")
 
 
 def recommend_products(
@@ -36,14 +44,11 @@ def recommend_products(
     target: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     size: int = 10,
-    reach: int = 10,
-    neighbours: int = 20,
 ) -> DataFrame:
     """Offer each customer ten products that it had not bought before `cutoff`, best first.
 
-    Purchases up to `reach` apart count as made together, and each product keeps its `neighbours`
-    most similar ones. The offers that were bought later are counted and recorded, along with the
-    same count for simply offering the most popular products.
+    The offers that were bought later are counted and recorded, along with the same count for
+    simply offering the most popular products.
     """
     purchases = materialize(
         star.sales(Database(spark, source))
@@ -55,13 +60,13 @@ def recommend_products(
     # From here on a product is known by its `place` in order of popularity.
     products = number_rows(buyers, [F.desc("buyers"), "product_id"], "place", start=0)
     placed = materialize(salted_join(purchases, products, "product_id", "customer_id"))
-    known = placed.where(is_known)
+    known, on_sale = placed.where(is_known), products.count()
     similar, popular = concurrently(
         spark,
-        partial(materialize, _similar_products(known, reach, neighbours)),
-        partial(materialize, _popular_unbought(known, products.count(), size)),
+        lambda: materialize(_similar_products(known, products)),
+        partial(materialize, _popular_unbought(known, on_sale, size)),
     )
-    offers = materialize(_best_offers(known, similar, popular, size))
+    offers = materialize(_best_offers(_scored(known, similar, on_sale, size), popular, size))
 
     hits = union_labelled("offered_by", {"model": offers, "baseline": popular}).join(
         placed.where(~is_known), ["customer_id", "place"]
@@ -81,26 +86,19 @@ def recommend_products(
     )
 
 
-def _similar_products(known: DataFrame, reach: int, neighbours: int) -> DataFrame:
-    """Cosine similarities, as decimals so that their sums do not depend on the order of rows."""
-    product = F.struct("place", "buyers")
-    recent = (
-        Window.partitionBy("customer_id")
-        .orderBy("first_bought", F.xxhash64("customer_id", "product_id"))
-        .rowsBetween(-reach, -1)
-    )
-    near = known.select(product.alias("a"), F.collect_list(product).over(recent).alias("b"))
-    one_way = near.select("a", F.explode("b").alias("b")).groupBy("a", "b").count()
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    norms = F.sqrt(F.col("a.buyers") + _PRIOR_BUYERS) * F.sqrt(F.col("b.buyers") + _PRIOR_BUYERS)
-    most_similar = Window.partitionBy("place").orderBy(F.desc("score"), "partner")
-    return (
-        one_way.select(F.inline(both_ways), "count")
-        .groupBy(F.col("a.place").alias("place"), F.col("b.place").alias("partner"))
-        .agg((F.sum("count") / F.max(norms)).cast("decimal(12,9)").alias("score"))
-        .withColumn("rank", F.row_number().over(most_similar))
-        .where(F.col("rank") <= neighbours)
-    )
+def _similar_products(known: DataFrame, products: DataFrame) -> DataFrame:
+    """The cosine similarity of every two products that share a buyer, in both directions."""
+    lines = known.select(F.col("customer_id").alias("basket"), F.col("place").alias("item"))
+    pairs = Baskets(lines, min_count=1).frequent_pairs()
+    norms = products.select("place", F.sqrt(F.col("buyers") + _PRIOR_BUYERS))
+    for side in (1, 2):
+        pairs = pairs.join(norms.toDF(f"item_{side}", f"norm_{side}"), f"item_{side}")
+    both_ways = [
+        F.struct(F.col(a).alias("place"), F.col(b).alias("partner"))
+        for a, b in (("item_1", "item_2"), ("item_2", "item_1"))
+    ]
+    score = (F.col("baskets") / (F.col("norm_1") * F.col("norm_2"))).cast("decimal(12,9)")
+    return pairs.select(F.inline(F.array(*both_ways)), score.alias("score"))
 
 
 def _popular_unbought(known: DataFrame, products: int, size: int) -> DataFrame:
@@ -111,15 +109,61 @@ def _popular_unbought(known: DataFrame, products: int, size: int) -> DataFrame:
     return histories.select("customer_id", F.explode(first_unbought).alias("place"))
 
 
-def _best_offers(known: DataFrame, similar: DataFrame, popular: DataFrame, size: int) -> DataFrame:
-    votes = salted_join(known, similar, "place", "customer_id")
+def _scored(known: DataFrame, similar: DataFrame, products: int, size: int) -> DataFrame:
+    """Each customer's `size` best unbought products of every block, which include its best of all.
+
+    A chunk of customers fetches the similarities of its products to a block of partners once, and
+    sums them in the task. A purchase is thus never copied per partner.
+    """
+    width = _PARTNERS_PER_BLOCK
+
+    def best_of_block(key: tuple, histories: pa.Table, fetched: pa.Table) -> pa.Table:
+        first, bought = key[1].as_py() * width, histories["own"].combine_chunks()
+        places, partners = np.unique(bought.flatten()), fetched["partners"].combine_chunks()
+        rows = np.searchsorted(places, fetched["place"].to_numpy())
+        columns, units = (field.to_numpy() for field in partners.flatten().flatten())
+        matrix = np.zeros((len(places), width), np.int64)
+        matrix[rows[partners.value_parent_indices().to_numpy()], columns - first] = units
+        offers, scores = [], []
+        for own in bought.to_numpy(zero_copy_only=False):
+            totals = matrix[np.searchsorted(places, own)].sum(axis=0)
+            totals[own[(first <= own) & (own < first + width)] - first] = 0
+            best = np.argsort(-totals, kind="stable")[: min(size, np.count_nonzero(totals))]
+            offers.append(first + best)
+            scores.append(totals[best] / _UNITS)
+        owners = np.repeat(np.arange(len(offers)), list(map(len, offers)))
+        found = [histories["customer_id"].take(owners), *map(np.concatenate, (offers, scores))]
+        return pa.table(found, ["customer_id", "place", "score"])
+
+    chunks = max(1, math.ceil(known.count() / _PURCHASES_PER_CHUNK))
+    blocks = max(1, math.ceil(products / width))
+    chunk = F.pmod(F.xxhash64("customer_id"), chunks).alias("chunk")
+    dealt = known.select(chunk, F.col("customer_id").cast("long"), "place")
+    histories = (
+        dealt.groupBy("chunk", "customer_id")
+        .agg(F.collect_list("place").alias("own"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+    )
+    partner = F.struct("partner", (F.col("score") * _UNITS).cast("long").alias("units"))
+    fetched = (
+        similar.groupBy("place", F.expr(f"partner div {width}").alias("block"))
+        .agg(F.collect_list(partner).alias("partners"))
+        .join(dealt.select("chunk", "place").distinct().hint("shuffle_hash"), "place")
+    )
+    customers, similarities = (
+        rows.toDF(*rows.columns).repartition(chunks * blocks, *_TILE).groupBy(*_TILE)
+        for rows in (histories, fetched)
+    )
+    schema = "customer_id long, place long, score double"
+    return customers.cogroup(similarities).applyInArrow(best_of_block, schema)
+
+
+def _best_offers(scored: DataFrame, popular: DataFrame, size: int) -> DataFrame:
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     return (
-        votes.select("customer_id", F.col("partner").alias("place"), "score")
-        .union(popular.withColumn("score", F.lit(0)))
+        scored.union(popular.withColumn("score", F.lit(0)))
         .groupBy("customer_id", "place")
-        .agg(F.sum("score").alias("score"))
-        .join(known, ["customer_id", "place"], "left_anti")
+        .agg(F.max("score").alias("score"))
         .withColumn("recommendation_rank", F.row_number().over(best_first))
         .where(F.col("recommendation_rank") <= size)
     )

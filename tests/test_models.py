@@ -101,6 +101,28 @@ def test_a_rare_pair_is_found_among_thousands_of_more_popular_products(spark, so
     assert values(offers.where("customer_id = 11"), "product_id") == [5001]
 
 
+def test_offers_count_whole_histories_and_all_partners(spark, source_of, monkeypatch):
+    owns = np.random.default_rng(0).random((30, 70)) < 0.4
+    source = source_of(
+        order_header=[header(customer, customer_id=customer) for customer in range(30)],
+        order_detail=[
+            line(i, order, product_id=p) for i, (order, p) in enumerate(np.argwhere(owns).tolist())
+        ],
+    )
+    buyers = owns.sum(axis=0)
+    norms = np.sqrt(buyers + 20)
+    scores = owns @ np.rint(owns.T.astype(int) @ owns / np.outer(norms, norms) * 1e9) / 1e9
+    expected = []
+    for customer, score in enumerate(scores):
+        best = sorted(np.flatnonzero(~owns[customer]), key=lambda p: (-score[p], -buyers[p], p))
+        expected += [(customer, rank, p, score[p]) for rank, p in enumerate(best[:10], 1)]
+    assert values(recommendations.recommend_products(spark, source)) == expected
+
+    monkeypatch.setattr(recommendations, "_PURCHASES_PER_CHUNK", 300)
+    monkeypatch.setattr(recommendations, "_PARTNERS_PER_BLOCK", 32)
+    assert values(recommendations.recommend_products(spark, source)) == expected
+
+
 def test_every_customer_gets_all_the_offers_there_can_be(spark, source_of):
     source = source_of(**awkward_tables(seed=8))
     earlier, _ = purchases(source)
