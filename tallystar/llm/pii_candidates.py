@@ -17,6 +17,7 @@ _CONTEXT_CHARS = 28
 class Generator:
     """Proposes the leftmost non-overlapping matches of `pattern` in the texts that have `hint`.
 
+    The hint only saves time: every match of the pattern must contain it.
     A proposal for which the SQL condition `certain_if` holds is personal data by rule.
     """
 
@@ -44,7 +45,7 @@ GENERATORS = (
         "email",
         r"(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at )[\w-]++"
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
-        hint=r"[\[( ](?:dot[\]) ]|at[\])])",
+        hint=r"[\[( ]at(?:[\])]| [\w-]++(?: ?[\[(]dot[\])]| dot |\.[\w-]))",
     ),
     Generator(
         "ip",
@@ -70,6 +71,8 @@ CUES = {
     "secret": ("api_key", "apikey", "passwd", "password", "pwd", "secret", "token"),
     "thing": ("build", "checksum", "commit", "invoice", "isbn", "order", "part", "sku", "version"),
 }
+# Words after which "at" names a place, as in "find us at example.com".
+WORDS_BEFORE_AT = ("available", "found", "here", "hosted", "it", "look", "online", "them", "us")
 
 _LUHN_SUM = """aggregate(
     transform(
@@ -91,6 +94,9 @@ FEATURES = {
     "n_colons": "regexp_count(value, ':')",
     "has_brackets": r"value RLIKE r'[(\[]'",
     "has_long_group": "value RLIKE '[0-9A-Fa-f]{4}'",
+    "has_dotted_name": r"value RLIKE r'^[\w+-]++\.[A-Za-z]'",
+    "ends_like_domain": r"value RLIKE r'\W[A-Za-z]{2,}+$'",
+    "reads_as_prose": f"lower(value) RLIKE '^(?:{'|'.join(WORDS_BEFORE_AT)}) at '",
     "has_octets": r"value || '.' RLIKE r'^(?:0*+(?:25[0-5]|2[0-4]\d|1\d\d|\d{0,2})\.){4}$'",
     "passes_luhn": f"{_LUHN_SUM} % 10 = 0",
     "passes_iban_check": f"{_IBAN_REMAINDER} = 1",

@@ -3,7 +3,7 @@
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-from tallystar.llm.pii_candidates import CUES
+from tallystar.llm.pii_candidates import CUES, WORDS_BEFORE_AT
 
 # In a shape, each of these marks stands for one random character of its alphabet.
 _ALPHABETS = {
@@ -48,6 +48,8 @@ _HARMLESS = (
     "~~~~~_~~~~~~",
     "//~~~~~~~~##",
 )
+# Times, prices and versions, which follow "at" as a domain does.
+_DOTTED_NUMBERS = ("#.##", "##.##", "#.##pm", "###.#", "v#.#.#")
 
 
 def made_up_examples(count: int, seed: int = 0) -> list[dict]:
@@ -72,6 +74,9 @@ def _cue_and_value(random: Random) -> tuple[str, str, bool]:
     def value_of(shapes: tuple[str, ...]) -> str:
         return _fill(random.choice(shapes), random)
 
+    if random.random() < 0.15:
+        sort = random.choice(["contact", "contact", None, random.choice(list(CUES))])
+        return cue_of(sort), *_phrase_with_at(random, sort == "contact")
     draw = random.random()
     if draw < 0.05:
         return cue_of("payment", None), _iban(random), True
@@ -85,6 +90,27 @@ def _cue_and_value(random: Random) -> tuple[str, str, bool]:
     return cue_of(*CUES, None, None, None), value_of(_HARMLESS), False
 
 
+def _phrase_with_at(random: Random, follows_contact_cue: bool) -> tuple[str, bool]:
+    """A phrase "x at y.z", and whether it is an address. A plain name needs a cue to be one."""
+
+    def word() -> str:
+        return "~" * random.randint(2, 7)
+
+    name, dotted_name = random.choice([word(), word(), "~~~##"]), f"{word()}.{word()}"
+    domain = f"{word()}{random.choice(['', '', '.'])}{word()}.{random.choice(['~~', '~~~'])}"
+    draw = random.random()
+    if draw < 0.2:
+        shape, is_personal = f"{dotted_name} at {domain}", True
+    elif draw < 0.65:
+        shape, is_personal = f"{name} at {domain}", follows_contact_cue
+    elif draw < 0.85:
+        shape, is_personal = f"{random.choice(WORDS_BEFORE_AT)} at {domain}", False
+    else:
+        number = random.choice(_DOTTED_NUMBERS)
+        shape, is_personal = f"{random.choice([name, name, dotted_name])} at {number}", False
+    return _fill(shape, random), is_personal
+
+
 def _fill(shape: str, random: Random) -> str:
     return "".join(random.choice(_ALPHABETS.get(mark, mark)) for mark in shape)
 

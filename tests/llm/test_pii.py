@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 
 from tallystar.llm import jobs, pii
 from tallystar.llm.boosting import BoostedTrees
+from tallystar.llm.pii_candidates import propose_spans
 from tallystar.llm.pii_examples import made_up_examples
 from tests.llm.texts import ODD_ROWS, rows_of
 
@@ -87,6 +89,26 @@ def test_context_decides_and_redaction_leaves_the_rest_alone(corpus, model):
     assert pii.redact_personal_data(corpus([]), model).isEmpty()
 
 
+def test_every_spelling_of_a_disguised_address_is_proposed(corpus):
+    ats = [" at ", "[at]", " (at) ", " [at]"]
+    dots = [".", " dot ", "(dot)", " [dot] ", "[dot] "]
+    texts = [f"jo{at}my-example{dot}com" for at, dot in product(ats, dots)]
+    proposals = propose_spans(corpus(list(enumerate(texts))).selectExpr("doc_id AS key", "text"))
+    found = proposals.where("kind = 'email'").select("key", "start", "end").collect()
+    assert sorted(found) == [(i, 0, len(text)) for i, text in enumerate(texts)]
+
+
+def test_the_trees_tell_an_address_with_a_plain_at_from_prose(corpus, model):
+    expected = {
+        "write to jo at example.com today": "write to [EMAIL] today",
+        "ask jo.doe at example.org, please": "ask [EMAIL], please",
+    }
+    harmless = ["the shop at example.com", "contact us at example.com", "call jo at 10.30"]
+    expected |= {text: text for text in harmless}
+    redacted = pii.redact_personal_data(corpus(list(enumerate(expected))), model)
+    assert [row.text for row in sorted(redacted.collect())] == list(expected.values())
+
+
 def test_accuracy_on_unseen_examples(corpus, model):
     examples = made_up_examples(1000, seed=1)
     documents = corpus([(example["doc_id"], example["text"]) for example in examples])
