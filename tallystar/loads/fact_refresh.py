@@ -176,7 +176,6 @@ def _store_snapshot(release: Release, database: Database) -> None:
     had_links = KEY_USAGE in release
     drop_derived(release)
     release.marks.pop(_REPORTED_MONTHS, None)
-    release.create_namespace(tables.FACT_NAMESPACE)
     concurrently(
         release.spark,
         partial(release.replace, FACT_SALES.name, CLUSTERED.arrange(fact, LINE_ID), _month()),

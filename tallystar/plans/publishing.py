@@ -9,9 +9,6 @@ from tallystar.sources.warehouse import Release, Warehouse
 
 def store_checked(release: Release, table: TableSpec, rows: DataFrame) -> None:
     """Replace a table with `rows` in its declared types, and check the files that were written."""
-    namespace = table.name.rpartition(".")[0]
-    if namespace:
-        release.create_namespace(namespace)
     release.replace(table.name, table.conform(rows))
     enforce(table, release.read(table.name))
 

@@ -43,7 +43,6 @@ class TableEntry:
 
     schema: dict | None
     parts: dict[str, list[str]] = field(default_factory=dict)
-    foreign_keys: dict[str, str] = field(default_factory=dict)
 
 
 def part_name(value: Column) -> Column:
@@ -65,8 +64,10 @@ class Version:
 
     def __init__(self, warehouse: Warehouse, number: int, content: dict):
         self.warehouse, self.spark, self.number = warehouse, warehouse.spark, number
-        self.tables = {name: TableEntry(**e) for name, e in content.get("tables", {}).items()}
-        self.namespaces: set[str] = set(content.get("namespaces", ()))
+        self.tables = {
+            name: TableEntry(entry["schema"], entry["parts"])
+            for name, entry in content.get("tables", {}).items()
+        }
         self.marks: dict[str, Any] = content.get("marks", {})
 
     def __contains__(self, table: str) -> bool:
@@ -110,8 +111,7 @@ class Version:
 
     def to_json(self) -> str:
         tables = {name: asdict(entry) for name, entry in self.tables.items()}
-        content = {"namespaces": sorted(self.namespaces), "tables": tables, "marks": self.marks}
-        return json.dumps(content)
+        return json.dumps({"tables": tables, "marks": self.marks})
 
     def _entry(self, table: str) -> TableEntry:
         if table not in self.tables:
@@ -155,22 +155,9 @@ class Release(Version):
         self._add_parts(table, self.tables.pop(staging).parts)
 
     def drop(self, table: str) -> None:
-        """Drop a table if it exists. A table that a foreign key points to cannot go."""
-        for name, entry in self.tables.copy().items():
-            if table in entry.foreign_keys.values():
-                raise ValueError(f"cannot drop {table}: {name} has a foreign key to it")
+        """Leave a table out of this version, if it is in it."""
         self.tables.pop(table, None)
 
-    def create_namespace(self, namespace: str) -> None:
-        self.namespaces.add(namespace)
-
-    def drop_namespace(self, namespace: str) -> None:
-        """Drop a namespace if it exists. It must be empty."""
-        left = self.names(f"{namespace}.")
-        if left:
-            raise ValueError(f"cannot drop namespace {namespace}: it still holds {left[0]}")
-        self.namespaces.discard(namespace)
-
     def _write(
         self, table: str, rows: DataFrame, columns: list[str], part_by: Column | None
     ) -> dict[str, list[str]]:
@@ -185,9 +172,6 @@ class Release(Version):
         return {name.removeprefix(f"{_PART}="): [f"{path}/{name}"] for name in written}
 
     def _new_path(self, table: str) -> str:
-        namespace = table.rpartition(".")[0]
-        if namespace and namespace not in self.namespaces:
-            raise LookupError(f"{self.warehouse.root} has no namespace {namespace}")
         return self.warehouse.claim(table.replace(".", "/"))
 
     def _declare(self, table: str, schema: StructType) -> TableEntry:

@@ -14,6 +14,7 @@ from tallystar.reports.fulfilment import open_order_backlog
 from tallystar.reports.listings import list_customer_statements
 from tallystar.reports.sales import sales_by_category
 from tallystar.reports.summaries import run_sql
+from tallystar.sources.catalog import Catalog
 from tallystar.sources.database import Database
 from tallystar.sources.tables import SNAPSHOT_TABLES
 from tallystar.sources.warehouse import Warehouse
@@ -137,18 +138,32 @@ def test_a_repeated_dimension_key_keeps_the_whole_star_back(spark, source_of, ta
 
 def test_teardown_removes_the_star_with_its_files_and_nothing_else(spark, source_of, target):
     with Warehouse(spark, target).release() as release:
-        release.create_namespace("dim")
         release.replace("dim.other", spark.range(1))
     star.rehearse_teardown(spark, source_of(**SHOP), target)
     after = Warehouse(spark, target).current()
     assert after.names() == ["dim.other", "order_detail", "order_header"]
-    assert after.namespaces == {"dim"}
+    catalog = Catalog(after.warehouse)
+    assert catalog.has_namespace("dim") and not catalog.has_namespace("fact")
+    assert values(catalog.read("dim.other")) == [0]
     assert not list(Path(target, "fact").rglob("*.parquet"))
 
     star.drop_star(spark, target)
     assert Warehouse(spark, target).current().number == after.number
 
 
+def test_teardown_goes_by_sparks_catalog_and_keeps_earlier_files(spark, source_of, target):
+    star.build_star_schema(spark, source_of(**SHOP), target)
+    files, catalog = set(Path(target).rglob("*.parquet")), Catalog(Warehouse(spark, target))
+    catalog.create_namespace("dim")
+    spark.sql(f"CREATE VIEW {catalog.table_name('dim.unlogged')} AS SELECT 1 AS id")
+    report = star.drop_star(spark, target)
+    assert values(report.where("exists_after"), "object_name") == ["dim_namespace"]
+    left = spark.catalog.listTables(catalog.schema_name("dim"))
+    assert [table.name for table in left if not table.isTemporary] == ["unlogged"]
+    assert not spark.catalog.databaseExists(catalog.schema_name("fact"))
+    assert set(Path(target).rglob("*.parquet")) == files
+
+
 def test_a_stopped_rebuild_resumes_without_redoing_finished_stages(spark, source_of, target):
     source = source_of(**SHOP)
 

@@ -1,8 +1,10 @@
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallystar.operators.incremental import TouchedIds
 from tallystar.session import concurrently
+from tallystar.sources.catalog import Catalog
 from tallystar.sources.scratch import materialize, scratch_scope
 from tallystar.sources.warehouse import ConcurrentPublishError, Warehouse
 from tests.rows import values
@@ -77,15 +79,20 @@ def test_an_append_of_other_types_is_refused(spark, warehouse):
 
 def test_namespaces_and_foreign_keys_guard_their_tables(spark, warehouse):
     with warehouse.release() as release:
-        with pytest.raises(LookupError):
-            release.replace("n.t", spark.range(1))
-        release.create_namespace("n")
         release.replace("n.t", spark.range(1))
-        release.tables["a"].foreign_keys["id"] = "n.t"
-        with pytest.raises(ValueError, match="foreign key"):
-            release.drop("n.t")
-        with pytest.raises(ValueError, match="still holds"):
-            release.drop_namespace("n")
+        release.append("a", spark.range(2, 5), F.col("id") % 2)
+    catalog = Catalog(warehouse)
+    with pytest.raises(AnalysisException, match="SCHEMA_NOT_FOUND"):
+        catalog.register(release, "n.t")
+    for namespace, table in (("n", "n.t"), ("", "a")):
+        catalog.create_namespace(namespace)
+        catalog.register(release, table)
+    assert values(catalog.read("a")) == [0, 1, 2, 3, 4]
+    catalog.declare_foreign_keys("a", {"id": "n.t"})
+    with pytest.raises(ValueError, match="foreign key"):
+        catalog.drop_tables("n.t")
+    with pytest.raises(AnalysisException, match="SCHEMA_NOT_EMPTY"):
+        catalog.drop_namespace("n")
 
 
 def test_an_update_rewrites_only_the_parts_of_its_ids(spark, warehouse):
