@@ -8,7 +8,7 @@ WITH enlarged AS (
         ship_date + shift AS ship_date,
         modified_date + shift AS modified_date,
         h.sales_order_id::TEXT AS comment,
-        md5('42:sales_order_id:' || clone_id)::UUID::TEXT AS rowguid
+        (md5('42:sales_order_id')[:16] || lpad(hex(clone_id), 16, '0'))::UUID::TEXT AS rowguid
     )
     FROM order_header h JOIN clones c ON c.sales_order_id = h.sales_order_id
 )
