@@ -1,13 +1,24 @@
 """Jobs that multiply rows must not fill the disk on their way to the result."""
 
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import UUID
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallystar.functions.identifiers import sequential_guid
-from tallystar.operators import cloning
+from tallystar.operators import cloning, passes
+from tallystar.operators.constraints import ConstraintViolation, enforce
+from tallystar.operators.layout import verify_order
 from tallystar.plans import enlarge
+from tallystar.session import sparing_disk
+from tallystar.sources import tables
+from tallystar.sources.database import Database
+from tallystar.sources.warehouse import Warehouse
 from tests.rows import header, line, values
+from tests.sql_check import assert_same_as_sql, sql_of
 
 ORDERS = {
     "order_header": [
@@ -19,6 +30,12 @@ ORDERS = {
 }
 
 
+@pytest.fixture
+def small_passes(spark, monkeypatch) -> None:
+    """Makes the enlarged lines of `ORDERS` worth three passes."""
+    monkeypatch.setattr(passes, "_ROWS_PER_CORE", 9000 / spark.sparkContext.defaultParallelism)
+
+
 def bytes_in(folder: Path | str) -> int:
     return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
 
@@ -53,3 +70,58 @@ def test_clone_ids_equal_a_full_sort_despite_ties_and_missing_dates(spark, monke
     )
     found = cloning.row_per_clone(cloning.clone_key_map(headers, offsets, first_id=500))
     assert values(found) == sorted((i, d, new) for new, (_, d, i) in enumerate(clones, 500))
+
+
+def test_a_bulk_release_frees_the_shuffle_files_of_a_write(spark, target):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for at in folders.localDirsString() for file in Path(at).rglob("*.data")}
+
+    before = shuffle_files()
+    with Warehouse(spark, target).release(bulk=True) as release:
+        release.replace("numbers", spark.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+
+
+def test_settings_come_back_when_the_last_sparing_block_ends(spark):
+    before, first, second = spark.conf.getAll, sparing_disk(spark), sparing_disk(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.getAll != before
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("keys", [[None, 1, 1, 1, 1, 2, 9, 2**63 - 1], [None], []])
+def test_every_row_is_in_exactly_one_pass(spark, keys):
+    rows = spark.createDataFrame([(key,) for key in keys], "key long")
+    for shares in (passes.by_hash("key", 3), passes.by_range(rows, "key", 4)):
+        met = F.size(F.filter(F.array(*shares), lambda is_met: is_met))
+        assert values(rows.select(met)) == [1] * len(keys)
+
+
+def test_a_guid_that_repeats_a_sequential_one_is_refused(spark, source_of):
+    headers = Database(spark, source_of(**ORDERS)).read(tables.ORDER_HEADER)
+    headers = headers.withColumn("rowguid", sequential_guid(1, "sales_order_id"))
+    enforce(tables.ORDER_HEADER, headers, passes=2)
+    twin = headers.where("sales_order_id = 171")
+    with pytest.raises(ConstraintViolation, match="sales_order_id"):
+        enforce(tables.ORDER_HEADER, headers.union(twin), passes=2)
+    twin = twin.withColumns({"sales_order_id": F.lit(999), "rowguid": F.upper("rowguid")})
+    with pytest.raises(ConstraintViolation, match="rowguid"):
+        enforce(tables.ORDER_HEADER, headers.union(twin))
+
+
+@pytest.mark.usefixtures("small_passes")
+def test_a_batch_stored_in_passes_is_whole_sorted_and_small(spark, source_of, target):
+    source, job = source_of(**ORDERS), enlarge.rehearse_stopped_batch
+    assert_same_as_sql(job(spark, source, target).toArrow(), sql_of(job), source)
+    published = Warehouse(spark, target).current()
+    for table, originals in ((enlarge.HEADERS, 200), (enlarge.LINES, 600)):
+        assert len(published.folders(table.name)) == 1 + 3
+        verify_order(published.read(table.name), table.primary_key, originals * 41)
+    assert bytes_in(f"{target}/{enlarge.LINES.name}") < 600 * 41 * 15
