@@ -125,3 +125,18 @@ def test_a_batch_stored_in_passes_is_whole_sorted_and_small(spark, source_of, ta
         assert len(published.folders(table.name)) == 1 + 3
         verify_order(published.read(table.name), table.primary_key, originals * 41)
     assert bytes_in(f"{target}/{enlarge.LINES.name}") < 600 * 41 * 15
+
+
+@pytest.mark.usefixtures("small_passes")
+def test_tables_and_lookups_rebuilt_in_passes_are_whole_and_sorted(spark, source_of, target):
+    orders = ORDERS | {"order_header": [header(i, customer_id=i % 7) for i in range(250)]}
+    source, job = source_of(**orders), enlarge.enlarge_orders
+    assert_same_as_sql(job(spark, source, target).toArrow(), sql_of(job), source)
+    published = Warehouse(spark, target).current()
+    sizes = {enlarge.HEADERS.name: 250 * 41, enlarge.LINES.name: 600 * 41}
+    for table in (enlarge.HEADERS, enlarge.LINES):
+        assert len(published.folders(table.name)) > 2
+        verify_order(published.read(table.name), table.primary_key, sizes[table.name])
+    for lookup in enlarge.LOOKUPS:
+        verify_order(published.read(lookup.name), [lookup.key], sizes[lookup.table.name])
+    assert len(published.folders(enlarge.LOOKUPS[-1].name)) == 3
