@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.functions.identifiers import sequential_guid
-from tallystar.operators import cloning, passes
+from tallystar.operators import cloning, passes, star
 from tallystar.operators.constraints import ConstraintViolation, enforce
 from tallystar.operators.layout import verify_order
-from tallystar.plans import enlarge
+from tallystar.plans import enlarge, rebuild
 from tallystar.session import sparing_disk
 from tallystar.sources import tables
 from tallystar.sources.database import Database
@@ -140,3 +140,12 @@ def test_tables_and_lookups_rebuilt_in_passes_are_whole_and_sorted(spark, source
     for lookup in enlarge.LOOKUPS:
         verify_order(published.read(lookup.name), [lookup.key], sizes[lookup.table.name])
     assert len(published.folders(enlarge.LOOKUPS[-1].name)) == 3
+
+
+@pytest.mark.usefixtures("small_passes")
+def test_a_fact_joined_in_passes_is_whole_and_clustered(spark, source_of, target):
+    source, job = source_of(**ORDERS), rebuild.restore_to_report
+    assert_same_as_sql(job(spark, source, target).toArrow(), sql_of(job), source)
+    published = Warehouse(spark, target).current()
+    assert len(published.folders(tables.FACT_SALES.name)) == 3
+    verify_order(published.read(tables.FACT_SALES.name), star.CLUSTERED.keys, 600 * 41)
