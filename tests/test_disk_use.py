@@ -12,7 +12,7 @@ from tallystar.functions.identifiers import sequential_guid
 from tallystar.operators import cloning, passes, star
 from tallystar.operators.constraints import ConstraintViolation, enforce
 from tallystar.operators.layout import verify_order
-from tallystar.plans import enlarge, rebuild
+from tallystar.plans import enlarge, rebuild, tuning
 from tallystar.session import sparing_disk
 from tallystar.sources import tables
 from tallystar.sources.database import Database
@@ -149,3 +149,21 @@ def test_a_fact_joined_in_passes_is_whole_and_clustered(spark, source_of, target
     published = Warehouse(spark, target).current()
     assert len(published.folders(tables.FACT_SALES.name)) == 3
     verify_order(published.read(tables.FACT_SALES.name), star.CLUSTERED.keys, 600 * 41)
+
+
+@pytest.mark.usefixtures("small_passes")
+def test_layouts_built_in_passes_agree_and_go_before_the_last_rewrite(
+    spark, source_of, target, monkeypatch
+):
+    def reorganise_once_layouts_are_gone(*arguments):
+        for table in star.LAYOUT_TABLES.values():
+            assert bytes_in(Path(target, *table.split("."))) == 0
+        return reorganise(*arguments)
+
+    reorganise = tuning._reorganise
+    monkeypatch.setattr(tuning, "_reorganise", reorganise_once_layouts_are_gone)
+    measured = tuning.tune_enlarged_star(spark, source_of(**ORDERS), target)
+    assert values(measured, "stored_rows", "same_result") == [(600 * 41, True)] * 6
+    published, fact = Warehouse(spark, target).current(), tables.FACT_SALES
+    assert len(published.folders(fact.name)) == 3
+    verify_order(published.read(fact.name), fact.primary_key, 600 * 41)
