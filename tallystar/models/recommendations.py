@@ -35,6 +35,7 @@ _PRIOR_BUYERS = 20
 _UNITS = 10**9
 # These size the work that a task holds at once; they do not change the result.
 _PURCHASES_PER_CHUNK, _PARTNERS_PER_BLOCK = 16_384, 512
+_MOST_PURCHASES_PER_CHUNK = 4_000_000
 _TILE = ("chunk", "block")
 
 
@@ -109,6 +110,13 @@ def _popular_unbought(known: DataFrame, products: int, size: int) -> DataFrame:
     return histories.select("customer_id", F.explode(first_unbought).alias("place"))
 
 
+def _chunks_for(purchases: int, weights: int, cores: int) -> int:
+    """Any chunk may fetch the whole model. So once all cores have one, chunks grow to its size."""
+    to_fill_cores = min(cores, math.ceil(purchases / _PURCHASES_PER_CHUNK))
+    full_size = min(max(weights, _PURCHASES_PER_CHUNK), _MOST_PURCHASES_PER_CHUNK)
+    return max(1, to_fill_cores, math.ceil(purchases / full_size))
+
+
 def _scored(known: DataFrame, similar: DataFrame, products: int, size: int) -> DataFrame:
     """Each customer's `size` best unbought products of every block, which include its best of all.
 
@@ -135,7 +143,8 @@ def _scored(known: DataFrame, similar: DataFrame, products: int, size: int) -> D
         found = [histories["customer_id"].take(owners), *map(np.concatenate, (offers, scores))]
         return pa.table(found, ["customer_id", "place", "score"])
 
-    chunks = max(1, math.ceil(known.count() / _PURCHASES_PER_CHUNK))
+    cores = known.sparkSession.sparkContext.defaultParallelism
+    chunks = _chunks_for(known.count(), similar.count(), cores)
     blocks = max(1, math.ceil(products / width))
     chunk = F.pmod(F.xxhash64("customer_id"), chunks).alias("chunk")
     dealt = known.select(chunk, F.col("customer_id").cast("long"), "place")

@@ -123,6 +123,13 @@ def test_offers_count_whole_histories_and_all_partners(spark, source_of, monkeyp
     assert values(recommendations.recommend_products(spark, source)) == expected
 
 
+@pytest.mark.parametrize("purchases", [10**6, 10**7, 10**9])
+def test_copies_of_the_model_do_not_outgrow_the_purchases(purchases):
+    weights, cores = 2_000_000, 12
+    chunks = recommendations._chunks_for(purchases, weights, cores)
+    assert chunks >= cores and chunks * weights <= purchases + cores * weights
+
+
 def test_every_customer_gets_all_the_offers_there_can_be(spark, source_of):
     source = source_of(**awkward_tables(seed=8))
     earlier, _ = purchases(source)
