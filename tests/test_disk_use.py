@@ -17,7 +17,7 @@ from tallystar.session import sparing_disk
 from tallystar.sources import tables
 from tallystar.sources.database import Database
 from tallystar.sources.warehouse import Warehouse
-from tests.rows import header, line, values
+from tests.rows import header, line, plan_of, values
 from tests.sql_check import assert_same_as_sql, sql_of
 
 ORDERS = {
@@ -167,3 +167,9 @@ def test_layouts_built_in_passes_agree_and_go_before_the_last_rewrite(
     published, fact = Warehouse(spark, target).current(), tables.FACT_SALES
     assert len(published.folders(fact.name)) == 3
     verify_order(published.read(fact.name), fact.primary_key, 600 * 41)
+
+
+def test_headers_multiply_only_after_their_last_shuffle(spark, source_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(enlarge.enlarge_headers(spark, source_of(**ORDERS)))
+    assert plan.index("Generate") < plan.index("Join") < plan.index("Exchange")
